@@ -1,0 +1,11 @@
+"""Sort keys for choosing one row of a group with ``min``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nulls_last(*names: str) -> list[Column]:
+    """Struct fields that compare the named columns in turn, with null after every value."""
+    return [field for name in names for field in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]

@@ -1,0 +1,67 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, resolved with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """Sorted names in this folder, without hidden ones; none if the folder is missing."""
+        if not self.exists():
+            return []
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is an error."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(self.path)
+
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """A name inside this folder that nothing has used before."""
+        return OwnFolder(self._spark, f"{self.path}/{prefix}-{uuid4().hex}")
+
+
+class OwnFolder(Location):
+    """A folder whose unique name this process made up. Only such folders can be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder and have it deleted when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
