@@ -23,13 +23,14 @@ def is_on_earth(lat: str, lng: str) -> Column:
 
 def haversine_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """Great-circle distance between the positions in the named columns; null if one is missing."""
-    north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
-    east = F.sin(F.radians(F.col(lng_b) - F.col(lng_a)) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
+    haversine = (
+        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
+    )
     # Rounding can push the term just outside [0, 1]. The clamp skips nulls, hence the guard.
-    clamped = F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))
-    known = F.isnotnull(lat_a) & F.isnotnull(lng_a) & F.isnotnull(lat_b) & F.isnotnull(lng_b)
-    return F.when(known, 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamped)))
+    angle = F.expr(f"asin(sqrt(least(greatest({haversine}, 0), 1)))")
+    known = F.expr(f"isnotnull({lat_a} + {lng_a} + {lat_b} + {lng_b})")
+    return F.when(known, angle * (2 * EARTH_RADIUS_KM))
 
 
 def cartesian_km(lat: str, lng: str) -> tuple[Column, Column, Column]:

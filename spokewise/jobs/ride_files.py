@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators.graph import Graph
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage_table
 from spokewise.rides.network import StationNetwork, trip_edges
 from spokewise.sources.graphs import read_graph, write_graph
 from spokewise.sources.lines import read_lines
@@ -41,7 +41,7 @@ def ingest_ride_files(spark: SparkSession, input_path: str, output_path: str) ->
 
 def build_station_graph(spark: SparkSession, input_path: str, output_path: str) -> Graph:
     """Store one vertex per station and one edge per trip, and return the graph as read back."""
-    rides = stage(read_rides(spark, input_path))
+    rides = stage_table(read_rides(spark, input_path))
     network = StationNetwork(rides.frame)
     write_graph(Graph(network.graph().vertices, trip_edges(network.trips)), output_path)
     rides.discard()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import Period
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage_table
 from spokewise.rides.neighbors import nearest_station
 from spokewise.rides.network import StationNetwork
 from spokewise.rides.routes import closest_routes
@@ -26,7 +26,7 @@ def run_ride_report(
     The reports are ``closest_routes``, ``closest_stations``, ``nearest_station`` and, for the period,
     ``busiest_stations``. The files are parsed once and the stations elected once for all of them.
     """
-    rides = stage(valid_rides(read_lines(spark, input_path)))
+    rides = stage_table(valid_rides(read_lines(spark, input_path)))
     network = StationNetwork(rides.frame)
     store = TableStore(spark, output_path)
     with store.commit() as commit:

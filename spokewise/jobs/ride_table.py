@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage_table
 from spokewise.rides.revisions import winning_revisions
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import RIDE_COLUMNS
@@ -34,7 +34,7 @@ class RideTable:
             applied = commit.read("applied_revisions", like=revisions.select(*marks).schema)
             seen = applied.select("ride_id", F.struct("revised_at", "revision_id").alias("applied"))
             is_news = F.isnull("applied") | (F.struct("revised_at", "revision_id") > F.col("applied"))
-            news = stage(winning_revisions(revisions).join(seen, "ride_id", "left").where(is_news).drop("applied"))
+            news = stage_table(winning_revisions(revisions).join(seen, "ride_id", "left").where(is_news).drop("applied"))
             rides = news.frame.select(*RIDE_COLUMNS, "revision_id", "is_deleted")
             commit.upsert("rides", rides, ["ride_id"], deleted="is_deleted")
             commit.upsert("applied_revisions", news.frame.select(*marks), ["ride_id"])

@@ -63,13 +63,13 @@ def core_numbers(graph: Graph) -> DataFrame:
         supported = F.least("core", F.sum("votes").over(downwards))
         lowered = F.max("supported") < F.max(F.when(F.col("own"), F.col("core")))
         estimates = [F.max("supported").alias("core"), lowered.alias(ACTIVE)]
+        offers = adjacency.fan_out()
 
         def step(state: DataFrame) -> DataFrame:
-            offers = adjacency.fan_out(state, everyone=True)
-            votes = offers.groupBy(adjacency.receiver, "core").agg(*tallies)
+            votes = offers(state).groupBy(adjacency.receiver, "core").agg(*tallies)
             return votes.withColumn("supported", supported).groupBy("id").agg(*estimates)
 
         start = out_degrees(adjacency.edges.frame).withColumnRenamed("out_degree", "core")
-        cores = iterate(start, step, max_rounds=adjacency.edges.rows + 1).frame
+        cores = iterate(start, step, max_rounds=adjacency.edges.rows + 1, arrange=adjacency.arrange).frame
     everyone = graph.vertices.select("id").join(cores, "id", "left")
     return everyone.select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

@@ -12,7 +12,7 @@ from spokewise.operators.graph import Graph, both_ways, neighbor_pairs, without_
 from spokewise.operators.propagation import Adjacency
 from spokewise.plans.iteration import iterate
 from spokewise.plans.joins import attach_ends, lookup
-from spokewise.plans.staging import Staged, stage
+from spokewise.plans.staging import Staged, stage, stage_table
 
 _SWEEPS_PER_LEVEL = 3
 # Not all vertices may move in the same sweep, or neighbours would swap places for ever.
@@ -30,7 +30,7 @@ def label_propagation(graph: Graph, rounds: int) -> DataFrame:
         winner = F.min(F.struct(-F.col("count"), "label"))["label"].alias("label")
 
         def vote(state: DataFrame) -> DataFrame:
-            ballots = adjacency.fan_out(state, everyone=True).where(adjacency.stays | adjacency.travels)
+            ballots = adjacency.fan_out()(state).where(adjacency.stays | adjacency.travels)
             return ballots.groupBy(adjacency.receiver, "label").count().groupBy("id").agg(winner)
 
         start = graph.vertices.select("id", F.col("id").alias("label"))
@@ -49,7 +49,7 @@ class _Level:
     def of(cls, edges: DataFrame) -> _Level:
         summed = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         inside = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
-        staged = stage(summed, total=F.sum("weight"), inside=F.sum(inside))
+        staged = stage_table(summed, total=F.sum("weight"), inside=F.sum(inside))
         volumes = staged.frame.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("volume"))
         return cls(staged, stage(volumes, squares=F.sum(F.col("volume").cast("decimal(18,0)") * F.col("volume"))))
 

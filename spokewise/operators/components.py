@@ -12,7 +12,7 @@ from spokewise.operators.graph import Graph, both_ways, endpoints, neighbor_pair
 from spokewise.operators.propagation import Rule, propagate
 from spokewise.plans.iteration import ROUNDS_PER_WRITE
 from spokewise.plans.joins import attach_ends, lookup
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage, stage_table
 
 
 def _shuffled_id(seed: int) -> Column:
@@ -62,7 +62,7 @@ def connected_components(graph: Graph, **totals: Column) -> DataFrame:
         if spread.settled:
             break
         merged = attach_ends(edges.frame, groups).selectExpr("src_group AS src", "dst_group AS dst")
-        finished, edges = edges, stage(simple_edges(merged))
+        finished, edges = edges, stage_table(simple_edges(merged))
         finished.discard()
         if edges.rows == 0:
             break
@@ -95,7 +95,7 @@ def strong_components(graph: Graph) -> DataFrame:
         found.append(answers.where(closed).select("id", "group"))
         undecided = answers.where(~closed).select("id", F.struct("group", "reaches").alias("answer"))
         inside = attach_ends(edges.frame, undecided).where(F.col("src_answer") == F.col("dst_answer"))
-        finished, edges = edges, stage(inside.select("src", "dst"))
+        finished, edges = edges, stage_table(inside.select("src", "dst"))
         finished.discard()
         labels.state.discard()
     return name_groups(graph.vertices.select("id"), reduce(DataFrame.unionByName, found))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.graph import without_loops
 from spokewise.operators.propagation import Adjacency, Rule, one_round, propagate
-from spokewise.plans.iteration import ACTIVE, Progress
+from spokewise.plans.iteration import ACTIVE, Progress, Step
 from spokewise.plans.ranking import top_k
 from spokewise.plans.staging import Staged, stage
 
@@ -104,7 +104,7 @@ def shortest_routes(
     edges: DataFrame,
     *,
     max_rounds: int | None = None,
-    prune: Callable[[DataFrame], DataFrame] = lambda state: state,
+    prune: Step = lambda state: state,
 ) -> DataFrame:
     """``distance``, ``hops`` and the ``path`` of ids, both ends included, to every ``id`` reached.
 

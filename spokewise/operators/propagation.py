@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,13 +12,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.plans.iteration import ACTIVE, Progress, iterate
+from spokewise.plans.iteration import ACTIVE, Progress, Step, iterate
 from spokewise.plans.joins import SHARD, SHARDS, hot_keys, spread, with_shard_count
-from spokewise.plans.settings import shuffle_partitions
-from spokewise.plans.staging import Staged, as_staged, stage
+from spokewise.plans.settings import shuffle_partitions, task_rows
+from spokewise.plans.staging import Staged, as_staged
 
-# With at least this many independent searches, they are what is dealt out to the tasks.
-_MANY_LANES = 8
 _STAYS = -1
 
 
@@ -47,8 +46,7 @@ class Adjacency:
                 self._table = laid_out.persist()
             shards = F.sequence(F.lit(_STAYS), F.col(SHARDS) - 1)
             self._meets = (F.col("id") == F.col("src")) & (shard == F.col(SHARD))
-        self._all_copies = F.explode(shards)
-        self._active_copies = F.explode(F.when(F.col(ACTIVE), shards).otherwise(F.array(F.lit(_STAYS))))
+        self._shards = shards
         self.stays = shard == _STAYS
         self.travels = F.isnotnull("dst")
         self.receiver = F.coalesce("dst", "id").alias("id")
@@ -60,17 +58,36 @@ class Adjacency:
         if self._table.is_cached:
             self._table.unpersist()
 
-    def fan_out(self, state: DataFrame, *, everyone: bool = False) -> DataFrame:
-        """Each state row once for itself (``stays``) and, if active, once per out-edge (``travels``).
+    def arrange(self, state: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
+        """Partition a state for the rounds ahead, by the work that its rows cause and not by their bytes.
 
-        Grouping these rows by ``receiver`` brings a vertex's own values and its messages together
-        while reading the state only once. Rows that neither stay nor travel are to be ignored.
-        With ``everyone``, all rows count as active.
+        Where the edges are broadcast, no search outgrows them. Searches are then dealt out whole, and
+        their rounds follow each other without a shuffle.
         """
-        if self._hubs:
-            state = with_shard_count(state, self._hubs, ["id"])
-        copies = self._all_copies if everyone else self._active_copies
-        return state.withColumn("_to_shard", copies).join(self._table, self._meets, "left")
+        if not self.edges.is_small:
+            return state
+        spark = state.sparkSession
+        if lanes:
+            return state.repartition(spark.sparkContext.defaultParallelism, *lanes)
+        return state.repartition(max(math.ceil(2 * self.edges.rows / task_rows(spark)), 1), "id")
+
+    def fan_out(self, senders: Column | None = None, over: Column | None = None) -> Step:
+        """The join that yields each state row once for itself (``stays``) and once per out-edge (``travels``).
+
+        Only rows that meet ``senders`` travel, and only along the edges that meet ``over``. Grouping the
+        result by ``receiver`` brings a vertex's own values and its messages together while reading the
+        state only once. A sender without any such edge leaves a row that neither stays nor travels.
+        """
+        shards = self._shards if senders is None else F.when(senders, self._shards).otherwise(F.lit([_STAYS]))
+        copies = [F.col("*"), F.explode(shards).alias("_to_shard")]
+        meets = self._meets if over is None else self._meets & over
+
+        def join(state: DataFrame) -> DataFrame:
+            if self._hubs:
+                state = with_shard_count(state, self._hubs, ["id"])
+            return state.select(*copies).join(self._table, meets, "left")
+
+        return join
 
 
 @dataclass(frozen=True)
@@ -87,13 +104,10 @@ class Rule:
     update: Callable[[Column, Column], Column] = F.least
 
 
-def one_round(
-    adjacency: Adjacency, rules: Mapping[str, Rule], lanes: Sequence[str] = ()
-) -> Callable[[DataFrame], DataFrame]:
+def one_round(adjacency: Adjacency, rules: Mapping[str, Rule], lanes: Sequence[str] = ()) -> Step:
     """The transformation in which active rows send, and rows whose values change become active."""
     lane_columns = [F.col(name) for name in lanes]
-    sends = adjacency.travels & reduce(or_, (rule.send.isNotNull() for rule in rules.values()))
-    useful = adjacency.stays | sends
+    offers = adjacency.fan_out(F.col(ACTIVE), reduce(or_, (rule.send.isNotNull() for rule in rules.values())))
     gathered, updated, changed = [], [], []
     for name, rule in rules.items():
         held, merged = f"_held_{name}", f"_merged_{name}"
@@ -105,8 +119,7 @@ def one_round(
     result = [*lane_columns, F.col("id"), *updated, reduce(or_, changed).alias(ACTIVE)]
 
     def step(state: DataFrame) -> DataFrame:
-        offers = adjacency.fan_out(state).where(useful)
-        return offers.groupBy(*lane_columns, adjacency.receiver).agg(*gathered).select(*result)
+        return offers(state).groupBy(*lane_columns, adjacency.receiver).agg(*gathered).select(*result)
 
     return step
 
@@ -119,7 +132,7 @@ def propagate(
     lanes: Sequence[str] = (),
     rounds: int | None = None,
     max_rounds: int | None = None,
-    prune: Callable[[DataFrame], DataFrame] = lambda state: state,
+    prune: Step = lambda state: state,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> Progress:
     """Spread the values of ``start`` along ``edges`` until nothing changes.
@@ -136,12 +149,6 @@ def propagate(
     # Many lanes can stand on one vertex. Adaptive execution splits such partitions of the join,
     # but only if the edges are not pinned to a cached layout.
     with Adjacency(edges, cache=not lanes) as adjacency:
-        tasks = 0
-        if lanes and adjacency.edges.is_small:
-            seeds = stage(state, lanes=F.approx_count_distinct(F.xxhash64(*lanes)))
-            state, count = seeds.frame, seeds.metrics["lanes"]
-            if count >= _MANY_LANES:
-                tasks = min(count, state.sparkSession.sparkContext.defaultParallelism)
         step = one_round(adjacency, rules, lanes)
         limit = next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None)
         return iterate(
@@ -149,7 +156,6 @@ def propagate(
             lambda current: prune(step(current)),
             max_rounds=limit,
             must_settle=rounds is None,
-            # No lane outgrows the broadcast edges, and rounds within a partitioning by lane need no shuffle.
-            arrange=lambda current: current.repartition(tasks, *lanes) if tasks else current,
+            arrange=lambda current: adjacency.arrange(current, lanes),
             on_progress=on_progress,
         )

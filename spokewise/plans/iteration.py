@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.plans.staging import Staged, stage
+from spokewise.plans.staging import Staged, stage, stage_table
+
+Step = Callable[[DataFrame], DataFrame]
 
 ACTIVE = "active"
 
@@ -37,19 +39,19 @@ class Progress:
 
 def iterate(
     start: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    step: Step,
     *,
     max_rounds: int,
     must_settle: bool = True,
     unsettled: Callable[[int], Column] = lambda rounds: F.col(ACTIVE),
-    arrange: Callable[[DataFrame], DataFrame] = lambda state: state,
+    arrange: Step = lambda state: state,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> Progress:
     """Apply ``step`` until no row is ``unsettled``, or ``max_rounds`` times.
 
     ``step`` must read its input only once, so that a chain of steps is a plan of linear size.
-    The state is written every few rounds and the copy before it is freed; ``arrange`` partitions it
-    each time it is read back. Reaching the limit raises, unless ``must_settle`` is false.
+    The state is written every few rounds, and large earlier copies are freed; ``arrange`` partitions
+    it each time it is read back. Reaching the limit raises, unless ``must_settle`` is false.
     """
     state, rounds, previous = start, 0, None
     while True:
@@ -57,7 +59,8 @@ def iterate(
         for _ in range(min(ROUNDS_PER_WRITE, max_rounds - rounds)):
             state = step(state)
             rounds += 1
-        written = stage(state, unsettled=F.count_if(unsettled(rounds)))
+        write = stage if previous is None or previous.is_small else stage_table
+        written = write(state, unsettled=F.count_if(unsettled(rounds)))
         if previous:
             previous.discard()
         progress = Progress(written, rounds, settled=not written.metrics["unsettled"])

@@ -2,6 +2,11 @@
 
 Writing a DataFrame out cuts its lineage and makes it survive the loss of any executor. The same
 pass measures it, so that later steps can choose a plan from its real size at no extra cost.
+
+``stage`` takes a reliable checkpoint, which is the quickest way to write and reread narrow rows.
+``stage_table`` writes Parquet. That suits wide rows of which each reader needs a part, and loops
+that must free what they no longer need or that join a table to its own descendants: a checkpoint
+inherits the optimizer's size estimate, which such joins would square again and again.
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from pyspark.sql import types as T
 from spokewise.plans.settings import broadcast_bytes
 from spokewise.sources.filesystem import Location, OwnFolder
 
-_WORD_BYTES = 8
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
@@ -56,7 +60,7 @@ class Staged:
     rows: int
     size_bytes: int
     metrics: Mapping[str, Any]
-    folder: OwnFolder
+    folder: OwnFolder | None = None
 
     @property
     def is_small(self) -> bool:
@@ -78,41 +82,53 @@ class Staged:
         return replace(self, frame=transform(self.frame))
 
     def discard(self) -> None:
-        """Free the files. No DataFrame that reads them may run afterwards."""
-        self.folder.remove()
+        """Free a Parquet table that nothing will read again. Checkpoints are left to Spark's cleaner."""
+        if self.folder:
+            self.folder.remove()
 
 
-def _size_of(value: Column, kind: T.DataType) -> Column | int:
-    """Bytes that a value takes in a row in memory."""
+def _size_sql(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes in a row in memory."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _WORD_BYTES
+        return f"coalesce(octet_length({value}), 0) + 16"
     if isinstance(kind, T.StructType):
-        return sum((_size_of(value[field.name], field.dataType) for field in kind), _WORD_BYTES)
+        return " + ".join(["16", *(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)])
     if isinstance(kind, T.MapType):
-        keys = _size_of(F.map_keys(value), T.ArrayType(kind.keyType))
-        return keys + _size_of(F.map_values(value), T.ArrayType(kind.valueType))
+        keys = _size_sql(f"map_keys({value})", T.ArrayType(kind.keyType))
+        return f"{keys} + {_size_sql(f'map_values({value})', T.ArrayType(kind.valueType))}"
     if isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda total, item: total + _size_of(item, kind.elementType))
-        return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
-    return _WORD_BYTES
+        item = _size_sql("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 0, (total, item) -> total + {item}), 0) + 24"
+    return "8"
 
 
-def stage(frame: DataFrame, **metrics: Column) -> Staged:
-    """Compute ``frame`` once into a scratch table, observing the given aggregates on the way."""
-    spark, schema = frame.sparkSession, frame.schema
-    folder = scratch_folder(spark, "table")
-    row_bytes = sum((_size_of(F.col(field.name), field.dataType) for field in schema), _WORD_BYTES)
+def _observed(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    row_bytes = " + ".join(["8", *(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)])
+    measures = [F.expr("count(*) AS _rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes")]
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.sum(F.lit(row_bytes)).alias("_bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    )
+    return frame.observe(observation, *measures, *(metric.alias(name) for name, metric in metrics.items())), observation
+
+
+def _measured(frame: DataFrame, observation: Observation, folder: OwnFolder | None = None) -> Staged:
+    metrics = dict(observation.get)
+    return Staged(frame, metrics.pop("_rows"), metrics.pop("_bytes"), metrics, folder)
+
+
+def stage(frame: DataFrame, /, **metrics: Column) -> Staged:
+    """Compute ``frame`` once into a checkpoint, observing the given aggregates on the way."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints").path)
+    observed, observation = _observed(frame, metrics)
+    return _measured(observed.checkpoint(), observation)
+
+
+def stage_table(frame: DataFrame, /, **metrics: Column) -> Staged:
+    """Compute ``frame`` once into a scratch Parquet table, observing the given aggregates on the way."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    observed, observation = _observed(frame, metrics)
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
-    measured = dict(observation.get)
-    rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
-    return Staged(spark.read.schema(schema).parquet(folder.path), rows, size_bytes, measured, folder)
+    return _measured(frame.sparkSession.read.schema(frame.schema).parquet(folder.path), observation, folder)
 
 
 def as_staged(table: DataFrame | Staged) -> Staged:

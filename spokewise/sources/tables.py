@@ -5,24 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # The columns of a ride, in the order in which ride files hold them.
-RIDE_COLUMNS = (
-    "ride_id",
-    "rideable_type",
-    "started_at",
-    "ended_at",
-    "start_station_name",
-    "start_station_id",
-    "end_station_name",
-    "end_station_id",
-    "start_lat",
-    "start_lng",
-    "end_lat",
-    "end_lng",
-    "member_casual",
-)
+RIDE_TYPES = {
+    "ride_id": "string",
+    "rideable_type": "string",
+    "started_at": "timestamp_ntz",
+    "ended_at": "timestamp_ntz",
+    "start_station_name": "string",
+    "start_station_id": "string",
+    "end_station_name": "string",
+    "end_station_id": "string",
+    "start_lat": "double",
+    "start_lng": "double",
+    "end_lat": "double",
+    "end_lng": "double",
+    "member_casual": "string",
+}
+RIDE_COLUMNS = tuple(RIDE_TYPES)
 TIME_COLUMNS = ("started_at", "ended_at")
 COORDINATE_COLUMNS = ("start_lat", "start_lng", "end_lat", "end_lng")
 
+RIDE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RIDE_TYPES.items())
+LINES_SCHEMA = "file_name string, line_no long, line string"
+
+SCHEMAS = {
+    "rides": RIDE_SCHEMA,
+    "ride_revisions": f"revision_id long, revised_at timestamp_ntz, is_deleted boolean, {RIDE_SCHEMA}",
+    "planned_routes": "route_id long, stops array<string>",
+    "anchor_stations": "request_id long, station_id string",
+    "report_periods": "period_id long, period_start timestamp_ntz, period_end timestamp_ntz",
+    "user_profiles": "user_id long, name string, nickname string",
+    "follow_edges": "src long, dst long",
+    "watched_names": "name string",
+    "ride_lines": LINES_SCHEMA,
+    "user_lines": LINES_SCHEMA,
+    "follower_lines": LINES_SCHEMA,
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a dataset keeps one of its tables, as a single file or a folder of files."""
@@ -30,5 +48,5 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a dataset."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table of a dataset, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.plans.joins import lookup
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage, stage_table
 from spokewise.sources.store import Commit
 from spokewise.streaming.sink import start_stream
 
@@ -28,7 +28,7 @@ def start_watched_audiences(
         known = commit.read("follows", like="src long, dst long").withColumn("known", F.lit(True))
         counted = lookup(batch, chosen, ["src"]).groupBy("src", "name", "dst").count()
         is_new = F.isnull("known") & (F.col("src") != F.col("dst"))
-        pairs = stage(counted.join(known, ["src", "dst"], "left").withColumn("is_new", is_new))
+        pairs = stage_table(counted.join(known, ["src", "dst"], "left").withColumn("is_new", is_new))
         gains = pairs.frame.groupBy(F.col("src").alias("user_id"), "name").agg(
             F.sum("count").alias("new_edges"), F.count_if("is_new").alias("new_followers")
         )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise.jobs.ride_files import append_parsed_lines
 from spokewise.operators.graph import both_ways, without_loops
 from spokewise.plans.ranking import top_k
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage_table
 from spokewise.rides.network import event_counts, select_trips, trip_events
 from spokewise.sources.ride_files import parse_ride_lines
 from spokewise.sources.store import Commit
@@ -43,7 +43,7 @@ def start_distinct_rides(rides: DataFrame, output_path: str, *, every: str | Non
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         week = F.trunc(F.col("started_at").cast("date"), "week")
-        arrived = stage(
+        arrived = stage_table(
             batch.select(*RIDE_COLUMNS).distinct().withColumn("start_week", week),
             weeks=F.collect_set(F.col("start_week").cast("string")),
         )
@@ -138,7 +138,7 @@ def start_busy_spells(
 
     def write_batch(commit: Commit, trips: DataFrame) -> None:
         slot = F.window("started_at", f"{gap.total_seconds()} seconds")
-        slots = stage(
+        slots = stage_table(
             trips.groupBy(F.col("src").alias("station_id"), slot)
             .agg(
                 F.min("started_at").alias("first_start"),
