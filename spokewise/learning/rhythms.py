@@ -10,6 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.plans.joins import lookup
+from spokewise.plans.ranking import first_rows
 from spokewise.plans.staging import stage
 
 
@@ -51,11 +53,13 @@ def best_kmeans(points: DataFrame, k: int, restarts: int) -> KMeansModel:
 
 def cluster_stations(trips: DataFrame, k: int = 3, *, restarts: int = 8) -> DataFrame:
     """Each start station with the ``cluster`` of its profile. Every station weighs the same."""
-    profiles = stage(hourly_profiles(trips))
-    features = array_to_vector("profile").alias("features")
-    stations = profiles.frame.select("station_id", "departures", "peak_hour", features)
-    if profiles.rows == 0:
-        return stations.withColumn("cluster", F.lit(0)).drop("features")
-    distinct = profiles.frame.groupBy("profile").agg(F.count("*").alias("weight")).sortWithinPartitions("profile")
-    model = best_kmeans(stage(distinct).frame.select(features, "weight"), k, restarts)
-    return model.transform(stations).withColumnRenamed("prediction", "cluster").drop("features")
+    stations = stage(hourly_profiles(trips)).frame
+    profiles = stage(stations.groupBy("profile").agg(F.count("*").alias("weight")).sortWithinPartitions("profile"))
+    if profiles.rows > k:
+        features = array_to_vector("profile").alias("features")
+        model = best_kmeans(profiles.frame.select(features, "weight"), k, restarts)
+        clustered = model.transform(stations.select("*", features)).withColumnRenamed("prediction", "cluster")
+    else:
+        one_each = first_rows(profiles.frame, ["profile"], k).select("profile", (F.col("rank") - 1).alias("cluster"))
+        clustered = lookup(stations, one_each, ["profile"])
+    return clustered.select("station_id", "departures", "peak_hour", "cluster")

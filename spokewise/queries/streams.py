@@ -15,7 +15,7 @@ from spokewise.queries.inputs import archived_files, load_watch_list, output_fol
 from spokewise.queries.neighbors import NEIGHBORS
 from spokewise.sources.lines import read_lines, stream_lines
 from spokewise.sources.store import TableStore
-from spokewise.sources.tables import RIDE_COLUMNS, table_path
+from spokewise.sources.tables import RIDE_COLUMNS, RIDE_SCHEMA, table_path
 from spokewise.streaming import followers, rides
 from spokewise.streaming.replay import replay_table
 
@@ -35,7 +35,7 @@ def stream_ride_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     files, output = archived_files(spark, sf_dir, "ride_lines"), output_folder(spark)
     files_per_batch = math.ceil(len(read_lines(spark, files).inputFiles()) / BATCHES)
     rides.start_file_ingest(stream_lines(spark, files, files_per_batch), output).awaitTermination()
-    stored = TableStore(spark, output).read("rides")
+    stored = TableStore(spark, output).read("rides", like=f"{RIDE_SCHEMA}, start_date date")
     return stored.groupBy("start_date").agg(
         F.count("*").alias("rides"),
         F.count_if(F.isnull("start_station_id") | F.isnull("end_station_id")).alias("without_station"),

@@ -173,9 +173,9 @@ class TableStore:
         tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
         return Snapshot(self.spark, self.location.path, self._version, tables, manifest.get("notes", {}))
 
-    def read(self, name: str) -> DataFrame:
-        """The latest complete version of a table."""
-        return self.snapshot().read(name)
+    def read(self, name: str, *, like: T.StructType | str | None = None) -> DataFrame:
+        """The latest complete version of a table; see ``Snapshot.read``."""
+        return self.snapshot().read(name, like=like)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:

@@ -58,26 +58,24 @@ def routes_through(edges: list[tuple], vertices: Iterable) -> Counter:
 
 
 def pagerank(vertices: list, edges: Iterable[tuple], damping: float = 0.85) -> dict:
-    """The walker's stationary distribution, from a linear solve."""
+    """The walker's stationary distribution, by moving it until nothing changes any more."""
     index, size = {vertex: i for i, vertex in enumerate(vertices)}, len(vertices)
-    moves = np.zeros((size, size))
-    for src, dst, weight in edges:
-        moves[index[src], index[dst]] += weight
-    moves[moves.sum(axis=1) == 0] = 1
-    moves /= moves.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))
+    src, dst, weight = np.array([(index[a], index[b], weight) for a, b, weight in edges]).T
+    chance, scores = damping * weight / np.bincount(src, weight, size)[src], np.full(size, 1 / size)
+    for _ in range(300):
+        walked = np.bincount(dst, scores[src] * chance, size)
+        scores = walked + (1 - walked.sum()) / size
     return dict(zip(vertices, scores))
 
 
 def core_numbers(vertices: Iterable, edges: Iterable[tuple]) -> dict:
-    """Remove the vertex with fewest neighbours until none is left."""
-    neighbors, left, cores, level = neighbors_of(edges), set(vertices), {}, 0
+    """For k = 0, 1, ... remove the vertices with at most k neighbours until none is left."""
+    neighbors, left, cores, k = neighbors_of(edges), set(vertices), {}, 0
     while left:
-        vertex = min(left, key=lambda v: len(neighbors[v]))
-        cores[vertex] = level = max(level, len(neighbors[vertex]))
-        left.remove(vertex)
-        for other in neighbors[vertex]:
-            neighbors[other].remove(vertex)
+        while weak := {vertex for vertex in left if len(neighbors[vertex] & left) <= k}:
+            cores |= dict.fromkeys(weak, k)
+            left -= weak
+        k += 1
     return cores
 
 

@@ -42,6 +42,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(params=["sf0.01", pytest.param("sf0.1", marks=pytest.mark.exhaustive)])
+def dataset(request: pytest.FixtureRequest, data_dir: Path) -> Path:
+    """A sample dataset that is large enough for estimates and models."""
+    return data_dir / request.param
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Force the plans for tables too large to broadcast."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from spokewise.sources.filesystem import Location
 from spokewise.sources.tables import RIDE_COLUMNS, RIDE_SCHEMA, SCHEMAS
 
 NOON = datetime(2021, 12, 10, 12)
@@ -35,6 +38,33 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def _stop_at_commit(number: int, published: bool) -> AbstractContextManager:
+    create_text, calls = Location.create_text, count(1)
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        is_last = next(calls) == number
+        if published or not is_last:
+            create_text(location, text)
+        if is_last:
+            raise Stopped
+
+    return patch.object(Location, "create_text", publish_or_stop)
+
+
+def stop_before_commit(number: int) -> AbstractContextManager:
+    """Stop a job once it has written the files of its n-th commit, but has not published them."""
+    return _stop_at_commit(number, published=False)
+
+
+def stop_after_commit(number: int) -> AbstractContextManager:
+    """Stop a job right after it has published its n-th commit."""
+    return _stop_at_commit(number, published=True)
+
+
 def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
     """Tuples as an Arrow table with a schema in Spark's notation."""
     fields = to_arrow_schema(DataType.fromDDL(schema))
