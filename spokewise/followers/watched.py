@@ -47,9 +47,8 @@ def ego_networks(users: DataFrame, edges: DataFrame, names: DataFrame) -> DataFr
         F.when(src_is_rarer, F.col("src")).otherwise(F.col("dst")).alias("id"),
         F.when(src_is_rarer, F.col("dst")).otherwise(F.col("src")).alias("other"),
     )
-    shared = join_many(inside.distinct(), circles, ["id"]).join(
-        circles.select("watched_id", other="id").join_side, ["watched_id", "other"], "semi"
-    )
+    tried = join_many(inside.distinct(), circles, ["id"])
+    shared = lookup(tried, circles.select("watched_id", other="id"), ["watched_id", "other"], "semi")
     return shared.selectExpr("watched_id", "src", "dst", "watched_id IN (src, dst) AS touches_watched")
 
 

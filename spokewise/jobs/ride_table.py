@@ -34,7 +34,8 @@ class RideTable:
             applied = commit.read("applied_revisions", like=revisions.select(*marks).schema)
             seen = applied.select("ride_id", F.struct("revised_at", "revision_id").alias("applied"))
             is_news = F.isnull("applied") | (F.struct("revised_at", "revision_id") > F.col("applied"))
-            news = stage_table(winning_revisions(revisions).join(seen, "ride_id", "left").where(is_news).drop("applied"))
+            compared = winning_revisions(revisions).join(seen, "ride_id", "left")
+            news = stage_table(compared.where(is_news).drop("applied"))
             rides = news.frame.select(*RIDE_COLUMNS, "revision_id", "is_deleted")
             commit.upsert("rides", rides, ["ride_id"], deleted="is_deleted")
             commit.upsert("applied_revisions", news.frame.select(*marks), ["ride_id"])

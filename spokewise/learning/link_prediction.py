@@ -38,7 +38,7 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
         .agg(F.max("via_count").alias("via_count"), F.max("follows_back").alias("follows_back"))
         .fillna({"via_count": 0, "follows_back": False})
     )
-    following = users.shrink(lambda frame: frame.where(F.col("in_degree") > 0)).select(user_id="id")
+    following = users.where(F.col("in_degree") > 0).select(user_id="id")
     open_pairs = lookup(not_yet_followed(signals, follows), following, ["user_id"], "semi")
     return lookup(open_pairs, users.select(suggested_id="id", followers="out_degree"), ["suggested_id"])
 
@@ -46,15 +46,11 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
 def _learn_score(follows: Staged, k: int) -> Column:
     """Fit how the signals predict withheld edges. Too small a graph falls back on their plain sum."""
     withheld = F.pmod(F.xxhash64("src", "dst"), F.lit(_WITHHELD_ONE_IN)) == 0
-    answers = follows.shrink(
-        lambda frame: frame.where(withheld).selectExpr("dst AS user_id", "src AS suggested_id", "1D AS label")
-    )
-    examples = _candidates(follows.shrink(lambda frame: frame.where(~withheld)), k).join(
-        answers.join_side, ["user_id", "suggested_id"], "left"
-    )
+    answers = follows.where(withheld).select(user_id="dst", suggested_id="src", followed="src")
+    examples = _candidates(follows.where(~withheld), k).join(answers.join_side, ["user_id", "suggested_id"], "left")
     # Examples with equal signals are one weighted row, which makes the fit small without sampling.
     cases = stage(
-        examples.fillna(0.0, ["label"]).groupBy(*_SIGNALS, "label").count(),
+        examples.groupBy(*_SIGNALS, flag(F.isnotnull("followed")).alias("label")).count(),
         both_labels=F.min("label") < F.max("label"),
     )
     features = {

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.times import wall_clock
 from spokewise.learning.linear import assemble, flag, linear_score
-from spokewise.learning.trip_features import learn_positions, start_features, with_length
+from spokewise.learning.trip_features import START_DESCRIPTION, describe_start, learn_positions, start_features
 from spokewise.operators.graph import without_loops
+from spokewise.plans.staging import stage
 
 
 def predict_durations(trips: DataFrame, split: datetime, *, max_seconds: float = 10800) -> DataFrame:
@@ -27,10 +28,14 @@ def predict_durations(trips: DataFrame, split: datetime, *, max_seconds: float =
     positions = learn_positions(training)
     if positions.rows:
         features = start_features() | {"casual": flag(F.lower("member_casual") == "casual")}
-        examples = assemble(with_length(training, positions), features).withColumn("label", F.log("duration_s"))
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+        cases = stage(
+            describe_start(training, positions)
+            .groupBy(*START_DESCRIPTION, "member_casual")
+            .agg(F.count("*").alias("count"), F.avg(F.log("duration_s")).alias("label"))
+        )
+        model = LinearRegression(solver="normal", weightCol="count", regParam=1e-4).fit(assemble(cases.frame, features))
         seconds = F.greatest(F.least(F.exp(linear_score(model, features)), F.lit(max_seconds)), F.lit(1.0))
-        scored = with_length(later, positions).withColumn("predicted_s", seconds)
+        scored = describe_start(later, positions).withColumn("predicted_s", seconds)
     else:
         scored = later.withColumn("predicted_s", F.lit(None).cast("double"))
     return scored.select("ride_id", "started_at", "src", "dst", F.col("duration_s").alias("actual_s"), "predicted_s")

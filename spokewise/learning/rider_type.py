@@ -10,28 +10,47 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.times import wall_clock
 from spokewise.learning.linear import assemble, flag, probability
-from spokewise.learning.trip_features import learn_positions, start_features, with_length
+from spokewise.learning.trip_features import (
+    START_DESCRIPTION,
+    coarse_log,
+    daily_rhythm,
+    describe_start,
+    learn_positions,
+    start_features,
+)
+from spokewise.plans.staging import Staged, stage
 
+_DESCRIPTION = (*START_DESCRIPTION, "is_round_trip", "log_speed", "log_minutes")
+_USUAL_KMH = 8.0
 
-def _log_within(value: Column, low: float, high: float) -> Column:
-    return F.log(F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
-def _features() -> dict[str, Column]:
-    """What is known at the start, the daily rhythm again for weekends, and the pace of the ride."""
-    features = start_features()
-    rhythm = [name for name in features if name.startswith(("sin_", "cos_"))]
+
+def _describe(trips: DataFrame, positions: Staged) -> DataFrame:
+    """Add to the start's description the pace of the ride: its speed if it has one, else its duration."""
     seconds = F.col("duration_s")
     has_speed = (F.col("km") > 0) & (seconds > 0)
-    log_speed = F.when(has_speed, _log_within(F.col("km") * 3600 / seconds, 3.0, 25.0) - 2).otherwise(0.0)
+    return describe_start(trips, positions).withColumns(
+        {
+            "is_round_trip": F.col("src") == F.col("dst"),
+            "log_speed": F.when(has_speed, coarse_log(_within(F.col("km") * 3600 / seconds, 3.0, 25.0) / _USUAL_KMH)),
+            "log_minutes": F.when(has_speed, 0.0).otherwise(coarse_log(_within(seconds / 60, 1.0, 180.0))),
+        }
+    )
+
+
+def _features() -> dict[str, Column]:
+    features, speed = start_features(), F.coalesce("log_speed", F.lit(0.0))
     return {
         **features,
-        **{f"weekend_{name}": features["weekend"] * features[name] for name in rhythm},
-        "round_trip": flag(F.col("src") == F.col("dst")),
-        "log_speed": log_speed,
-        "log_speed_squared": log_speed * log_speed,
-        "no_speed": 1 - flag(has_speed),
-        "log_seconds_without_speed": F.when(has_speed, 0.0).otherwise(_log_within(seconds, 60.0, 10800.0) - 7),
+        **{f"weekend_{name}": features["weekend"] * wave for name, wave in daily_rhythm().items()},
+        "round_trip": flag(F.col("is_round_trip")),
+        "speed": speed,
+        "speed_squared": speed * speed,
+        "no_speed": flag(F.isnull("log_speed")),
+        "duration": F.col("log_minutes"),
     }
 
 
@@ -45,11 +64,16 @@ def score_casual_riders(trips: DataFrame, split: datetime) -> DataFrame:
     labelled = F.col("member_casual").isin("member", "casual") & F.isnotnull("member_casual")
     trains = labelled & (F.col("started_at") < wall_clock(split))
     training, scored = trips.where(trains), trips.where(~trains)
-    if all(training.agg(F.bool_or(is_casual), F.bool_or(~is_casual)).first()):
-        positions, features = learn_positions(training), _features()
-        examples = assemble(with_length(training, positions), features).withColumn("label", flag(is_casual))
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-        scored, chance = with_length(scored, positions), probability(model, features)
+    positions = learn_positions(training)
+    cases = stage(
+        _describe(training, positions).groupBy(*_DESCRIPTION, flag(is_casual).alias("label")).count(),
+        both_labels=F.min("label") < F.max("label"),
+    )
+    if cases.metrics["both_labels"]:
+        features = _features()
+        learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=20, tol=1e-4)
+        model = learner.fit(assemble(cases.frame, features))
+        scored, chance = _describe(scored, positions), probability(model, features)
     else:
         chance = F.lit(None).cast("double")
     return scored.select("ride_id", "started_at", "member_casual", chance.alias("casual_probability"))

@@ -1,4 +1,8 @@
-"""Numeric features of a trip that are known when it starts. None of them is ever null."""
+"""What is known about a trip when it starts, and the numeric features that models make of it.
+
+Trips are described coarsely enough that many share a description. Models then train on the distinct
+descriptions, weighted by their counts, which takes one scan however many trips there are.
+"""
 
 from __future__ import annotations
 
@@ -13,20 +17,31 @@ from spokewise.plans.joins import attach_ends
 from spokewise.plans.staging import Staged, stage
 from spokewise.rides.network import between_ends_km, count_votes, elect_stations, sightings
 
+START_DESCRIPTION = ("log_km", "is_electric", "is_docked", "on_weekend", "hour")
+
 # Ends further apart than this are a faulty position, not a bike ride.
 _PLAUSIBLE_KM = 100.0
 # Stands for undocking and docking, and keeps the logarithm of a zero distance finite.
 _DOCKING_KM = 0.1
+_LOG_STEP = 0.04
 _DAILY_HARMONICS = (1, 2, 3)
 
 
+def coarse_log(value: Column) -> Column:
+    """The logarithm, rounded so that values within about four percent share it."""
+    return F.rint(F.log(value) / _LOG_STEP) * _LOG_STEP
+
+
 def learn_positions(training: DataFrame) -> Staged:
     """The stations' positions as the training trips alone report them."""
     return stage(elect_stations(count_votes(sightings(training))).select("id", "lat", "lng"))
 
 
-def with_length(trips: DataFrame, positions: Staged) -> DataFrame:
-    """Add ``km``, null if implausible. Stations that training never saw take the trip's own position."""
+def describe_start(trips: DataFrame, positions: Staged) -> DataFrame:
+    """Add ``km``, null if implausible, and the columns of ``START_DESCRIPTION``.
+
+    Stations that training never saw take the trip's own position.
+    """
     placed = attach_ends(trips, positions, "left").withColumns(
         {
             f"{end}_{axis}": F.coalesce(f"{end}_{axis}", f"{side}_{axis}")
@@ -34,19 +49,32 @@ def with_length(trips: DataFrame, positions: Staged) -> DataFrame:
             for axis in ("lat", "lng")
         }
     )
-    measured = placed.select(*trips.columns, between_ends_km().alias("km"))
-    return measured.withColumn("km", F.when(F.col("km") <= _PLAUSIBLE_KM, F.col("km")))
+    km = F.when(F.col("km") <= _PLAUSIBLE_KM, F.col("km"))
+    return placed.select(*trips.columns, between_ends_km().alias("km")).withColumns(
+        {
+            "km": km,
+            "log_km": coarse_log(km + _DOCKING_KM),
+            "is_electric": F.col("rideable_type").startswith("electric"),
+            "is_docked": F.col("rideable_type").startswith("docked"),
+            "on_weekend": is_weekend("started_at"),
+            "hour": F.hour("started_at"),
+        }
+    )
+
+
+def daily_rhythm() -> dict[str, Column]:
+    """Smooth waves over the ``hour`` of the day."""
+    angle = F.col("hour") * (2 * math.pi / 24)
+    return {f"{wave.__name__}_{n}": wave(n * angle) for wave in (F.sin, F.cos) for n in _DAILY_HARMONICS}
 
 
 def start_features() -> dict[str, Column]:
-    """Length, bike type, weekend and time of day, over rows from ``with_length``."""
-    turn_of_day = (F.hour("started_at") + F.minute("started_at") / 60) * (2 * math.pi / 24)
+    """Features over the columns of ``START_DESCRIPTION``. None of them is ever null."""
     return {
-        "log_km": F.coalesce(F.log(F.col("km") + _DOCKING_KM), F.lit(0.0)),
-        "km_unknown": flag(F.isnull("km")),
-        "electric": flag(F.col("rideable_type").startswith("electric")),
-        "docked": flag(F.col("rideable_type").startswith("docked")),
-        "weekend": flag(is_weekend("started_at")),
-        **{f"sin_{n}": F.sin(n * turn_of_day) for n in _DAILY_HARMONICS},
-        **{f"cos_{n}": F.cos(n * turn_of_day) for n in _DAILY_HARMONICS},
+        "length": F.coalesce("log_km", F.lit(0.0)),
+        "length_unknown": flag(F.isnull("log_km")),
+        "electric": flag(F.col("is_electric")),
+        "docked": flag(F.col("is_docked")),
+        "weekend": flag(F.col("on_weekend")),
+        **daily_rhythm(),
     }

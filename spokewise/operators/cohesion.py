@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from spokewise.operators.graph import (
     smaller_end_first,
 )
 from spokewise.operators.propagation import Adjacency
-from spokewise.plans.iteration import ACTIVE, iterate
+from spokewise.plans.iteration import ACTIVE, ROUNDS_PER_WRITE, Step, iterate
 from spokewise.plans.joins import across_cores, attach_ends
-from spokewise.plans.staging import stage
+from spokewise.plans.staging import stage, stage_table
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
@@ -50,26 +52,49 @@ def triangle_counts(graph: Graph) -> DataFrame:
     )
 
 
-def core_numbers(graph: Graph) -> DataFrame:
-    """Each ``id`` with its ``core``: the largest k for which it is in a set where all have k neighbours.
+def _lower_estimates(adjacency: Adjacency, floor: int) -> Step:
+    """Lower each ``core`` to the largest h that h neighbours estimate too, but not below ``floor``.
 
-    Starting from the degrees, every vertex repeatedly lowers its estimate to the largest h such that
-    h of its neighbours estimate at least h (Montresor, De Pellegrini and Miorandi, 2013). Estimates
-    are counted per value before the shuffle, and no more than 2 * sqrt(edges) values can occur.
+    Estimates are counted per value before the shuffle, and at most 2 * sqrt(edges) values can occur.
     """
-    with Adjacency(neighbor_pairs(graph.edges)) as adjacency:
-        downwards = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
-        tallies = [F.count_if(adjacency.travels).alias("votes"), F.bool_or(adjacency.stays).alias("own")]
-        supported = F.least("core", F.sum("votes").over(downwards))
-        lowered = F.max("supported") < F.max(F.when(F.col("own"), F.col("core")))
-        estimates = [F.max("supported").alias("core"), lowered.alias(ACTIVE)]
-        offers = adjacency.fan_out()
+    downwards = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    tallies = [F.count_if(adjacency.travels).alias("votes"), F.bool_or(adjacency.stays).alias("own")]
+    supported = F.least("core", F.sum("votes").over(downwards))
+    estimate = F.greatest(F.max("supported"), F.lit(floor))
+    outcome = [estimate.alias("core"), (estimate < F.max(F.when(F.col("own"), F.col("core")))).alias(ACTIVE)]
+    offers = adjacency.fan_out()
+
+    def step(state: DataFrame) -> DataFrame:
+        votes = offers(state).groupBy(adjacency.receiver, "core").agg(*tallies)
+        return votes.withColumn("supported", supported).groupBy("id").agg(*outcome)
+
+    return step
 
-        def step(state: DataFrame) -> DataFrame:
-            votes = offers(state).groupBy(adjacency.receiver, "core").agg(*tallies)
-            return votes.withColumn("supported", supported).groupBy("id").agg(*estimates)
 
-        start = out_degrees(adjacency.edges.frame).withColumnRenamed("out_degree", "core")
-        cores = iterate(start, step, max_rounds=adjacency.edges.rows + 1, arrange=adjacency.arrange).frame
-    everyone = graph.vertices.select("id").join(cores, "id", "left")
+def core_numbers(graph: Graph) -> DataFrame:
+    """Each ``id`` with its ``core``: the largest k for which it is in a set where all have k neighbours.
+
+    Estimates start at the degrees and fall to the true values (Montresor, De Pellegrini and Miorandi,
+    2013). Once none falls below some floor, all estimates up to that floor are final, and those vertices
+    leave the graph. The long tail of rounds thus runs on the dense part alone.
+    """
+    edges = stage(neighbor_pairs(graph.edges))
+    state = out_degrees(edges.frame).withColumnRenamed("out_degree", "core")
+    final, floor = [], 0
+    while True:
+        with Adjacency(edges) as adjacency:
+            step = _lower_estimates(adjacency, floor)
+            progress = iterate(state, step, max_rounds=ROUNDS_PER_WRITE, must_settle=False, arrange=adjacency.arrange)
+        state = progress.frame
+        if progress.settled:
+            break
+        lowest = progress.state.frame.where(ACTIVE).agg(F.min("core")).first()[0]
+        if lowest > floor:
+            floor = lowest
+            final.append(state.where(F.col("core") <= floor))
+            undecided = progress.state.where(F.col("core") > floor).select("id", "core")
+            finished, edges = edges, stage_table(attach_ends(edges.frame, undecided.select("id")))
+            finished.discard()
+            state = undecided.frame
+    everyone = graph.vertices.select("id").join(reduce(DataFrame.unionByName, final, state), "id", "left")
     return everyone.select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

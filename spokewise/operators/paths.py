@@ -9,14 +9,13 @@ Collapse parallel edges first, since each one is relaxed on its own.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.graph import without_loops
-from spokewise.operators.propagation import Adjacency, Rule, one_round, propagate
-from spokewise.plans.iteration import ACTIVE, Progress, Step
+from spokewise.operators.propagation import Rule, propagate, propagation_history
+from spokewise.plans.iteration import Progress, Step
 from spokewise.plans.ranking import top_k
 from spokewise.plans.staging import Staged, stage
 
@@ -83,16 +82,10 @@ def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 def distances_by_hop_limit(sources: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
     """For each ``hop_limit`` from 1 to ``max_hops``, the least ``distance`` over at most so many edges."""
-    if max_hops < 1:
-        raise ValueError("max_hops must be at least 1")
-    history = []
-    with Adjacency(checked_edges(edges)) as adjacency:
-        step = one_round(adjacency, {"distance": distance_rule()}, _lanes(sources))
-        state = sources.withColumns({"distance": _zero(adjacency.edges), ACTIVE: F.lit(True)})
-        for limit in range(1, max_hops + 1):
-            state = stage(step(state)).frame
-            history.append(state.drop(ACTIVE).withColumn("hop_limit", F.lit(limit)))
-    return reduce(DataFrame.unionByName, history)
+    usable = checked_edges(edges)
+    start = sources.withColumn("distance", _zero(usable))
+    history = propagation_history(start, usable, {"distance": distance_rule()}, max_hops, _lanes(sources))
+    return history.withColumnRenamed("round", "hop_limit")
 
 
 def _route(distance: Column, hops: Column, path: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Self
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.plans.iteration import ACTIVE, Progress, Step, iterate
-from spokewise.plans.joins import SHARD, SHARDS, hot_keys, spread, with_shard_count
+from spokewise.plans.joins import SHARD, SHARDS, hot_keys, lookup, spread, with_shard_count
 from spokewise.plans.settings import shuffle_partitions, task_rows
-from spokewise.plans.staging import Staged, as_staged
+from spokewise.plans.staging import Staged, as_staged, stage
 
 _STAYS = -1
 
@@ -124,6 +124,17 @@ def one_round(adjacency: Adjacency, rules: Mapping[str, Rule], lanes: Sequence[s
     return step
 
 
+def _split_off_finished(progress: Progress, lanes: Sequence[str]) -> tuple[DataFrame, list[Staged]]:
+    """The rows to go on with, and those of finished lanes if the state is large and mostly at rest."""
+    state = progress.state
+    if not lanes or state.rows <= max(task_rows(state.frame.sparkSession), 10 * progress.unsettled_rows):
+        return state.frame, []
+    keyed = state.frame.withColumn("_lane", F.xxhash64(*lanes))
+    busy = stage(keyed.where(ACTIVE).select("_lane").distinct())
+    going_on, finished = (lookup(keyed, busy, ["_lane"], how).drop("_lane") for how in ("semi", "anti"))
+    return going_on, [stage(finished)]
+
+
 def propagate(
     start: DataFrame,
     edges: DataFrame | Staged,
@@ -139,23 +150,49 @@ def propagate(
 
     ``start`` has an ``id``, a column for each rule and the ``lanes`` columns, which tell independent
     searches apart; it is unique by lane and id. Only rows that changed in one round send in the
-    next, and vertices that nothing reaches get no row. A saved state, ``active`` column included,
-    can be passed as ``start`` to carry on from it.
+    next, and vertices that nothing reaches get no row. A state that ``on_progress`` was given can be
+    passed as ``start`` to carry on from it.
 
-    ``rounds`` stops early by design; ``max_rounds`` raises instead of returning unfinished values.
-    ``prune`` may drop rows that cannot matter after each round.
+    ``rounds`` stops early by design. ``max_rounds`` raises instead of returning unfinished values; by
+    default it is the length that no path can exceed. ``prune`` may drop rows that cannot matter after
+    each round.
     """
-    state = start if ACTIVE in start.columns else start.withColumn(ACTIVE, F.lit(True))
+    finished: list[Staged] = []
+
+    def whole(progress: Progress) -> Progress:
+        return replace(progress, state=reduce(Staged.union, finished, progress.state))
+
+    def carry_on(progress: Progress) -> DataFrame:
+        on_progress(whole(progress))
+        going_on, done = _split_off_finished(progress, lanes)
+        finished.extend(done)
+        return going_on
+
     # Many lanes can stand on one vertex. Adaptive execution splits such partitions of the join,
     # but only if the edges are not pinned to a cached layout.
     with Adjacency(edges, cache=not lanes) as adjacency:
         step = one_round(adjacency, rules, lanes)
-        limit = next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None)
-        return iterate(
-            state,
-            lambda current: prune(step(current)),
-            max_rounds=limit,
+        last = iterate(
+            start if ACTIVE in start.columns else start.withColumn(ACTIVE, F.lit(True)),
+            lambda state: prune(step(state)),
+            max_rounds=next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None),
             must_settle=rounds is None,
-            arrange=lambda current: adjacency.arrange(current, lanes),
-            on_progress=on_progress,
+            arrange=lambda state: adjacency.arrange(state, lanes),
+            carry_on=carry_on,
         )
+    return whole(last)
+
+
+def propagation_history(
+    start: DataFrame, edges: DataFrame | Staged, rules: Mapping[str, Rule], rounds: int, lanes: Sequence[str] = ()
+) -> DataFrame:
+    """The values that ``propagate`` would hold after each ``round`` from 1 to ``rounds``."""
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
+    state, history = start.withColumn(ACTIVE, F.lit(True)), []
+    with Adjacency(edges, cache=not lanes) as adjacency:
+        step = one_round(adjacency, rules, lanes)
+        for number in range(1, rounds + 1):
+            state = stage(step(state)).frame
+            history.append(state.drop(ACTIVE).withColumn("round", F.lit(number)))
+    return reduce(DataFrame.unionByName, history)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ ACTIVE = "active"
 # Rounds that run as one Spark job between two writes of the state. More rounds save writes;
 # fewer waste less work after the state has settled.
 ROUNDS_PER_WRITE = 5
+# Even a small state is written as a table now and then, which resets the optimizer's size estimate.
+_CHECKPOINTS_PER_TABLE = 8
 
 
 class NotConvergedError(RuntimeError):
@@ -25,11 +28,16 @@ class NotConvergedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Progress:
-    """The state after some rounds, and whether further rounds would still change it."""
+    """The state after some rounds, and how many of its rows are still changing."""
 
     state: Staged
     rounds: int
-    settled: bool
+    unsettled_rows: int
+
+    @property
+    def settled(self) -> bool:
+        """Whether further rounds would change nothing."""
+        return not self.unsettled_rows
 
     @property
     def frame(self) -> DataFrame:
@@ -43,30 +51,32 @@ def iterate(
     *,
     max_rounds: int,
     must_settle: bool = True,
+    rounds_per_write: int = ROUNDS_PER_WRITE,
     unsettled: Callable[[int], Column] = lambda rounds: F.col(ACTIVE),
     arrange: Step = lambda state: state,
-    on_progress: Callable[[Progress], None] = lambda progress: None,
+    carry_on: Callable[[Progress], DataFrame] = lambda progress: progress.state.frame,
 ) -> Progress:
     """Apply ``step`` until no row is ``unsettled``, or ``max_rounds`` times.
 
-    ``step`` must read its input only once, so that a chain of steps is a plan of linear size.
-    The state is written every few rounds, and large earlier copies are freed; ``arrange`` partitions
-    it each time it is read back. Reaching the limit raises, unless ``must_settle`` is false.
+    ``step`` must read its input only once, so that a chain of steps is a plan of linear size. The state
+    is written every few rounds, and large earlier copies are freed. After each write that leaves work
+    to do, ``carry_on`` says which rows go on, and ``arrange`` partitions them. Reaching the limit
+    raises, unless ``must_settle`` is false.
     """
     state, rounds, previous = start, 0, None
-    while True:
+    for writes in count(1):
         state = arrange(state)
-        for _ in range(min(ROUNDS_PER_WRITE, max_rounds - rounds)):
+        for _ in range(min(rounds_per_write, max_rounds - rounds)):
             state = step(state)
             rounds += 1
-        write = stage if previous is None or previous.is_small else stage_table
+        is_small = previous is None or previous.is_small
+        write = stage if is_small and writes % _CHECKPOINTS_PER_TABLE else stage_table
         written = write(state, unsettled=F.count_if(unsettled(rounds)))
         if previous:
             previous.discard()
-        progress = Progress(written, rounds, settled=not written.metrics["unsettled"])
+        progress = Progress(written, rounds, written.metrics["unsettled"])
         if progress.settled or (rounds >= max_rounds and not must_settle):
             return progress
-        on_progress(progress)
+        state, previous = carry_on(progress), written
         if rounds >= max_rounds:
-            raise NotConvergedError(f"{written.metrics['unsettled']} rows still change after {rounds} rounds")
-        state, previous = written.frame, written
+            raise NotConvergedError(f"{progress.unsettled_rows} rows still change after {rounds} rounds")

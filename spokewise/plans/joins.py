@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokewise.plans.settings import shuffle_partitions, task_rows
 from spokewise.plans.staging import Staged, as_staged, stage
 
 SHARDS = "_shards"
 SHARD = "_shard"
+_EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def hot_keys(frame: DataFrame, on: Sequence[str]) -> Staged:
@@ -39,9 +41,10 @@ def with_shard_count(frame: DataFrame, hot: Staged, on: Sequence[str]) -> DataFr
 
 def spread(frame: DataFrame, hot: Staged, on: Sequence[str], shard: str = SHARD) -> DataFrame:
     """Put each row into one shard of its key."""
-    # The input partition separates exact copies of a row. Unlike a random salt, it is the same
-    # when a lost task runs again.
-    salt = F.xxhash64(*frame.columns, F.spark_partition_id())
+    # A lost task must choose the same shards when it runs again. That rules out a random salt, and also
+    # floating-point sums and collected arrays. The input partition separates exact copies of a row.
+    repeatable = [field.name for field in frame.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    salt = F.xxhash64(*repeatable, F.spark_partition_id())
     return _with_shard(frame, hot, on, shard, F.pmod(salt, F.col(SHARDS)).cast("int"))
 
 

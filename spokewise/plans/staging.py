@@ -77,10 +77,19 @@ class Staged:
         aliases = [F.col(old).alias(new) for new, old in renamed.items()]
         return self.shrink(lambda frame: frame.select(*names, *aliases))
 
+    def where(self, condition: Column) -> Staged:
+        """Some of the rows."""
+        return self.shrink(lambda frame: frame.where(condition))
+
     def shrink(self, transform: Callable[[DataFrame], DataFrame]) -> Staged:
         """Apply a transformation that cannot enlarge the table, so that its measures still bound it."""
         return replace(self, frame=transform(self.frame))
 
+    def union(self, other: Staged) -> Staged:
+        """The rows of both tables."""
+        frame = self.frame.unionByName(other.frame)
+        return Staged(frame, self.rows + other.rows, self.size_bytes + other.size_bytes, {})
+
     def discard(self) -> None:
         """Free a Parquet table that nothing will read again. Checkpoints are left to Spark's cleaner."""
         if self.folder:

@@ -191,7 +191,8 @@ WITH RECURSIVE {FOLLOWERS},
 smallest(id, label) USING KEY (id) AS (
     SELECT id, id FROM users
     UNION ALL
-    SELECT dst, min(s.label) FROM smallest s JOIN neighbors ON src = s.id JOIN recurring.smallest known ON known.id = dst
+    SELECT dst, min(s.label) FROM smallest s JOIN neighbors ON src = s.id
+    JOIN recurring.smallest known ON known.id = dst
     WHERE s.label < known.label GROUP BY dst)
 SELECT id AS user_id, label AS component_id, count(*) OVER (PARTITION BY label) AS component_size FROM smallest"""
 

@@ -20,7 +20,7 @@ from spokewise.rides.network import StationNetwork
 UNKNOWN_STATION = "Unknown Station"
 
 # Successive searches allow routes of these multiples of the straight line, then of any length.
-_STRETCHES = (1.6, None)
+_STRETCHES = (1.5, None)
 _ROUNDING_KM = 1e-6
 
 
@@ -37,12 +37,16 @@ def label_routes(network: StationNetwork, routes: DataFrame) -> DataFrame:
     )
 
 
+def _attempt(journeys: DataFrame) -> Staged:
+    return stage(journeys, unsolved=F.count_if(F.isnull("shortest_km")))
+
+
 def _shortest_between(network: StationNetwork, links: Staged, journeys: DataFrame) -> DataFrame:
     """``shortest_km`` for distinct ``src`` and ``dst`` that a route of ``known_km`` is known to join.
 
-    A search only enters stations from which the straight line to its goal still fits its budget, so
-    it explores an ellipse rather than the network. Budgets start tight; whatever arrives within one is
-    exact, and the rest try again, at last with the known length.
+    Nothing beats a direct link. Any other search only enters stations from which the straight line to
+    its goal still fits its budget, so it explores an ellipse rather than the network. Budgets start
+    tight; whatever arrives within one is exact, and the rest try again, at last with the known length.
     """
     axes = ("lng", "lat") if network.swap_axes else ("lat", "lng")
     position = cartesian_km(*(f"dst_{axis}" for axis in axes))
@@ -53,20 +57,20 @@ def _shortest_between(network: StationNetwork, links: Staged, journeys: DataFram
     fits = F.col("distance") + F.col("weight") + still_to_go <= F.col("budget") + _ROUNDING_KM
 
     aimed = network.with_stations(journeys).withColumns(dict(zip(goal, position)))
-    numbered = aimed.withColumn("search", F.monotonically_increasing_id())
-    waiting = stage(numbered.select("search", "src", "dst", "known_km", "distance_km", *goal)).frame
-    answers = []
+    direct = lookup(aimed, links.select("src", "dst", shortest_km="weight"), ["src", "dst"], "left")
+    search = F.monotonically_increasing_id().alias("search")
+    attempts = [_attempt(direct.select(search, "src", "dst", "known_km", "distance_km", "shortest_km", *goal))]
     for stretch in _STRETCHES:
+        if not attempts[-1].metrics["unsolved"]:
+            break
+        waiting = attempts[-1].frame.where(F.isnull("shortest_km")).drop("shortest_km")
         budget = F.least("known_km", F.col("distance_km") * F.lit(stretch)).alias("budget")
         sources = waiting.select(F.col("src").alias("id"), "search", budget, *goal)
         reached = shortest_distances(sources, edges, allowed=fits)
         arrivals = reached.selectExpr("search", "id AS dst", "distance AS shortest_km")
-        tried = stage(waiting.join(arrivals, ["search", "dst"], "left"), solved=F.count("shortest_km"))
-        answers.append(tried.frame.where(F.isnotnull("shortest_km")).select("src", "dst", "shortest_km"))
-        if tried.metrics["solved"] == tried.rows:
-            break
-        waiting = tried.frame.where(F.isnull("shortest_km")).drop("shortest_km")
-    return reduce(DataFrame.unionByName, answers)
+        attempts.append(_attempt(waiting.join(arrivals, ["search", "dst"], "left")))
+    tried = reduce(DataFrame.unionByName, (attempt.frame for attempt in attempts))
+    return tried.where(F.isnotnull("shortest_km")).select("src", "dst", "shortest_km")
 
 
 def route_savings(network: StationNetwork, routes: DataFrame) -> DataFrame:

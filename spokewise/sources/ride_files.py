@@ -27,8 +27,10 @@ def _record(line: Column) -> Column:
 
     The CSV reader cannot tell a missing last field from an empty one, and misreads some cut-off lines.
     """
+    plain = F.when(F.substring_index(line, ",", 12) != line, F.substring_index(line, ",", 13))
     complete = F.regexp_substr(line, F.lit(_TWELVE_FIELDS + _FIELD))
-    return F.coalesce(complete, F.when(line.rlike(_TWELVE_FIELDS), F.concat(line, F.lit('"'))))
+    closed = F.when(line.rlike(_TWELVE_FIELDS), F.concat(line, F.lit('"')))
+    return F.when(line.contains('"'), F.coalesce(complete, closed)).otherwise(plain)
 
 
 def _unpack(record: Column) -> Column:

@@ -71,6 +71,7 @@ class Snapshot:
         marked = T.StructType(list(schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
         changes = self._scan(table.changes, marked)
         latest = top_k(changes, table.key, [F.desc(_VERSION)], 1).where(~F.col(_DELETED))
+        # Neither side is aggregated first, which leaves adaptive execution free to split a hot key.
         untouched = rows.join(changes, table.key, "anti")
         return latest.select(*schema.names).unionByName(untouched)
 

@@ -98,7 +98,8 @@ def _ride_lines() -> list[str]:
     csv.writer(text, lineterminator="\n").writerows(_rides())
     good = "x,classic,2021-12-6 0:0:0,2021-12-06 00:10:00 local,A,JC013,B,Aa,40.7,-74,4.07e1,-74.,member"
     spoilt = [good.replace("12-6", "11-31"), good.replace("40.7", "n/a"), good.removesuffix("member"), good[:40]]
-    return ["", "," * 12, good, good + ",extra", good.replace("member", '"cut, off '), *spoilt, *text.getvalue().splitlines()]
+    unclosed = good.replace("member", '"cut, off ')
+    return ["", "," * 12, good, good + ",extra", unclosed, *spoilt, *text.getvalue().splitlines()]
 
 
 def _revisions() -> list[tuple]:

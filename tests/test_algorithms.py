@@ -50,7 +50,8 @@ def test_pagerank_is_within_its_tolerance_at_every_vertex(graph):
 def test_triangles(graph):
     near = brute_force.neighbors_of(EDGES)
     closed = {v: sum(b in near[a] for a, b in combinations(near[v], 2)) for v in VERTICES}
-    assert by_key(cohesion.triangle_counts(graph).drop("clustering")) == {v: (len(near[v]), closed[v]) for v in VERTICES}
+    found = cohesion.triangle_counts(graph).drop("clustering")
+    assert by_key(found) == {v: (len(near[v]), closed[v]) for v in VERTICES}
 
 
 def test_core_numbers(spark, either_size):
@@ -131,7 +132,9 @@ def test_no_close_pair_is_missed_at_the_poles_or_the_date_line(spark, either_siz
     spots = [(90 - chance.uniform(0, 0.01), chance.uniform(-180, 180)) for _ in range(40)]
     spots += [(chance.uniform(-0.01, 0.01), chance.choice([-1, 1]) * chance.uniform(179.99, 180)) for _ in range(40)]
     spots += [(chance.uniform(-0.01, 0.01), chance.uniform(-0.01, 0.01)) for _ in range(40)] + [(0.0, 0.0)] * 10
-    points = table(spark, [(n, *spot) for n, spot in enumerate([*spots, (90.001, 0)])], "id int, lat double, lng double")
+    with_impossible = [*spots, (90.001, 0)]
+    points = table(spark, [(n, *spot) for n, spot in enumerate(with_impossible)], "id int, lat double, lng double")
     found = spatial.within_radius(points, points, 0.5).where(F.col("id") < F.col("place_id"))
-    close = [(a, b) for a, b in combinations(range(len(spots)), 2) if brute_force.haversine_km(spots[a], spots[b]) <= 0.5]
+    pairs = combinations(range(len(spots)), 2)
+    close = [(a, b) for a, b in pairs if brute_force.haversine_km(spots[a], spots[b]) <= 0.5]
     assert rows(found.select("id", "place_id")) == close

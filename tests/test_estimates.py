@@ -64,13 +64,15 @@ def test_betweenness_from_some_destinations_is_close_to_that_from_all(spark, dat
 def test_station_pagerank_is_within_one_percent(spark, dataset):
     scores = by_key(structure.station_pagerank(spark, str(dataset)))
     stations = [station for (station,) in exact(dataset, "SELECT id FROM stations")]
-    assert scores == pytest.approx(brute_force.pagerank(stations, exact(dataset, "SELECT src, dst, 1 FROM trips")), rel=0.01)
+    moves = exact(dataset, "SELECT src, dst, 1 FROM trips")
+    assert scores == pytest.approx(brute_force.pagerank(stations, moves), rel=0.01)
 
 
 def test_follower_pagerank_is_within_one_percent(spark, dataset):
     scores = by_key(followers.follower_pagerank(spark, str(dataset)))
     users = [user for (user,) in exact(dataset, "SELECT id FROM users")]
-    assert scores == pytest.approx(brute_force.pagerank(users, exact(dataset, "SELECT dst, src, 1 FROM follows")), rel=0.01)
+    moves = exact(dataset, "SELECT dst, src, 1 FROM follows")
+    assert scores == pytest.approx(brute_force.pagerank(users, moves), rel=0.01)
 
 
 def test_service_districts_come_close_to_the_sequential_louvain_method(spark, dataset):

@@ -16,7 +16,8 @@ def evaluate(spark, expression, kind, values):
 
 
 def test_haversine_of_known_missing_and_opposite_positions(spark):
-    pairs = [(0, 40.7, -74.0, 40.71, -74.0), (1, 5.0, 5.0, 5.0, 5.0), (2, 12.0, 30.0, -12.0, -150.0), (3, 1, 1, None, 1)]
+    antipodes = (2, 12.0, 30.0, -12.0, -150.0)
+    pairs = [(0, 40.7, -74.0, 40.71, -74.0), (1, 5.0, 5.0, 5.0, 5.0), antipodes, (3, 1, 1, None, 1)]
     positions = table(spark, pairs, "n int, a double, b double, c double, d double")
     found = by_key(positions.select("n", geo.haversine_km("a", "b", "c", "d")))
     assert found == pytest.approx({0: 1.111949, 1: 0, 2: math.pi * 6371, 3: None})
@@ -63,5 +64,6 @@ def test_two_decimals_round_half_up(spark):
 
 def test_the_space_filling_curve_keeps_a_town_together(spark):
     places = [("a", 40.70, -74.01), ("b", 40.71, 2.35), ("a", 40.72, -74.02), ("b", 40.73, 2.36)]
-    ordered = rows(table(spark, places, "town string, lat double, lng double").select(geo.z_order("lat", "lng"), "town"))
+    towns = table(spark, places, "town string, lat double, lng double")
+    ordered = rows(towns.select(geo.z_order("lat", "lng"), "town"))
     assert [town for _, town in ordered] == ["a", "a", "b", "b"]

@@ -45,7 +45,8 @@ def test_a_second_ingest_does_not_double_the_rides(spark, ride_files, output):
     store = TableStore(spark, output)
     assert store.read("rides").count() == 8
     header = FIVE_STATIONS_CSV.splitlines()[0]
-    assert by_key(store.read("rejected").select("line", "outcome")) == {"": "short", "not a ride": "short", header: "bad_time"}
+    rejected = store.read("rejected").select("line", "outcome")
+    assert by_key(rejected) == {"": "short", "not a ride": "short", header: "bad_time"}
 
 
 def test_a_stopped_report_leaves_nothing_and_a_rerun_one_whole_set(spark, ride_files, output, capsys):
@@ -54,7 +55,7 @@ def test_a_stopped_report_leaves_nothing_and_a_rerun_one_whole_set(spark, ride_f
     store = TableStore(spark, output)
     assert list(store.snapshot()) == []
 
-    main(["ride-report", ride_files, output, "--anchor", "A", "--start", "2021-12-05", "--end", "2021-12-25", "-k", "1"])
+    main(["ride-report", ride_files, output, "--anchor=A", "--start=2021-12-05", "--end=2021-12-25", "-k", "1"])
     assert by_key(ride_report.report_digest(store).select("section", "name", "value", "route")) == {
         "departures": ("Alder", 4, None),
         "arrivals": ("Alder", 3, None),
@@ -77,7 +78,8 @@ def test_the_follower_report_sets_bad_lines_aside_unless_strict(spark, tmp_path,
     assert list(store.snapshot()) == []
 
     main(["follower-report", users, edges, output, "--name", "wren", "--name", "finch", "--rounds", "3"])
-    assert rows(store.read("listing").select("sentence")) == [("finch is followed by wren",), ("wren is followed by finch",)]
+    sentences = store.read("listing").select("sentence")
+    assert rows(sentences) == [("finch is followed by wren",), ("wren is followed by finch",)]
     report = by_key(store.read("users"))
     assert report[10] == ("wren", "Wren W", True, 1, 3)
     assert report[60] == ("owl", "O", False, 1, 0)

@@ -37,7 +37,8 @@ def area_under_curve(positives, negatives):
 
 
 def test_durations_beat_the_training_median(spark, dataset):
-    actual, predicted = np.array(rows(models.ride_duration_model(spark, str(dataset)).select("actual_s", "predicted_s"))).T
+    scored = models.ride_duration_model(spark, str(dataset))
+    actual, predicted = np.array(rows(scored.select("actual_s", "predicted_s"))).T
     training = load_trips(spark, str(dataset)).where("year(started_at) < 2022 AND src <> dst")
     [(median,)] = rows(training.where("duration_s > 0 AND duration_s <= 10800").agg(F.median("duration_s")))
     assert np.abs(predicted - actual).mean() <= 0.6 * np.abs(median - actual).mean()
@@ -46,7 +47,8 @@ def test_durations_beat_the_training_median(spark, dataset):
 def test_a_predicted_duration_does_not_depend_on_the_actual_one(spark):
     unseen = {"rideable_type": None, "member_casual": "guest", "end_lat": 0.0}
     later = [ride("new", "newer", JANUARY, seconds, **unseen) for seconds in (10, 9000)]
-    predicted = by_key(predict_durations(trips_of(spark, [ride("A", "B"), *later]), SPLIT).select("actual_s", "predicted_s"))
+    trips = trips_of(spark, [ride("A", "B"), *later])
+    predicted = by_key(predict_durations(trips, SPLIT).select("actual_s", "predicted_s"))
     assert predicted == pytest.approx({10: 300, 9000: 300})
     assert rows(predict_durations(trips_of(spark, later), SPLIT).select("predicted_s")) == [(None,)] * 2
 
@@ -60,12 +62,14 @@ def test_casual_riders_are_ranked_above_members(spark, dataset):
 
 def test_a_riders_score_does_not_depend_on_the_label(spark):
     members = [ride("A", "B")] * 3
-    others = [ride("A", "A", JANUARY, -5, member_casual=label, rideable_type=None) for label in ("member", "casual", None)]
+    labels = ("member", "casual", None)
+    others = [ride("A", "A", JANUARY, -5, member_casual=label, rideable_type=None) for label in labels]
     both = trips_of(spark, [*members, ride("A", "A", member_casual="casual"), *others])
     [(chance,)] = rows(score_casual_riders(both, SPLIT).select("casual_probability").distinct())
     assert 0 <= chance <= 1
     one_label = trips_of(spark, [*members, ride("A", "A", member_casual="Casual")])
-    assert rows(score_casual_riders(one_label, SPLIT).select("member_casual", "casual_probability")) == [("Casual", None)]
+    unscored = score_casual_riders(one_label, SPLIT)
+    assert rows(unscored.select("member_casual", "casual_probability")) == [("Casual", None)]
 
 
 def test_the_forecast_beats_repeating_last_week(spark, dataset):

@@ -57,12 +57,28 @@ def test_pruned_searches_find_the_same_nearest_vertices_as_full_ones(spark, eith
     edges = tied_edges(3)
     expected = []
     for origin in range(40):
-        others = sorted((d, end, path) for end, (d, hops, path) in brute_force.best_routes(edges, origin).items() if hops)
+        routes = brute_force.best_routes(edges, origin)
+        others = sorted((d, end, path) for end, (d, hops, path) in routes.items() if hops)
         expected += [(origin, rank, *nearest) for rank, nearest in enumerate(others[:k], 1)]
     found = paths.nearest_vertices(sources(spark, *range(40)), table(spark, edges, WEIGHTED), k)
     assert rows(found.select("origin", "rank", "distance", "id", "path")) == expected
 
 
+def test_searches_that_finish_early_are_set_aside_and_still_returned(spark, as_if_huge):
+    starts = sources(spark, *range(9)).withColumn("origin", F.col("id"))
+    edges = chain(spark, 7).union(table(spark, [(8, leaf, 1) for leaf in range(100, 140)], WEIGHTED))
+    found = paths.shortest_distances(starts, edges).groupBy("origin").agg(F.count("*"), F.max("distance"))
+    assert by_key(found) == {origin: (8 - origin, 7 - origin) for origin in range(8)} | {8: (41, 1)}
+
+
+def test_a_search_survives_losing_everything_that_executors_cache(spark, as_if_huge):
+    def lose_cache(progress):
+        spark.catalog.clearCache()
+
+    found = paths.shortest_distances(sources(spark, 0), chain(spark, 7), on_progress=lose_cache)
+    assert by_key(found) == {n: n for n in range(8)}
+
+
 def test_a_hop_limit_keeps_the_longer_direct_edge(spark):
     edges = table(spark, [(0, 2, 10), (0, 1, 1), (1, 2, 1)], WEIGHTED)
     found = paths.distances_by_hop_limit(sources(spark, 0), edges, 3).where("id = 2")
@@ -98,4 +114,4 @@ def test_routes_through_each_vertex_are_counted_exactly(spark, either_size):
     edges = tied_edges(4, weights=[1025, 2049])
     everyone = sorted({end for edge in edges for end in edge[:2]})
     found = by_key(routes_through(sources(spark, *everyone), table(spark, edges, "src long, dst long, weight long")))
-    assert {end: count for end, count in found.items() if count} == brute_force.routes_through(edges, everyone)
+    assert found == brute_force.routes_through(edges, everyone)

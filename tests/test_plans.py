@@ -20,7 +20,8 @@ from tests.support import assert_same_result, by_key, rows, settings, table
 def skewed(spark):
     chance = random.Random(1)
     keys = ["hot"] * 120 + ["warm"] * 31 + ["a", "a", "b", "c", "c", "c"]
-    return table(spark, [(key, n, float(chance.randrange(40))) for n, key in enumerate(keys)], "key string, n int, x double")
+    records = [(key, n, float(chance.randrange(40))) for n, key in enumerate(keys)]
+    return table(spark, records, "key string, n int, x double")
 
 
 @pytest.mark.parametrize("write", [stage, stage_table])

@@ -27,7 +27,8 @@ def test_the_most_frequent_sighting_describes_a_station(network):
 
 
 def test_tied_sightings_go_to_the_smallest_name_with_null_last(spark):
-    seen = [ride("A", "B", start_station_name=name, start_lat=lat) for name, lat in [(None, 1), ("b", 2), ("a", 4), ("a", 3)]]
+    reports = [(None, 1), ("b", 2), ("a", 4), ("a", 3)]
+    seen = [ride("A", "B", start_station_name=name, start_lat=lat) for name, lat in reports]
     assert by_key(StationNetwork(ride_table(spark, seen)).stations.frame)["A"] == ("a", 3, -74)
 
 
@@ -68,7 +69,8 @@ def test_an_unknown_anchor_reaches_nothing(network):
 def test_missing_ids_are_a_station_only_on_request(spark):
     through_nowhere = ride_table(spark, [ride("A", None), ride("", "B")])
     assert select_trips(through_nowhere).isEmpty()
-    assert by_key(routes.network_routes(StationNetwork(through_nowhere, keep_unknown=True), "A"))["B"][2] == "A ->  -> B"
+    lenient = StationNetwork(through_nowhere, keep_unknown=True)
+    assert by_key(routes.network_routes(lenient, "A"))["B"][2] == "A ->  -> B"
 
 
 def test_a_journey_cannot_take_a_trip_that_has_already_left(spark):

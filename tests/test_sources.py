@@ -64,7 +64,8 @@ def test_restored_files_hold_every_archived_line(spark, tmp_path):
 def test_user_and_edge_lists(spark, tmp_path):
     users = write_files(tmp_path / "users", a="1,wren,W,extra\n2,finch\n3,,\nid,name\n")
     edges = write_files(tmp_path / "edges", a="1 2\n1 2 9\n7000000001 1\n1,2\n")
-    assert by_key(read_vertex_list(spark, users)) == {1: ("wren", "W"), 2: ("finch", "NOT DEFINED"), 3: (None, "NOT DEFINED")}
+    profiles = by_key(read_vertex_list(spark, users))
+    assert profiles == {1: ("wren", "W"), 2: ("finch", "NOT DEFINED"), 3: (None, "NOT DEFINED")}
     assert rows(read_edge_list(spark, edges)) == [(1, 2, 1), (1, 2, 1), (7000000001, 1, 1)]
 
 

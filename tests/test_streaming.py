@@ -15,7 +15,17 @@ from spokewise.streaming import followers, rides
 from spokewise.streaming.replay import replay_table
 from spokewise.streaming.sink import start_stream
 from tests.samples import FIVE_STATIONS_CSV
-from tests.support import NOON, arrow_table, by_key, ride, rows, stop_after_commit, stop_before_commit, table, write_files
+from tests.support import (
+    NOON,
+    arrow_table,
+    by_key,
+    ride,
+    rows,
+    stop_after_commit,
+    stop_before_commit,
+    table,
+    write_files,
+)
 
 
 def at(minutes):
@@ -74,7 +84,8 @@ def test_late_trips_join_extend_and_fill_spells(run_with_a_stop):
     first = [ride("A", "X", at(minute)) for minute in (0, 60, 90, 120, 300, 500)]
     second = [ride("A", "X", at(minute)) for minute in (0, 30, 75, 280, 330.01)]
     spells = run_with_a_stop(rides.start_busy_spells, first, second).read("spells").drop("station_id")
-    assert rows(spells) == [(at(0), at(120), 7), (at(280), at(300), 2), (at(330.01), at(330.01), 1), (at(500), at(500), 1)]
+    singles = (at(330.01), at(330.01), 1), (at(500), at(500), 1)
+    assert rows(spells) == [(at(0), at(120), 7), (at(280), at(300), 2), *singles]
 
 
 def test_a_follower_counts_once_however_often_the_edge_arrives(spark, run_with_a_stop):
