@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The mean radius of the Earth, which all distances treat as a sphere.
 EARTH_RADIUS_KM = 6371.0
 
 

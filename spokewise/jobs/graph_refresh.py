@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.filesystem import Location
 from spokewise.operators.graph import without_loops
+from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.joins import attach_ends
 from spokewise.rides.network import between_ends_km, count_votes, elect_stations, select_trips, sightings
-from spokewise.sources.filesystem import Location
 from spokewise.sources.store import Commit, TableStore
 
 _SIGHTING = ["id", "name", "lat", "lng"]
@@ -48,8 +51,8 @@ class StationGraphTables:
             return
         trips = select_trips(rides)
         with self.store.commit() as commit:
-            self._update_stations(commit, trips)
-            self._update_links(commit, trips)
+            updates = (self._update_stations, self._update_links)
+            side_by_side(self.spark, *(partial(update, commit, trips) for update in updates))
             commit.notes["deliveries"] = [*commit.notes.get("deliveries", []), delivery]
 
     def links(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.times import Period
+from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.staging import stage_table
 from spokewise.rides.neighbors import nearest_station
 from spokewise.rides.network import StationNetwork
@@ -28,13 +29,17 @@ def run_ride_report(
     """
     rides = stage_table(valid_rides(read_lines(spark, input_path)))
     network = StationNetwork(rides.frame)
+    network.elect_all()
     store = TableStore(spark, output_path)
     with store.commit() as commit:
-        commit.replace("preview", preview(rides.frame, place="place").drop("place"))
-        commit.replace("closest_routes", closest_routes(network, anchor, k))
+        side_by_side(
+            spark,
+            lambda: commit.replace("closest_routes", closest_routes(network, anchor, k)),
+            lambda: commit.replace("nearest_station", nearest_station(network, anchor)),
+            lambda: commit.replace("busiest_stations", busiest_stations(network, period, k)),
+            lambda: commit.replace("preview", preview(rides.frame, place="place").drop("place")),
+        )
         commit.replace("closest_stations", commit.read("closest_routes").drop("hops", "route"))
-        commit.replace("nearest_station", nearest_station(network, anchor))
-        commit.replace("busiest_stations", busiest_stations(network, period, k))
     rides.discard()
     return store
 

@@ -9,15 +9,24 @@ from pyspark.sql import functions as F
 from spokewise.followers.relations import not_yet_followed, second_degree
 from spokewise.learning.linear import assemble, flag, probability
 from spokewise.operators.graph import degrees, simple_edges
+from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.joins import lookup
 from spokewise.plans.ranking import running_total, top_k
 from spokewise.plans.staging import Staged, stage
 
 # One in so many edges is withheld while learning, to serve as an example of a follow yet to come.
 _WITHHELD_ONE_IN = 8
+_PLACES_PER_BLOCK = 10_000
 _SIGNALS = ("follows_back", "via_count", "followers")
 
 
+def _first_places(users: DataFrame) -> DataFrame:
+    """Each ``user_id`` with every ``place`` from 1 to its ``places``; long runs are split over tasks."""
+    block = F.explode(F.sequence(F.lit(1), "places", F.lit(_PLACES_PER_BLOCK))).alias("first")
+    place = F.explode(F.sequence("first", F.least("places", F.col("first") + _PLACES_PER_BLOCK - 1))).alias("place")
+    return users.select("user_id", "places", block).repartition("user_id", "first").select("user_id", place)
+
+
 def _candidates(follows: Staged, k: int) -> DataFrame:
     """Pairs of ``user_id`` and a ``suggested_id`` that it does not follow, with their signals.
 
@@ -26,8 +35,8 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
     """
     by_popularity = running_total(degrees(follows.frame), [], [F.desc("out_degree"), "id"], F.lit(1), "place")
     users = stage(by_popularity)
-    places = F.explode(F.sequence(F.lit(1), F.col("in_degree") + k + 1)).alias("place")
-    wanted = users.frame.where(F.col("in_degree") > 0).select(F.col("id").alias("user_id"), places)
+    following = users.where(F.col("in_degree") > 0).select("in_degree", user_id="id")
+    wanted = _first_places(following.frame.withColumn("places", F.col("in_degree") + k + 1))
     popular = lookup(wanted, users.select("place", suggested_id="id"), ["place"]).drop("place")
     followers = follows.frame.selectExpr("src AS user_id", "dst AS suggested_id", "true AS follows_back")
     signals = (
@@ -38,8 +47,7 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
         .agg(F.max("via_count").alias("via_count"), F.max("follows_back").alias("follows_back"))
         .fillna({"via_count": 0, "follows_back": False})
     )
-    following = users.where(F.col("in_degree") > 0).select(user_id="id")
-    open_pairs = lookup(not_yet_followed(signals, follows), following, ["user_id"], "semi")
+    open_pairs = lookup(not_yet_followed(signals, follows), following.select("user_id"), ["user_id"], "semi")
     return lookup(open_pairs, users.select(suggested_id="id", followers="out_degree"), ["suggested_id"])
 
 
@@ -70,7 +78,10 @@ def _learn_score(follows: Staged, k: int) -> Column:
 def predict_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each user who follows anyone, the ``k`` accounts with the best ``score`` that it does not."""
     follows = stage(simple_edges(edges))
-    scored = _candidates(follows, k).select("user_id", "suggested_id", _learn_score(follows, k).alias("score"))
+    candidates, score = side_by_side(
+        edges.sparkSession, lambda: _candidates(follows, k), lambda: _learn_score(follows, k)
+    )
+    scored = candidates.select("user_id", "suggested_id", score.alias("score"))
     best = top_k(scored, ["user_id"], [F.desc("score"), "suggested_id"], k)
     return best.select("user_id", "rank", "suggested_id", "score")
 

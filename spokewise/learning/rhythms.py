@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.joins import lookup
 from spokewise.plans.ranking import first_rows
 from spokewise.plans.staging import stage
@@ -44,8 +44,7 @@ def best_kmeans(points: DataFrame, k: int, restarts: int) -> KMeansModel:
 
     points.persist()
     try:
-        with ThreadPoolExecutor(restarts) as pool:
-            runs = list(pool.map(inheritable_thread_target(points.sparkSession)(fit), range(restarts)))
+        runs = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     finally:
         points.unpersist()
     return min(runs, key=lambda run: run[0])[1]

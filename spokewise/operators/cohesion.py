@@ -17,7 +17,7 @@ from spokewise.operators.graph import (
     smaller_end_first,
 )
 from spokewise.operators.propagation import Adjacency
-from spokewise.plans.iteration import ACTIVE, ROUNDS_PER_WRITE, Step, iterate
+from spokewise.plans.iteration import ACTIVE, Progress, iterate
 from spokewise.plans.joins import across_cores, attach_ends
 from spokewise.plans.staging import stage, stage_table
 
@@ -52,8 +52,8 @@ def triangle_counts(graph: Graph) -> DataFrame:
     )
 
 
-def _lower_estimates(adjacency: Adjacency, floor: int) -> Step:
-    """Lower each ``core`` to the largest h that h neighbours estimate too, but not below ``floor``.
+def _lower_estimates(state: DataFrame, adjacency: Adjacency, floor: int) -> Progress:
+    """Lower each ``core`` to the largest h that h neighbours estimate too, until none falls to ``floor``.
 
     Estimates are counted per value before the shuffle, and at most 2 * sqrt(edges) values can occur.
     """
@@ -64,11 +64,17 @@ def _lower_estimates(adjacency: Adjacency, floor: int) -> Step:
     outcome = [estimate.alias("core"), (estimate < F.max(F.when(F.col("own"), F.col("core")))).alias(ACTIVE)]
     offers = adjacency.fan_out()
 
-    def step(state: DataFrame) -> DataFrame:
-        votes = offers(state).groupBy(adjacency.receiver, "core").agg(*tallies)
+    def step(estimates: DataFrame) -> DataFrame:
+        votes = offers(estimates).groupBy(adjacency.receiver, "core").agg(*tallies)
         return votes.withColumn("supported", supported).groupBy("id").agg(*outcome)
 
-    return step
+    return iterate(
+        state,
+        step,
+        max_rounds=adjacency.edges.rows + 2,
+        unsettled=lambda rounds: F.col(ACTIVE) & (F.col("core") <= floor),
+        arrange=adjacency.arrange,
+    )
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -83,18 +89,14 @@ def core_numbers(graph: Graph) -> DataFrame:
     final, floor = [], 0
     while True:
         with Adjacency(edges) as adjacency:
-            step = _lower_estimates(adjacency, floor)
-            progress = iterate(state, step, max_rounds=ROUNDS_PER_WRITE, must_settle=False, arrange=adjacency.arrange)
-        state = progress.frame
-        if progress.settled:
+            progress = _lower_estimates(state, adjacency, floor)
+        floor = progress.state.frame.where(ACTIVE).agg(F.min("core")).first()[0]
+        if floor is None:
             break
-        lowest = progress.state.frame.where(ACTIVE).agg(F.min("core")).first()[0]
-        if lowest > floor:
-            floor = lowest
-            final.append(state.where(F.col("core") <= floor))
-            undecided = progress.state.where(F.col("core") > floor).select("id", "core")
-            finished, edges = edges, stage_table(attach_ends(edges.frame, undecided.select("id")))
-            finished.discard()
-            state = undecided.frame
-    everyone = graph.vertices.select("id").join(reduce(DataFrame.unionByName, final, state), "id", "left")
+        final.append(progress.frame.where(F.col("core") <= floor))
+        undecided = progress.state.where(F.col("core") > floor).select("id", "core")
+        finished, edges = edges, stage_table(attach_ends(edges.frame, undecided.select("id")))
+        finished.discard()
+        state = undecided.frame
+    everyone = graph.vertices.select("id").join(reduce(DataFrame.unionByName, final, progress.frame), "id", "left")
     return everyone.select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.graph import without_loops
 from spokewise.operators.propagation import Rule, propagate, propagation_history
 from spokewise.plans.iteration import Progress, Step
+from spokewise.plans.joins import attach_ends
 from spokewise.plans.ranking import top_k
 from spokewise.plans.staging import Staged, stage
 
@@ -92,27 +93,33 @@ def _route(distance: Column, hops: Column, path: Column) -> Column:
     return F.struct(distance.alias("distance"), hops.alias("hops"), path.alias("path"))
 
 
-def shortest_routes(
-    sources: DataFrame,
-    edges: DataFrame,
-    *,
-    max_rounds: int | None = None,
-    prune: Step = lambda state: state,
+def _best_routes(
+    sources: DataFrame, edges: Staged, max_rounds: int | None = None, prune: Step = lambda state: state
 ) -> DataFrame:
-    """``distance``, ``hops`` and the ``path`` of ids, both ends included, to every ``id`` reached.
-
-    Equally long routes go to fewer hops, then to the smaller id sequence. That order also keeps
-    routes out of cycles of weight zero.
-    """
-    usable, lanes = checked_edges(edges), _lanes(sources)
-    start = sources.withColumn("route", _route(_zero(usable), F.lit(0), F.array("id")))
+    lanes = _lanes(sources)
+    start = sources.withColumn("route", _route(_zero(edges), F.lit(0), F.array("id")))
     extended = _route(
         F.col("route.distance") + F.col("weight"), F.col("route.hops") + 1, F.concat("route.path", F.array("dst"))
     )
-    found = propagate(start, usable, {"route": Rule(extended)}, lanes=lanes, max_rounds=max_rounds, prune=prune)
+    found = propagate(start, edges, {"route": Rule(extended)}, lanes=lanes, max_rounds=max_rounds, prune=prune)
     return found.frame.select(*lanes, "id", "route.*")
 
 
+def shortest_routes(sources: DataFrame, edges: DataFrame, *, max_rounds: int | None = None) -> DataFrame:
+    """``distance``, ``hops`` and the ``path`` of ids, both ends included, to every ``id`` reached.
+
+    Equally long routes go to fewer hops, then to the smaller id sequence. That order also keeps
+    routes out of cycles of weight zero. On a large graph the distances are found first, so that paths
+    are shuffled only along edges of shortest routes: about one per vertex.
+    """
+    usable = checked_edges(edges)
+    if not usable.is_small and not _lanes(sources):
+        measured = attach_ends(usable.frame, shortest_distances(sources, usable, max_rounds=max_rounds))
+        tight = measured.where(F.col("src_distance") + F.col("weight") == F.col("dst_distance"))
+        usable = stage(tight.select("src", "dst", "weight"))
+    return _best_routes(sources, usable, max_rounds)
+
+
 def nearest_vertices(origins: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """For each ``id`` in ``origins``, as ``origin``, the routes to its ``k`` closest other vertices.
 
@@ -123,9 +130,9 @@ def nearest_vertices(origins: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     """
     # Weights that differ by rounding noise alone may still add up to equal distances.
     lightest = top_k(edges.where(F.isnotnull("weight")), ["src"], [F.round("weight", 9)], k + 1, keep_ties=True)
-    routes = shortest_routes(
+    routes = _best_routes(
         origins.select("id", F.col("id").alias("origin")),
-        lightest.drop("rank"),
+        checked_edges(lightest.drop("rank")),
         prune=lambda state: top_k(state, ["origin"], ["route.distance"], k + 1, keep_ties=True).drop("rank"),
     )
     return top_k(routes.where(F.col("id") != F.col("origin")), ["origin"], ["distance", "id"], k)

@@ -17,39 +17,34 @@ from spokewise.plans.joins import SHARD, SHARDS, hot_keys, lookup, spread, with_
 from spokewise.plans.settings import shuffle_partitions, task_rows
 from spokewise.plans.staging import Staged, as_staged, stage
 
-_STAYS = -1
+# Each copy of a state row is bound for one shard of its edges, or for this one, which has none.
+_TO_SHARD, _STAYS = "_to_shard", -1
 
 
 class Adjacency:
     """An edge table laid out once for being joined to a changing state many times.
 
-    Small edge tables are broadcast. Larger ones are partitioned by source, with the edges of hubs
-    split into shards, and are cached in that layout so that only the state is shuffled afterwards.
-    A lost cache block is rebuilt from the staged table.
+    Small edge tables are broadcast. Larger ones are partitioned by source and cached that way, so a
+    round shuffles only its messages; a lost cache block is rebuilt from the staged table. If there are
+    hubs, their edges are split into shards, and a hub's state is copied to each of them.
     """
 
     def __init__(self, edges: DataFrame | Staged, *, cache: bool = True) -> None:
         self.edges = as_staged(edges)
-        self._hubs = None
+        self.stays = F.col(_TO_SHARD) == _STAYS
+        self.travels = F.isnotnull("dst")
+        self.receiver = F.coalesce("dst", "id").alias("id")
         self._table = self.edges.join_side
-        shard = F.col("_to_shard")
+        self._hubs: Staged | None = None
         if self.edges.is_small:
-            shards = F.array(F.lit(_STAYS), F.lit(0))
-            self._meets = F.when(shard != _STAYS, F.col("id")) == F.col("src")
-        else:
-            hubs = hot_keys(self.edges.frame, ["src"])
+            return
+        hubs, layout = hot_keys(self._table, ["src"]), ["src"]
+        if hubs.rows:
             self._hubs = hubs.select(SHARDS, id="src")
-            self._table = spread(self.edges.frame, hubs, ["src"])
-            if cache:
-                partitions = shuffle_partitions(self._table.sparkSession)
-                laid_out = self._table.repartition(partitions, "src", SHARD).sortWithinPartitions("src", SHARD)
-                self._table = laid_out.persist()
-            shards = F.sequence(F.lit(_STAYS), F.col(SHARDS) - 1)
-            self._meets = (F.col("id") == F.col("src")) & (shard == F.col(SHARD))
-        self._shards = shards
-        self.stays = shard == _STAYS
-        self.travels = F.isnotnull("dst")
-        self.receiver = F.coalesce("dst", "id").alias("id")
+            self._table, layout = spread(self._table, hubs, ["src"]), ["src", SHARD]
+        if cache:
+            partitions = shuffle_partitions(self._table.sparkSession)
+            self._table = self._table.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
 
     def __enter__(self) -> Self:
         return self
@@ -78,9 +73,11 @@ class Adjacency:
         result by ``receiver`` brings a vertex's own values and its messages together while reading the
         state only once. A sender without any such edge leaves a row that neither stays nor travels.
         """
-        shards = self._shards if senders is None else F.when(senders, self._shards).otherwise(F.lit([_STAYS]))
-        copies = [F.col("*"), F.explode(shards).alias("_to_shard")]
-        meets = self._meets if over is None else self._meets & over
+        shards = F.sequence(F.lit(_STAYS), F.col(SHARDS) - 1) if self._hubs else F.lit([_STAYS, 0])
+        if senders is not None:
+            shards = F.when(senders, shards).otherwise(F.lit([_STAYS]))
+        copies = [F.col("*"), F.explode(shards).alias(_TO_SHARD)]
+        meets = self._own_edges() if over is None else self._own_edges() & over
 
         def join(state: DataFrame) -> DataFrame:
             if self._hubs:
@@ -89,6 +86,14 @@ class Adjacency:
 
         return join
 
+    def _own_edges(self) -> Column:
+        if self._hubs:
+            return (F.col("id") == F.col("src")) & (F.col(_TO_SHARD) == F.col(SHARD))
+        if self.edges.is_small:
+            # A null key spares the rows that stay from probing the broadcast table.
+            return F.when(~self.stays, F.col("id")) == F.col("src")
+        return (F.col("id") == F.col("src")) & ~self.stays
+
 
 @dataclass(frozen=True)
 class Rule:

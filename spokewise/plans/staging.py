@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise.filesystem import Location, OwnFolder
 from spokewise.plans.settings import broadcast_bytes
-from spokewise.sources.filesystem import Location, OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 

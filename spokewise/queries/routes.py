@@ -106,6 +106,27 @@ SELECT origin AS hub_id, id AS station_id, by_length.total AS distance_km, by_li
 FROM by_length JOIN by_links USING (origin, id)"""
 
 
+def station_closure_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which stations get farther from the anchor, or cut off, if one of the ten busiest is closed."""
+    return routes.closure_impact(load_network(spark, sf_dir), ANCHOR)
+
+
+STATION_CLOSURE_IMPACT_SQL = f"""
+WITH RECURSIVE {NETWORK}, {distances("usual", THE_ANCHOR)},
+hubs AS (SELECT src AS closed_id FROM trips GROUP BY src ORDER BY count(*) DESC, src LIMIT 10),
+diverted(closed_id, id, total) USING KEY (closed_id, id) AS (
+    SELECT closed_id, '{ANCHOR}', 0::DOUBLE FROM hubs
+    UNION ALL
+    SELECT s.closed_id, dst, min(s.total + weight)
+    FROM diverted s JOIN links ON src = s.id AND dst <> s.closed_id
+    LEFT JOIN recurring.diverted known ON known.closed_id = s.closed_id AND known.id = dst
+    WHERE known.id IS NULL OR s.total + weight < known.total
+    GROUP BY s.closed_id, dst)
+SELECT h.closed_id, u.id AS station_id, u.total AS open_km, d.total AS closed_km
+FROM hubs h JOIN usual u ON u.id <> h.closed_id LEFT JOIN diverted d ON d.closed_id = h.closed_id AND d.id = u.id
+WHERE closed_km IS DISTINCT FROM open_km"""
+
+
 def hop_limited_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distances from the anchor over at most one, two, three and four links."""
     return routes.hop_limited_distances(load_network(spark, sf_dir), ANCHOR, MAX_LINKS)

@@ -79,6 +79,17 @@ SELECT *, (sum(arrivals - departures) OVER (
 FROM hours"""
 
 
+def station_rebalancing_needs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bikes and free docks that each station needed at midnight to last through each day."""
+    return traffic.rebalancing_needs(load_trips(spark, sf_dir))
+
+
+STATION_REBALANCING_NEEDS_SQL = f"""
+SELECT station_id, hour_start::DATE AS day, greatest(-min(day_balance), 0) AS bikes_needed,
+       greatest(max(day_balance), 0) AS docks_needed, last(day_balance ORDER BY hour_start) AS net_gain
+FROM ({HOURLY_STATION_BALANCE_SQL}) GROUP BY ALL"""
+
+
 def station_pair_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The origin-destination table, with volumes, ranks, distances and exact median ride times."""
     return traffic.pair_flows(load_network(spark, sf_dir))

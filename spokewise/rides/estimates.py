@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spokewise.plans.joins import lookup
 from spokewise.plans.staging import stage
 
+_BUCKETS_PER_HEAVY_PAIR = 16
+
 
 def active_connections(trips: DataFrame, *, precision: int = 14) -> DataFrame:
     """Trips and estimated distinct start stations and station pairs per day, per month and overall.
@@ -44,20 +46,17 @@ def duration_quantiles(trips: DataFrame, *, accuracy: int = 2000) -> DataFrame:
 
 
 def heavy_pairs(trips: DataFrame, share: float = 0.001) -> DataFrame:
-    """The station pairs that carry at least ``share`` of all trips, which must be 0.0002 or more.
+    """The station pairs that carry at least ``share`` of all trips.
 
-    A frequent-items summary of 2/``share`` counters names the candidates and misses no heavy pair. A
-    second scan counts only those, so the long tail of rare pairs is never shuffled.
+    Pairs are first counted in a fixed number of hash buckets. A heavy pair makes its bucket heavy, and
+    at most 1/``share`` buckets can be, so a second scan counts only the pairs in those. None is missed,
+    the counts are exact, and the long tail of rare pairs is never shuffled.
     """
-    keyed = trips.select("src", "dst", F.xxhash64("src", "dst").alias("pair"))
-    candidates = keyed.freqItems(["pair"], share / 2).select(
-        F.explode("pair_freqItems").alias("pair"), F.lit(True).alias("candidate")
-    )
-    ends_or_null = [F.when(F.col("candidate"), F.col(end)).alias(end) for end in ("src", "dst")]
-    counts = stage(
-        lookup(keyed, candidates, ["pair"], "left").groupBy(*ends_or_null).agg(F.count("*").alias("trips_estimate")),
-        total=F.sum("trips_estimate"),
-    )
-    total = counts.metrics["total"] or 0
-    heavy = counts.frame.where(F.isnotnull("src") & (F.col("trips_estimate") >= round(share * total, 6)))
+    bucket = F.pmod(F.xxhash64("src", "dst"), F.lit(round(_BUCKETS_PER_HEAVY_PAIR / share))).alias("bucket")
+    bucketed = trips.select("src", "dst", bucket)
+    buckets = stage(bucketed.groupBy("bucket").count(), total=F.sum("count"))
+    total = buckets.metrics["total"] or 0
+    is_heavy = F.col("count") >= round(share * total, 6)
+    candidates = lookup(bucketed, buckets.where(is_heavy).select("bucket"), ["bucket"], "semi")
+    heavy = candidates.groupBy("src", "dst").count().where(is_heavy).withColumnRenamed("count", "trips_estimate")
     return heavy.withColumn("total_trips", F.lit(total).cast("long"))

@@ -125,13 +125,17 @@ class StationNetwork:
         self.swap_axes = swap_axes
         self._stations: Staged | None = None
 
-    @property
-    def stations(self) -> Staged:
-        """``id``, ``name``, ``lat`` and ``lng`` of every station."""
+    def elect_all(self) -> Staged:
+        """Compute the station table now, so that every later analysis of this network shares it."""
         if self._stations is None:
             self._stations = stage(self._elect(sightings(self.trips)))
         return self._stations
 
+    @property
+    def stations(self) -> Staged:
+        """``id``, ``name``, ``lat`` and ``lng`` of every station."""
+        return self.elect_all()
+
     def stations_among(self, ids: Staged) -> DataFrame:
         """The stations in a table of ``id`` values, without holding an election for all the others."""
         if self._stations is not None:

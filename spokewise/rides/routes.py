@@ -12,6 +12,7 @@ from spokewise.functions.times import Period, millis_between, wall_clock
 from spokewise.operators import paths
 from spokewise.operators.graph import both_ways, without_loops
 from spokewise.operators.propagation import Rule, propagate
+from spokewise.plans.concurrency import side_by_side
 from spokewise.rides.network import StationNetwork
 
 
@@ -96,13 +97,38 @@ def catchments(network: StationNetwork, requests: DataFrame) -> DataFrame:
     return everyone.select(F.col("id").alias("station_id"), "claim.anchor_id", "claim.distance_km")
 
 
+def _hubs(network: StationNetwork, count: int) -> DataFrame:
+    departures = network.trips.groupBy(F.col("src").alias("id")).count()
+    return departures.orderBy(F.desc("count"), "id").limit(count).select("id")
+
+
 def hub_distances(network: StationNetwork, hubs: int = 10) -> DataFrame:
     """Shortest distance and fewest links from each of the busiest start stations to all that it reaches."""
-    busiest = network.trips.groupBy("src").count().orderBy(F.desc("count"), "src").limit(hubs)
-    reached = paths.distances_and_hops(busiest.selectExpr("src AS id", "src AS hub_id"), network.links)
+    reached = paths.distances_and_hops(_hubs(network, hubs).withColumn("hub_id", F.col("id")), network.links)
     return reached.selectExpr("hub_id", "id AS station_id", "distance AS distance_km", "hops AS fewest_links")
 
 
+def closure_impact(network: StationNetwork, anchor: str, hubs: int = 10) -> DataFrame:
+    """The stations that lie farther from the anchor, or are cut off, while one of the hubs is closed.
+
+    Each of the busiest start stations other than the anchor is closed in a search of its own. One more
+    search closes the anchor itself, which no shortest route re-enters, and so gives the usual distances.
+    """
+    closures = _hubs(network, hubs).unionByName(network.station(anchor)).distinct()
+    sources = closures.select(F.lit(anchor).alias("id"), F.col("id").alias("closed_id"))
+    reached = paths.shortest_distances(sources, network.links, allowed=F.col("dst") != F.col("closed_id"))
+    closed_ids = reached.where(F.col("id") == anchor).agg(F.collect_list("closed_id")).scalar()
+    usual = reached.where(F.col("closed_id") == anchor).select(
+        "id", F.col("distance").alias("open_km"), closed_ids.alias("closed_ids")
+    )
+    return (
+        usual.withColumn("closed_id", F.explode("closed_ids"))
+        .join(reached, ["closed_id", "id"], "left")
+        .where((F.col("id") != F.col("closed_id")) & ~F.col("distance").eqNullSafe(F.col("open_km")))
+        .selectExpr("closed_id", "id AS station_id", "open_km", "distance AS closed_km")
+    )
+
+
 def hop_limited_distances(network: StationNetwork, anchor: str, max_links: int) -> DataFrame:
     """Shortest distances from the anchor over at most 1, 2, ... ``max_links`` links."""
     reached = paths.distances_by_hop_limit(network.station(anchor), network.links, max_links)
@@ -134,6 +160,8 @@ def compare_distances(anchor: str, **networks: StationNetwork) -> DataFrame:
 
     There is a row for every station of any of them. The searches share one loop.
     """
+    spark = next(iter(networks.values())).rides.sparkSession
+    side_by_side(spark, *(network.elect_all for network in networks.values()))
     sources = [network.station(anchor).withColumn("search", F.lit(name)) for name, network in networks.items()]
     links = [network.links.withColumn("network", F.lit(name)) for name, network in networks.items()]
     mentions = paths.shortest_distances(

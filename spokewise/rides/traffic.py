@@ -84,6 +84,20 @@ def hourly_balance(trips: DataFrame) -> DataFrame:
     )
 
 
+def rebalancing_needs(trips: DataFrame) -> DataFrame:
+    """The bikes and free docks that a station needs at midnight to last through each day, hour by hour."""
+    balance, nothing = F.col("day_balance"), F.lit(0)
+    return (
+        hourly_balance(trips)
+        .groupBy("station_id", F.col("hour_start").cast("date").alias("day"))
+        .agg(
+            F.greatest(-F.min(balance), nothing).alias("bikes_needed"),
+            F.greatest(F.max(balance), nothing).alias("docks_needed"),
+            F.sum(F.col("arrivals") - F.col("departures")).alias("net_gain"),
+        )
+    )
+
+
 def pair_flows(network: StationNetwork) -> DataFrame:
     """The origin-destination table: volume, share and rank within the origin, distance and ride times."""
     measures = [F.count("*").alias("trips"), F.min("duration_s").alias("min_s")]

@@ -16,15 +16,14 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise.filesystem import Location, OwnFolder
 from spokewise.plans.ranking import top_k
-from spokewise.sources.filesystem import Location, OwnFolder
 
 # Upserts after which a table is rewritten in one piece, to keep reading it cheap.
 COMPACT_AFTER = 16
@@ -85,10 +84,9 @@ class Snapshot:
 class Commit(Snapshot):
     """The next version of a store while it is being written. It reads its own writes."""
 
-    @cached_property
-    def folder(self) -> OwnFolder:
-        """Where this commit's files go."""
-        return Location(self._spark, self._path).new_folder(f"commit={self.version}")
+    def __init__(self, base: Snapshot) -> None:
+        super().__init__(base._spark, base._path, base.version + 1, base._tables, base.notes)
+        self.folder = Location(self._spark, self._path).new_folder(f"commit={self.version}")
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``frame`` the whole content of a table."""
@@ -181,8 +179,7 @@ class TableStore:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Publish everything written in the block at once, or nothing if the block raises."""
-        base = self.snapshot()
-        commit = Commit(self.spark, self.location.path, base.version + 1, base._tables, base.notes)
+        commit = Commit(self.snapshot())
         yield commit
         tables = {name: asdict(table) for name, table in commit._tables.items()}
         self._manifest(commit.version).create_text(json.dumps({"tables": tables, "notes": commit.notes}))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokewise.plans.settings import TASK_ROWS
+from tests.odd_dataset import write_dataset
 from tests.support import settings
 
 # With these, a few rows take the plans meant for huge tables: no broadcasts, and hot keys everywhere.
@@ -42,6 +43,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A small dataset of hand-made odd rows."""
+    return write_dataset(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(params=["sf0.01", pytest.param("sf0.1", marks=pytest.mark.exhaustive)])
 def dataset(request: pytest.FixtureRequest, data_dir: Path) -> Path:
     """A sample dataset that is large enough for estimates and models."""

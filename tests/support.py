@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from spokewise.sources.filesystem import Location
+from spokewise.filesystem import Location
 from spokewise.sources.tables import RIDE_COLUMNS, RIDE_SCHEMA, SCHEMAS
 
 NOON = datetime(2021, 12, 10, 12)

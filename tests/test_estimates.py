@@ -1,4 +1,4 @@
-"""Approximate and open-ended answers on the sample dataset stay close to the exact ones."""
+"""Approximate and open-ended answers on odd rows and on the sample datasets stay close to the exact ones."""
 
 import math
 from collections import defaultdict
@@ -13,6 +13,11 @@ from tests import brute_force
 from tests.support import by_key, rows, run_sql
 
 
+@pytest.fixture(params=["odd", "sf0.01", pytest.param("sf0.1", marks=pytest.mark.exhaustive)])
+def dataset(request, odd_dataset, data_dir):
+    return odd_dataset if request.param == "odd" else data_dir / request.param
+
+
 def exact(dataset, statement):
     return rows(run_sql(dataset, f"WITH {NETWORK}, {FOLLOWERS} {statement}"))
 
@@ -55,7 +60,10 @@ def test_follower_reach_is_within_ten_percent_for_nearly_everyone(spark, dataset
 def test_betweenness_from_some_destinations_is_close_to_that_from_all(spark, dataset):
     stations = [station for (station,) in exact(dataset, "SELECT id FROM stations")]
     passing = brute_force.routes_through(exact(dataset, "FROM links"), stations)
-    estimated = by_key(estimate_betweenness(load_network(spark, str(dataset)), min(len(stations) * 3 // 4, 384)))
+    if len(stations) < 100:
+        estimated = by_key(estimates.approx_station_betweenness(spark, str(dataset)))
+    else:
+        estimated = by_key(estimate_betweenness(load_network(spark, str(dataset)), min(len(stations) * 3 // 4, 384)))
     for station in stations:
         truth = passing[station] / (len(stations) * (len(stations) - 1))
         assert abs(estimated[station] - truth) <= (0.01 + 0.25 * truth if truth else 0)

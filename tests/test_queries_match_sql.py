@@ -25,11 +25,6 @@ def _stated_queries() -> list:
 every_stated_query = pytest.mark.parametrize(("query", "statement"), _stated_queries())
 
 
-@pytest.fixture(scope="module")
-def odd_dataset(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture(scope="module")
 def empty_dataset(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), empty=True)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise import TableStore
+from spokewise.filesystem import Location
 from spokewise.sources import store as store_module
-from spokewise.sources.filesystem import Location
 from spokewise.sources.follower_files import read_edge_list, read_vertex_list
 from spokewise.sources.lines import read_lines, restore_files
 from spokewise.sources.ride_files import parse_ride_lines, preview, split_ride_lines, valid_rides
