@@ -22,7 +22,7 @@ def append_parsed_lines(commit: Commit, parsed: DataFrame, partition_by: Sequenc
     commit.append_split(
         parsed,
         F.when(is_kept(), "rides").otherwise("rejected"),
-        {"rides": [*RIDE_COLUMNS, *partition_by], "rejected": ["file_name", "line", "outcome"]},
+        {"rides": [*RIDE_COLUMNS, *partition_by], "rejected": ["file_name", "line", "outcome", *partition_by]},
         partition_by,
     )
 

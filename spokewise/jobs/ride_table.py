@@ -43,4 +43,4 @@ class RideTable:
 
     def read(self) -> DataFrame:
         """The rides as of the last complete load or merge."""
-        return self.store.read("rides")
+        return self.store.snapshot().read("rides", repeated_keys=True)

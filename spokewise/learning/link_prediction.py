@@ -38,7 +38,8 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
     following = users.where(F.col("in_degree") > 0).select("in_degree", user_id="id")
     wanted = _first_places(following.frame.withColumn("places", F.col("in_degree") + k + 1))
     popular = lookup(wanted, users.select("place", suggested_id="id"), ["place"]).drop("place")
-    followers = follows.frame.selectExpr("src AS user_id", "dst AS suggested_id", "true AS follows_back")
+    audiences = follows.frame.selectExpr("src AS user_id", "dst AS suggested_id", "true AS follows_back")
+    followers = lookup(audiences, following.select("user_id"), ["user_id"], "semi")
     signals = (
         second_degree(follows)
         .unionByName(followers, allowMissingColumns=True)
@@ -47,7 +48,10 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
         .agg(F.max("via_count").alias("via_count"), F.max("follows_back").alias("follows_back"))
         .fillna({"via_count": 0, "follows_back": False})
     )
-    open_pairs = lookup(not_yet_followed(signals, follows), following.select("user_id"), ["user_id"], "semi")
+    open_pairs = not_yet_followed(signals, follows)
+    if not users.is_small:
+        # A salted join reads its facts twice, and these are costly to make.
+        open_pairs = stage(open_pairs).frame
     return lookup(open_pairs, users.select(suggested_id="id", followers="out_degree"), ["suggested_id"])
 
 

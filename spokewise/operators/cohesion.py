@@ -72,7 +72,7 @@ def _lower_estimates(state: DataFrame, adjacency: Adjacency, floor: int) -> Prog
         state,
         step,
         max_rounds=adjacency.edges.rows + 2,
-        unsettled=lambda rounds: F.col(ACTIVE) & (F.col("core") <= floor),
+        unsettled=F.col(ACTIVE) & (F.col("core") <= floor),
         arrange=adjacency.arrange,
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.components import follow_merges, name_groups
 from spokewise.operators.graph import Graph, both_ways, neighbor_pairs, without_loops
 from spokewise.operators.propagation import Adjacency
-from spokewise.plans.iteration import iterate
+from spokewise.plans.iteration import repeat
 from spokewise.plans.joins import attach_ends, lookup
 from spokewise.plans.staging import Staged, stage, stage_table
 
@@ -33,8 +33,7 @@ def label_propagation(graph: Graph, rounds: int) -> DataFrame:
             ballots = adjacency.fan_out()(state).where(adjacency.stays | adjacency.travels)
             return ballots.groupBy(adjacency.receiver, "label").count().groupBy("id").agg(winner)
 
-        start = graph.vertices.select("id", F.col("id").alias("label"))
-        labels = iterate(start, vote, max_rounds=rounds, must_settle=False, unsettled=lambda _: F.lit(True)).frame
+        labels = repeat(graph.vertices.select("id", F.col("id").alias("label")), vote, rounds)
     return lookup(labels, labels.groupBy("label").agg(F.count("*").alias("size")), ["label"])
 
 

@@ -52,16 +52,17 @@ def iterate(
     max_rounds: int,
     must_settle: bool = True,
     rounds_per_write: int = ROUNDS_PER_WRITE,
-    unsettled: Callable[[int], Column] = lambda rounds: F.col(ACTIVE),
+    unsettled: Column | str = ACTIVE,
     arrange: Step = lambda state: state,
     carry_on: Callable[[Progress], DataFrame] = lambda progress: progress.state.frame,
+    **metrics: Column,
 ) -> Progress:
     """Apply ``step`` until no row is ``unsettled``, or ``max_rounds`` times.
 
     ``step`` must read its input only once, so that a chain of steps is a plan of linear size. The state
     is written every few rounds, and large earlier copies are freed. After each write that leaves work
     to do, ``carry_on`` says which rows go on, and ``arrange`` partitions them. Reaching the limit
-    raises, unless ``must_settle`` is false.
+    raises, unless ``must_settle`` is false. The aggregates in ``metrics`` are observed at every write.
     """
     state, rounds, previous = start, 0, None
     for writes in count(1):
@@ -71,7 +72,7 @@ def iterate(
             rounds += 1
         is_small = previous is None or previous.is_small
         write = stage if is_small and writes % _CHECKPOINTS_PER_TABLE else stage_table
-        written = write(state, unsettled=F.count_if(unsettled(rounds)))
+        written = write(state, unsettled=F.count_if(unsettled), **metrics)
         if previous:
             previous.discard()
         progress = Progress(written, rounds, written.metrics["unsettled"])
@@ -80,3 +81,8 @@ def iterate(
         state, previous = carry_on(progress), written
         if rounds >= max_rounds:
             raise NotConvergedError(f"{progress.unsettled_rows} rows still change after {rounds} rounds")
+
+
+def repeat(start: DataFrame, step: Step, rounds: int) -> DataFrame:
+    """Apply ``step`` exactly ``rounds`` times."""
+    return iterate(start, step, max_rounds=rounds, must_settle=False, unsettled=F.lit(True)).frame

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokewise.plans.settings import shuffle_partitions, task_rows
+from spokewise.plans.settings import DEFAULT_BROADCAST_BYTES, shuffle_partitions, task_rows
 from spokewise.plans.staging import Staged, as_staged, stage
 
 SHARDS = "_shards"
@@ -21,12 +21,17 @@ _EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType, T.Tim
 
 
 def hot_keys(frame: DataFrame, on: Sequence[str]) -> Staged:
-    """The keys with more rows than one task should take, and how many shards each one needs."""
+    """The keys with more rows than one task should take, and how many shards each one needs.
+
+    This list is broadcast even in sessions that forbid other broadcasts, provided it measures small:
+    joining it through a shuffle would pile up the very rows that it is meant to spread.
+    """
     spark = frame.sparkSession
     limit = task_rows(spark)
     shards = F.least(F.ceil(F.col("_rows") / limit), F.lit(4 * shuffle_partitions(spark)))
     counts = frame.groupBy(*on).agg(F.count("*").alias("_rows"))
-    return stage(counts.where(F.col("_rows") > limit).select(*on, shards.cast("int").alias(SHARDS)))
+    hot = stage(counts.where(F.col("_rows") > limit).select(*on, shards.cast("int").alias(SHARDS)))
+    return hot.shrink(F.broadcast) if hot.size_bytes <= DEFAULT_BROADCAST_BYTES else hot
 
 
 def with_shard_count(frame: DataFrame, hot: Staged, on: Sequence[str]) -> DataFrame:
@@ -35,7 +40,7 @@ def with_shard_count(frame: DataFrame, hot: Staged, on: Sequence[str]) -> DataFr
         return frame.withColumn(SHARDS, F.lit(1))
     copies = {f"_hot_{name}": name for name in on}
     same_key = [F.col(copy).eqNullSafe(F.col(name)) for copy, name in copies.items()]
-    marked = frame.join(hot.select(SHARDS, **copies).join_side, same_key, "left")
+    marked = frame.join(hot.select(SHARDS, **copies).frame, same_key, "left")
     return marked.drop(*copies).withColumn(SHARDS, F.coalesce(SHARDS, F.lit(1)))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.plans.joins import SHARDS, hot_keys, with_shard_count
+from spokewise.plans.joins import SHARDS, hot_keys, lookup, with_shard_count
 from spokewise.plans.settings import task_rows
 from spokewise.plans.staging import Staged, stage
 
@@ -55,8 +55,8 @@ def number_rows(table: Staged, by: Sequence[str], order: Order, name: str) -> Da
     frame = table.frame
     if table.rows <= task_rows(frame.sparkSession) or (hot := hot_keys(frame, by)).rows == 0:
         return frame.withColumn(name, number)
-    light = frame.join(hot.join_side, list(by), "anti").withColumn(name, number)
-    heavy = running_total(frame.join(hot.join_side, list(by), "semi"), by, order, F.lit(1), name)
+    light = frame.join(hot.frame, list(by), "anti").withColumn(name, number)
+    heavy = running_total(frame.join(hot.frame, list(by), "semi"), by, order, F.lit(1), name)
     return light.unionByName(heavy)
 
 
@@ -70,13 +70,12 @@ def summarize_with_median(frame: DataFrame, by: Sequence[str], value: str, *aggr
     if hot.rows == 0:
         return frame.groupBy(*by).agg(*aggregates, F.median(value).alias("median"))
 
-    heavy = frame.join(hot.join_side, list(by), "semi")
+    heavy = frame.join(hot.frame, list(by), "semi")
     counts = stage(heavy.groupBy(*by, value).agg(F.count("*").alias("_copies"))).frame
     sizes = counts.groupBy(*by).agg(F.sum("_copies").alias("_size"))
     through, size = F.col("_through"), F.col("_size")
     middles = (
-        running_total(counts, by, [value], F.col("_copies"), "_through")
-        .join(stage(sizes).join_side, list(by))
+        lookup(running_total(counts, by, [value], F.col("_copies"), "_through"), sizes, by, hot=hot)
         .where((2 * through >= size) & (2 * (through - F.col("_copies")) <= size))
         .groupBy(*by)
         .agg(F.avg(value).alias("_middle"))

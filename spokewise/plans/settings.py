@@ -7,17 +7,20 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.spokewise.broadcastBytes"
 TASK_ROWS = "spark.spokewise.taskRows"
 
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_TASK_ROWS = 500_000
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest uncompressed table that may be broadcast; negative if the session forbids broadcasts."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def task_rows(spark: SparkSession) -> int:
     """Most rows of one key that a single task is given. A key with more is hot and gets split."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

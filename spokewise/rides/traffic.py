@@ -65,7 +65,7 @@ def busiest_stations_per_period(trips: DataFrame, periods: DataFrame, k: int = 1
     )
     events = both_ways(members).selectExpr(*bounds, "src AS station_id", "NOT backward AS departs")
     counts = events.groupBy(*bounds, "station_id").agg(*event_counts())
-    ranked = join_many(_rank_both_ways(counts, bounds, k), periods, bounds)
+    ranked = lookup(periods, _rank_both_ways(counts, bounds, k), bounds)
     return ranked.select("period_id", "ranking", "rank", "station_id", "departures", "arrivals")
 
 

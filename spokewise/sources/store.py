@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.filesystem import Location, OwnFolder
+from spokewise.plans.joins import lookup
 from spokewise.plans.ranking import top_k
 
-# Upserts after which a table is rewritten in one piece, to keep reading it cheap.
+# This many pieces of a table are rewritten as one, so that reading stays cheap however long a stream runs.
 COMPACT_AFTER = 16
 
 _VERSION, _DELETED = "_version", "_deleted"
@@ -39,6 +40,7 @@ class _Table:
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    appends: int = 0
 
 
 class Snapshot:
@@ -56,8 +58,11 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def read(self, name: str, *, like: T.StructType | str | None = None) -> DataFrame:
-        """A table with its stored types. If it is not there yet, no rows of the schema ``like``."""
+    def read(self, name: str, *, like: T.StructType | str | None = None, repeated_keys: bool = False) -> DataFrame:
+        """A table with its stored types. If it is not there yet, no rows of the schema ``like``.
+
+        ``repeated_keys`` says that the rows under later upserts may have hot keys, which are then split.
+        """
         if name not in self and like is not None:
             return self._scan([], T.DataType.fromDDL(like) if isinstance(like, str) else like)
         if name not in self:
@@ -70,8 +75,10 @@ class Snapshot:
         marked = T.StructType(list(schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
         changes = self._scan(table.changes, marked)
         latest = top_k(changes, table.key, [F.desc(_VERSION)], 1).where(~F.col(_DELETED))
-        # Neither side is aggregated first, which leaves adaptive execution free to split a hot key.
-        untouched = rows.join(changes, table.key, "anti")
+        if repeated_keys:
+            untouched = lookup(rows, changes.select(*table.key), table.key, "anti")
+        else:
+            untouched = rows.join(changes, table.key, "anti")
         return latest.select(*schema.names).unionByName(untouched)
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -94,7 +101,7 @@ class Commit(Snapshot):
 
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table."""
-        self._add_folders(name, frame.schema, [self._write(name, frame, partition_by)])
+        self._add_folder(name, frame.schema, self._write(name, frame, partition_by), partition_by)
 
     def upsert(self, name: str, frame: DataFrame, key: Sequence[str], *, deleted: str | None = None) -> DataFrame:
         """Let each row take the place of all stored rows with its key. Only the changes are written.
@@ -120,7 +127,7 @@ class Commit(Snapshot):
     ) -> None:
         """Append each row to the table that ``table`` names for it, computing ``frame`` only once.
 
-        ``columns`` lists what each table keeps.
+        ``columns`` lists what each table keeps, which must include ``partition_by``.
         """
         owners: dict[str, list[str]] = {}
         for name, kept in columns.items():
@@ -131,8 +138,11 @@ class Commit(Snapshot):
         routed.write.mode("append").partitionBy("table", *partition_by).parquet(self.folder.path)
         written = self.folder.names()
         for name, kept in columns.items():
-            folders = [self._relative(name)] if f"table={name}" in written else []
-            self._add_folders(name, frame.select(*kept).schema, folders)
+            schema = frame.select(*kept).schema
+            if f"table={name}" in written:
+                self._add_folder(name, schema, self._relative(name), partition_by)
+            else:
+                self._tables.setdefault(name, _Table(schema.jsonValue()))
 
     def drop(self, *names: str) -> None:
         """Leave tables out of this and later versions."""
@@ -146,11 +156,17 @@ class Commit(Snapshot):
         frame.write.partitionBy(*partition_by).parquet(f"{self._path}/{self._relative(name)}")
         return self._relative(name)
 
-    def _add_folders(self, name: str, schema: T.StructType, folders: Sequence[str]) -> None:
+    def _add_folder(self, name: str, schema: T.StructType, folder: str, partition_by: Sequence[str]) -> None:
+        """Record an appended folder. Pieces of like age are merged, so old rows are seldom rewritten."""
         table = self._tables.get(name, _Table(schema.jsonValue()))
         if table.changes:
             raise ValueError(f"table {name!r} is kept by key; use upsert")
-        self._tables[name] = replace(table, folders=[*table.folders, *folders])
+        folders, appends, span = [*table.folders, folder], table.appends + 1, COMPACT_AFTER
+        while appends % span == 0:
+            newest = self._scan(folders[-COMPACT_AFTER:], schema)
+            folders[-COMPACT_AFTER:] = [self._write(f"{name}.last{span}", newest, partition_by)]
+            span *= COMPACT_AFTER
+        self._tables[name] = replace(table, folders=folders, appends=appends)
 
 
 class TableStore:

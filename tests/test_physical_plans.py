@@ -4,12 +4,22 @@ import re
 
 import pytest
 
+from spokewise.plans import staging
 from spokewise.queries import estimates, files, followers, neighbors, stations, traffic
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys):
-    def explain(query):
+def plan_of(spark, data_dir, capsys, monkeypatch):
+    """The physical plans of everything that a query stages and of its result, or of the result alone."""
+    observed = staging._observed
+
+    def explain_and_observe(frame, metrics):
+        frame.explain("formatted")
+        return observed(frame, metrics)
+
+    def explain(query, result_only=False):
+        if not result_only:
+            monkeypatch.setattr(staging, "_observed", explain_and_observe)
         query(spark, str(data_dir / "sf0.001")).explain("formatted")
         return capsys.readouterr().out
 
@@ -39,7 +49,7 @@ def test_rankings_are_cut_before_the_shuffle(plan_of):
 
 
 def test_trips_are_not_shuffled_to_meet_a_small_station_table(plan_of):
-    assert ") Exchange" not in plan_of(stations.trip_triplets)
+    assert ") Exchange" not in plan_of(stations.trip_triplets, result_only=True)
 
 
 @pytest.mark.parametrize(
@@ -56,4 +66,5 @@ def test_trips_are_not_shuffled_to_meet_a_small_station_table(plan_of):
 def test_huge_tables_meet_in_salted_equi_joins_without_python(as_if_huge, plan_of, query):
     plan = plan_of(query)
     assert "SPARK_PARTITION_ID" in plan
-    assert not re.search("Broadcast|Cartesian|EvalPython|InPandas", plan)
+    assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas", plan)
+    assert all("_hot_" in columns for columns in re.findall(r"\) BroadcastExchange\n(.*)", plan))

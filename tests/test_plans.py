@@ -1,6 +1,7 @@
 """Staging, hot-key joins and ranks give the plain answer, and spread a hot key's rows."""
 
 import random
+import re
 import statistics
 from pathlib import Path
 from types import SimpleNamespace
@@ -67,6 +68,13 @@ def test_exact_copies_are_spread_over_shards(spark, as_if_huge):
     assert max(shards.values()) <= 100
 
 
+def test_rows_are_not_gathered_by_key_on_their_way_to_the_shards(spark, as_if_huge, capsys):
+    rides = spark.range(400).select((F.col("id") % 2).alias("key"), "id")
+    joins.lookup(rides, spark.range(2).toDF("key"), ["key"]).explain()
+    shuffles = re.findall(r"hashpartitioning\(.*", capsys.readouterr().out)
+    assert shuffles and all(joins.SHARD in shuffle for shuffle in shuffles)
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_total_equals_a_window(as_if_huge, spark, skewed, by):
     order = [F.desc("x"), "n"]

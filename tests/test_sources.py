@@ -96,6 +96,15 @@ def test_upserts_replace_and_delete_by_key(spark, store, monkeypatch, compact_af
     assert rows(store.read("t")) == [(1, "a"), (2, "c"), (None, "old")]
 
 
+def test_appended_pieces_are_merged_without_losing_a_row(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
+    for number in range(5):
+        with store.commit() as commit:
+            commit.append("log", table(spark, [(number, "day"), (number, None)], "n int, part string"), ["part"])
+    assert rows(store.read("log")) == [(number, part) for number in range(5) for part in ("day", None)]
+    assert len({path.split("/part=")[0] for path in store.read("log").inputFiles()}) == 2
+
+
 def test_a_reader_keeps_its_version_while_a_job_publishes_the_next(spark, store):
     before = store.read("t")
     with store.commit() as commit:
