@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +9,15 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def is_finite(number: Column | str) -> Column:
-    """True for real numbers, false for NaN and the infinities, null for null."""
+def is_finite_sql(number: str) -> str:
+    """A condition that is true for real numbers, false for NaN and the infinities, and null for null."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.abs(number) < math.inf
+    return f"abs({number}) < double('inf')"
+
+
+def is_finite(number: str) -> Column:
+    """``is_finite_sql`` as a column."""
+    return F.expr(is_finite_sql(number))
 
 
 def is_on_earth(lat: str, lng: str) -> Column:
@@ -29,9 +32,8 @@ def haversine_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
         f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
     )
     # Rounding can push the term just outside [0, 1]. The clamp skips nulls, hence the guard.
-    angle = F.expr(f"asin(sqrt(least(greatest({haversine}, 0), 1)))")
-    known = F.expr(f"isnotnull({lat_a} + {lng_a} + {lat_b} + {lng_b})")
-    return F.when(known, angle * (2 * EARTH_RADIUS_KM))
+    angle = f"2 * asin(sqrt(least(greatest({haversine}, 0), 1)))"
+    return F.expr(f"if(isnull({lat_a} + {lng_a} + {lat_b} + {lng_b}), NULL, {angle} * {EARTH_RADIUS_KM}D)")
 
 
 def cartesian_km(lat: str, lng: str) -> tuple[Column, Column, Column]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import is_finite
-
 ROUTE_SEPARATOR = " -> "
 
 # The forms that a field must have. Spark's casts alone would also take dates without a time,
@@ -24,7 +24,7 @@ def parse_time(text: Column) -> Column:
 def parse_coordinate(text: Column) -> Column:
     """A finite decimal number, or null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def parse_id(text: Column) -> Column:

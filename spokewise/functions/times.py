@@ -18,23 +18,23 @@ def wall_clock(moment: datetime | date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18,6)")
+def _exact_seconds(start: str, end: str) -> str:
+    return f"CAST({end} - {start} AS decimal(18, 6))"
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Signed seconds from ``start`` to ``end``, with fractions."""
-    return _exact_seconds(start, end).cast("double")
+def seconds_between(start: str, end: str) -> Column:
+    """Signed seconds from one named column to another, with fractions."""
+    return F.expr(f"double({_exact_seconds(start, end)})")
 
 
-def millis_between(start: Column, end: Column) -> Column:
-    """Signed whole milliseconds from ``start`` to ``end``, rounded down."""
-    return F.floor(_exact_seconds(start, end) * 1000).cast("long")
+def millis_between(start: str, end: str) -> Column:
+    """Signed whole milliseconds from one named column to another, rounded down."""
+    return F.expr(f"bigint(floor({_exact_seconds(start, end)} * 1000))")
 
 
-def epoch_millis(moment: Column) -> Column:
-    """Whole milliseconds since 1970-01-01 00:00:00, rounded down."""
-    return millis_between(wall_clock(date(1970, 1, 1)), moment)
+def epoch_millis(moment: str) -> Column:
+    """Whole milliseconds from 1970-01-01 00:00:00 to the named column, rounded down."""
+    return millis_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", moment)
 
 
 def hour_of_day(day: Column, hour: Column) -> Column:

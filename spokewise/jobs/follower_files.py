@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.followers.watched import follower_listing
 from spokewise.operators.graph import Graph, out_degrees
 from spokewise.operators.walks import bounded_depths
+from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.joins import lookup
 from spokewise.sources.follower_files import parse_edge_lines, parse_user_lines
 from spokewise.sources.graphs import read_graph
@@ -32,6 +33,16 @@ def _store_graph(spark: SparkSession, commit: Commit, users_path: str, edges_pat
     return Graph(commit.read("vertices"), edges)
 
 
+def _user_report(graph: Graph, names: DataFrame, rounds: int) -> DataFrame:
+    marks = names.select("name", F.lit(True).alias("watched")).distinct()
+    return (
+        lookup(bounded_depths(graph, rounds), marks, ["name"], "left")
+        .join(out_degrees(graph.edges), "id", "left")
+        .fillna({"watched": False, "out_degree": 0})
+        .selectExpr("id AS user_id", "name", "nickname", "watched", "out_degree", "depth")
+    )
+
+
 def build_follower_graph(
     spark: SparkSession, users_path: str, edges_path: str, output_path: str, *, strict: bool = False
 ) -> Graph:
@@ -62,12 +73,9 @@ def run_follower_report(
     store = TableStore(spark, output_path)
     with store.commit() as commit:
         graph = _store_graph(spark, commit, users_path, edges_path, strict)
-        commit.replace("listing", follower_listing(graph.vertices, graph.edges, names))
-        marks = names.select("name", F.lit(True).alias("watched")).distinct()
-        users = (
-            lookup(bounded_depths(graph, rounds), marks, ["name"], "left")
-            .join(out_degrees(graph.edges), "id", "left")
-            .fillna({"watched": False, "out_degree": 0})
+        side_by_side(
+            spark,
+            lambda: commit.replace("listing", follower_listing(graph.vertices, graph.edges, names)),
+            lambda: commit.replace("users", _user_report(graph, names, rounds)),
         )
-        commit.replace("users", users.selectExpr("id AS user_id", "name", "nickname", "watched", "out_degree", "depth"))
     return store

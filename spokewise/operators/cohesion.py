@@ -73,7 +73,7 @@ def _lower_estimates(state: DataFrame, adjacency: Adjacency, floor: int) -> Prog
         step,
         max_rounds=adjacency.edges.rows + 2,
         unsettled=F.col(ACTIVE) & (F.col("core") <= floor),
-        arrange=adjacency.arrange,
+        arrange=adjacency.by_vertex,
     )
 
 

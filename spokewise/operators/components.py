@@ -12,7 +12,7 @@ from spokewise.operators.graph import Graph, both_ways, endpoints, neighbor_pair
 from spokewise.operators.propagation import Rule, propagate
 from spokewise.plans.iteration import ROUNDS_PER_WRITE
 from spokewise.plans.joins import attach_ends, lookup
-from spokewise.plans.staging import stage, stage_table
+from spokewise.plans.staging import Staged, stage, stage_table
 
 
 def _shuffled_id(seed: int) -> Column:
@@ -43,6 +43,15 @@ def name_groups(vertices: DataFrame, groups: DataFrame, **totals: Column) -> Dat
     return lookup(members.select("id", "group"), summary, ["group"]).drop("group")
 
 
+def _join_leaders(edges: Staged, level: int) -> tuple[Staged, bool]:
+    """Each ``id`` with the first vertex within a few hops as its ``group``, and whether no more can merge."""
+    # The first level holds all the data, and plain ids are cheaper to aggregate than structs.
+    label, leader = (_shuffled_id(level), "label.id") if level else (F.col("id"), "label")
+    start = edges.frame.select(F.col("src").alias("id")).distinct().withColumn("label", label)
+    spread = propagate(start, edges, {"label": Rule(F.col("label"))}, rounds=ROUNDS_PER_WRITE)
+    return spread.state.shrink(lambda state: state.select("id", F.col(leader).alias("group"))), spread.settled
+
+
 def connected_components(graph: Graph, **totals: Column) -> DataFrame:
     """Label each vertex with its island, direction ignored; see ``name_groups`` for the columns.
 
@@ -53,13 +62,9 @@ def connected_components(graph: Graph, **totals: Column) -> DataFrame:
     edges = stage(neighbor_pairs(graph.edges))
     levels: list[DataFrame] = []
     while True:
-        # The first pass sees all the data, and plain ids are cheaper to aggregate than structs.
-        label, leader = (_shuffled_id(len(levels)), "label.id") if levels else (F.col("id"), "label")
-        start = edges.frame.select(F.col("src").alias("id")).distinct().withColumn("label", label)
-        spread = propagate(start, edges, {"label": Rule(F.col("label"))}, rounds=ROUNDS_PER_WRITE)
-        groups = spread.state.select("id", group=leader)
+        groups, settled = _join_leaders(edges, len(levels))
         levels.append(groups.frame)
-        if spread.settled:
+        if settled:
             break
         merged = attach_ends(edges.frame, groups).selectExpr("src_group AS src", "dst_group AS dst")
         finished, edges = edges, stage_table(simple_edges(merged))

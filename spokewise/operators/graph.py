@@ -10,7 +10,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.ordering import nulls_last
 from spokewise.plans.joins import attach_ends, lookup
 from spokewise.plans.staging import Staged, stage
 
@@ -58,7 +57,7 @@ def endpoints(edges: DataFrame) -> DataFrame:
 
 def without_loops(edges: DataFrame) -> DataFrame:
     """The edges between different vertices."""
-    return edges.where(F.col("src") != F.col("dst"))
+    return edges.where("src != dst")
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -78,10 +77,8 @@ def smaller_end_first(edges: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge twice in one scan: as it is, and turned round with ``backward`` set."""
-    ahead = F.struct("src", "dst", F.lit(False).alias("backward"))
-    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("backward"))
-    attributes = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.select(F.inline(F.array(ahead, back)), *attributes)
+    attributes = [f"`{name}`" for name in edges.columns if name not in ("src", "dst")]
+    return edges.selectExpr("stack(2, src, dst, false, dst, src, true) AS (src, dst, backward)", *attributes)
 
 
 def neighbor_pairs(edges: DataFrame) -> DataFrame:
@@ -118,7 +115,8 @@ class Graph:
         mentions = vertices.unionByName(endpoints(edges), allowMissingColumns=True)
         if not attributes:
             return cls(mentions.distinct(), edges)
-        chosen = mentions.groupBy("id").agg(F.min(F.struct(*nulls_last(*attributes))).alias("chosen"))
+        nulls_last = [field for name in attributes for field in (F.isnull(name).alias(f"no_{name}"), name)]
+        chosen = mentions.groupBy("id").agg(F.min(F.struct(*nulls_last)).alias("chosen"))
         return cls(chosen.select("id", *(f"chosen.{name}" for name in attributes)), edges)
 
     @cached_property

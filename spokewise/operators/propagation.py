@@ -53,18 +53,26 @@ class Adjacency:
         if self._table.is_cached:
             self._table.unpersist()
 
-    def arrange(self, state: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
-        """Partition a state for the rounds ahead, by the work that its rows cause and not by their bytes.
+    @property
+    def _tasks_per_search(self) -> int:
+        return max(math.ceil(2 * self.edges.rows / task_rows(self._table.sparkSession)), 1)
 
-        Where the edges are broadcast, no search outgrows them. Searches are then dealt out whole, and
-        their rounds follow each other without a shuffle.
+    def by_vertex(self, state: DataFrame) -> DataFrame:
+        """Partition a state by the work that its rows will cause; Spark would go by their bytes."""
+        return state.repartition(self._tasks_per_search, "id") if self.edges.is_small else state
+
+    def arrangement(self, start: DataFrame, lanes: Sequence[str]) -> Step:
+        """How to partition the state of some searches.
+
+        Over broadcast edges no search outgrows a task, and searches that are dealt out whole need no
+        shuffle between rounds. That pays unless a few large searches would leave cores idle.
         """
-        if not self.edges.is_small:
-            return state
-        spark = state.sparkSession
-        if lanes:
-            return state.repartition(spark.sparkContext.defaultParallelism, *lanes)
-        return state.repartition(max(math.ceil(2 * self.edges.rows / task_rows(spark)), 1), "id")
+        cores = start.sparkSession.sparkContext.defaultParallelism
+        if not lanes or not self.edges.is_small:
+            return self.by_vertex
+        if self._tasks_per_search > 1 and start.select(*lanes).distinct().count() < cores:
+            return self.by_vertex
+        return lambda state: state.repartition(cores, *lanes)
 
     def fan_out(self, senders: Column | None = None, over: Column | None = None) -> Step:
         """The join that yields each state row once for itself (``stays``) and once per out-edge (``travels``).
@@ -182,7 +190,7 @@ def propagate(
             lambda state: prune(step(state)),
             max_rounds=next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None),
             must_settle=rounds is None,
-            arrange=lambda state: adjacency.arrange(state, lanes),
+            arrange=adjacency.arrangement(start, lanes),
             carry_on=carry_on,
         )
     return whole(last)

@@ -74,8 +74,8 @@ class Staged:
 
     def select(self, *names: str, **renamed: str) -> Staged:
         """Some of the columns, optionally as ``new="old"``."""
-        aliases = [F.col(old).alias(new) for new, old in renamed.items()]
-        return self.shrink(lambda frame: frame.select(*names, *aliases))
+        aliases = [f"`{old}` AS `{new}`" for new, old in [*zip(names, names), *renamed.items()]]
+        return self.shrink(lambda frame: frame.selectExpr(*aliases))
 
     def where(self, condition: Column) -> Staged:
         """Some of the rows."""

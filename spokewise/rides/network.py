@@ -7,14 +7,10 @@ pair of different stations with a trip, as long as the great circle between them
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import haversine_km, is_finite
-from spokewise.functions.ordering import nulls_last
+from spokewise.functions.geo import haversine_km, is_finite_sql
 from spokewise.functions.times import Period, epoch_millis, seconds_between
 from spokewise.operators.graph import Graph, simple_edges
 from spokewise.plans.joins import attach_ends, lookup
@@ -27,15 +23,15 @@ def select_trips(rides: DataFrame, *, keep_unknown: bool = False) -> DataFrame:
 
     Repeated rows each count. With ``keep_unknown``, missing ids are accepted as one station ``''``.
     """
+    conditions = [f"{time} IS NOT NULL" for time in TIME_COLUMNS] + [is_finite_sql(c) for c in COORDINATE_COLUMNS]
     if keep_unknown:
         rides = rides.fillna("", ["start_station_id", "end_station_id"])
     else:
-        rides = rides.where((F.col("start_station_id") != "") & (F.col("end_station_id") != ""))
-    complete = reduce(and_, [*map(F.isnotnull, TIME_COLUMNS), *map(is_finite, COORDINATE_COLUMNS)])
+        conditions += ["start_station_id != ''", "end_station_id != ''"]
     return (
-        rides.where(complete)
+        rides.where(" AND ".join(conditions))
         .withColumnsRenamed({"start_station_id": "src", "end_station_id": "dst"})
-        .withColumn("duration_s", seconds_between(F.col("started_at"), F.col("ended_at")))
+        .withColumn("duration_s", seconds_between("started_at", "ended_at"))
     )
 
 
@@ -53,7 +49,7 @@ def trip_edges(trips: DataFrame) -> DataFrame:
 
 def with_epoch_times(rides: DataFrame) -> DataFrame:
     """Replace both times by epoch milliseconds, and add the signed difference of the two."""
-    epochs = {"start_ms": epoch_millis(F.col("started_at")), "end_ms": epoch_millis(F.col("ended_at"))}
+    epochs = {"start_ms": epoch_millis("started_at"), "end_ms": epoch_millis("ended_at")}
     duration = F.col("end_ms") - F.col("start_ms")
     timed = rides.withColumns(epochs).drop(*TIME_COLUMNS)
     return timed.withColumns({"duration_ms": duration, "duration_s": duration / 1000})
@@ -61,11 +57,7 @@ def with_epoch_times(rides: DataFrame) -> DataFrame:
 
 def trip_events(trips: DataFrame) -> DataFrame:
     """Each trip as two events at a ``station_id`` and a time ``at``: one ``departs``, the other does not."""
-
-    def event(station: str, time: str, departs: bool) -> Column:
-        return F.struct(F.col(station).alias("station_id"), F.col(time).alias("at"), F.lit(departs).alias("departs"))
-
-    return trips.select(F.inline(F.array(event("src", "started_at", True), event("dst", "ended_at", False))))
+    return trips.selectExpr("stack(2, src, started_at, true, dst, ended_at, false) AS (station_id, at, departs)")
 
 
 def event_counts() -> list[Column]:
@@ -75,16 +67,8 @@ def event_counts() -> list[Column]:
 
 def sightings(trips: DataFrame) -> DataFrame:
     """What each trip says about its two stations: ``id``, ``name``, ``lat`` and ``lng``."""
-
-    def seen(station: str, side: str) -> Column:
-        return F.struct(
-            F.col(station).alias("id"),
-            F.col(f"{side}_station_name").alias("name"),
-            F.col(f"{side}_lat").alias("lat"),
-            F.col(f"{side}_lng").alias("lng"),
-        )
-
-    return trips.select(F.inline(F.array(seen("src", "start"), seen("dst", "end"))))
+    start, end = "src, start_station_name, start_lat, start_lng", "dst, end_station_name, end_lat, end_lng"
+    return trips.selectExpr(f"stack(2, {start}, {end}) AS (id, name, lat, lng)")
 
 
 def count_votes(seen: DataFrame) -> DataFrame:
@@ -98,11 +82,11 @@ def elect_stations(votes: DataFrame) -> DataFrame:
     Name and position win as a whole, so a station is never a blend of reports. Ties go to the
     smallest name, null last, then to the smallest position.
     """
-    ballot = F.struct(-F.col("votes"), *nulls_last("name"), "lat", "lng", "votes")
+    winner = F.expr("min(struct(-votes, name IS NULL, name, lat, lng, votes)) AS winner")
     return (
         votes.groupBy("id")
-        .agg(F.min(ballot).alias("winner"), F.sum("votes").alias("sightings"))
-        .select("id", "winner.name", "winner.lat", "winner.lng", "sightings", "winner.votes")
+        .agg(winner, F.expr("sum(votes) AS sightings"))
+        .selectExpr("id", "winner.name", "winner.lat", "winner.lng", "sightings", "winner.votes")
     )
 
 
@@ -154,7 +138,7 @@ class StationNetwork:
     @property
     def links(self) -> DataFrame:
         """``src``, ``dst`` and the length in kilometres as ``weight``; parallel trips are collapsed."""
-        return self.with_stations(simple_edges(self.trips)).select("src", "dst", F.col("distance_km").alias("weight"))
+        return self.with_stations(simple_edges(self.trips)).selectExpr("src", "dst", "distance_km AS weight")
 
     def graph(self, period: Period | None = None) -> Graph:
         """All stations as vertices, and as edges all trips or only those that fit ``period``."""
@@ -164,4 +148,4 @@ class StationNetwork:
 
     @staticmethod
     def _elect(seen: DataFrame) -> DataFrame:
-        return elect_stations(count_votes(seen)).select("id", "name", "lat", "lng")
+        return elect_stations(count_votes(seen)).drop("sightings", "votes")

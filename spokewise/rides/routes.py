@@ -178,7 +178,7 @@ def compare_distances(anchor: str, **networks: StationNetwork) -> DataFrame:
 
 def fastest_routes(trips: DataFrame, anchor: str) -> DataFrame:
     """The fastest route from the anchor to each station, by the quickest positive time on each link."""
-    timed = trips.withColumn("millis", millis_between(F.col("started_at"), F.col("ended_at")))
+    timed = trips.withColumn("millis", millis_between("started_at", "ended_at"))
     links = timed.where(F.col("millis") > 0).groupBy("src", "dst").agg(F.min("millis").alias("weight"))
     reached = paths.shortest_routes(_literal_source(trips, anchor), links).where(F.col("id") != anchor)
     return reached.select(

@@ -26,12 +26,12 @@ def test_haversine_of_known_missing_and_opposite_positions(spark):
 
 def test_finite_numbers(spark):
     values = [0.0, math.nan, math.inf, -math.inf, None]
-    assert evaluate(spark, geo.is_finite, "double", values) == [True, False, False, False, None]
+    assert evaluate(spark, lambda _: geo.is_finite("x"), "double", values) == [True, False, False, False, None]
 
 
 def test_epoch_milliseconds_round_down_and_ignore_daylight_saving(spark):
     moments = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2022, 3, 13, 2, 30, 0, 1999)]
-    assert evaluate(spark, times.epoch_millis, "timestamp_ntz", moments) == [-1, 1647138600001]
+    assert evaluate(spark, lambda _: times.epoch_millis("x"), "timestamp_ntz", moments) == [-1, 1647138600001]
 
 
 def test_times_need_a_real_date_and_clock(spark):
