@@ -6,7 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.times import Period
 from spokewise.jobs.distances import store_network_distances
@@ -30,6 +30,14 @@ _RIDE_STREAMS = {
 }
 
 
+def _rides(spark: SparkSession, path: str) -> DataFrame:
+    """The rides that another job published at ``path``, or else the Parquet table there."""
+    published = TableStore(spark, path).snapshot()
+    if "rides" in published:
+        return published.read("rides", repeated_keys=True)
+    return spark.read.schema(RIDE_SCHEMA).parquet(path)
+
+
 def _ride_report(spark: SparkSession, args: Namespace) -> None:
     """Report the busiest, nearest and closest stations from ride CSV files."""
     run_ride_report(spark, args.input, args.output, args.anchor, Period(args.start, args.end), args.k)
@@ -46,14 +54,14 @@ def _station_graph(spark: SparkSession, args: Namespace) -> None:
 
 
 def _distances(spark: SparkSession, args: Namespace) -> None:
-    """Store every station's distance from an anchor, from Parquet rides; run again to resume."""
-    network = StationNetwork(spark.read.parquet(args.rides), keep_unknown=args.keep_unknown, swap_axes=args.swap_axes)
+    """Store every station's distance from an anchor, from typed rides; run again to resume."""
+    network = StationNetwork(_rides(spark, args.rides), keep_unknown=args.keep_unknown, swap_axes=args.swap_axes)
     store_network_distances(network, args.anchor, args.output, max_rounds=args.max_rounds)
 
 
 def _load_rides(spark: SparkSession, args: Namespace) -> None:
-    """Start a revisable ride table from Parquet rides."""
-    RideTable(spark, args.output).load(spark.read.parquet(args.rides))
+    """Start a revisable ride table from typed rides."""
+    RideTable(spark, args.output).load(_rides(spark, args.rides))
 
 
 def _merge_revisions(spark: SparkSession, args: Namespace) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
@@ -9,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.plans.settings import task_rows
 from spokewise.plans.staging import Staged, stage, stage_table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -16,7 +18,7 @@ Step = Callable[[DataFrame], DataFrame]
 ACTIVE = "active"
 
 # Rounds that run as one Spark job between two writes of the state. More rounds save writes;
-# fewer waste less work after the state has settled.
+# fewer waste less work after the state has settled, so a state of many rows gets half as many.
 ROUNDS_PER_WRITE = 5
 # Even a small state is written as a table now and then, which resets the optimizer's size estimate.
 _CHECKPOINTS_PER_TABLE = 8
@@ -67,7 +69,8 @@ def iterate(
     state, rounds, previous = start, 0, None
     for writes in count(1):
         state = arrange(state)
-        for _ in range(min(rounds_per_write, max_rounds - rounds)):
+        is_heavy = previous is not None and previous.rows > task_rows(state.sparkSession)
+        for _ in range(min(math.ceil(rounds_per_write / 2) if is_heavy else rounds_per_write, max_rounds - rounds)):
             state = step(state)
             rounds += 1
         is_small = previous is None or previous.is_small

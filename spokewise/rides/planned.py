@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ UNKNOWN_STATION = "Unknown Station"
 # Successive searches allow routes of these multiples of the straight line, then of any length.
 _STRETCHES = (1.5, None)
 _ROUNDING_KM = 1e-6
+# More journeys than this from one station share a single search instead of aiming one each.
+_SHARED_SEARCH_FROM = 32
+_HERE, _GOAL = ("x", "y", "z"), ("goal_x", "goal_y", "goal_z")
 
 
 def label_routes(network: StationNetwork, routes: DataFrame) -> DataFrame:
@@ -37,38 +41,54 @@ def label_routes(network: StationNetwork, routes: DataFrame) -> DataFrame:
     )
 
 
+def _with_end_position(network: StationNetwork, pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+    axes = ("dst_lng", "dst_lat") if network.swap_axes else ("dst_lat", "dst_lng")
+    return network.with_stations(pairs).withColumns(dict(zip(names, cartesian_km(*axes))))
+
+
 def _attempt(journeys: DataFrame) -> Staged:
     return stage(journeys, unsolved=F.count_if(F.isnull("shortest_km")))
 
 
+def _search(waiting: DataFrame, edges: Staged, stretch: float | None) -> DataFrame:
+    """Add ``shortest_km`` to the journeys that can be made within ``stretch`` times the straight line.
+
+    A search only enters stations from which the straight line to its goal still fits its budget, so it
+    explores an ellipse rather than the network. A shared search has no goal and explores a disc.
+    """
+    origins = waiting.groupBy("src").agg(
+        F.count("*").alias("journeys"), F.min("journey").alias("shared"), F.max("known_km").alias("radius_km")
+    )
+    busy = origins.where(F.col("journeys") > _SHARED_SEARCH_FROM)
+    lane = {
+        "search": F.coalesce("shared", "journey"),
+        "budget": F.coalesce("radius_km", F.least("known_km", F.col("distance_km") * F.lit(stretch))),
+        **{f"lane_{axis}": F.when(F.isnull("shared"), F.col(axis)) for axis in _GOAL},
+    }
+    assigned = lookup(waiting, busy, ["src"], "left").withColumns(lane)
+    sources = assigned.selectExpr("src AS id", *lane).distinct()
+
+    to_go = F.sqrt(sum(F.pow(F.col(here) - F.col(f"lane_{goal}"), 2) for here, goal in zip(_HERE, _GOAL)))
+    fits = F.col("distance") + F.col("weight") + F.coalesce(to_go, F.lit(0.0)) <= F.col("budget") + _ROUNDING_KM
+    reached = shortest_distances(sources, edges, allowed=fits)
+    arrivals = reached.selectExpr("search", "id AS dst", "distance AS shortest_km")
+    return assigned.join(arrivals, ["search", "dst"], "left").select(*waiting.columns, "shortest_km")
+
+
 def _shortest_between(network: StationNetwork, links: Staged, journeys: DataFrame) -> DataFrame:
     """``shortest_km`` for distinct ``src`` and ``dst`` that a route of ``known_km`` is known to join.
 
-    Nothing beats a direct link. Any other search only enters stations from which the straight line to
-    its goal still fits its budget, so it explores an ellipse rather than the network. Budgets start
-    tight; whatever arrives within one is exact, and the rest try again, at last with the known length.
+    Nothing beats a direct link. The other journeys are searched with tight budgets first; whatever
+    arrives within its budget is exact, and the rest try again, at last with the known length.
     """
-    axes = ("lng", "lat") if network.swap_axes else ("lat", "lng")
-    position = cartesian_km(*(f"dst_{axis}" for axis in axes))
-    here, goal = ["x", "y", "z"], ["goal_x", "goal_y", "goal_z"]
-    placed = network.with_stations(links.frame).withColumns(dict(zip(here, position)))
-    edges = checked_edges(placed.select("src", "dst", "weight", *here))
-    still_to_go = F.sqrt(sum(F.pow(F.col(a) - F.col(b), 2) for a, b in zip(here, goal)))
-    fits = F.col("distance") + F.col("weight") + still_to_go <= F.col("budget") + _ROUNDING_KM
-
-    aimed = network.with_stations(journeys).withColumns(dict(zip(goal, position)))
-    direct = lookup(aimed, links.select("src", "dst", shortest_km="weight"), ["src", "dst"], "left")
-    search = F.monotonically_increasing_id().alias("search")
-    attempts = [_attempt(direct.select(search, "src", "dst", "known_km", "distance_km", "shortest_km", *goal))]
+    edges = stage(_with_end_position(network, links.frame, _HERE).select("src", "dst", "weight", *_HERE))
+    placed = _with_end_position(network, journeys, _GOAL).select("src", "dst", "known_km", "distance_km", *_GOAL)
+    direct = lookup(placed, links.select("src", "dst", shortest_km="weight"), ["src", "dst"], "left")
+    attempts = [_attempt(direct.withColumn("journey", F.monotonically_increasing_id()))]
     for stretch in _STRETCHES:
-        if not attempts[-1].metrics["unsolved"]:
-            break
-        waiting = attempts[-1].frame.where(F.isnull("shortest_km")).drop("shortest_km")
-        budget = F.least("known_km", F.col("distance_km") * F.lit(stretch)).alias("budget")
-        sources = waiting.select(F.col("src").alias("id"), "search", budget, *goal)
-        reached = shortest_distances(sources, edges, allowed=fits)
-        arrivals = reached.selectExpr("search", "id AS dst", "distance AS shortest_km")
-        attempts.append(_attempt(waiting.join(arrivals, ["search", "dst"], "left")))
+        if attempts[-1].metrics["unsolved"]:
+            waiting = attempts[-1].frame.where(F.isnull("shortest_km")).drop("shortest_km")
+            attempts.append(_attempt(_search(waiting, edges, stretch)))
     tried = reduce(DataFrame.unionByName, (attempt.frame for attempt in attempts))
     return tried.where(F.isnotnull("shortest_km")).select("src", "dst", "shortest_km")
 

@@ -1,15 +1,19 @@
 """Station analyses on a network of five stations, against answers worked out by hand."""
 
+import random
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 
 from spokewise import Period, StationNetwork
-from spokewise.rides import neighbors, routes, structure, traffic
+from spokewise.rides import neighbors, planned, routes, structure, traffic
 from spokewise.rides.network import select_trips
 from spokewise.sources.ride_files import read_rides
+from spokewise.sources.tables import COORDINATE_COLUMNS, SCHEMAS
+from tests import brute_force
 from tests.samples import DECEMBER, FIVE_STATIONS_CSV
-from tests.support import NOON, by_key, ride, ride_table, rows, write_files
+from tests.support import NOON, by_key, ride, ride_table, rows, table, write_files
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +86,22 @@ def test_a_journey_cannot_take_a_trip_that_has_already_left(spark):
     assert by_key(arrivals) == {"B": at(5), "D": at(10)}
 
 
+def test_saved_routes_are_compared_with_the_true_shortest_ones(spark):
+    """A winding road with a few shortcuts; its first station starts enough routes to share one search."""
+    chance = random.Random(6)
+    spots = [(40 + chance.random() / 50, -74 + chance.random() / 50) for _ in range(45)]
+    pairs = [*pairwise(range(45)), *((n, n + 5) for n in range(0, 40, 3))]
+    lengths = [(a, b, brute_force.haversine_km(spots[a], spots[b])) for a, b in pairs]
+    trips = [ride(str(a), str(b), **dict(zip(COORDINATE_COLUMNS, (*spots[a], *spots[b])))) for a, b in pairs]
+    ends = [(0, last) for last in range(1, 45)] + [(first, first + n) for first in range(1, 35) for n in (2, 9)]
+    saved = [(number, [str(stop) for stop in range(first, last + 1)]) for number, (first, last) in enumerate(ends)]
+
+    network = StationNetwork(ride_table(spark, trips))
+    savings = planned.route_savings(network, table(spark, saved, SCHEMAS["planned_routes"]))
+    shortest = [brute_force.best_routes(lengths, first)[last][0] for first, last in ends]
+    assert by_key(savings.select("route_id", "shortest_km")) == pytest.approx(dict(enumerate(shortest)))
+
+
 def test_betweenness_is_exact_while_every_station_is_a_pivot(network):
     inside = {"A": 7, "B": 2, "C": 0, "D": 4, "E": 0}
     assert by_key(structure.estimate_betweenness(network)) == {station: count / 20 for station, count in inside.items()}
