@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokewise.catalog import all_queries
+from spokewise.followers.network import user_names
+from spokewise.followers.watched import watched_users
 from spokewise.functions.times import Period
 from spokewise.jobs.distances import store_network_distances
 from spokewise.jobs.follower_files import build_follower_graph, run_follower_report
@@ -18,8 +22,9 @@ from spokewise.jobs.ride_table import RideTable
 from spokewise.rides.network import StationNetwork
 from spokewise.sources.lines import stream_lines
 from spokewise.sources.store import TableStore
-from spokewise.sources.tables import RIDE_SCHEMA
+from spokewise.sources.tables import RIDE_SCHEMA, SCHEMAS
 from spokewise.streaming import rides as ride_streams
+from spokewise.streaming.followers import start_watched_audiences
 
 _RIDE_STREAMS = {
     "distinct-rides": ride_streams.start_distinct_rides,
@@ -38,6 +43,10 @@ def _rides(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RIDE_SCHEMA).parquet(path)
 
 
+def _names(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.range(1).select(F.explode(F.lit(args.name).cast("array<string>")).alias("name"))
+
+
 def _ride_report(spark: SparkSession, args: Namespace) -> None:
     """Report the busiest, nearest and closest stations from ride CSV files."""
     run_ride_report(spark, args.input, args.output, args.anchor, Period(args.start, args.end), args.k)
@@ -81,7 +90,7 @@ def _follower_graph(spark: SparkSession, args: Namespace) -> None:
 
 def _follower_report(spark: SparkSession, args: Namespace) -> None:
     """Report watched users' followers, out-degrees and depths from user and edge files."""
-    names = spark.createDataFrame([(name,) for name in args.name], "name string")
+    names = _names(spark, args)
     run_follower_report(spark, args.users, args.edges, args.output, names, args.rounds, strict=args.strict)
 
 
@@ -96,6 +105,21 @@ def _stream_rides(spark: SparkSession, args: Namespace) -> None:
     _RIDE_STREAMS[args.job](rides, args.output, every=args.every).awaitTermination()
 
 
+def _stream_audiences(spark: SparkSession, args: Namespace) -> None:
+    """Keep watched users' follower counts up to date from Parquet edge files as they land."""
+    watched = watched_users(user_names(spark.read.parquet(args.profiles)), _names(spark, args))
+    edges = spark.readStream.schema(SCHEMAS["follow_edges"]).parquet(args.edges)
+    start_watched_audiences(edges, watched, args.output, every=args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run ready-made queries over a dataset folder, and store each result under the query's name."""
+    queries = all_queries()
+    with TableStore(spark, args.output).commit() as commit:
+        for name in dict.fromkeys(args.query):
+            commit.replace(name, queries[name](spark, args.dataset))
+
+
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of the tables in a job's output folder."""
     tables = TableStore(spark, args.output).snapshot()
@@ -135,16 +159,23 @@ def build_parser() -> ArgumentParser:
     distances.add_argument("--keep-unknown", action="store_true", help="treat all missing ids as one station")
 
     follower_report = command("follower-report", _follower_report, "users", "edges")
-    follower_report.add_argument("--name", action="append", default=[], help="user name to watch; repeatable")
     follower_report.add_argument("--rounds", type=int, default=2, help="cap on the depth")
     for follower_job in (follower_report, command("follower-graph", _follower_graph, "users", "edges")):
         follower_job.add_argument("--strict", action="store_true", help="fail on a line with a bad id")
 
     stream_rides = command("stream-rides", _stream_rides, "rides")
     stream_rides.add_argument("--job", required=True, choices=_RIDE_STREAMS)
-    for stream in (stream_rides, command("stream-files", _stream_files, "input")):
+    stream_audiences = command("stream-audiences", _stream_audiences, "profiles", "edges")
+    for watching in (follower_report, stream_audiences):
+        watching.add_argument("--name", action="append", default=[], help="user name to watch; repeatable")
+    for stream in (stream_rides, stream_audiences, command("stream-files", _stream_files, "input")):
         stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
+    query = command("query", _query, "dataset")
+    query.add_argument("query", nargs="+", choices=all_queries(), metavar="query", help="one of those below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+
     show = command("show", _show)
     show.add_argument("table", nargs="*", help="tables to print; all by default")
     show.add_argument("--rows", type=int, default=20)

@@ -65,6 +65,13 @@ def stop_after_commit(number: int) -> AbstractContextManager:
     return _stop_at_commit(number, published=True)
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all cached tables and shuffle outputs, as if every executor had been replaced."""
+    spark.catalog.clearCache()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
     """Tuples as an Arrow table with a schema in Spark's notation."""
     fields = to_arrow_schema(DataType.fromDDL(schema))

@@ -51,3 +51,23 @@ def test_a_folder_of_deliveries_feeds_the_refresh_and_the_streams(run, tmp_path)
     assert rows(spells) == [("A", NOON, NOON, 2)]
     assert run("stream-files", "csv", "streamed").read("rides").count() == 8
     assert run("load-rides", "inbox/monday", "table").read("rides").count() == 1
+
+
+def test_ready_made_queries_are_stored_under_their_names(run, odd_dataset):
+    answers = run("query", odd_dataset, "answers", options=["follower_graph_audit", "user_out_degrees"])
+    assert list(answers.snapshot()) == ["follower_graph_audit", "user_out_degrees"]
+    assert answers.read("follower_graph_audit").count() == 8
+
+
+def test_the_help_describes_the_ready_made_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "station_components\n    The separate islands" in capsys.readouterr().out
+
+
+def test_audiences_are_kept_for_the_named_users(run, tmp_path):
+    (tmp_path / "edges").mkdir()
+    pq.write_table(arrow_table([(1, 2), (2, 1)], SCHEMAS["follow_edges"]), tmp_path / "edges" / "today")
+    pq.write_table(arrow_table([(1, "wren"), (2, "finch")], SCHEMAS["user_profiles"]), tmp_path / "profiles")
+    store = run("stream-audiences", "profiles", "edges", "audiences", options=["--name", "wren"])
+    assert rows(store.read("audiences")) == [(1, "wren", 1, 1)]

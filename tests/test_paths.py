@@ -11,7 +11,7 @@ from spokewise import NotConvergedError, Rule, propagate
 from spokewise.operators import paths
 from spokewise.operators.centrality import routes_through
 from tests import brute_force
-from tests.support import by_key, rows, table
+from tests.support import by_key, lose_executors, rows, table
 
 WEIGHTED = "src long, dst long, weight double"
 
@@ -71,11 +71,8 @@ def test_searches_that_finish_early_are_set_aside_and_still_returned(spark, as_i
     assert by_key(found) == {origin: (8 - origin, 7 - origin) for origin in range(8)} | {8: (41, 1)}
 
 
-def test_a_search_survives_losing_everything_that_executors_cache(spark, as_if_huge):
-    def lose_cache(progress):
-        spark.catalog.clearCache()
-
-    found = paths.shortest_distances(sources(spark, 0), chain(spark, 7), on_progress=lose_cache)
+def test_a_search_survives_losing_everything_that_executors_hold(spark, as_if_huge):
+    found = paths.shortest_distances(sources(spark, 0), chain(spark, 7), on_progress=lambda _: lose_executors(spark))
     assert by_key(found) == {n: n for n in range(8)}
 
 

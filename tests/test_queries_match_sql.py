@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from spokewise import queries
+from spokewise.catalog import all_queries
 from tests.odd_dataset import write_dataset
 from tests.support import assert_same_result, run_sql
 
 
 def _stated_queries() -> list:
-    modules = [importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
     return [
-        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.lower())
-        for module in modules
-        for name, statement in vars(module).items()
-        if name.endswith("_SQL")
+        pytest.param(query, statement, id=name)
+        for name, query in all_queries().items()
+        if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
     ]
 
 
