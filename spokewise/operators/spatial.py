@@ -1,40 +1,92 @@
-"""Join positions that lie close together, anywhere on Earth."""
+"""Join positions that lie close together, anywhere on Earth.
+
+Tables have ``lat`` and ``lng``; impossible positions match nothing. The join key is a cube of a grid
+through the globe, which needs no special case at the poles or the date line.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.geo import cartesian_km, haversine_km, is_on_earth
 from spokewise.plans.joins import join_many
+from spokewise.plans.staging import stage
 
 _CELL = ("_cell_x", "_cell_y", "_cell_z")
+_PARENT = ("_parent_x", "_parent_y", "_parent_z")
 
+# A search for the nearest place splits cubes that hold more places than this, down to a micrometre.
+_CROWDED = 64
+_SMALLEST_SIDE_KM = 1e-9
+# No two places in a cube lie more than this many sides apart, even along the surface.
+_SIDES_ACROSS = 3
 
-def within_radius(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """Each point with every place at most ``radius_km`` away, as ``place_*``, and the ``distance_km``.
 
-    Both tables have ``lat`` and ``lng``; impossible positions match nothing. The join key is a cube
-    of a grid through the globe, which needs no special case at the poles or the date line. Cubes are
-    twice the radius wide, so a point has to look into two of them along each axis.
-    """
+def _side_km(radius_km: float) -> float:
+    """A little over twice the radius, so that a point has to look into two cubes along each axis."""
     if radius_km < 0:
         raise ValueError("radius_km must not be negative")
-    reach_km = radius_km + 1e-6
-    side_km = 2 * reach_km
+    return 2 * radius_km + 1e-6
 
-    homes = places.where(is_on_earth("lat", "lng")).select(
+
+def _homes(places: DataFrame, side_km: float) -> DataFrame:
+    """Each place, as ``place_*``, with its cube."""
+    return places.where(is_on_earth("lat", "lng")).select(
         *(F.col(name).alias(f"place_{name}") for name in places.columns),
         *(F.floor(axis / side_km).alias(cell) for cell, axis in zip(_CELL, cartesian_km("lat", "lng"))),
     )
-    probes = points.where(is_on_earth("lat", "lng"))
-    for cell, axis in zip(_CELL, cartesian_km("lat", "lng")):
-        probes = probes.withColumn(cell, F.floor((axis - reach_km) / side_km))
+
+
+def _probes(points: DataFrame, side_km: float) -> DataFrame:
+    """Each point with the eight cubes that lie within half a side of it."""
+    lowest = {cell: F.floor(axis / side_km - 0.5) for cell, axis in zip(_CELL, cartesian_km("lat", "lng"))}
+    probes = points.where(is_on_earth("lat", "lng")).withColumns(lowest)
     for cell in _CELL:
         probes = probes.withColumn(cell, F.explode(F.array(F.col(cell), F.col(cell) + 1)))
-    return (
-        join_many(probes, homes, _CELL)
-        .drop(*_CELL)
-        .withColumn("distance_km", haversine_km("lat", "lng", "place_lat", "place_lng"))
-        .where(F.col("distance_km") <= radius_km)
-    )
+    return probes
+
+
+def _measured(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("distance_km", haversine_km("lat", "lng", "place_lat", "place_lng"))
+
+
+def _matches(probes: DataFrame, homes: DataFrame, radius_km: float) -> DataFrame:
+    return _measured(join_many(probes, homes, _CELL).drop(*_CELL)).where(F.col("distance_km") <= radius_km)
+
+
+def within_radius(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """Each point with every place at most ``radius_km`` away, as ``place_*``, and the ``distance_km``."""
+    side_km = _side_km(radius_km)
+    return _matches(_probes(points, side_km), _homes(places, side_km), radius_km)
+
+
+def _narrow(probes: DataFrame, homes: DataFrame, side_km: float) -> DataFrame:
+    """Move each probe to the quarter-width cubes of ``homes`` that can still hold its nearest place.
+
+    One place stands for each cube. If it is farther than the best one by more than the cube is across,
+    no other place in there can win.
+    """
+    parents = {parent: F.shiftright(cell, 2) for parent, cell in zip(_PARENT, _CELL)}
+    cubes = homes.groupBy(*_CELL).agg(F.min(F.struct("place_lat", "place_lng")).alias("one")).select(*_CELL, "one.*")
+    offers = join_many(probes.withColumnsRenamed(dict(zip(_CELL, _PARENT))), cubes.withColumns(parents), _PARENT)
+    lag_km = F.col("distance_km") - F.min("distance_km").over(Window.partitionBy("lat", "lng"))
+    promising = _measured(offers).withColumn("lag_km", lag_km).where(F.col("lag_km") <= _SIDES_ACROSS * side_km)
+    return stage(promising.select("lat", "lng", *_CELL)).frame
+
+
+def nearest_within(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """For each distinct position of a point, the ``id`` and ``distance_km`` of its nearest place in range.
+
+    Ties go to the smaller id. Positions are matched once however many rows share them, and crowded cubes
+    are narrowed down step by step, so that no point is compared with a whole crowd.
+    """
+    spots = places.groupBy("lat", "lng").agg(F.min("id").alias("id"))
+    side_km = _side_km(radius_km)
+    probes, homes = _probes(points.select("lat", "lng").distinct(), side_km), _homes(spots, side_km)
+    while side_km > _SMALLEST_SIDE_KM and not homes.groupBy(*_CELL).count().where(F.col("count") > _CROWDED).isEmpty():
+        side_km /= 4
+        homes = _homes(spots, side_km)
+        probes = _narrow(probes, homes, side_km)
+    nearest = F.min(F.struct("distance_km", F.col("place_id").alias("id"))).alias("nearest")
+    return _matches(probes, homes, radius_km).groupBy("lat", "lng").agg(nearest).select("lat", "lng", "nearest.*")

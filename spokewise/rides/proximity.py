@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.geo import is_finite
 from spokewise.functions.text import blank_to_null
 from spokewise.operators.graph import smaller_end_first, without_loops
-from spokewise.operators.spatial import within_radius
+from spokewise.operators.spatial import nearest_within, within_radius
 from spokewise.plans.joins import lookup
 from spokewise.plans.staging import stage
 from spokewise.rides.network import StationNetwork
@@ -28,10 +28,7 @@ def nearby_pairs(network: StationNetwork, radius_km: float) -> DataFrame:
 
 
 def snap_dockless_ends(network: StationNetwork, radius_km: float) -> DataFrame:
-    """Each ride end that has a position but no station id, with the nearest station within ``radius_km``.
-
-    Distinct positions are matched, on both sides, so a spot that many rides report is searched once.
-    """
+    """Each ride end that has a position but no station id, with the nearest station within ``radius_km``."""
 
     def ride_end(side: str) -> Column:
         return F.struct(
@@ -43,11 +40,6 @@ def snap_dockless_ends(network: StationNetwork, radius_km: float) -> DataFrame:
 
     both_ends = network.rides.select("ride_id", F.inline(F.array(ride_end("start"), ride_end("end"))))
     ends = stage(both_ends.where(F.col("dockless") & is_finite("lat") & is_finite("lng"))).frame
-    docks = network.stations.frame.groupBy("lat", "lng").agg(F.min("id").alias("id"))
-    nearest = (
-        within_radius(ends.select("lat", "lng").distinct(), docks, radius_km)
-        .groupBy("lat", "lng")
-        .agg(F.min(F.struct("distance_km", F.col("place_id").alias("station_id"))).alias("nearest"))
-    )
+    nearest = nearest_within(ends, network.stations.frame, radius_km)
     snapped = lookup(ends, nearest, ["lat", "lng"], "left")
-    return snapped.select("ride_id", "side", "lat", "lng", "nearest.station_id", "nearest.distance_km")
+    return snapped.selectExpr("ride_id", "side", "lat", "lng", "id AS station_id", "distance_km")

@@ -138,3 +138,21 @@ def test_no_close_pair_is_missed_at_the_poles_or_the_date_line(spark, either_siz
     pairs = combinations(range(len(spots)), 2)
     close = [(a, b) for a, b in pairs if brute_force.haversine_km(spots[a], spots[b]) <= 0.5]
     assert rows(found.select("id", "place_id")) == close
+
+
+def test_the_nearest_place_is_found_in_and_around_a_crowd(spark, either_size):
+    chance = random.Random(9)
+
+    def scattered(count, degrees):
+        return [(51.5 + chance.gauss(0, degrees), chance.gauss(0, degrees)) for _ in range(count)]
+
+    places = scattered(600, 0.0002) + scattered(20, 0.003)
+    places += places[:300]
+    points = scattered(40, 0.0002) + scattered(60, 0.003) + places[:5]
+    closest = {p: min((brute_force.haversine_km(p, place), n) for n, place in enumerate(places)) for p in points}
+    found = spatial.nearest_within(
+        table(spark, points * 2, "lat double, lng double"),
+        table(spark, [(n, *place) for n, place in enumerate(places)], "id int, lat double, lng double"),
+        0.25,
+    )
+    assert rows(found.select("id", "lat", "lng")) == sorted((n, *p) for p, (km, n) in closest.items() if km <= 0.25)
