@@ -18,7 +18,7 @@ Step = Callable[[DataFrame], DataFrame]
 ACTIVE = "active"
 
 # Rounds that run as one Spark job between two writes of the state. More rounds save writes;
-# fewer waste less work after the state has settled, so a state of many rows gets half as many.
+# fewer waste less work after the state has settled.
 ROUNDS_PER_WRITE = 5
 # Even a small state is written as a table now and then, which resets the optimizer's size estimate.
 _CHECKPOINTS_PER_TABLE = 8
@@ -47,6 +47,12 @@ class Progress:
         return self.state.frame.drop(ACTIVE)
 
 
+def _rounds_until_write(state: Staged | None, usual: int) -> int:
+    """Half as many for a state that fills several tasks, where a wasted round costs more than a write."""
+    is_heavy = state is not None and state.rows > 3 * task_rows(state.frame.sparkSession)
+    return math.ceil(usual / 2) if is_heavy else usual
+
+
 def iterate(
     start: DataFrame,
     step: Step,
@@ -69,8 +75,7 @@ def iterate(
     state, rounds, previous = start, 0, None
     for writes in count(1):
         state = arrange(state)
-        is_heavy = previous is not None and previous.rows > task_rows(state.sparkSession)
-        for _ in range(min(math.ceil(rounds_per_write / 2) if is_heavy else rounds_per_write, max_rounds - rounds)):
+        for _ in range(min(_rounds_until_write(previous, rounds_per_write), max_rounds - rounds)):
             state = step(state)
             rounds += 1
         is_small = previous is None or previous.is_small
