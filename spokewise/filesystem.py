@@ -60,6 +60,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Delete the folder with everything in it."""
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it deleted when the application ends."""

@@ -26,11 +26,15 @@ def hot_keys(frame: DataFrame, on: Sequence[str]) -> Staged:
     This list is broadcast even in sessions that forbid other broadcasts, provided it measures small:
     joining it through a shuffle would pile up the very rows that it is meant to spread.
     """
-    spark = frame.sparkSession
+    return hot_among(frame.groupBy(*on).agg(F.count("*").alias("_rows")), on, F.col("_rows"))
+
+
+def hot_among(counts: DataFrame, on: Sequence[str], rows: Column) -> Staged:
+    """``hot_keys`` from a table that already holds the number of ``rows`` of each key."""
+    spark = counts.sparkSession
     limit = task_rows(spark)
-    shards = F.least(F.ceil(F.col("_rows") / limit), F.lit(4 * shuffle_partitions(spark)))
-    counts = frame.groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot = stage(counts.where(F.col("_rows") > limit).select(*on, shards.cast("int").alias(SHARDS)))
+    shards = F.least(F.ceil(rows / limit), F.lit(4 * shuffle_partitions(spark)))
+    hot = stage(counts.where(rows > limit).select(*on, shards.cast("int").alias(SHARDS)))
     return hot.shrink(F.broadcast) if hot.size_bytes <= DEFAULT_BROADCAST_BYTES else hot
 
 
@@ -77,10 +81,17 @@ def lookup(
     table = as_staged(table)
     if table.is_small:
         return facts.join(table.join_side, list(on), how)
+    return salted_join(facts, table.frame, on, how, hot=hot)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, hot: Staged | None = None
+) -> DataFrame:
+    """``lookup`` for a ``table`` that is known to be large, and so is neither staged nor measured."""
     hot = hot or hot_keys(facts, on)
     if hot.rows == 0:
-        return facts.join(table.frame, list(on), how)
-    return spread(facts, hot, on).join(replicate(table.frame, hot, on), [*on, SHARD], how).drop(SHARD)
+        return facts.join(table, list(on), how)
+    return spread(facts, hot, on).join(replicate(table, hot, on), [*on, SHARD], how).drop(SHARD)
 
 
 def join_many(left: DataFrame, right: DataFrame | Staged, on: Sequence[str]) -> DataFrame:

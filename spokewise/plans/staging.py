@@ -5,8 +5,10 @@ pass measures it, so that later steps can choose a plan from its real size at no
 
 ``stage`` takes a reliable checkpoint, which is the quickest way to write and reread narrow rows.
 ``stage_table`` writes Parquet. That suits wide rows of which each reader needs a part, and loops
-that must free what they no longer need or that join a table to its own descendants: a checkpoint
-inherits the optimizer's size estimate, which such joins would square again and again.
+that join a table to its own descendants: a checkpoint inherits the optimizer's size estimate, which
+such joins would square again and again.
+
+Either kind lasts until it is discarded or the application ends.
 """
 
 from __future__ import annotations
@@ -91,7 +93,7 @@ class Staged:
         return Staged(frame, self.rows + other.rows, self.size_bytes + other.size_bytes, {})
 
     def discard(self) -> None:
-        """Free a Parquet table that nothing will read again. Checkpoints are left to Spark's cleaner."""
+        """Free the files of a table that nothing will read again."""
         if self.folder:
             self.folder.remove()
 
@@ -123,13 +125,21 @@ def _measured(frame: DataFrame, observation: Observation, folder: OwnFolder | No
     return Staged(frame, metrics.pop("_rows"), metrics.pop("_bytes"), metrics, folder)
 
 
+def _checkpoint_folder(written: DataFrame) -> OwnFolder:
+    """The folder that a checkpoint has just created for itself."""
+    folder = OwnFolder(written.sparkSession, written._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    folder.remove_at_exit()
+    return folder
+
+
 def stage(frame: DataFrame, /, **metrics: Column) -> Staged:
     """Compute ``frame`` once into a checkpoint, observing the given aggregates on the way."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints").path)
     observed, observation = _observed(frame, metrics)
-    return _measured(observed.checkpoint(), observation)
+    written = observed.checkpoint()
+    return _measured(written, observation, _checkpoint_folder(written))
 
 
 def stage_table(frame: DataFrame, /, **metrics: Column) -> Staged:

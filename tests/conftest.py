@@ -9,9 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spokewise.plans.settings import TASK_ROWS
+from spokewise.plans.settings import TASK_ROWS, settings
 from tests.odd_dataset import write_dataset
-from tests.support import settings
 
 # With these, a few rows take the plans meant for huge tables: no broadcasts, and hot keys everywhere.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS: "4"}

@@ -12,9 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spokewise.plans import joins, ranking
-from spokewise.plans.settings import BROADCAST_BYTES
+from spokewise.plans.settings import BROADCAST_BYTES, settings
 from spokewise.plans.staging import scratch_folder, stage, stage_table
-from tests.support import assert_same_result, by_key, rows, settings, table
+from tests.support import assert_same_result, by_key, rows, table
 
 
 @pytest.fixture

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from spokewise import TableStore
 from spokewise.filesystem import Location
+from spokewise.plans.settings import settings
 from spokewise.sources import store as store_module
 from spokewise.sources.follower_files import read_edge_list, read_vertex_list
 from spokewise.sources.lines import read_lines, restore_files
 from spokewise.sources.ride_files import parse_ride_lines, preview, split_ride_lines, valid_rides
 from spokewise.sources.tables import LINES_SCHEMA
-from tests.support import by_key, rows, settings, table, write_files
+from tests.support import by_key, rows, table, write_files
 
 GOOD = "r,classic,2021-12-06 00:00:00,2021-12-06 00:10:00,Alder,A,Birch,B,40.7,-74.0,40.8,-74.1,member"
 
