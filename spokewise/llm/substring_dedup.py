@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 
 from spokewise.llm import compact_windows as windows
 from spokewise.llm.corpus import KEY, WORD, count_matches, identity, or_empty, whole_row
-from spokewise.llm.tasks import map_rows, rowwise
+from spokewise.llm.tasks import map_rows, portions, rowwise
 from spokewise.plans.joins import hot_among, salted_join
 from spokewise.plans.settings import releasing_shuffles
 from spokewise.plans.staging import Staged, stage_table
 
 # The tokens of a source are sent to the documents that resemble it in blocks of this size.
 _BLOCK_TOKENS = 128
-# Texts are joined up to about this many words, so that array operations are neither tiny nor out of cache.
-_WORDS_AT_ONCE = 2**16
+# Texts are joined up to about this many bytes, so that array operations are neither tiny nor out of cache.
+_BYTES_AT_ONCE = 2**19
 
 _SOURCE = ("source_id", "source_version")
 _WINDOWS = "id long, version int, signature long, center int, first int, last int"
@@ -82,38 +82,28 @@ class PassageSearch:
         return windows.gram_hashes(windows.word_hashes(text), self.shingle_words)
 
 
-def _hashed_in_portions(texts: pa.Array) -> Iterator[list[np.ndarray]]:
-    portion, size = [], 0
-    for text in texts:
-        portion.append(windows.word_hashes(text.as_py()))
-        size += len(portion[-1])
-        if size >= _WORDS_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
-
-
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Every window: its document, its ``signature``, its ``center`` token and its ``first`` and ``last`` passage."""
 
-    def grow_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grow_trees(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = [windows.word_hashes(text) for text in portion["text"].to_pylist()]
+        bounds = np.cumsum([0, *map(len, words)])
+        lefts, rights = bounds[:-1], bounds[1:] - search.shingle_words + 1
+        tokens = windows.gram_hashes(np.concatenate(words), search.shingle_words)
+        for number in range(search.hashes):
+            hashes = windows.permuted(tokens, number)
+            found = windows.compact_windows(windows.shortened(hashes), lefts, rights, search.width)
+            holder = np.searchsorted(lefts, found[0], "right") - 1
+            keys, places = [portion[name].take(holder) for name in KEY], (found - lefts[holder]).astype(np.int32)
+            columns = [*keys, hashes[found[0]].view(np.int64), *places]
+            yield pa.record_batch(columns, [*KEY, "signature", "center", "first", "last"])
+
+    def grow_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for portion in _hashed_in_portions(batch["text"]):
-                bounds = np.cumsum([0, *map(len, portion)])
-                lefts, rights = bounds[:-1], bounds[1:] - search.shingle_words + 1
-                tokens = windows.gram_hashes(np.concatenate(portion), search.shingle_words)
-                for number in range(search.hashes):
-                    hashes = windows.permuted(tokens, number)
-                    found = windows.compact_windows(windows.shortened(hashes), lefts, rights, search.width)
-                    holder = np.searchsorted(lefts, found[0], "right") - 1
-                    keys = [batch[name].take(done + holder) for name in KEY]
-                    columns = [*keys, hashes[found[0]].view(np.int64), *(found - lefts[holder]).astype(np.int32)]
-                    yield pa.record_batch(columns, [*KEY, "signature", "center", "first", "last"])
-                done += len(portion)
-
-    return texts.mapInArrow(grow_trees, _WINDOWS)
+            for portion in portions(batch, "text", _BYTES_AT_ONCE):
+                yield from grow_trees(portion)
+
+    return texts.mapInArrow(grow_all, _WINDOWS)
 
 
 def _first_holders(occurrences: DataFrame) -> Staged:

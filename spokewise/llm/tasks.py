@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,17 +17,24 @@ from pyspark.sql.types import DataType, StructType
 _ROWS_AT_ONCE = 256
 
 
-def _in_portions(rows: int) -> Iterator[slice]:
+def _row_ranges(rows: int) -> Iterator[slice]:
     return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE))
 
 
+def portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, each with ``size`` bytes of a column without nulls, plus at most one whole value."""
+    lengths = pc.binary_length(batch[column]).to_numpy()
+    _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
+    return (batch[start:end] for start, end in pairwise([*starts, batch.num_rows]))
+
+
 def rowwise(function: Callable[..., object], result: str) -> Callable[..., Column]:
     """Turn a function of plain values into one of columns. ``result`` is its type in DDL."""
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        portions = ((column[rows].to_pylist() for column in columns) for rows in _in_portions(len(columns[0])))
-        results = [pa.array(list(map(function, *values)), kind) for values in portions]
+        ranges = ((column[rows].to_pylist() for column in columns) for rows in _row_ranges(len(columns[0])))
+        results = [pa.array(list(map(function, *values)), kind) for values in ranges]
         return pa.chunked_array(results, kind).combine_chunks()
 
     # The optimizer would otherwise call the function once more for each filter on its result.
@@ -43,8 +53,21 @@ def map_rows(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _in_portions(batch.num_rows):
+            for rows in _row_ranges(batch.num_rows):
                 results = pa.array(list(map(function, *(batch[name][rows] for name in inputs))), kind)
                 yield pa.record_batch([*(batch[name][rows] for name in keep), *results.flatten()], schema.names)
 
     return frame.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(apply, schema)
+
+
+def map_stream(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], outputs: str) -> DataFrame:
+    """Pass each partition's rows, as tuples of plain values, through a generator of ``outputs`` (in DDL)."""
+    kind = to_arrow_type(DataType.fromDDL(outputs))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[rows] for batch in batches for rows in _row_ranges(batch.num_rows))
+        rows = (row for piece in slices for row in zip(*(column.to_pylist() for column in piece.columns)))
+        for results in batched(function(rows), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, kind))
+
+    return frame.mapInArrow(apply, outputs)
