@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import mixing, quality_classifier, quality_rules, simhash, substring_dedup, url_filters
+from spokewise.llm import mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, url_filters
 from spokewise.llm.corpus import read_corpus_table
+from spokewise.llm.tokens import tokenizer_file
 from spokewise.llm.url_filters import ALLOW, BLOCK
 from spokewise.plans.staging import stage_table
 
@@ -60,6 +61,12 @@ FROM parts LEFT JOIN LATERAL (
 """
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_corpus_table(spark, sf_dir, "documents"), tokenizer_file())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     docs = read_corpus_table(spark, sf_dir, "documents")
