@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.graph import (
@@ -17,9 +15,10 @@ from spokewise.operators.graph import (
     smaller_end_first,
 )
 from spokewise.operators.propagation import Adjacency
-from spokewise.plans.iteration import ACTIVE, Progress, iterate
+from spokewise.plans.iteration import ACTIVE, iterate
 from spokewise.plans.joins import across_cores, attach_ends
-from spokewise.plans.staging import stage, stage_table
+from spokewise.plans.layers import LayeredState
+from spokewise.plans.staging import stage
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
@@ -52,51 +51,50 @@ def triangle_counts(graph: Graph) -> DataFrame:
     )
 
 
-def _lower_estimates(state: DataFrame, adjacency: Adjacency, floor: int) -> Progress:
-    """Lower each ``core`` to the largest h that h neighbours estimate too, until none falls to ``floor``.
+def _supported_level() -> Column:
+    """Over rows of ``votes`` per ``id`` and ``core``: the highest level that this row shows enough neighbours for.
 
     Estimates are counted per value before the shuffle, and at most 2 * sqrt(edges) values can occur.
     """
     downwards = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    return F.least("core", F.sum("votes").over(downwards))
+
+
+def _revise_all(start: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Let every vertex vote in every round, several rounds to a job."""
     tallies = [F.count_if(adjacency.travels).alias("votes"), F.bool_or(adjacency.stays).alias("own")]
-    supported = F.least("core", F.sum("votes").over(downwards))
-    estimate = F.greatest(F.max("supported"), F.lit(floor))
+    estimate = F.max("supported")
     outcome = [estimate.alias("core"), (estimate < F.max(F.when(F.col("own"), F.col("core")))).alias(ACTIVE)]
     offers = adjacency.fan_out()
 
     def step(estimates: DataFrame) -> DataFrame:
         votes = offers(estimates).groupBy(adjacency.receiver, "core").agg(*tallies)
-        return votes.withColumn("supported", supported).groupBy("id").agg(*outcome)
-
-    return iterate(
-        state,
-        step,
-        max_rounds=adjacency.edges.rows + 2,
-        unsettled=F.col(ACTIVE) & (F.col("core") <= floor),
-        arrange=adjacency.by_vertex,
-    )
+        return votes.withColumn("supported", _supported_level()).groupBy("id").agg(*outcome)
+
+    return iterate(start, step, max_rounds=adjacency.edges.rows + 2, arrange=adjacency.by_vertex).frame
+
+
+def _revise_around_changes(start: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """In each round, recount only the vertices with a neighbour that has just fallen below them."""
+    with LayeredState(stage(start.withColumn(ACTIVE, F.lit(True)), active=F.count("*")), ["id"]) as state:
+        while state.frontier.rows:
+            touched = adjacency.out_edges(state.frontier).groupBy("dst").agg(F.min("core").alias("fallen_to"))
+            shaken = state.attach(touched, "dst").where("dst_core > fallen_to").selectExpr("dst AS id", "dst_core AS core")
+            around = state.attach(adjacency.out_edges(state.stage_for_round(shaken)), "dst")
+            votes = around.groupBy("id", F.least("core", "dst_core").alias("core")).agg(F.count("*").alias("votes"))
+            levels = votes.select("id", _supported_level().alias("supported"))
+            state.update(levels.groupBy("id").agg(F.max("supported").alias("estimate")), lambda *_: F.col("estimate"))
+        return state.whole.frame
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Each ``id`` with its ``core``: the largest k for which it is in a set where all have k neighbours.
 
-    Estimates start at the degrees and fall to the true values (Montresor, De Pellegrini and Miorandi,
-    2013). Once none falls below some floor, all estimates up to that floor are final, and those vertices
-    leave the graph. The long tail of rounds thus runs on the dense part alone.
+    Estimates start at the degrees. Each falls to the largest h that h neighbours estimate too, until all
+    are the true values (Montresor, De Pellegrini and Miorandi, 2013).
     """
-    edges = stage(neighbor_pairs(graph.edges))
-    state = out_degrees(edges.frame).withColumnRenamed("out_degree", "core")
-    final, floor = [], 0
-    while True:
-        with Adjacency(edges) as adjacency:
-            progress = _lower_estimates(state, adjacency, floor)
-        floor = progress.state.frame.where(ACTIVE).agg(F.min("core")).first()[0]
-        if floor is None:
-            break
-        final.append(progress.frame.where(F.col("core") <= floor))
-        undecided = progress.state.where(F.col("core") > floor).select("id", "core")
-        finished, edges = edges, stage_table(attach_ends(edges.frame, undecided.select("id")))
-        finished.discard()
-        state = undecided.frame
-    everyone = graph.vertices.select("id").join(reduce(DataFrame.unionByName, final, progress.frame), "id", "left")
+    with Adjacency(neighbor_pairs(graph.edges)) as adjacency:
+        start = out_degrees(adjacency.edges.frame).withColumnRenamed("out_degree", "core")
+        cores = (_revise_all if adjacency.is_light() else _revise_around_changes)(start, adjacency)
+    everyone = graph.vertices.select("id").join(cores, "id", "left")
     return everyone.select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

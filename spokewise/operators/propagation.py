@@ -1,24 +1,33 @@
-"""Spread values along edges, round by round: a join and a grouped aggregate in a loop."""
+"""Spread values along edges, round by round: a join and a grouped aggregate in a loop.
+
+A round joins only the rows that have just changed to the edges, and leaves settled rows where they lie.
+Searches so small that starting a job costs more than all their rows run several rounds per job instead.
+Both plans compute the same rounds, and so the same result.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.plans.iteration import ACTIVE, Progress, Step, iterate
-from spokewise.plans.joins import SHARD, SHARDS, hot_keys, lookup, spread, with_shard_count
+from spokewise.plans.iteration import ACTIVE, ROUNDS_PER_WRITE, Progress, Step, iterate
+from spokewise.plans.joins import SHARD, SHARDS, hot_keys, join_many, replicate, spread, with_shard_count
+from spokewise.plans.layers import LayeredState
 from spokewise.plans.settings import shuffle_partitions, task_rows
 from spokewise.plans.staging import Staged, as_staged, stage
 
 # Each copy of a state row is bound for one shard of its edges, or for this one, which has none.
 _TO_SHARD, _STAYS = "_to_shard", -1
+# Senders are dealt out as if each had this many edges.
+_EDGES_PER_SENDER = 32
 
 
 class Adjacency:
@@ -29,7 +38,7 @@ class Adjacency:
     hubs, their edges are split into shards, and a hub's state is copied to each of them.
     """
 
-    def __init__(self, edges: DataFrame | Staged, *, cache: bool = True) -> None:
+    def __init__(self, edges: DataFrame | Staged) -> None:
         self.edges = as_staged(edges)
         self.stays = F.col(_TO_SHARD) == _STAYS
         self.travels = F.isnotnull("dst")
@@ -42,9 +51,8 @@ class Adjacency:
         if hubs.rows:
             self._hubs = hubs.select(SHARDS, id="src")
             self._table, layout = spread(self._table, hubs, ["src"]), ["src", SHARD]
-        if cache:
-            partitions = shuffle_partitions(self._table.sparkSession)
-            self._table = self._table.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
+        partitions = shuffle_partitions(self._table.sparkSession)
+        self._table = self._table.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
 
     def __enter__(self) -> Self:
         return self
@@ -53,26 +61,29 @@ class Adjacency:
         if self._table.is_cached:
             self._table.unpersist()
 
-    @property
-    def _tasks_per_search(self) -> int:
-        return max(math.ceil(2 * self.edges.rows / task_rows(self._table.sparkSession)), 1)
+    def is_light(self, searches: int = 1) -> bool:
+        """Whether so many searches could fill only a few tasks even if each used every edge in every round."""
+        return self.edges.is_small and searches * self.edges.rows <= 4 * task_rows(self._table.sparkSession)
 
     def by_vertex(self, state: DataFrame) -> DataFrame:
-        """Partition a state by the work that its rows will cause; Spark would go by their bytes."""
-        return state.repartition(self._tasks_per_search, "id") if self.edges.is_small else state
-
-    def arrangement(self, start: DataFrame, lanes: Sequence[str]) -> Step:
-        """How to partition the state of some searches.
-
-        Over broadcast edges no search outgrows a task, and searches that are dealt out whole need no
-        shuffle between rounds. That pays unless a few large searches would leave cores idle.
-        """
-        cores = start.sparkSession.sparkContext.defaultParallelism
-        if not lanes or not self.edges.is_small:
-            return self.by_vertex
-        if self._tasks_per_search > 1 and start.select(*lanes).distinct().count() < cores:
-            return self.by_vertex
-        return lambda state: state.repartition(cores, *lanes)
+        """Partition a state by the messages that its rows can cause; Spark would go by their bytes."""
+        tasks = max(math.ceil(2 * self.edges.rows / task_rows(state.sparkSession)), 1)
+        return state.repartition(tasks, "id") if self.edges.is_small else state
+
+    def out_edges(self, senders: Staged, lanes: Sequence[str] = ()) -> DataFrame:
+        """Each sender once for every edge that leaves its ``id``. Senders are unique by lane and id."""
+        spark, rows, meets = self._table.sparkSession, senders.frame, F.col("id") == F.col("src")
+        tasks = _EDGES_PER_SENDER * senders.rows // task_rows(spark) + 1
+        if self.edges.is_small and (tasks > 1 or not senders.is_small):
+            dealt = rows.repartition(min(tasks, 4 * shuffle_partitions(spark)), *lanes or ["id"])
+            return dealt.join(self._table, meets)
+        if senders.is_small:
+            return (self.edges.frame if self.edges.is_small else self._table).join(senders.join_side, meets)
+        if lanes and senders.rows > task_rows(spark) and hot_keys(rows, ["id"]).rows:
+            return join_many(rows.withColumn("src", F.col("id")), self.edges, ["src"])
+        if self._hubs:
+            rows, meets = replicate(rows, self._hubs, ["id"], _TO_SHARD), self._own_edges()
+        return rows.join(self._table, meets)
 
     def fan_out(self, senders: Column | None = None, over: Column | None = None) -> Step:
         """The join that yields each state row once for itself (``stays``) and once per out-edge (``travels``).
@@ -109,7 +120,8 @@ class Rule:
 
     ``send`` is computed from the sender's values and the edge's columns; null sends nothing.
     ``merge`` aggregates what a vertex receives. ``update(held, merged)`` gives its new value, where
-    ``held`` is null at a vertex reached for the first time and ``merged`` if nothing came.
+    ``held`` is null at a vertex reached for the first time. If only other rules sent to the vertex,
+    ``merged`` is the aggregate of no values, and the update must then return ``held``.
     """
 
     send: Column
@@ -137,15 +149,14 @@ def one_round(adjacency: Adjacency, rules: Mapping[str, Rule], lanes: Sequence[s
     return step
 
 
-def _split_off_finished(progress: Progress, lanes: Sequence[str]) -> tuple[DataFrame, list[Staged]]:
-    """The rows to go on with, and those of finished lanes if the state is large and mostly at rest."""
-    state = progress.state
-    if not lanes or state.rows <= max(task_rows(state.frame.sparkSession), 10 * progress.unsettled_rows):
-        return state.frame, []
-    keyed = state.frame.withColumn("_lane", F.xxhash64(*lanes))
-    busy = stage(keyed.where(ACTIVE).select("_lane").distinct())
-    going_on, finished = (lookup(keyed, busy, ["_lane"], how).drop("_lane") for how in ("semi", "anti"))
-    return going_on, [stage(finished)]
+def _frontier_round(
+    state: LayeredState, offers: DataFrame, rules: Mapping[str, Rule], lanes: Sequence[str], prune: Step | None
+) -> None:
+    messages = offers.where(reduce(or_, (rule.send.isNotNull() for rule in rules.values())))
+    merged = messages.groupBy(*lanes, F.col("dst").alias("id")).agg(
+        *(rule.merge(rule.send).alias(f"_merged_{name}") for name, rule in rules.items())
+    )
+    state.update(merged, lambda name, held: rules[name].update(held, F.col(f"_merged_{name}")), prune)
 
 
 def propagate(
@@ -156,44 +167,52 @@ def propagate(
     lanes: Sequence[str] = (),
     rounds: int | None = None,
     max_rounds: int | None = None,
-    prune: Step = lambda state: state,
+    prune: Step | None = None,
+    steer: Callable[[Staged], Staged] | None = None,
+    see_receivers: bool = False,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> Progress:
     """Spread the values of ``start`` along ``edges`` until nothing changes.
 
     ``start`` has an ``id``, a column for each rule and the ``lanes`` columns, which tell independent
-    searches apart; it is unique by lane and id. Only rows that changed in one round send in the
-    next, and vertices that nothing reaches get no row. A state that ``on_progress`` was given can be
-    passed as ``start`` to carry on from it.
+    searches apart; it is unique by lane and id, and neither is null. Only rows that changed in one round
+    send in the next, and vertices that nothing reaches get no row. A state that ``on_progress`` was given
+    can be passed as ``start`` to carry on from it.
 
     ``rounds`` stops early by design. ``max_rounds`` raises instead of returning unfinished values; by
     default it is the length that no path can exceed. ``prune`` may drop rows that cannot matter after
-    each round.
+    each round. ``steer`` is given each round's senders, and may drop some or add columns for the rules to
+    use. With ``see_receivers``, the rules can also use the receiver's values, as ``dst_*``.
     """
-    finished: list[Staged] = []
-
-    def whole(progress: Progress) -> Progress:
-        return replace(progress, state=reduce(Staged.union, finished, progress.state))
-
-    def carry_on(progress: Progress) -> DataFrame:
-        on_progress(whole(progress))
-        going_on, done = _split_off_finished(progress, lanes)
-        finished.extend(done)
-        return going_on
-
-    # Many lanes can stand on one vertex. Adaptive execution splits such partitions of the join,
-    # but only if the edges are not pinned to a cached layout.
-    with Adjacency(edges, cache=not lanes) as adjacency:
-        step = one_round(adjacency, rules, lanes)
-        last = iterate(
-            start if ACTIVE in start.columns else start.withColumn(ACTIVE, F.lit(True)),
-            lambda state: prune(step(state)),
-            max_rounds=next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None),
-            must_settle=rounds is None,
-            arrange=adjacency.arrangement(start, lanes),
-            carry_on=carry_on,
-        )
-    return whole(last)
+    first = stage(
+        start if ACTIVE in start.columns else start.withColumn(ACTIVE, F.lit(True)),
+        active=F.count_if(ACTIVE),
+        searches=F.approx_count_distinct(F.xxhash64(*lanes)) if lanes else F.lit(1),
+    )
+    searches = max(first.metrics["searches"], 1)
+    with Adjacency(edges) as adjacency:
+        limit = next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None)
+        if adjacency.is_light(searches) and not (steer or see_receivers):
+            step, tasks = one_round(adjacency, rules, lanes), min(searches, shuffle_partitions(start.sparkSession))
+            return iterate(
+                first.frame,
+                (lambda state: prune(step(state))) if prune else step,
+                max_rounds=limit,
+                must_settle=rounds is None,
+                # Searches that are dealt out whole need no shuffle between rounds.
+                arrange=(lambda state: state.repartition(tasks, *lanes)) if lanes else adjacency.by_vertex,
+                on_progress=on_progress,
+            )
+
+        with LayeredState(first, [*lanes, "id"]) as state:
+            for done in count():
+                progress = Progress(state.whole, done, state.frontier.rows)
+                if progress.is_final(limit, must_settle=rounds is None):
+                    return progress
+                if done and done % ROUNDS_PER_WRITE == 0:
+                    on_progress(progress)
+                offers = adjacency.out_edges(steer(state.frontier) if steer else state.frontier, lanes)
+                _frontier_round(state, state.attach(offers, "dst") if see_receivers else offers, rules, lanes, prune)
 
 
 def propagation_history(
@@ -203,7 +222,7 @@ def propagation_history(
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     state, history = start.withColumn(ACTIVE, F.lit(True)), []
-    with Adjacency(edges, cache=not lanes) as adjacency:
+    with Adjacency(edges) as adjacency:
         step = one_round(adjacency, rules, lanes)
         for number in range(1, rounds + 1):
             state = stage(step(state)).frame

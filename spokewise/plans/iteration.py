@@ -41,6 +41,12 @@ class Progress:
         """Whether further rounds would change nothing."""
         return not self.unsettled_rows
 
+    def is_final(self, max_rounds: int, *, must_settle: bool) -> bool:
+        """Whether a loop ends here. Reaching the limit unsettled raises if it ``must_settle``."""
+        if self.rounds >= max_rounds and must_settle and not self.settled:
+            raise NotConvergedError(f"{self.unsettled_rows} rows still change after {self.rounds} rounds")
+        return self.settled or self.rounds >= max_rounds
+
     @property
     def frame(self) -> DataFrame:
         """The state's values, without the flag that marks rows as just changed."""
@@ -63,14 +69,15 @@ def iterate(
     unsettled: Column | str = ACTIVE,
     arrange: Step = lambda state: state,
     carry_on: Callable[[Progress], DataFrame] = lambda progress: progress.state.frame,
+    on_progress: Callable[[Progress], None] = lambda progress: None,
     **metrics: Column,
 ) -> Progress:
     """Apply ``step`` until no row is ``unsettled``, or ``max_rounds`` times.
 
     ``step`` must read its input only once, so that a chain of steps is a plan of linear size. The state
-    is written every few rounds, and large earlier copies are freed. After each write that leaves work
-    to do, ``carry_on`` says which rows go on, and ``arrange`` partitions them. Reaching the limit
-    raises, unless ``must_settle`` is false. The aggregates in ``metrics`` are observed at every write.
+    is written every few rounds, and earlier copies are freed. After each write that leaves work to do,
+    ``on_progress`` is told, ``carry_on`` says which rows go on, and ``arrange`` partitions them. Reaching the
+    limit raises, unless ``must_settle`` is false. The aggregates in ``metrics`` are observed at every write.
     """
     state, rounds, previous = start, 0, None
     for writes in count(1):
@@ -84,11 +91,10 @@ def iterate(
         if previous:
             previous.discard()
         progress = Progress(written, rounds, written.metrics["unsettled"])
-        if progress.settled or (rounds >= max_rounds and not must_settle):
+        if progress.is_final(max_rounds, must_settle=must_settle):
             return progress
+        on_progress(progress)
         state, previous = carry_on(progress), written
-        if rounds >= max_rounds:
-            raise NotConvergedError(f"{progress.unsettled_rows} rows still change after {rounds} rounds")
 
 
 def repeat(start: DataFrame, step: Step, rounds: int) -> DataFrame:

@@ -35,6 +35,9 @@ def hot_among(counts: DataFrame, on: Sequence[str], rows: Column) -> Staged:
     limit = task_rows(spark)
     shards = F.least(F.ceil(rows / limit), F.lit(4 * shuffle_partitions(spark)))
     hot = stage(counts.where(rows > limit).select(*on, shards.cast("int").alias(SHARDS)))
+    if hot.rows == 0:
+        hot.discard()
+        return hot.shrink(lambda keys: keys.limit(0))
     return hot.shrink(F.broadcast) if hot.size_bytes <= DEFAULT_BROADCAST_BYTES else hot
 
 
@@ -94,6 +97,16 @@ def salted_join(
     return spread(facts, hot, on).join(replicate(table, hot, on), [*on, SHARD], how).drop(SHARD)
 
 
+def cut_to(table: DataFrame, keys: Staged) -> DataFrame:
+    """Drop, while a large table is scanned, the rows that match no row of ``keys``, if those can be broadcast.
+
+    Otherwise all rows stay, so this only ever goes ahead of a join on the same columns.
+    """
+    if not keys.is_small:
+        return table
+    return table.join(keys.join_side, keys.frame.columns, "semi").select(*table.columns)
+
+
 def join_many(left: DataFrame, right: DataFrame | Staged, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side; hot on both, it becomes a grid of tasks."""
     right = as_staged(right)
