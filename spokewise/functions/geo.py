@@ -44,18 +44,3 @@ def cartesian_km(lat: str, lng: str) -> tuple[Column, Column, Column]:
         from_axis * F.sin(F.radians(lng)),
         EARTH_RADIUS_KM * F.sin(F.radians(lat)),
     )
-
-
-def z_order(lat: str, lng: str) -> Column:
-    """Place of a position on a space-filling curve: sorting by it keeps neighbourhoods together."""
-    bits = 24
-
-    def scaled(degrees: str) -> Column:
-        return F.floor(F.pmod(F.col(degrees) + 180, F.lit(360)) / 360 * 2**bits)
-
-    row, column = scaled(lat), scaled(lng)
-    return F.aggregate(
-        F.sequence(F.lit(bits - 1), F.lit(0)),
-        F.lit(0).cast("long"),
-        lambda code, bit: code * 4 + F.getbit(row, bit) * 2 + F.getbit(column, bit),
-    )

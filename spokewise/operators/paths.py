@@ -12,11 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokewise.operators.graph import without_loops
 from spokewise.operators.propagation import Rule, propagate, propagation_history
 from spokewise.plans.iteration import Progress, Step
-from spokewise.plans.joins import attach_ends
 from spokewise.plans.ranking import top_k
 from spokewise.plans.staging import Staged, stage
 
@@ -53,18 +53,22 @@ def shortest_distances(
     *,
     allowed: Column | None = None,
     max_rounds: int | None = None,
+    steer: Callable[[Staged], Staged] | None = None,
     resume_from: DataFrame | None = None,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> DataFrame:
     """The least total weight, as ``distance``, to every ``id`` that a search reaches.
 
-    ``allowed`` is a condition on a search's columns, its ``distance`` so far and an edge's columns.
+    ``allowed`` is a condition on a search's columns, its ``distance`` so far and an edge's columns,
+    and on any that ``steer`` adds (see ``propagate``).
     ``resume_from`` is a state that ``on_progress`` was given in an earlier run on the same input.
     """
     edges = checked_edges(edges)
     start = sources.withColumn("distance", _zero(edges)) if resume_from is None else resume_from
     rules = {"distance": distance_rule(allowed)}
-    return propagate(start, edges, rules, lanes=_lanes(sources), max_rounds=max_rounds, on_progress=on_progress).frame
+    return propagate(
+        start, edges, rules, lanes=_lanes(sources), max_rounds=max_rounds, steer=steer, on_progress=on_progress
+    ).frame
 
 
 def distances_and_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
@@ -89,35 +93,38 @@ def distances_by_hop_limit(sources: DataFrame, edges: DataFrame, max_hops: int)
     return history.withColumnRenamed("round", "hop_limit")
 
 
-def _route(distance: Column, hops: Column, path: Column) -> Column:
-    return F.struct(distance.alias("distance"), hops.alias("hops"), path.alias("path"))
+def exact_cost(weight: Column) -> Column:
+    """A fractional weight as a positive whole number, whose sums order routes without rounding noise.
+
+    The unit is 1e-10. Every edge costs 64 units more, far above what rounding can take from it, so of
+    two equally long routes the one with fewer edges is the cheaper.
+    """
+    return F.floor(weight * 1e10 + 0.5) + 64
 
 
 def _best_routes(
-    sources: DataFrame, edges: Staged, max_rounds: int | None = None, prune: Step = lambda state: state
+    sources: DataFrame, edges: Staged, max_rounds: int | None = None, prune: Step | None = None
 ) -> DataFrame:
-    lanes = _lanes(sources)
-    start = sources.withColumn("route", _route(_zero(edges), F.lit(0), F.array("id")))
-    extended = _route(
-        F.col("route.distance") + F.col("weight"), F.col("route.hops") + 1, F.concat("route.path", F.array("dst"))
-    )
+    def route(cost: Column, hops: Column, path: Column, distance: Column) -> Column:
+        fields = {"cost": cost.cast("long"), "hops": hops, "path": path, "distance": distance}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    lanes, weight, held = _lanes(sources), F.col("weight"), F.col("route")
+    cost = weight if isinstance(edges.frame.schema["weight"].dataType, T.IntegralType) else exact_cost(weight)
+    start = sources.withColumn("route", route(F.lit(0), F.lit(0), F.array("id"), _zero(edges)))
+    extended = route(held.cost + cost, held.hops + 1, F.concat(held.path, F.array("dst")), held.distance + weight)
     found = propagate(start, edges, {"route": Rule(extended)}, lanes=lanes, max_rounds=max_rounds, prune=prune)
-    return found.frame.select(*lanes, "id", "route.*")
+    return found.frame.select(*lanes, "id", "route.distance", "route.hops", "route.path")
 
 
 def shortest_routes(sources: DataFrame, edges: DataFrame, *, max_rounds: int | None = None) -> DataFrame:
     """``distance``, ``hops`` and the ``path`` of ids, both ends included, to every ``id`` reached.
 
     Equally long routes go to fewer hops, then to the smaller id sequence. That order also keeps
-    routes out of cycles of weight zero. On a large graph the distances are found first, so that paths
-    are shuffled only along edges of shortest routes: about one per vertex.
+    routes out of cycles of weight zero. Fractional weights are compared by their ``exact_cost``, so the
+    best routes always form a tree.
     """
-    usable = checked_edges(edges)
-    if not usable.is_small and not _lanes(sources):
-        measured = attach_ends(usable.frame, shortest_distances(sources, usable, max_rounds=max_rounds))
-        tight = measured.where(F.col("src_distance") + F.col("weight") == F.col("dst_distance"))
-        usable = stage(tight.select("src", "dst", "weight"))
-    return _best_routes(sources, usable, max_rounds)
+    return _best_routes(sources, checked_edges(edges), max_rounds)
 
 
 def nearest_vertices(origins: DataFrame, edges: DataFrame, k: int) -> DataFrame:
@@ -128,14 +135,15 @@ def nearest_vertices(origins: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     only the lightest edges of a vertex can matter, so passing through a hub costs nothing extra.
     ``edges`` must have one row per pair. ``rank`` counts from 1, ties to the smaller id.
     """
-    # Weights that differ by rounding noise alone may still add up to equal distances.
-    lightest = top_k(edges.where(F.isnotnull("weight")), ["src"], [F.round("weight", 9)], k + 1, keep_ties=True)
+    # Distances that differ by rounding noise alone are tied.
+    distance, so_far, weight = (F.round(name, 9) for name in ("distance", "route.distance", "weight"))
+    lightest = top_k(edges.where(F.isnotnull("weight")), ["src"], [weight], k + 1, keep_ties=True)
     routes = _best_routes(
         origins.select("id", F.col("id").alias("origin")),
         checked_edges(lightest.drop("rank")),
-        prune=lambda state: top_k(state, ["origin"], ["route.distance"], k + 1, keep_ties=True).drop("rank"),
+        prune=lambda state: top_k(state, ["origin"], [so_far], k + 1, keep_ties=True).drop("rank"),
     )
-    return top_k(routes.where(F.col("id") != F.col("origin")), ["origin"], ["distance", "id"], k)
+    return top_k(routes.where(F.col("id") != F.col("origin")), ["origin"], [distance, "id"], k)
 
 
 def path_legs(path: Column | str) -> Column:

@@ -59,11 +59,13 @@ def routes(origins: str, links: str = "links") -> str:
     """``routes``: the best ``total``, ``hops`` and ``path`` to each ``id`` from any of the ``origins``."""
     return f"""
 best(id, route) USING KEY (id) AS (
-    SELECT DISTINCT id, {{'total': 0::DOUBLE, 'hops': 0, 'path': [id]}} FROM ({origins}) o(id)
+    SELECT DISTINCT id, {{'cost': 0::HUGEINT, 'hops': 0, 'path': [id], 'total': 0::DOUBLE}}
+    FROM ({origins}) o(id)
     UNION ALL
     SELECT o.dst, min(o.offer)
-    FROM (SELECT l.dst, {{'total': s.route.total + l.weight, 'hops': s.route.hops + 1,
-                          'path': list_append(s.route.path, l.dst)}} AS offer
+    FROM (SELECT l.dst, {{'cost': s.route.cost + floor(l.weight * 1e10 + 0.5)::HUGEINT + 64,
+                          'hops': s.route.hops + 1, 'path': list_append(s.route.path, l.dst),
+                          'total': s.route.total + l.weight}} AS offer
           FROM best s JOIN {links} l ON l.src = s.id) o
     LEFT JOIN recurring.best known ON known.id = o.dst
     WHERE known.id IS NULL OR o.offer < known.route

@@ -19,7 +19,8 @@ REQUESTED = "SELECT id FROM stations WHERE id IN (SELECT station_id FROM anchor_
 CLOSEST = f"""
 {definitions.routes(THE_ANCHOR)},
 closest AS (
-    SELECT (row_number() OVER (ORDER BY total, id))::INT AS rank, id AS station_id, name, total AS distance_km,
+    SELECT (row_number() OVER (ORDER BY round(total, 9), id))::INT AS rank,
+           id AS station_id, name, total AS distance_km,
            round(total, 2)::DECIMAL(18, 2)::VARCHAR AS distance_text, hops, array_to_string(path, ' -> ') AS route
     FROM routes JOIN stations USING (id) WHERE hops > 0 QUALIFY rank <= 10)"""
 
@@ -77,7 +78,7 @@ def closest_stations_per_anchor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CLOSEST_STATIONS_PER_ANCHOR_SQL = f"""
 WITH RECURSIVE {NETWORK}, {distances("reached", REQUESTED)}
-SELECT origin AS anchor_id, (row_number() OVER (PARTITION BY origin ORDER BY total, id))::INT AS rank,
+SELECT origin AS anchor_id, (row_number() OVER (PARTITION BY origin ORDER BY round(total, 9), id))::INT AS rank,
        id AS station_id, total AS distance_km
 FROM reached WHERE id <> origin QUALIFY rank <= 10"""
 

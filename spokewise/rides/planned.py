@@ -14,7 +14,7 @@ from spokewise.operators.graph import without_loops
 from spokewise.operators.labels import resolve_paths
 from spokewise.operators.paths import checked_edges, path_legs, shortest_distances
 from spokewise.plans.joins import lookup
-from spokewise.plans.staging import Staged, stage
+from spokewise.plans.staging import Staged, stage, stage_table
 from spokewise.rides.network import StationNetwork
 
 # Shown for a stop that is no station or has no name.
@@ -50,27 +50,44 @@ def _attempt(journeys: DataFrame) -> Staged:
     return stage(journeys, unsolved=F.count_if(F.isnull("shortest_km")))
 
 
+class _Guide:
+    """Keeps each search's goal and budget out of its state, and lowers the budget once the goal is reached."""
+
+    def __init__(self, searches: DataFrame) -> None:
+        self._searches, self._senders = stage_table(searches), None
+
+    def __call__(self, frontier: Staged) -> Staged:
+        outdated = [self._searches, self._senders]
+        goals = self._searches.select("search", id="goal")
+        arrivals = lookup(frontier.frame, goals, ["search", "id"], "semi").drop("id")
+        lowered = self._searches.frame.join(arrivals, "search", "left").withColumn("budget", F.least("budget", "distance"))
+        self._searches = stage_table(lowered.drop("distance"))
+        guided = lookup(frontier.frame, self._searches, ["search"])
+        self._senders = stage(guided.where(F.col("distance") <= F.col("budget") + _ROUNDING_KM))
+        for table in filter(None, outdated):
+            table.discard()
+        return self._senders
+
+
 def _search(waiting: DataFrame, edges: Staged, stretch: float | None) -> DataFrame:
     """Add ``shortest_km`` to the journeys that can be made within ``stretch`` times the straight line.
 
     A search only enters stations from which the straight line to its goal still fits its budget, so it
-    explores an ellipse rather than the network. A shared search has no goal and explores a disc.
+    explores a shrinking ellipse rather than the network. A shared search has no goal and explores a disc.
     """
     origins = waiting.groupBy("src").agg(
         F.count("*").alias("journeys"), F.min("journey").alias("shared"), F.max("known_km").alias("radius_km")
     )
     busy = origins.where(F.col("journeys") > _SHARED_SEARCH_FROM)
-    lane = {
-        "search": F.coalesce("shared", "journey"),
-        "budget": F.coalesce("radius_km", F.least("known_km", F.col("distance_km") * F.lit(stretch))),
-        **{f"lane_{axis}": F.when(F.isnull("shared"), F.col(axis)) for axis in _GOAL},
-    }
-    assigned = lookup(waiting, busy, ["src"], "left").withColumns(lane)
-    sources = assigned.selectExpr("src AS id", *lane).distinct()
-
-    to_go = F.sqrt(sum(F.pow(F.col(here) - F.col(f"lane_{goal}"), 2) for here, goal in zip(_HERE, _GOAL)))
+    assigned = lookup(waiting, busy, ["src"], "left").withColumn("search", F.coalesce("shared", "journey"))
+    searches = assigned.where("search = journey")
+    budget = F.coalesce("radius_km", F.least("known_km", F.col("distance_km") * F.lit(stretch))).alias("budget")
+    aim = (F.when(F.isnull("shared"), F.col(old)).alias(new) for old, new in [("dst", "goal"), *zip(_GOAL, _GOAL)])
+    guide = _Guide(searches.select("search", budget, *aim))
+
+    to_go = F.sqrt(sum(F.pow(F.col(here) - F.col(goal), 2) for here, goal in zip(_HERE, _GOAL)))
     fits = F.col("distance") + F.col("weight") + F.coalesce(to_go, F.lit(0.0)) <= F.col("budget") + _ROUNDING_KM
-    reached = shortest_distances(sources, edges, allowed=fits)
+    reached = shortest_distances(searches.selectExpr("src AS id", "search"), edges, allowed=fits, steer=guide)
     arrivals = reached.selectExpr("search", "id AS dst", "distance AS shortest_km")
     return assigned.join(arrivals, ["search", "dst"], "left").select(*waiting.columns, "shortest_km")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import route_text, two_decimals
@@ -16,15 +16,6 @@ from spokewise.plans.concurrency import side_by_side
 from spokewise.rides.network import StationNetwork
 
 
-def exact_length(km: Column) -> Column:
-    """A link length as a positive integer: micrometres, rounded up, times 1024, plus one for the link.
-
-    Sums of these are exact, and compare like length first and number of links second. Jobs that count
-    routes use them, because the best routes then always form a tree.
-    """
-    return F.ceil(km * 1e9) * 1024 + 1
-
-
 def _literal_source(trips: DataFrame, anchor: str) -> DataFrame:
     return trips.sparkSession.range(0, 1, numPartitions=1).select(F.lit(anchor).alias("id"))
 
@@ -87,11 +78,12 @@ def catchments(network: StationNetwork, requests: DataFrame) -> DataFrame:
     All anchors compete in one search. Ties go to fewer links, then to the smaller anchor id.
     """
 
-    def claim(distance: Column, hops: Column, anchor: Column) -> Column:
-        return F.struct(distance.alias("distance_km"), hops.alias("hops"), anchor.alias("anchor_id"))
+    def claim(cost: Column, anchor: Column, distance: Column) -> Column:
+        return F.struct(cost.cast("long").alias("cost"), anchor.alias("anchor_id"), distance.alias("distance_km"))
 
-    start = _requested_stations(network, requests).withColumn("claim", claim(F.lit(0.0), F.lit(0), F.col("id")))
-    onward = claim(F.col("claim.distance_km") + F.col("weight"), F.col("claim.hops") + 1, F.col("claim.anchor_id"))
+    held, weight = F.col("claim"), F.col("weight")
+    start = _requested_stations(network, requests).withColumn("claim", claim(F.lit(0), F.col("id"), F.lit(0.0)))
+    onward = claim(held.cost + paths.exact_cost(weight), held.anchor_id, held.distance_km + weight)
     claimed = propagate(start, network.links, {"claim": Rule(onward)}).frame
     everyone = network.stations.frame.join(claimed, "id", "left")
     return everyone.select(F.col("id").alias("station_id"), "claim.anchor_id", "claim.distance_km")
@@ -186,10 +178,22 @@ def fastest_routes(trips: DataFrame, anchor: str) -> DataFrame:
     )
 
 
+def useful_departures(trips: DataFrame) -> DataFrame:
+    """The trips between different stations, without repeats and those that another trip makes pointless.
+
+    A trip is pointless if one on the same link leaves no earlier and arrives no later. Trips are compared
+    within their hour of departure, so the timetable of a busy link is never sorted in one task.
+    """
+    quickest = without_loops(trips).groupBy("src", "dst", "started_at").agg(F.min("ended_at").alias("ended_at"))
+    same_hour = Window.partitionBy("src", "dst", F.col("started_at").cast("date"), F.hour("started_at"))
+    later = same_hour.orderBy(F.desc("started_at")).rowsBetween(Window.unboundedPreceding, -1)
+    compared = quickest.withColumn("beaten", F.min("ended_at").over(later) <= F.col("ended_at"))
+    return compared.where("beaten IS NOT TRUE").drop("beaten")
+
+
 def earliest_arrivals(trips: DataFrame, anchor: str, period: Period) -> DataFrame:
     """How early each other station can be reached by chaining the period's trips in time order."""
-    forward_in_time = trips.where(period.holds_ride() & (F.col("ended_at") > F.col("started_at")))
-    timetable = without_loops(forward_in_time).select("src", "dst", "started_at", "ended_at")
+    timetable = useful_departures(trips.where(period.holds_ride() & (F.col("ended_at") > F.col("started_at"))))
     start = _literal_source(trips, anchor).withColumn("arrived_at", wall_clock(period.start))
     catchable = Rule(F.when(F.col("started_at") >= F.col("arrived_at"), F.col("ended_at")))
     reached = propagate(start, timetable, {"arrived_at": catchable}).frame
@@ -198,6 +202,5 @@ def earliest_arrivals(trips: DataFrame, anchor: str, period: Period) -> DataFram
 
 def route_load(network: StationNetwork, anchor: str) -> DataFrame:
     """For each link on a shortest route from the anchor, the number of stations whose ``routes`` use it."""
-    links = network.links.withColumn("weight", exact_length(F.col("weight")))
-    legs = paths.shortest_routes(network.station(anchor), links).select(F.inline(paths.path_legs("path")))
+    legs = paths.shortest_routes(network.station(anchor), network.links).select(F.inline(paths.path_legs("path")))
     return legs.groupBy("src", "dst").agg(F.count("*").alias("routes"))

@@ -1,16 +1,19 @@
 """Approximate and open-ended answers on odd rows and on the sample datasets stay close to the exact ones."""
 
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokewise.queries import estimates, followers, structure
 from spokewise.queries.definitions import FOLLOWERS, NETWORK
 from spokewise.queries.inputs import load_network
-from spokewise.rides.structure import estimate_betweenness
+from spokewise.rides.structure import destinations_needed, estimate_betweenness
+from spokewise.sources.tables import COORDINATE_COLUMNS, RIDE_SCHEMA
 from tests import brute_force
-from tests.support import by_key, rows, run_sql
+from tests.support import arrow_table, by_key, ride, rows, run_sql
 
 
 @pytest.fixture(params=["odd", "sf0.01", pytest.param("sf0.1", marks=pytest.mark.exhaustive)])
@@ -57,18 +60,50 @@ def test_follower_reach_is_within_ten_percent_for_nearly_everyone(spark, dataset
     assert all(1 <= one <= two <= three for one, two, three in estimated.values())
 
 
-def test_betweenness_from_some_destinations_is_close_to_that_from_all(spark, dataset):
+def test_betweenness_is_close_to_that_of_all_routes(spark, dataset):
     stations = [station for (station,) in exact(dataset, "SELECT id FROM stations")]
     passing = brute_force.routes_through(exact(dataset, "FROM links"), stations)
-    if len(stations) < 100:
-        estimated = by_key(estimates.approx_station_betweenness(spark, str(dataset)))
-    else:
-        estimated = by_key(estimate_betweenness(load_network(spark, str(dataset)), min(len(stations) * 3 // 4, 384)))
+    estimated = by_key(estimates.approx_station_betweenness(spark, str(dataset)))
     for station in stations:
         truth = passing[station] / (len(stations) * (len(stations) - 1))
         assert abs(estimated[station] - truth) <= (0.01 + 0.25 * truth if truth else 0)
 
 
+def gateway_network(folder, positions, gateways):
+    """Write a network in which station 0 feeds some gateways, these serve the rest in turn, and all return to 0.
+
+    Every pair has one route, so the true shares, which are returned, can be counted directly.
+    """
+    count, served = len(positions), {n: (n - 1) % gateways + 1 for n in range(gateways + 1, len(positions))}
+    links = [(0, n) for n in range(1, gateways + 1)] + [link for n, gate in served.items() for link in ((gate, n), (n, 0))]
+    rides = [ride(str(a), str(b), **dict(zip(COORDINATE_COLUMNS, positions[a] + positions[b]))) for a, b in links]
+    pq.write_table(arrow_table(rides, RIDE_SCHEMA), folder / "rides.parquet")
+    return {str(gate): own * (count - 2) / (count * (count - 1)) for gate, own in Counter(served.values()).items()}
+
+
+def scattered(count):
+    chance = random.Random(count)
+    return [(40 + chance.random(), -74 + chance.random()) for _ in range(count)]
+
+
+ALONG_A_MERIDIAN = [(40 + n / 1000, -74.0) for n in range(768)]
+
+
+@pytest.mark.parametrize(("positions", "gateways"), [(ALONG_A_MERIDIAN, 2), (scattered(2000), 40)], ids=["line", "area"])
+def test_betweenness_keeps_its_tolerance_on_regular_layouts(spark, tmp_path, positions, gateways):
+    truth = gateway_network(tmp_path, positions, gateways)
+    estimated = by_key(estimates.approx_station_betweenness(spark, str(tmp_path)))
+    assert all(abs(estimated[gate] - share) <= 0.01 + 0.25 * share for gate, share in truth.items())
+
+
+def test_the_sample_of_destinations_follows_from_the_tolerance(spark, tmp_path):
+    assert 3000 < destinations_needed(20_000, 0.01, 0.25, 0.01) < destinations_needed(10**7, 0.01, 0.25, 0.01) < 6000
+    assert destinations_needed(768, 0.1, 0.5, 0.01) < 200
+    truth = gateway_network(tmp_path, ALONG_A_MERIDIAN, 2)
+    estimated = by_key(estimate_betweenness(load_network(spark, str(tmp_path)), absolute=0.1, relative=0.5))
+    assert all(abs(estimated[gate] - share) <= 0.1 for gate, share in truth.items())
+
+
 def test_station_pagerank_is_within_one_percent(spark, dataset):
     scores = by_key(structure.station_pagerank(spark, str(dataset)))
     stations = [station for (station,) in exact(dataset, "SELECT id FROM stations")]

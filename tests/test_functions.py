@@ -60,10 +60,3 @@ def test_string_keys_wrap_and_count_surrogate_pairs(spark):
 
 def test_two_decimals_round_half_up(spark):
     assert evaluate(spark, text.two_decimals, "double", [0.0, 0.4, 1234.125]) == ["0.00", "0.40", "1234.13"]
-
-
-def test_the_space_filling_curve_keeps_a_town_together(spark):
-    places = [("a", 40.70, -74.01), ("b", 40.71, 2.35), ("a", 40.72, -74.02), ("b", 40.73, 2.36)]
-    towns = table(spark, places, "town string, lat double, lng double")
-    ordered = rows(towns.select(geo.z_order("lat", "lng"), "town"))
-    assert [town for _, town in ordered] == ["a", "a", "b", "b"]
