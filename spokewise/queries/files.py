@@ -19,15 +19,16 @@ from spokewise.sources.tables import RIDE_COLUMNS, read_table
 
 
 def raw_ride_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The thirteen fields of every line that has them, as text and before any validation."""
+    """Every line's thirteen fields as text, before any validation; all null where the line ``is_short``."""
     lines = read_lines(spark, archived_files(spark, sf_dir, "ride_lines"))
-    return split_ride_lines(lines).where("NOT is_short").select(*RIDE_COLUMNS)
+    return split_ride_lines(lines).select(*RIDE_COLUMNS, "is_short")
 
 
 RAW_RIDE_FIELDS_SQL = f"""
 WITH {PARSED_RIDES}
-SELECT {", ".join(f"f[{position}] AS {name}" for position, name in enumerate(RIDE_COLUMNS, 1))}
-FROM ride_fields WHERE len(f) >= 13"""
+SELECT {", ".join(f"whole[{position}] AS {name}" for position, name in enumerate(RIDE_COLUMNS, 1))},
+       whole IS NULL AS is_short
+FROM (SELECT CASE WHEN len(f) >= 13 THEN f END AS whole FROM ride_fields)"""
 
 
 def clean_rides(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -85,9 +85,14 @@ def station_rebalancing_needs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STATION_REBALANCING_NEEDS_SQL = f"""
-SELECT station_id, hour_start::DATE AS day, greatest(-min(day_balance), 0) AS bikes_needed,
-       greatest(max(day_balance), 0) AS docks_needed, last(day_balance ORDER BY hour_start) AS net_gain
-FROM ({HOURLY_STATION_BALANCE_SQL}) GROUP BY ALL"""
+WITH {NETWORK}, {EVENTS},
+balances AS (
+    SELECT station_id, moment::DATE AS day, 1 - 2 * departs AS change,
+           sum(1 - 2 * departs) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance
+    FROM trip_events)
+SELECT station_id, day, greatest(-min(balance), 0)::BIGINT AS bikes_needed,
+       greatest(max(balance), 0)::BIGINT AS docks_needed, sum(change)::BIGINT AS net_gain
+FROM balances GROUP BY ALL"""
 
 
 def station_pair_flows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -85,16 +85,25 @@ def hourly_balance(trips: DataFrame) -> DataFrame:
 
 
 def rebalancing_needs(trips: DataFrame) -> DataFrame:
-    """The bikes and free docks that a station needs at midnight to last through each day, hour by hour."""
-    balance, nothing = F.col("day_balance"), F.lit(0)
-    return (
-        hourly_balance(trips)
-        .groupBy("station_id", F.col("hour_start").cast("date").alias("day"))
-        .agg(
-            F.greatest(-F.min(balance), nothing).alias("bikes_needed"),
-            F.greatest(F.max(balance), nothing).alias("docks_needed"),
-            F.sum(F.col("arrivals") - F.col("departures")).alias("net_gain"),
-        )
+    """The bikes and free docks that a station needs at midnight to last through each day, event by event.
+
+    Only events of the same instant cancel out. Each hour is reduced to its gain and its lowest and
+    highest balance before the hours are chained, so a busy station's day is never sorted in one task.
+    """
+    day = ["station_id", "day"]
+    change = F.sum(F.when(F.col("departs"), -1).otherwise(1)).alias("change")
+    instants = trip_events(trips).groupBy("station_id", "at").agg(change)
+    hours = (
+        instants.withColumns({"day": F.col("at").cast("date"), "hour": F.hour("at")})
+        .withColumn("balance", F.sum("change").over(Window.partitionBy(*day, "hour").orderBy("at")))
+        .groupBy(*day, "hour")
+        .agg(F.sum("change").alias("gain"), F.min("balance").alias("lowest"), F.max("balance").alias("highest"))
+        .withColumn("before", F.sum("gain").over(Window.partitionBy(*day).orderBy("hour")) - F.col("gain"))
+    )
+    return hours.groupBy(*day).agg(
+        F.expr("greatest(-min(before + lowest), 0) AS bikes_needed"),
+        F.expr("greatest(max(before + highest), 0) AS docks_needed"),
+        F.sum("gain").alias("net_gain"),
     )
 
 

@@ -33,8 +33,9 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 def restore_files(archive: DataFrame, path: str) -> None:
     """Unpack a table of ``file_name``, ``line_no`` and ``line`` into text files in a new folder.
 
-    Each archived file becomes a subfolder. A long file stays in as many pieces as the tasks that
-    read it, so nothing is shuffled.
+    Each archived file becomes a subfolder. A long file is cut into ranges of lines, whose names sort in
+    their order.
     """
-    ordered = archive.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    place = ["file_name", "line_no"]
+    ordered = archive.repartitionByRange(*place).sortWithinPartitions(*place).select("file_name", "line")
     ordered.write.partitionBy("file_name").text(str(path))
