@@ -11,6 +11,7 @@ from spokewise.filesystem import Location
 from spokewise.operators.graph import without_loops
 from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.joins import attach_ends
+from spokewise.plans.staging import stage
 from spokewise.rides.network import between_ends_km, count_votes, elect_stations, select_trips, sightings
 from spokewise.sources.store import Commit, TableStore
 
@@ -28,8 +29,9 @@ def write_monthly_deliveries(rides: DataFrame, path: str) -> None:
 class StationGraphTables:
     """``stations`` and ``links`` as a rebuild from all deliveries would give them.
 
-    The vote count of every distinct sighting is stored too, so a delivery is never read again. A
-    delivery and the note that it has been applied are published together.
+    The vote count of every distinct sighting is stored too, so a delivery is never read again, and
+    only the stored rows that a new one touches are shuffled. A delivery and the note that it has been applied
+    are published together.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -66,22 +68,27 @@ class StationGraphTables:
     @staticmethod
     def _update_stations(commit: Commit, trips: DataFrame) -> None:
         # As a struct, a sighting is a key that is never null, even where its name is.
-        fresh = count_votes(sightings(trips)).select(F.struct(*_SIGHTING).alias("sighting"), "votes")
-        earlier = commit.read("votes", like=fresh.schema).withColumnRenamed("votes", "earlier")
-        raised = fresh.join(earlier, "sighting", "left").selectExpr("sighting", "votes + coalesce(earlier, 0) AS votes")
-        challengers = commit.upsert("votes", raised, ["sighting"]).select("sighting.*", "votes")
+        fresh = stage(count_votes(sightings(trips)).select(F.struct(*_SIGHTING).alias("sighting"), "votes"))
+        earlier = commit.read("votes", like=fresh.frame.schema, needed=fresh.select("sighting"))
+        raised = fresh.frame.join(earlier.withColumnRenamed("votes", "earlier"), "sighting", "left")
+        totals = raised.selectExpr("sighting", "votes + coalesce(earlier, 0) AS votes")
+        challengers = commit.upsert("votes", totals, ["sighting"]).select("sighting.*", "votes")
         # Votes only grow, so the new winner is the old one or a sighting that has just gained.
-        holders = commit.read("stations", like=_STATIONS_SCHEMA).join(challengers.select("id").distinct(), "id", "semi")
+        seen = fresh.shrink(lambda votes: votes.select("sighting.id").distinct())
+        holders = commit.read("stations", like=_STATIONS_SCHEMA, needed=seen).join(seen.join_side, "id", "semi")
         commit.upsert("stations", elect_stations(challengers.unionByName(holders)).drop("sightings"), ["id"])
+        fresh.discard()
 
     @staticmethod
     def _update_links(commit: Commit, trips: DataFrame) -> None:
         pairs = without_loops(trips).groupBy("src", "dst")
-        fresh = pairs.agg(F.count("*").alias("new_trips"), F.max("started_at").alias("new_start"))
-        merged = fresh.join(commit.read("links", like=_LINKS_SCHEMA), ["src", "dst"], "left").selectExpr(
+        fresh = stage(pairs.agg(F.count("*").alias("new_trips"), F.max("started_at").alias("new_start")))
+        earlier = commit.read("links", like=_LINKS_SCHEMA, needed=fresh.select("src", "dst"))
+        merged = fresh.frame.join(earlier, ["src", "dst"], "left").selectExpr(
             "src",
             "dst",
             "new_trips + coalesce(trips, 0) AS trips",
             "greatest(new_start, last_started_at) AS last_started_at",
         )
         commit.upsert("links", merged, ["src", "dst"])
+        fresh.discard()

@@ -28,18 +28,20 @@ class RideTable:
             commit.drop("applied_revisions")
 
     def merge(self, revisions: DataFrame) -> None:
-        """Update, insert and delete by ``ride_id``. The work grows with the revisions, not the table."""
+        """Update, insert and delete by ``ride_id``. What is shuffled and written grows with the revisions."""
         marks = ["ride_id", "revised_at", "revision_id"]
+        winners, schema = stage_table(winning_revisions(revisions)), revisions.select(*marks).schema
         with self.store.commit() as commit:
-            applied = commit.read("applied_revisions", like=revisions.select(*marks).schema)
+            applied = commit.read("applied_revisions", like=schema, needed=winners.select("ride_id"))
             seen = applied.select("ride_id", F.struct("revised_at", "revision_id").alias("applied"))
             is_news = F.isnull("applied") | (F.struct("revised_at", "revision_id") > F.col("applied"))
-            compared = winning_revisions(revisions).join(seen, "ride_id", "left")
+            compared = winners.frame.join(seen, "ride_id", "left")
             news = stage_table(compared.where(is_news).drop("applied"))
             rides = news.frame.select(*RIDE_COLUMNS, "revision_id", "is_deleted")
             commit.upsert("rides", rides, ["ride_id"], deleted="is_deleted")
             commit.upsert("applied_revisions", news.frame.select(*marks), ["ride_id"])
         news.discard()
+        winners.discard()
 
     def read(self) -> DataFrame:
         """The rides as of the last complete load or merge."""

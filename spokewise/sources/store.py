@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.filesystem import Location, OwnFolder
-from spokewise.plans.joins import lookup
+from spokewise.plans.joins import cut_to, lookup
 from spokewise.plans.ranking import top_k
+from spokewise.plans.staging import Staged, stage
 
 # This many pieces of a table are rewritten as one, so that reading stays cheap however long a stream runs.
 COMPACT_AFTER = 16
@@ -43,6 +44,16 @@ class _Table:
     appends: int = 0
 
 
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return top_k(changes, key, [F.desc(_VERSION)], 1).select(*changes.columns)
+
+
+def _overlay(rows: DataFrame, changes: DataFrame, key: list[str], changed_keys: Staged | None = None) -> DataFrame:
+    """Rows under their changes. Given the staged ``changed_keys``, hot keys among the rows are split."""
+    untouched = lookup(rows, changed_keys, key, "anti") if changed_keys else rows.join(changes, key, "anti")
+    return _latest(changes, key).where(~F.col(_DELETED)).select(*rows.columns).unionByName(untouched)
+
+
 class Snapshot:
     """The tables of a store at one version, and the ``notes`` that jobs left about their progress."""
 
@@ -58,10 +69,18 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def read(self, name: str, *, like: T.StructType | str | None = None, repeated_keys: bool = False) -> DataFrame:
+    def read(
+        self,
+        name: str,
+        *,
+        like: T.StructType | str | None = None,
+        repeated_keys: bool = False,
+        needed: Staged | None = None,
+    ) -> DataFrame:
         """A table with its stored types. If it is not there yet, no rows of the schema ``like``.
 
         ``repeated_keys`` says that the rows under later upserts may have hot keys, which are then split.
+        ``needed`` holds the only keys that the reader will use; others may then be dropped ahead of any shuffle.
         """
         if name not in self and like is not None:
             return self._scan([], T.DataType.fromDDL(like) if isinstance(like, str) else like)
@@ -69,17 +88,17 @@ class Snapshot:
             raise KeyError(f"{self._path} holds no table {name!r}")
         table = self._tables[name]
         schema = T.StructType.fromJson(table.schema)
-        rows = self._scan(table.folders, schema)
+        rows, changes = self._scan(table.folders, schema), self._scan_changes(table.changes, schema)
+        if needed:
+            rows, changes = cut_to(rows, needed), cut_to(changes, needed)
         if not table.changes:
             return rows
-        marked = T.StructType(list(schema)).add(_VERSION, "integer").add(_DELETED, "boolean")
-        changes = self._scan(table.changes, marked)
-        latest = top_k(changes, table.key, [F.desc(_VERSION)], 1).where(~F.col(_DELETED))
         if repeated_keys:
-            untouched = lookup(rows, changes.select(*table.key), table.key, "anti")
-        else:
-            untouched = rows.join(changes, table.key, "anti")
-        return latest.select(*schema.names).unionByName(untouched)
+            return _overlay(rows, changes, table.key, stage(changes.select(*table.key).distinct()))
+        return _overlay(rows, changes, table.key)
+
+    def _scan_changes(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        return self._scan(folders, T.StructType(list(schema)).add(_VERSION, "integer").add(_DELETED, "boolean"))
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
@@ -115,7 +134,7 @@ class Commit(Snapshot):
         table = self._tables.get(name, _Table(schema.jsonValue()))
         self._tables[name] = replace(table, changes=[*table.changes, written], key=list(key))
         if len(table.changes) >= COMPACT_AFTER:
-            self.replace(name, self.read(name))
+            self._compact(name)
         return self._scan([written], flagged.schema).where(~F.col(_DELETED)).drop(_DELETED)
 
     def append_split(
@@ -149,6 +168,25 @@ class Commit(Snapshot):
         for name in names:
             self._tables.pop(name, None)
 
+    def _compact(self, name: str) -> None:
+        """Merge the newest changes, as far back as they outweigh the layer before them.
+
+        The rows themselves are thus rewritten only once the changes have grown as large as they are.
+        """
+        table = self._tables[name]
+        schema, root = T.StructType.fromJson(table.schema), Location(self._spark, self._path)
+        layers = [table.folders, *([folder] for folder in table.changes)]
+        sizes = [sum((root / folder).size() for folder in layer) for layer in layers]
+        kept = next((n for n, size in enumerate(sizes) if 0 < size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        changes = self._scan_changes(table.changes[max(kept - 1, 0) :], schema)
+        if any(layers[:kept]):
+            merged = self._write(f"{name}.merged", _latest(changes, table.key))
+            self._tables[name] = replace(table, changes=[*table.changes[: kept - 1], merged])
+            return
+        changed_keys = stage(changes.select(*table.key).distinct())
+        self.replace(name, _overlay(self._scan(table.folders, schema), changes, table.key, changed_keys))
+        changed_keys.discard()
+
     def _relative(self, name: str) -> str:
         return f"{self.folder.path.removeprefix(self._path + '/')}/table={name}"
 
@@ -184,9 +222,7 @@ class TableStore:
             self._version = max((int(name.split(".")[0]) for name in (self.location / "_commits").names()), default=0)
         while self._manifest(self._version + 1).exists():
             self._version += 1
-        manifest = json.loads(self._manifest(self._version).read_text()) if self._version else {}
-        tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
-        return Snapshot(self.spark, self.location.path, self._version, tables, manifest.get("notes", {}))
+        return self._read_version(self._version)
 
     def read(self, name: str, *, like: T.StructType | str | None = None) -> DataFrame:
         """The latest complete version of a table; see ``Snapshot.read``."""
@@ -201,19 +237,26 @@ class TableStore:
         self._manifest(commit.version).create_text(json.dumps({"tables": tables, "notes": commit.notes}))
         self._own_folders.append(commit.folder)
 
-    def unused_folders(self) -> list[str]:
-        """Commit folders that the latest version does not need, for whoever does the housekeeping."""
-        tables = self.snapshot()._tables.values()
+    def unused_folders(self, versions: int = 1) -> list[str]:
+        """Commit folders that the latest ``versions`` do not need, for whoever does the housekeeping."""
+        latest = self.snapshot().version
+        kept = map(self._read_version, range(max(latest - versions, 0) + 1, latest + 1))
+        tables = [table for snapshot in kept for table in snapshot._tables.values()]
         used = {folder.split("/")[0] for table in tables for folder in (*table.folders, *table.changes)}
         unused = (name for name in self.location.names() if name.startswith("commit=") and name not in used)
         return [f"{self.location.path}/{name}" for name in unused]
 
-    def release_own_history(self) -> None:
-        """Free the unused folders that this very object wrote. Those of other runs are left alone."""
-        unused = set(self.unused_folders())
-        for folder in self._own_folders:
-            if folder.path in unused:
-                folder.remove()
+    def release_own_history(self, versions: int = 1) -> None:
+        """Free the ``unused_folders`` that this very object wrote. Those of other runs are left alone."""
+        unused = set(self.unused_folders(versions))
+        for folder in [folder for folder in self._own_folders if folder.path in unused]:
+            folder.remove()
+            self._own_folders.remove(folder)
+
+    def _read_version(self, version: int) -> Snapshot:
+        manifest = json.loads(self._manifest(version).read_text()) if version else {}
+        tables = {name: _Table(**entry) for name, entry in manifest.get("tables", {}).items()}
+        return Snapshot(self.spark, self.location.path, version, tables, manifest.get("notes", {}))
 
     def _manifest(self, version: int) -> Location:
         return self.location / f"_commits/{version:010d}.json"

@@ -20,19 +20,19 @@ def start_watched_audiences(
     """Keep ``audiences``: the edges and the distinct followers of each watched ``id`` and ``name``.
 
     The table ``follows`` remembers the pairs seen so far, one row each, so that a celebrity's audience
-    is never a single value in one task.
+    is never a single value in one task. Only the stored pairs that a batch repeats are shuffled.
     """
     chosen = stage(watched.select(F.col("id").alias("src"), "name"))
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        known = commit.read("follows", like="src long, dst long").withColumn("known", F.lit(True))
-        counted = lookup(batch, chosen, ["src"]).groupBy("src", "name", "dst").count()
-        is_new = F.isnull("known") & (F.col("src") != F.col("dst"))
-        pairs = stage_table(counted.join(known, ["src", "dst"], "left").withColumn("is_new", is_new))
+        counted = stage(lookup(batch, chosen, ["src"]).groupBy("src", "name", "dst").count())
+        known = commit.read("follows", like="src long, dst long", needed=counted.select("src", "dst"))
+        compared = counted.frame.join(known.withColumn("known", F.lit(True)), ["src", "dst"], "left")
+        pairs = stage_table(compared.withColumn("is_new", F.isnull("known") & (F.col("src") != F.col("dst"))))
         gains = pairs.frame.groupBy(F.col("src").alias("user_id"), "name").agg(
             F.sum("count").alias("new_edges"), F.count_if("is_new").alias("new_followers")
         )
-        before = commit.read("audiences", like=_AUDIENCES_SCHEMA).drop("name")
+        before = commit.read("audiences", like=_AUDIENCES_SCHEMA, needed=counted.select(user_id="src")).drop("name")
         audiences = gains.join(before, "user_id", "left").selectExpr(
             "user_id",
             "name",
@@ -42,5 +42,6 @@ def start_watched_audiences(
         commit.upsert("audiences", audiences, ["user_id"])
         commit.append("follows", pairs.frame.where("is_new").select("src", "dst"))
         pairs.discard()
+        counted.discard()
 
     return start_stream(edges.select("src", "dst"), output_path, write_batch, every=every)

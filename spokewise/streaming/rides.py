@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.jobs.ride_files import append_parsed_lines
 from spokewise.operators.graph import both_ways, without_loops
+from spokewise.plans.joins import cut_to
 from spokewise.plans.ranking import top_k
-from spokewise.plans.staging import stage_table
+from spokewise.plans.staging import stage, stage_table
 from spokewise.rides.network import event_counts, select_trips, trip_events
 from spokewise.sources.ride_files import parse_ride_lines
 from spokewise.sources.store import Commit
@@ -38,7 +39,8 @@ def start_distinct_rides(rides: DataFrame, output_path: str, *, every: str | Non
     """Append each row to ``rides`` when it is first seen. Null equals null, and NaN equals NaN.
 
     The stored table is the memory. It is divided by ``start_week``, and since copies share their
-    start, a batch is compared only with the weeks that it touches.
+    start, a batch reads only the weeks that it touches. Of those, only rows that hash like one of the
+    batch's are shuffled.
     """
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
@@ -48,10 +50,13 @@ def start_distinct_rides(rides: DataFrame, output_path: str, *, every: str | Non
             weeks=F.collect_set(F.col("start_week").cast("string")),
         )
         touched = F.col("start_week").cast("string").isin(*arrived.metrics["weeks"]) | F.isnull("start_week")
-        stored = commit.read("rides", like=arrived.frame.schema).where(touched)
+        row_hash = F.xxhash64(*RIDE_COLUMNS).alias("row_hash")
+        hashes = stage(arrived.frame.select(row_hash))
+        stored = cut_to(commit.read("rides", like=arrived.frame.schema).where(touched).select("*", row_hash), hashes)
         same = [arrived.frame[name].eqNullSafe(stored[name]) for name in RIDE_COLUMNS]
         commit.append("rides", arrived.frame.join(stored, same, "anti").hint("rebalance", "start_week"), ["start_week"])
         arrived.discard()
+        hashes.discard()
 
     return start_stream(rides, output_path, write_batch, every=every)
 

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.sources.store import Commit, TableStore
 
+# A reader has this many batches of time to finish with the version that it began on.
+KEPT_VERSIONS = 5
+
 
 def start_stream(
     stream: DataFrame,
@@ -23,6 +26,7 @@ def start_stream(
     The commit records the batch number, so a batch that Spark replays after a stop is not applied
     again. The stream's offsets and state lie in the same folder: starting again on it resumes.
     The stream works off what is available and ends, or runs on at an interval such as ``"1 minute"``.
+    It frees the files that it wrote once none of the last few versions needs them.
     """
     store = TableStore(stream.sparkSession, output_path)
 
@@ -34,6 +38,7 @@ def start_stream(
         with store.commit() as commit:
             write_batch(commit, batch)
             commit.notes["last_batch"] = batch_id
+        store.release_own_history(KEPT_VERSIONS)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
