@@ -47,7 +47,9 @@ def ego_networks(users: DataFrame, edges: DataFrame, names: DataFrame) -> DataFr
         F.when(src_is_rarer, F.col("src")).otherwise(F.col("dst")).alias("id"),
         F.when(src_is_rarer, F.col("dst")).otherwise(F.col("src")).alias("other"),
     )
-    tried = join_many(inside.distinct(), circles, ["id"])
+    # Joins to large circles read their other side twice, first to count its hot keys.
+    once = (lambda frame: frame) if circles.is_small else (lambda frame: stage(frame).frame)
+    tried = once(join_many(once(inside.distinct()), circles, ["id"]))
     shared = lookup(tried, circles.select("watched_id", other="id"), ["watched_id", "other"], "semi")
     return shared.selectExpr("watched_id", "src", "dst", "watched_id IN (src, dst) AS touches_watched")
 

@@ -11,7 +11,7 @@ from spokewise.operators.components import follow_merges, name_groups
 from spokewise.operators.graph import Graph, both_ways, neighbor_pairs, without_loops
 from spokewise.operators.propagation import Adjacency
 from spokewise.plans.iteration import repeat
-from spokewise.plans.joins import attach_ends, lookup
+from spokewise.plans.joins import attach_ends, hot_keys, lookup
 from spokewise.plans.staging import Staged, stage, stage_table
 
 _SWEEPS_PER_LEVEL = 3
@@ -76,13 +76,19 @@ def _local_moves(level: _Level, seed: int, share: float) -> Staged:
     groups = level.volumes.select(option="id", option_volume="volume")
     volume, own = F.col("volume"), F.col("option") == F.col("group")
     others = F.col("option_volume") - F.when(own, volume).otherwise(0)
+    hubs = None if members.is_small else hot_keys(edges, ["src"])
     for sweep in range(_SWEEPS_PER_LEVEL):
-        offers = lookup(edges, members.select(src="id", option="group"), ["src"]).select(
+        offers = lookup(edges, members.select(src="id", option="group"), ["src"], hot=hubs).select(
             F.col("dst").alias("id"), "option", "weight"
         )
         staying = members.frame.select("id", F.col("group").alias("option"), F.lit(0).alias("weight"))
         ties = offers.unionByName(staying).groupBy("id", "option").agg(F.sum("weight").alias("weight"))
-        options = lookup(lookup(ties, members, ["id"]), groups, ["option"])
+        crowded = None
+        if not members.is_small:
+            # Both joins count their hot keys first, which would otherwise compute the ties again.
+            ties = stage(ties).frame
+            crowded = hot_keys(ties, ["option"])
+        options = lookup(lookup(ties, members, ["id"]), groups, ["option"], hot=crowded)
 
         gain = F.col("weight") - volume / level.total * others
         size = F.struct("option_volume", F.xxhash64("option", F.lit(seed)), "option")
