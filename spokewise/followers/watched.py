@@ -5,11 +5,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.graph import both_ways, simple_edges, without_loops
+from spokewise.operators.graph import Graph, both_ways, simple_edges, without_loops
 from spokewise.operators.paths import hop_counts
+from spokewise.operators.propagation import Rule, propagate
 from spokewise.plans.joins import attach_ends, join_many, lookup
 from spokewise.plans.staging import stage
 
@@ -60,3 +63,30 @@ def reach_by_hops(users: DataFrame, edges: DataFrame, names: DataFrame) -> DataF
     rings = hop_counts(sources, simple_edges(edges)).groupBy("watched_id", "hops").agg(F.count("*").alias("users"))
     outwards = Window.partitionBy("watched_id").orderBy("hops")
     return rings.withColumn("users_so_far", F.sum("users").over(outwards))
+
+
+def adoption_cascade(users: DataFrame, edges: DataFrame, names: DataFrame, share: Fraction) -> DataFrame:
+    """The round in which each user adopts a habit that starts with the watched users; null if it never does.
+
+    A user adopts once at least one, and at least ``share``, of those it follows have. ``exposures`` counts
+    those who had by then, or who ever do.
+    """
+
+    def stance(needed: Column, exposures: Column, adopted_round: Column) -> Column:
+        return F.struct(needed.alias("needed"), exposures.alias("exposures"), adopted_round.alias("adopted_round"))
+
+    def gather(rounds: Column) -> Column:
+        return F.struct(F.count(rounds).alias("examples"), F.max(rounds).alias("round"))
+
+    def persuade(held: Column, heard: Column) -> Column:
+        exposures = held.exposures + heard.examples
+        return stance(held.needed, exposures, F.when(exposures >= held.needed, heard["round"]))
+
+    follows = stage(simple_edges(edges))
+    everyone = Graph(Graph.bind(users.select("id"), edges).vertices, follows.frame).with_degrees()
+    seeded = everyone.join(watched_users(users, names).select("id", F.lit(0).alias("first_round")), "id", "left")
+    needed = F.ceil(F.col("in_degree") * share.numerator / share.denominator)
+    start = seeded.select("id", stance(needed, F.lit(0).cast("long"), F.col("first_round")).alias("stance"))
+    example = F.when(F.isnull("dst_stance.adopted_round"), F.col("stance.adopted_round") + 1)
+    spread = propagate(start, follows, {"stance": Rule(example, gather, persuade)}, see_receivers=True)
+    return spread.frame.select(F.col("id").alias("user_id"), "stance.adopted_round", "stance.exposures")

@@ -1,4 +1,4 @@
-"""Connected and strongly connected components."""
+"""Connected and strongly connected components, and the lightest edges that hold them together."""
 
 from __future__ import annotations
 
@@ -8,7 +8,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.graph import Graph, both_ways, endpoints, neighbor_pairs, simple_edges
+from spokewise.operators.graph import (
+    Graph,
+    Message,
+    aggregate_messages,
+    both_ways,
+    endpoints,
+    neighbor_pairs,
+    simple_edges,
+    smaller_end_first,
+    without_loops,
+)
 from spokewise.operators.propagation import Rule, propagate
 from spokewise.plans.iteration import ROUNDS_PER_WRITE
 from spokewise.plans.joins import attach_ends, lookup
@@ -104,3 +114,24 @@ def strong_components(graph: Graph) -> DataFrame:
         finished.discard()
         labels.state.discard()
     return name_groups(graph.vertices.select("id"), reduce(DataFrame.unionByName, found))
+
+
+def spanning_forest(edges: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The edges whose ends no chain of earlier edges joins, direction ignored. ``order`` must leave no ties.
+
+    Every tree takes its first edge to another, and the trees so joined become one (Boruvka's method). That
+    at least halves their number in each pass.
+    """
+    record = F.struct(F.struct(*order).alias("rank"), F.struct(*edges.columns).alias("edge"))
+    between = stage_table(without_loops(edges).select("src", "dst", record.alias("record")))
+    chosen = [between.frame.limit(0)]
+    while between.rows:
+        offer = F.struct("record", "src", "dst")
+        firsts = aggregate_messages(between.frame, first=Message(F.min, offer, offer))
+        chosen.append(stage(firsts.select("first.*").distinct()).frame)
+        trees = connected_components(Graph(endpoints(chosen[-1]), chosen[-1])).select("id", "group_id")
+        joined = attach_ends(between.frame, trees).selectExpr("src_group_id AS src", "dst_group_id AS dst", "record")
+        lightest = smaller_end_first(without_loops(joined)).groupBy("src", "dst").agg(F.min("record").alias("record"))
+        finished, between = between, stage_table(lightest)
+        finished.discard()
+    return reduce(DataFrame.unionByName, chosen).select("record.edge.*")

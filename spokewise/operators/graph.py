@@ -135,14 +135,24 @@ class Graph:
         return Graph(self.vertices.withColumns(attributes), self.edges)
 
     def subgraph(
-        self, *, edge: Column | None = None, src: Column | None = None, dst: Column | None = None
+        self,
+        *,
+        edge: Column | None = None,
+        src: Column | None = None,
+        dst: Column | None = None,
+        triplet: Column | None = None,
     ) -> Graph:
-        """Keep every vertex, and the edges that meet conditions on themselves and on their ends."""
+        """Keep every vertex, and the edges that meet conditions on themselves and on their ends.
+
+        ``triplet`` sees an edge and both its ends together, with the columns of ``triplets``.
+        """
         edges = self.edges if edge is None else self.edges.where(edge)
         for end, condition in (("src", src), ("dst", dst)):
             if condition is not None:
                 chosen = self.vertices.where(condition).select(F.col("id").alias(end))
                 edges = lookup(edges, chosen, [end], "semi")
+        if triplet is not None:
+            edges = attach_ends(edges, self.staged_vertices, "left").where(triplet)
         return Graph(self.vertices, edges.select(*self.edges.columns))
 
     def triplets(self) -> DataFrame:

@@ -6,7 +6,9 @@ through the globe, which needs no special case at the poles or the date line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.geo import cartesian_km, haversine_km, is_on_earth
@@ -30,9 +32,19 @@ def _side_km(radius_km: float) -> float:
     return 2 * radius_km + 1e-6
 
 
+def cube_of(side_km: float, shifts: Sequence[float] = (0, 0, 0)) -> Column:
+    """The cube that holds a row's position, in a grid that is shifted by these shares of a side."""
+    axes = zip("xyz", cartesian_km("lat", "lng"), shifts)
+    return F.struct(*(F.floor(axis / side_km + shift).alias(name) for name, axis, shift in axes))
+
+
+def _on_earth(rows: DataFrame) -> DataFrame:
+    return rows.where(is_on_earth("lat", "lng"))
+
+
 def _homes(places: DataFrame, side_km: float) -> DataFrame:
     """Each place, as ``place_*``, with its cube."""
-    return places.where(is_on_earth("lat", "lng")).select(
+    return places.select(
         *(F.col(name).alias(f"place_{name}") for name in places.columns),
         *(F.floor(axis / side_km).alias(cell) for cell, axis in zip(_CELL, cartesian_km("lat", "lng"))),
     )
@@ -41,7 +53,7 @@ def _homes(places: DataFrame, side_km: float) -> DataFrame:
 def _probes(points: DataFrame, side_km: float) -> DataFrame:
     """Each point with the eight cubes that lie within half a side of it."""
     lowest = {cell: F.floor(axis / side_km - 0.5) for cell, axis in zip(_CELL, cartesian_km("lat", "lng"))}
-    probes = points.where(is_on_earth("lat", "lng")).withColumns(lowest)
+    probes = points.withColumns(lowest)
     for cell in _CELL:
         probes = probes.withColumn(cell, F.explode(F.array(F.col(cell), F.col(cell) + 1)))
     return probes
@@ -51,14 +63,21 @@ def _measured(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("distance_km", haversine_km("lat", "lng", "place_lat", "place_lng"))
 
 
-def _matches(probes: DataFrame, homes: DataFrame, radius_km: float) -> DataFrame:
-    return _measured(join_many(probes, homes, _CELL).drop(*_CELL)).where(F.col("distance_km") <= radius_km)
+def _matches(probes: DataFrame, homes: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
+    return _measured(join_many(probes, homes, [*on, *_CELL]).drop(*_CELL)).where(F.col("distance_km") <= radius_km)
 
 
 def within_radius(points: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """Each point with every place at most ``radius_km`` away, as ``place_*``, and the ``distance_km``."""
     side_km = _side_km(radius_km)
-    return _matches(_probes(points, side_km), _homes(places, side_km), radius_km)
+    return _matches(_probes(_on_earth(points), side_km), _homes(_on_earth(places), side_km), radius_km)
+
+
+def alike_within_radius(points: DataFrame, places: DataFrame, radius_km: float, on: Sequence[str]) -> DataFrame:
+    """``within_radius`` among rows that agree ``on`` some columns. Here any finite degrees wrap around the globe."""
+    side_km = _side_km(radius_km)
+    homes = _homes(places, side_km).withColumnsRenamed({f"place_{name}": name for name in on})
+    return _matches(_probes(points, side_km), homes, radius_km, on)
 
 
 def _narrow(probes: DataFrame, homes: DataFrame, side_km: float) -> DataFrame:
@@ -81,9 +100,9 @@ def nearest_within(points: DataFrame, places: DataFrame, radius_km: float) -> Da
     Ties go to the smaller id. Positions are matched once however many rows share them, and crowded cubes
     are narrowed down step by step, so that no point is compared with a whole crowd.
     """
-    spots = places.groupBy("lat", "lng").agg(F.min("id").alias("id"))
+    spots = _on_earth(places).groupBy("lat", "lng").agg(F.min("id").alias("id"))
     side_km = _side_km(radius_km)
-    probes, homes = _probes(points.select("lat", "lng").distinct(), side_km), _homes(spots, side_km)
+    probes, homes = _probes(_on_earth(points).select("lat", "lng").distinct(), side_km), _homes(spots, side_km)
     while side_km > _SMALLEST_SIDE_KM and not homes.groupBy(*_CELL).count().where(F.col("count") > _CROWDED).isEmpty():
         side_km /= 4
         homes = _homes(spots, side_km)

@@ -49,17 +49,22 @@ def running_total(frame: DataFrame, by: Sequence[str], order: Order, amount: Col
     return ranges.join(offsets, keys).select(*frame.columns, total.alias(name))
 
 
-def number_rows(table: Staged, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1. Hot groups are numbered range by range."""
-    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long")
+def group_running_total(table: Staged, by: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
+    """``running_total`` for many groups: only the hot ones are summed range by range."""
+    so_far = F.sum(amount).over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     frame = table.frame
     if table.rows <= task_rows(frame.sparkSession) or (hot := hot_keys(frame, by)).rows == 0:
-        return frame.withColumn(name, number)
-    light = frame.join(hot.frame, list(by), "anti").withColumn(name, number)
-    heavy = running_total(frame.join(hot.frame, list(by), "semi"), by, order, F.lit(1), name)
+        return frame.withColumn(name, so_far)
+    light = frame.join(hot.frame, list(by), "anti").withColumn(name, so_far)
+    heavy = running_total(frame.join(hot.frame, list(by), "semi"), by, order, amount, name)
     return light.unionByName(heavy)
 
 
+def number_rows(table: Staged, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number all rows of each group from 1, however large the group."""
+    return group_running_total(table, by, order, F.lit(1), name)
+
+
 def summarize_with_median(frame: DataFrame, by: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
     """Aggregate each group, and add the exact ``median`` of a column without nulls.
 

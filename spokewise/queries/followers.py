@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,3 +234,8 @@ def follower_core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def longest_outgoing_walks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The longest chain of followers behind every user, or that it leads into a cycle."""
     return _by_user(walks.longest_outgoing_walks(load_followers(spark, sf_dir)))
+
+
+def follower_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a habit spreads from the watched users if everyone adopts it after a third of those it follows."""
+    return watched.adoption_cascade(*load_watch_list(spark, sf_dir), Fraction(1, 3))

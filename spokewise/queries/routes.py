@@ -8,7 +8,7 @@ from spokewise.jobs.distances import store_network_distances
 from spokewise.queries import definitions
 from spokewise.queries.definitions import IN_PERIOD, NETWORK, distances, km
 from spokewise.queries.inputs import ANCHOR, PERIOD, load_network, load_trips, output_folder
-from spokewise.rides import planned, routes
+from spokewise.rides import planned, routes, segments
 from spokewise.rides.network import StationNetwork
 from spokewise.sources.tables import read_table
 
@@ -251,3 +251,8 @@ measured AS (
 {distances("reached", "SELECT origin FROM measured")}
 SELECT route_id, planned_km IS NOT NULL AS rideable, planned_km, total AS shortest_km
 FROM planned_routes LEFT JOIN measured USING (route_id) LEFT JOIN reached USING (origin, id)"""
+
+
+def frequent_route_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The longest stretches of stations that three or more saved routes have in common."""
+    return segments.frequent_segments(read_table(spark, sf_dir, "planned_routes"))

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.jobs.station_aliases import store_merged_graph
 from spokewise.operators.graph import endpoints
 from spokewise.operators.labels import key_dictionary
 from spokewise.queries.definitions import IN_PERIOD, NETWORK, km
-from spokewise.queries.inputs import ANCHOR, PERIOD, load_network, load_trips
+from spokewise.queries.inputs import ANCHOR, PERIOD, load_network, load_trips, output_folder
 from spokewise.rides import network, proximity, quality
+from spokewise.sources.tables import read_table
 
 WALKING_KM = 0.5
 SNAPPING_KM = 0.25
+HOTSPOT_KM, HOTSPOT_POINTS = 0.1, 4
+APPROACH_KMH = 5
 
 
 def trip_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,3 +152,27 @@ nearest AS (
     WHERE distance_km <= {SNAPPING_KM}
     QUALIFY row_number() OVER (PARTITION BY e.lat, e.lng ORDER BY distance_km, s.id) = 1)
 SELECT ride_id, side, lat, lng, station_id, distance_km FROM ends LEFT JOIN nearest USING (lat, lng)"""
+
+
+def dockless_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The areas where rides without a station start or end most densely."""
+    return proximity.dockless_hotspots(read_table(spark, sf_dir, "rides"), HOTSPOT_KM, HOTSPOT_POINTS)
+
+
+def merge_station_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the graph with the ids of one place merged, and list what each station was merged into."""
+    return store_merged_graph(load_network(spark, sf_dir), output_folder(spark)).read("aliases")
+
+
+def triplet_subgraph(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trips that head for the anchor at walking pace or faster, with the distance that they gain."""
+    kept = proximity.heading_for(load_network(spark, sf_dir), ANCHOR, APPROACH_KMH)
+    return kept.triplets().selectExpr(*kept.edges.columns, "src_anchor_km - dst_anchor_km AS gain_km")
+
+
+TRIPLET_SUBGRAPH_SQL = f"""
+WITH {NETWORK},
+away AS (SELECT s.id, {km("s", "goal")} AS km FROM stations s, stations goal WHERE goal.id = '{ANCHOR}')
+SELECT ride_id, src, dst, started_at, ended_at, a.km - b.km AS gain_km
+FROM trips JOIN away a ON a.id = src JOIN away b ON b.id = dst
+WHERE duration_s > 0 AND gain_km >= {APPROACH_KMH} * duration_s / 3600"""

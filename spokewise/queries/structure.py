@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.queries.definitions import NETWORK
-from spokewise.queries.inputs import load_trips
+from spokewise.queries.inputs import load_network, load_trips
 from spokewise.rides import structure
 
 
@@ -54,3 +54,8 @@ def station_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
 def station_flow_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Service districts that keep most trips inside."""
     return structure.service_districts(load_trips(spark, sf_dir))
+
+
+def station_backbone(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shortest set of ridden connections that still holds each island together."""
+    return structure.backbone(load_network(spark, sf_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.operators.labels import resolve_labels
 from spokewise.queries.definitions import EVENT_COUNTS, EVENTS, IN_PERIOD, NETWORK
 from spokewise.queries.inputs import PERIOD, load_network, load_trips
-from spokewise.rides import traffic
+from spokewise.rides import rebalancing, traffic
 from spokewise.sources.tables import read_table
 
 BUSIEST = f"""
@@ -133,3 +133,8 @@ steps AS (SELECT month, lag(month) OVER (ORDER BY month) AS earlier FROM (SELECT
 SELECT s.month, src, dst, if(max(u.month) = s.month, 'appeared', 'vanished') AS change, max(u.trips) AS trips
 FROM steps s JOIN used u ON u.month IN (s.month, s.earlier)
 WHERE s.earlier IS NOT NULL AND src <> dst GROUP BY s.month, src, dst HAVING count(*) = 1"""
+
+
+def bike_rebalancing_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each night's moves of bikes from the stations that filled up to nearby ones that drained."""
+    return rebalancing.plan_moves(load_network(spark, sf_dir))

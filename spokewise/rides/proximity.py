@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import is_finite
+from spokewise.functions.geo import cartesian_km, haversine_km, is_finite, is_on_earth
 from spokewise.functions.text import blank_to_null
-from spokewise.operators.graph import smaller_end_first, without_loops
+from spokewise.functions.times import seconds_between
+from spokewise.operators.density import dense_clusters
+from spokewise.operators.graph import Graph, smaller_end_first, without_loops
 from spokewise.operators.spatial import nearest_within, within_radius
 from spokewise.plans.joins import lookup
+from spokewise.plans.ranking import running_total
 from spokewise.plans.staging import stage
 from spokewise.rides.network import StationNetwork
 
@@ -27,8 +30,8 @@ def nearby_pairs(network: StationNetwork, radius_km: float) -> DataFrame:
     return pairs.join(ridden, ["station_a", "station_b"], "left").fillna(0, ["trips"])
 
 
-def snap_dockless_ends(network: StationNetwork, radius_km: float) -> DataFrame:
-    """Each ride end that has a position but no station id, with the nearest station within ``radius_km``."""
+def dockless_ends(rides: DataFrame) -> DataFrame:
+    """The ``ride_id``, ``side`` and position of each ride end that has a position but no station id."""
 
     def ride_end(side: str) -> Column:
         return F.struct(
@@ -38,8 +41,46 @@ def snap_dockless_ends(network: StationNetwork, radius_km: float) -> DataFrame:
             F.col(f"{side}_lng").alias("lng"),
         )
 
-    both_ends = network.rides.select("ride_id", F.inline(F.array(ride_end("start"), ride_end("end"))))
-    ends = stage(both_ends.where(F.col("dockless") & is_finite("lat") & is_finite("lng"))).frame
+    both_ends = rides.select("ride_id", F.inline(F.array(ride_end("start"), ride_end("end"))))
+    return both_ends.where(F.col("dockless") & is_finite("lat") & is_finite("lng")).drop("dockless")
+
+
+def dockless_hotspots(rides: DataFrame, radius_km: float, min_points: int) -> DataFrame:
+    """The dense clusters of ride ends without a station, largest first: candidates for new docks."""
+    spots = (
+        dockless_ends(rides)
+        .where(is_on_earth("lat", "lng"))
+        .groupBy("lat", "lng")
+        .agg(F.count("*").alias("points"), F.count_if(F.col("side") == "start").alias("starts"))
+    )
+    totals = (
+        F.sum("points").alias("points"),
+        F.sum("starts").alias("starts"),
+        F.min(F.when(F.col("is_core"), F.struct("lat", "lng"))).alias("first_core"),
+        *(F.sum(F.col("points") * axis).alias(name) for name, axis in zip("xyz", cartesian_km("lat", "lng"))),
+    )
+    hotspots = stage(dense_clusters(spots, radius_km, min_points).groupBy("group").agg(*totals)).frame
+    return running_total(hotspots, [], [F.desc("points"), "first_core"], F.lit(1), "rank").selectExpr(
+        "int(rank) AS rank",
+        "degrees(atan2(z, hypot(x, y))) AS lat",
+        "degrees(atan2(y, x)) AS lng",
+        "starts",
+        "points - starts AS ends",
+    )
+
+
+def snap_dockless_ends(network: StationNetwork, radius_km: float) -> DataFrame:
+    """Each of the ``dockless_ends`` with the nearest station within ``radius_km``."""
+    ends = stage(dockless_ends(network.rides)).frame
     nearest = nearest_within(ends, network.stations.frame, radius_km)
     snapped = lookup(ends, nearest, ["lat", "lng"], "left")
     return snapped.selectExpr("ride_id", "side", "lat", "lng", "id AS station_id", "distance_km")
+
+
+def heading_for(network: StationNetwork, anchor: str, min_kmh: float) -> Graph:
+    """All stations with their ``anchor_km``, and the trips that near the anchor at ``min_kmh`` or faster."""
+    stations = network.stations.frame
+    goal = stations.where(F.col("id") == anchor).select(F.struct("lat", "lng")).scalar()
+    measured = stations.withColumn("goal", goal).withColumn("anchor_km", haversine_km("lat", "lng", "goal.lat", "goal.lng"))
+    hours, gain_km = seconds_between("started_at", "ended_at") / 3600, F.col("src_anchor_km") - F.col("dst_anchor_km")
+    return Graph(measured.drop("goal"), network.graph().edges).subgraph(triplet=(hours > 0) & (gain_km >= min_kmh * hours))

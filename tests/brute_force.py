@@ -128,11 +128,23 @@ def louvain(edges: list[tuple]) -> dict:
     return {vertex: above[group[vertex]] for vertex in group}
 
 
-def haversine_km(a: tuple[float, float], b: tuple[float, float]) -> float:
-    """Great-circle distance between two (lat, lng) pairs, from the chord between them."""
+def joined(items: Iterable, links: Iterable[tuple]) -> tuple[dict, list[tuple]]:
+    """The set that links join each item to, and the links that joined two sets when their turn came."""
+    groups, used = {item: {item} for item in items}, []
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            used.append((a, b))
+            groups[a] |= groups[b]
+            groups.update(dict.fromkeys(groups[b], groups[a]))
+    return groups, used
+
 
-    def on_sphere(lat: float, lng: float) -> tuple[float, float, float]:
-        lat, lng = math.radians(lat), math.radians(lng)
-        return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
+def on_sphere(lat: float, lng: float) -> tuple[float, float, float]:
+    """A position as a unit vector."""
+    lat, lng = math.radians(lat), math.radians(lng)
+    return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
 
+
+def haversine_km(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """Great-circle distance between two (lat, lng) pairs, from the chord between them."""
     return 2 * 6371 * math.asin(min(math.dist(on_sphere(*a), on_sphere(*b)) / 2, 1))

@@ -84,7 +84,19 @@ def _rides() -> list[tuple]:
         (None,) * 13,
         (None,) * 13,
     ]
-    everything = usual + odd + [_placed("51.1", "51.10", ride_id="copied")] * 50
+    # Ends without a station: a scatter across the date line, and a tight crowd.
+    dockless = [
+        _placed(
+            None,
+            "",
+            start_lat=chance.uniform(10, 10.006),
+            start_lng=(chance.uniform(179.997, 180.003) + 180) % 360 - 180,
+            end_lat=chance.uniform(40.8, 40.8004),
+            end_lng=chance.choice([-74, -73.9985]) + chance.uniform(0, 0.0004),
+        )
+        for _ in range(40)
+    ]
+    everything = usual + odd + dockless + [_placed("51.1", "51.10", ride_id="copied")] * 50
     chance.shuffle(everything)
     return everything
 
@@ -123,7 +135,8 @@ def _tables() -> dict[str, list[tuple]]:
     profiles += [(7, None, None), (8, "user8", ""), (8, "user8", None), (9, "user9", "nick9"), (500, None, "é" * 2000)]
     routes = [None, [], [ANCHOR], [ANCHOR, ANCHOR], [None, None], ["ghost", "ghost"], ["Aa", None, "alone"]]
     routes += [[ANCHOR, "Aa", "Aa", "BB", "51.10"], ["Aa", "51.10", "🚲", ANCHOR], ["Aa", "BB"], ["Aa", ANCHOR]]
-    routes += [["jc013", "JC013 ", "51.1", "51.10", "🚲", ANCHOR] * 20]
+    routes += [["jc013", "JC013 ", "51.1", "51.10", "🚲", ANCHOR] * laps for laps in (20, 3, 2)]
+    routes += [["Aa", "BB", "BB", "", "51.1", "51.10"]] * 3
     periods = [(PERIOD.start, PERIOD.end)] * 2 + [(PERIOD.end, PERIOD.start), (PERIOD.start, PERIOD.start)]
     periods += [(datetime(1900, 1, 1), datetime(2200, 1, 1)), (datetime(2001, 1, 1), datetime(2001, 2, 1))]
     bad_users = ["", "id,name", "1.0,x", " 5,x", f"{2**63},x", "600", "601,,", "602,a,b,c"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Container
 
 import pytest
 
@@ -11,9 +12,22 @@ from tests.odd_dataset import write_dataset
 from tests.support import assert_same_result, run_sql
 
 
-def _stated_queries() -> list:
+# The route, join and update queries, whose plans differ most with the size of their tables.
+SIZE_SENSITIVE = {
+    "shortest_routes",
+    "closest_routes_report",
+    "planned_route_savings",
+    "trip_triplets",
+    "resolve_route_labels",
+    "watched_ego_networks",
+    "merge_ride_revisions",
+    "refresh_station_graph",
+}
+
+
+def _stated_queries(by_default: Container[str] | None = None) -> list:
     return [
-        pytest.param(query, statement, id=name)
+        pytest.param(query, statement, id=name, marks=[] if name in (by_default or [name]) else pytest.mark.exhaustive)
         for name, query in all_queries().items()
         if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
     ]
@@ -32,8 +46,7 @@ def test_on_odd_rows(spark, odd_dataset, query, statement):
     assert_same_result(query(spark, str(odd_dataset)), run_sql(odd_dataset, statement))
 
 
-@pytest.mark.exhaustive
-@every_stated_query
+@pytest.mark.parametrize(("query", "statement"), _stated_queries(SIZE_SENSITIVE))
 def test_on_odd_rows_with_the_plans_for_huge_tables(spark, as_if_huge, odd_dataset, query, statement):
     assert_same_result(query(spark, str(odd_dataset)), run_sql(odd_dataset, statement))
 
