@@ -17,6 +17,12 @@ FEATURE_BUCKETS = 2**15
 
 # The roles that tags, and words in class names, ids and ARIA roles, commonly stand for.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg".split())
+# Any other element is a plain container, like a div.
+_TELLING_TAGS = _FURNITURE_TAGS | frozenset(
+    "#root #text article blockquote body dd dl dt figcaption figure h1 h2 h3 h4 header html li main ol p pre section"
+    " table td tr ul".split()
+)
+_TAG_ALIASES = {"h5": "h4", "h6": "h4", "th": "td", "caption": "figcaption", "tbody": "table", "thead": "table"}
 _CONTROL_TAGS = frozenset("button form input select".split())
 _ROLE_WORDS = {
     "furniture": """
@@ -62,6 +68,18 @@ def _role(node: Node) -> str:
     return "".join(sorted(roles))
 
 
+def _roles(nodes: list[Node]) -> list[str]:
+    """Every node's role. Whatever its name, an element around a headline and much of the text is no furniture."""
+    chars, has_headline = [len(node.text) - node.link_chars for node in nodes], [node.tag == "h1" for node in nodes]
+    for index in range(len(nodes) - 1, 0, -1):
+        chars[nodes[index].parent] += chars[index]
+        has_headline[nodes[index].parent] |= has_headline[index]
+    return [
+        _role(node).replace("furniture", "") if headed and 3 * size > chars[0] else _role(node)
+        for node, size, headed in zip(nodes, chars, has_headline)
+    ]
+
+
 def _totals(nodes: list[Node], roles: list[str]) -> list[_Totals]:
     totals = []
     for node in nodes:
@@ -80,10 +98,12 @@ def _totals(nodes: list[Node], roles: list[str]) -> list[_Totals]:
 
 def _landmarks(page: Page, totals: list[_Totals], in_furniture: list[bool]) -> tuple[int, int]:
     """The likeliest headline, and the element with the most prose directly in it; the root where there is none."""
-    nodes, headlines, prose = page.nodes, [(False, False, 0)], Counter({0: 0})
+    nodes, headlines, prose = page.nodes, [(False, False, False, 0)], Counter({0: 0})
     for index, node in enumerate(nodes):
-        if node.text and nodes[node.parent].tag == "h1":
-            headlines.append((not in_furniture[index] and not node.link_chars, node.text in page.title, index))
+        is_h1 = bool(node.text) and nodes[node.parent].tag == "h1"
+        is_title = 2 * len(node.text) > len(page.title) and node.text in page.title
+        if is_h1 or is_title:
+            headlines.append((not in_furniture[index] and not node.link_chars, is_title, is_h1, index))
         if index and totals[index].blocks == 1 and totals[node.parent].blocks > 1:
             prose[node.parent] += totals[index].prose * (0.01 if in_furniture[index] else 1)
     return max(headlines)[-1], max(prose, key=prose.get)
@@ -120,26 +140,27 @@ class _Buckets(dict):
 def node_features(page: Page) -> list[int]:
     """``FEATURES_PER_NODE`` hashed features for each node in turn."""
     nodes, buckets = page.nodes, _Buckets()
-    roles = [_role(node) for node in nodes]
+    roles = _roles(nodes)
     totals = _totals(nodes, roles)
     in_furniture, in_article = [False], [False]
     for node, role in zip(nodes[1:], roles[1:]):
         in_furniture.append(in_furniture[node.parent] or "furniture" in role)
         in_article.append(in_article[node.parent] or node.tag in ("article", "main") or role == "content")
     by_headline, by_prose = (_places(nodes, totals, mark) for mark in _landmarks(page, totals, in_furniture))
-    alike = Counter((node.parent, node.tag, own.blocks > 1) for node, own in zip(nodes, totals))
+    tags = [node.tag if node.tag in _TELLING_TAGS else _TAG_ALIASES.get(node.tag, "div") for node in nodes]
+    alike = Counter((node.parent, tag, own.blocks > 1) for node, tag, own in zip(nodes, tags, totals))
     has_article, page_chars = any(in_article), max(totals[0].chars, 1)
 
     features = []
-    for index, (node, own) in enumerate(zip(nodes, totals)):
+    for index, (node, tag, own) in enumerate(zip(nodes, tags, totals)):
         parent, blocks = max(node.parent, 0), max(own.blocks, 1)
         kind = "text" if node.text else ("empty", "single", "group")[min(own.blocks, 2)]
         values = (
-            node.tag,
-            (node.tag, nodes[parent].tag),
-            (node.tag, by_headline[index]),
+            tag,
+            (tag, tags[parent]),
+            (tag, by_headline[index]),
             (roles[index], by_headline[index] == "around"),
-            (bool(node.attributes), node.tag == "div", by_prose[index]),
+            (bool(node.attributes), tag == "div", by_prose[index]),
             (in_article[index], has_article),
             by_headline[index],
             (by_headline[index], by_prose[index]),
@@ -147,7 +168,7 @@ def node_features(page: Page) -> list[int]:
             (own.chars // blocks).bit_length(),
             -(-4 * own.link_chars // max(own.chars, 1)),
             (4 * own.sentences // blocks, min(blocks.bit_length(), 3)),
-            (min(alike[node.parent, node.tag, own.blocks > 1], 3), node.tag),
+            (min(alike[node.parent, tag, own.blocks > 1], 3), tag),
             (own.controls > 0, "©" in node.text),
         )
         features += [buckets[kind, slot, value] for slot, value in enumerate(values)]
