@@ -46,7 +46,8 @@ def identity() -> list[Column]:
 
     ``id`` is the ``doc_id``, with null after every other. ``version`` tells apart texts that share an id.
     """
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.hash("text").alias("version")]
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return [doc_id.alias("id"), F.xxhash64("text").alias("version")]
 
 
 def whole_row() -> Column:

@@ -39,9 +39,9 @@ _BLOCK_TOKENS = 128
 _BYTES_AT_ONCE = 2**19
 
 _SOURCE = ("source_id", "source_version")
-_WINDOWS = "id long, version int, signature long, center int, first int, last int"
+_WINDOWS = "id long, version long, signature long, center int, first int, last int"
 _CANDIDATES = """
-    alignments array<struct<source_id long, source_version int, shift int, first int, last int>>,
+    alignments array<struct<source_id long, source_version long, shift int, first int, last int>>,
     unanimous array<struct<first int, last int>>
 """
 _BLOCKS = "cut array<struct<block long, tokens binary>>"
