@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Mapping
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
@@ -27,6 +28,7 @@ from spokewise.filesystem import Location, OwnFolder
 from spokewise.plans.settings import broadcast_bytes
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
+_intermediates: ContextVar[list[Staged]] = ContextVar("intermediates")
 
 
 @cache
@@ -122,7 +124,9 @@ def _observed(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFram
 
 def _measured(frame: DataFrame, observation: Observation, folder: OwnFolder | None = None) -> Staged:
     metrics = dict(observation.get)
-    return Staged(frame, metrics.pop("_rows"), metrics.pop("_bytes"), metrics, folder)
+    table = Staged(frame, metrics.pop("_rows"), metrics.pop("_bytes"), metrics, folder)
+    _intermediates.get([]).append(table)
+    return table
 
 
 def _checkpoint_folder(written: DataFrame) -> OwnFolder:
@@ -150,6 +154,20 @@ def stage_table(frame: DataFrame, /, **metrics: Column) -> Staged:
     return _measured(frame.sparkSession.read.schema(frame.schema).parquet(folder.path), observation, folder)
 
 
+def stage_result(build: Callable[[], DataFrame]) -> Staged:
+    """Write the result of a computation as a table, and free all that this thread staged on the way to it."""
+    intermediates: list[Staged] = []
+    outer = _intermediates.set(intermediates)
+    try:
+        result = build()
+    finally:
+        _intermediates.reset(outer)
+    written = stage_table(result)
+    for table in intermediates:
+        table.discard()
+    return written
+
+
 def as_staged(table: DataFrame | Staged) -> Staged:
     """Stage a DataFrame; a table that is staged already is passed through."""
     return table if isinstance(table, Staged) else stage(table)

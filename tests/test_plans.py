@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.plans import joins, ranking
 from spokewise.plans.settings import BROADCAST_BYTES, settings
-from spokewise.plans.staging import scratch_folder, stage, stage_table
+from spokewise.plans.staging import scratch_folder, stage, stage_result, stage_table
 from tests.support import assert_same_result, by_key, rows, table
 
 
@@ -93,3 +93,15 @@ def test_medians_are_exact_for_groups_of_odd_and_even_size(either_size, skewed,
     values = by_key(skewed.groupBy("key").agg(F.collect_list(value)))
     found = by_key(ranking.summarize_with_median(skewed, ["key"], value, F.count("*").alias("size")))
     assert found == {key: (len(group), statistics.median(group)) for key, group in values.items()}
+
+
+def test_a_staged_result_frees_its_intermediates_and_nothing_else(spark):
+    earlier, made = stage(spark.range(3)), []
+
+    def build():
+        made.append(stage(earlier.frame.selectExpr("id + 1 AS id")))
+        made.append(stage_table(made[0].frame))
+        return made[1].frame
+
+    assert rows(stage_result(build).frame) == [(1,), (2,), (3,)]
+    assert earlier.folder.exists() and not any(table.folder.exists() for table in made)
