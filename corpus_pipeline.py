@@ -6,6 +6,8 @@ again as the next stage's ``docs``. All but the last return the columns that the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from spokewise.llm import mixing, packing, quality_rules, simhash, substring_ded
 from spokewise.llm.corpus import read_corpus_table
 from spokewise.llm.queries import MIX, NEAR_DUPLICATES, WEIGHT_CYCLE
 from spokewise.llm.tokens import tokenizer_file
-from spokewise.plans.staging import stage_table
+from spokewise.plans.staging import stage_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus's ``documents``. Each result is kept in the shared folder until the next is."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, function in STAGES:
-        written = stage_table(function(spark, docs, sf_dir))
+        written = stage_result(partial(function, spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = written.frame, written
