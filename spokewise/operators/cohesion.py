@@ -79,8 +79,9 @@ def _revise_around_changes(start: DataFrame, adjacency: Adjacency) -> DataFrame:
     with LayeredState(stage(start.withColumn(ACTIVE, F.lit(True)), active=F.count("*")), ["id"]) as state:
         while state.frontier.rows:
             touched = adjacency.out_edges(state.frontier).groupBy("dst").agg(F.min("core").alias("fallen_to"))
-            shaken = state.attach(touched, "dst").where("dst_core > fallen_to").selectExpr("dst AS id", "dst_core AS core")
-            around = state.attach(adjacency.out_edges(state.stage_for_round(shaken)), "dst")
+            shaken = state.attach(touched, "dst").where("dst_core > fallen_to")
+            recounted = state.stage_for_round(shaken.selectExpr("dst AS id", "dst_core AS core"))
+            around = state.attach(adjacency.out_edges(recounted), "dst")
             votes = around.groupBy("id", F.least("core", "dst_core").alias("core")).agg(F.count("*").alias("votes"))
             levels = votes.select("id", _supported_level().alias("supported"))
             state.update(levels.groupBy("id").agg(F.max("supported").alias("estimate")), lambda *_: F.col("estimate"))

@@ -53,8 +53,9 @@ class LayeredState:
         """All rows as they stand, with measures that bound them. They can be read until the next update."""
         if self.settled is None:
             return self.recent
-        unchanged = self.settled.shrink(lambda rows: rows.join(self.recent.select(*self.key).join_side, self.key, "anti"))
-        return self.recent.union(unchanged.shrink(lambda rows: rows.withColumn(ACTIVE, F.lit(False))))
+        overridden = self.recent.select(*self.key).join_side
+        unchanged = self.settled.frame.join(overridden, self.key, "anti").withColumn(ACTIVE, F.lit(False))
+        return self.recent.union(replace(self.settled, frame=unchanged))
 
     def stage_for_round(self, frame: DataFrame) -> Staged:
         """Stage a table that is freed by the next update."""
@@ -106,4 +107,5 @@ class LayeredState:
             self._used_up.append(self.settled)
         self.settled, self.recent, self._carried = merged, self.recent.where(F.col(ACTIVE)), 0
         rows = merged.frame.select(*self.key, F.struct(*self.values).alias("_settled"))
-        self._laid_out = rows.repartition(shuffle_partitions(spark), *self.key).sortWithinPartitions(*self.key).persist()
+        by_key = rows.repartition(shuffle_partitions(spark), *self.key)
+        self._laid_out = by_key.sortWithinPartitions(*self.key).persist()

@@ -17,7 +17,7 @@ from spokewise.sources.lines import read_lines, stream_lines
 from spokewise.sources.store import TableStore
 from spokewise.sources.tables import RIDE_COLUMNS, RIDE_SCHEMA, table_path
 from spokewise.streaming import followers, rides
-from spokewise.streaming.replay import replay_table
+from spokewise.streaming.replay import count_files, replay_table
 
 BATCHES = 3
 
@@ -33,7 +33,7 @@ def _replay_rides(
 def stream_ride_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the ride files as a stream, and summarise the stored rides by start date."""
     files, output = archived_files(spark, sf_dir, "ride_lines"), output_folder(spark)
-    files_per_batch = math.ceil(len(read_lines(spark, files).inputFiles()) / BATCHES)
+    files_per_batch = math.ceil(count_files(read_lines(spark, files)) / BATCHES)
     rides.start_file_ingest(stream_lines(spark, files, files_per_batch), output).awaitTermination()
     stored = TableStore(spark, output).read("rides", like=f"{RIDE_SCHEMA}, start_date date")
     return stored.groupBy("start_date").agg(

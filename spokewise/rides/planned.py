@@ -60,8 +60,8 @@ class _Guide:
         outdated = [self._searches, self._senders]
         goals = self._searches.select("search", id="goal")
         arrivals = lookup(frontier.frame, goals, ["search", "id"], "semi").drop("id")
-        lowered = self._searches.frame.join(arrivals, "search", "left").withColumn("budget", F.least("budget", "distance"))
-        self._searches = stage_table(lowered.drop("distance"))
+        informed = self._searches.frame.join(arrivals, "search", "left")
+        self._searches = stage_table(informed.withColumn("budget", F.least("budget", "distance")).drop("distance"))
         guided = lookup(frontier.frame, self._searches, ["search"])
         self._senders = stage(guided.where(F.col("distance") <= F.col("budget") + _ROUNDING_KM))
         for table in filter(None, outdated):

@@ -81,6 +81,7 @@ def heading_for(network: StationNetwork, anchor: str, min_kmh: float) -> Graph:
     """All stations with their ``anchor_km``, and the trips that near the anchor at ``min_kmh`` or faster."""
     stations = network.stations.frame
     goal = stations.where(F.col("id") == anchor).select(F.struct("lat", "lng")).scalar()
-    measured = stations.withColumn("goal", goal).withColumn("anchor_km", haversine_km("lat", "lng", "goal.lat", "goal.lng"))
+    anchor_km = haversine_km("lat", "lng", "goal.lat", "goal.lng")
+    measured = stations.withColumn("goal", goal).withColumn("anchor_km", anchor_km).drop("goal")
     hours, gain_km = seconds_between("started_at", "ended_at") / 3600, F.col("src_anchor_km") - F.col("dst_anchor_km")
-    return Graph(measured.drop("goal"), network.graph().edges).subgraph(triplet=(hours > 0) & (gain_km >= min_kmh * hours))
+    return Graph(measured, network.graph().edges).subgraph(triplet=(hours > 0) & (gain_km >= min_kmh * hours))

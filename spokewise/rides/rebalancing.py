@@ -51,8 +51,8 @@ def plan_moves(network: StationNetwork) -> DataFrame:
     changes = network.trips.selectExpr("date(started_at) AS day", "stack(2, src, -1, dst, 1) AS (id, change)")
     uneven = changes.groupBy("day", "id").agg(F.sum("change").alias("surplus")).where("surplus != 0")
     stations = lookup(uneven, network.stations.select("id", "lat", "lng"), ["id"])
-    waiting = stage_table(stations.selectExpr("day", "id", "lat", "lng", "surplus > 0 AS gives", "abs(surplus) AS bikes"))
-    grids, side_km = [_trade(waiting, _FIRST_SIDE_KM)], _FIRST_SIDE_KM
+    waiting = stations.selectExpr("day", "id", "lat", "lng", "surplus > 0 AS gives", "abs(surplus) AS bikes")
+    grids, side_km = [_trade(stage_table(waiting), _FIRST_SIDE_KM)], _FIRST_SIDE_KM
     while grids[-1].metrics["left"]:
         side_km *= _GROWTH if grids[-1].metrics["traded"] else _IDLE_GROWTH
         grids.append(_trade(grids[-1], side_km))

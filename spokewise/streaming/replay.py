@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.plans.staging import scratch_folder
 
 
+def count_files(frame: DataFrame) -> int:
+    """How many files a DataFrame reads. Their names stay in the JVM."""
+    return len(frame._jdf.inputFiles())
+
+
 def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
     """Stream all rows of a Parquet table in about ``batches`` batches.
 
     A table with enough files is read where it lies. Otherwise it is first cut into more files.
     """
     table = spark.read.parquet(path)
-    files = len(table.inputFiles())
+    files = count_files(table)
     if files < max(batches, 2):
         path = scratch_folder(spark, "replay").path
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+        files = count_files(spark.read.schema(table.schema).parquet(path))
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
     return reader.parquet(path)

@@ -75,7 +75,8 @@ def gateway_network(folder, positions, gateways):
     Every pair has one route, so the true shares, which are returned, can be counted directly.
     """
     count, served = len(positions), {n: (n - 1) % gateways + 1 for n in range(gateways + 1, len(positions))}
-    links = [(0, n) for n in range(1, gateways + 1)] + [link for n, gate in served.items() for link in ((gate, n), (n, 0))]
+    links = [(0, n) for n in range(1, gateways + 1)]
+    links += [link for n, gate in served.items() for link in ((gate, n), (n, 0))]
     rides = [ride(str(a), str(b), **dict(zip(COORDINATE_COLUMNS, positions[a] + positions[b]))) for a, b in links]
     pq.write_table(arrow_table(rides, RIDE_SCHEMA), folder / "rides.parquet")
     return {str(gate): own * (count - 2) / (count * (count - 1)) for gate, own in Counter(served.values()).items()}
@@ -89,7 +90,7 @@ def scattered(count):
 ALONG_A_MERIDIAN = [(40 + n / 1000, -74.0) for n in range(768)]
 
 
-@pytest.mark.parametrize(("positions", "gateways"), [(ALONG_A_MERIDIAN, 2), (scattered(2000), 40)], ids=["line", "area"])
+@pytest.mark.parametrize(("positions", "gateways"), [(ALONG_A_MERIDIAN, 2), (scattered(2000), 40)])
 def test_betweenness_keeps_its_tolerance_on_regular_layouts(spark, tmp_path, positions, gateways):
     truth = gateway_network(tmp_path, positions, gateways)
     estimated = by_key(estimates.approx_station_betweenness(spark, str(tmp_path)))

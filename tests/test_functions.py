@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.functions import geo, text, times
-from tests.support import by_key, rows, table
+from tests.support import by_key, table
 
 
 def evaluate(spark, expression, kind, values):

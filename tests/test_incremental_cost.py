@@ -63,7 +63,8 @@ def made_up_rides(spark, start, end):
 def feed(spark, folder, start_job, frame):
     """Deliver rows to a stream and let it work them off."""
     frame.write.mode("append").parquet(str(folder / "inbox"))
-    start_job(spark.readStream.schema(frame.schema).parquet(str(folder / "inbox")), str(folder / "out")).awaitTermination()
+    stream = spark.readStream.schema(frame.schema).parquet(str(folder / "inbox"))
+    start_job(stream, str(folder / "out")).awaitTermination()
 
 
 def test_only_rows_that_just_changed_meet_the_edges(spark, as_if_huge, senders_per_join):

@@ -46,7 +46,7 @@ class Network:
         for ride in rides:
             src, dst = ride.start_station_id, ride.end_station_id
             degrees = (ride.start_lat, ride.start_lng, ride.end_lat, ride.end_lng)
-            if src and dst and ride.started_at and ride.ended_at and None not in degrees and math.isfinite(sum(degrees)):
+            if src and dst and None not in (ride.started_at, ride.ended_at, *degrees) and math.isfinite(sum(degrees)):
                 seconds = (ride.ended_at - ride.started_at).total_seconds()
                 self.trips.append(SimpleNamespace(**vars(ride), src=src, dst=dst, seconds=seconds))
                 self.sightings[src][ride.start_station_name, *degrees[:2]] += 1
@@ -198,7 +198,8 @@ def anchor_round_trips(data):
     out, back = data.distances(ANCHOR), data.distances(ANCHOR, [(dst, src, km) for src, dst, km in data.links])
     for station in data.stations.keys() - {ANCHOR}:
         straight = station in out and station in back and 2 * data.km(ANCHOR, station)
-        yield station, out.get(station), back.get(station), (out[station] + back[station]) / straight if straight else None
+        detour = (out[station] + back[station]) / straight if straight else None
+        yield station, out.get(station), back.get(station), detour
 
 
 @definition
@@ -301,7 +302,8 @@ def triplet_subgraph(data):
 @definition
 def station_backbone(data):
     ridden = Counter(tuple(sorted((trip.src, trip.dst))) for trip in data.trips)
-    trees, forest = brute_force.joined(data.stations, sorted(ridden, key=lambda ends: (round(data.km(*ends) * 1e6), ends)))
+    shortest_first = sorted(ridden, key=lambda ends: (round(data.km(*ends) * 1e6), ends))
+    trees, forest = brute_force.joined(data.stations, shortest_first)
     yield from ((a, b, data.km(a, b), ridden[a, b], min(trees[a])) for a, b in forest)
 
 
@@ -310,9 +312,10 @@ def merge_station_aliases(data):
     def spellings(station):
         return {(n, text.strip(" ").lower()) for n, text in enumerate((station, data.stations[station][0] or ""))}
 
-    alike = [pair for pair in combinations(data.stations, 2) if any(dict(spellings(pair[0]) & spellings(pair[1])).values())]
+    alike = [(a, b) for a, b in combinations(data.stations, 2) if any(text for _, text in spellings(a) & spellings(b))]
+    groups, _ = brute_force.joined(data.stations, [ends for ends in alike if data.km(*ends) <= 0.25])
     leaving, entering = Counter(trip.src for trip in data.trips), Counter(trip.dst for trip in data.trips)
-    for station, group in brute_force.joined(data.stations, [ends for ends in alike if data.km(*ends) <= 0.25])[0].items():
+    for station, group in groups.items():
         busiest = min(group, key=lambda member: (-leaving[member] - entering[member], member))
         yield station, busiest, len(group), sum(leaving[one] for one in group), sum(entering[one] for one in group)
 
@@ -321,7 +324,8 @@ def merge_station_aliases(data):
 def dockless_hotspots(data):
     ends = [(ride.start_station_id, ride.start_lat, ride.start_lng, 1) for ride in data.rides]
     ends += [(ride.end_station_id, ride.end_lat, ride.end_lng, 0) for ride in data.rides]
-    points = [end[1:] for end in ends if not end[0] and None not in end[1:] and abs(end[1]) <= 90 and abs(end[2]) <= 180]
+    dockless = [end[1:] for end in ends if not end[0] and None not in end[1:]]
+    points = [(lat, lng, is_start) for lat, lng, is_start in dockless if abs(lat) <= 90 and abs(lng) <= 180]
     near = {a[:2]: [b[:2] for b in points if brute_force.haversine_km(a[:2], b[:2]) <= 0.1] for a in points}
     cores = {spot for spot, others in near.items() if len(others) >= 4}
     clusters, _ = brute_force.joined(cores, [(a, b) for a in cores for b in cores.intersection(near[a])])
@@ -346,7 +350,7 @@ def frequent_route_segments(data):
         for first, last in combinations(range(len(stops)), 2):
             if all(segment := tuple(stops[first : last + 1])):
                 holders[segment].add(route.route_id)
-    absorbed = {part for whole, routes in holders.items() for part in (whole[1:], whole[:-1]) if holders.get(part) == routes}
+    absorbed = {part for whole, ids in holders.items() for part in (whole[1:], whole[:-1]) if holders.get(part) == ids}
     for segment, routes in holders.items():
         if len(routes) >= 3 and segment not in absorbed:
             yield " -> ".join(segment), len(segment), len(routes), min(routes)
@@ -384,7 +388,8 @@ def test_moves_even_out_every_day_about_as_cheaply_as_pairing_the_nearest_first(
     for spare, missing in ((+day, -day) for day in surplus.values()):
         for km, src, dst in sorted((data.km(src, dst), src, dst) for src in spare for dst in missing):
             bikes = min(spare[src], missing[dst])
-            spare[src], missing[dst], nearest_first = spare[src] - bikes, missing[dst] - bikes, nearest_first + bikes * km
+            spare[src], missing[dst] = spare[src] - bikes, missing[dst] - bikes
+            nearest_first += bikes * km
     moves = rows(all_queries()["bike_rebalancing_plan"](spark, str(folder)))
     for day, src, dst, bikes, km in moves:
         assert 0 < bikes <= min(surplus[day][src], -surplus[day][dst]) and km == pytest.approx(data.km(src, dst))

@@ -25,20 +25,23 @@ def test_all_reports_prefer_the_direct_link_to_an_equally_long_chain(spark, eith
     expected = {"B": "JC013 -> B", "C": "JC013 -> C", "D": "JC013 -> C -> D"}
     for query in (route_queries.shortest_routes, route_queries.closest_routes_report):
         assert by_key(query(spark, str(tmp_path)).where("hops > 0").select("station_id", "route")) == expected
-    assert rows(route_queries.anchor_route_load(spark, str(tmp_path))) == [("C", "D", 1), (ANCHOR, "B", 1), (ANCHOR, "C", 2)]
+    load = route_queries.anchor_route_load(spark, str(tmp_path))
+    assert rows(load) == [("C", "D", 1), (ANCHOR, "B", 1), (ANCHOR, "C", 2)]
 
 
 def test_earliest_arrivals_need_few_trips_of_a_hot_link(spark, either_size):
     chance = random.Random(3)
     pairs = [("B", "C")] * 2000 + [("A", "B")] * 3 + [chance.choices("ABCDEFGH", k=2) for _ in range(40)]
-    timetable = [(*pair, NOON + timedelta(minutes=chance.randrange(300)), chance.randrange(-60, 4000)) for pair in pairs]
+    minutes = [NOON + timedelta(minutes=n) for n in range(300)]
+    timetable = [(*pair, chance.choice(minutes), chance.randrange(-60, 4000)) for pair in pairs]
     arrivals = {"A": NOON}
     for src, dst, start, seconds in sorted(timetable, key=lambda trip: trip[2]):
         if seconds > 0 and src in arrivals and start >= arrivals[src]:
             end = start + timedelta(seconds=seconds)
             arrivals[dst] = min(end, arrivals.get(dst, end))
     trips = select_trips(ride_table(spark, [ride(*trip) for trip in timetable]))
-    assert by_key(routes.earliest_arrivals(trips, "A", Period(NOON, NOON + timedelta(days=1)))) | {"A": NOON} == arrivals
+    found = routes.earliest_arrivals(trips, "A", Period(NOON, NOON + timedelta(days=1)))
+    assert by_key(found) | {"A": NOON} == arrivals
     assert len(arrivals) > 4 and routes.useful_departures(trips.where("duration_s > 0")).count() < 200
 
 
