@@ -28,10 +28,10 @@ _ROLE_WORDS = {
     "furniture": """
         ad ads adsense advert advertisement advertising alert announcement aside banner bottom breadcrumb breadcrumbs
         comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs cta dialog
-        disclaimer discussion disqus feedback foot footer form gdpr legal login masthead menu modal nav navbar navigation
-        newsletter notice notification overlay pager pagination popular popup promo promoted promotion rail reactions
-        recommended related replies reply respond responses search share sharing side sidebar signup skip social sponsor
-        sponsored subscribe subscription tags teaser toolbar topbar trending widget widgets
+        disclaimer discussion disqus feedback foot footer form gdpr legal login masthead menu modal nav navbar
+        navigation newsletter notice notification overlay pager pagination popular popup promo promoted promotion rail
+        reactions recommended related replies reply respond responses search share sharing side sidebar signup skip
+        social sponsor sponsored subscribe subscription tags teaser toolbar topbar trending widget widgets
     """,
     "heading": "author byline head header meta top",
     "content": "article body content entry main post prose story text",

@@ -94,7 +94,8 @@ def test_marginals_equal_summing_over_all_labellings():
 
 def test_the_gradient_is_that_of_the_likelihood():
     labels, direction = np.array([1, 1, 0, 1, 0, 0]), 1e-6 * np.random.default_rng(2).normal(size=WEIGHTS.shape)
-    before, after = (log_potential(labels, w) - np.log(all_labellings(w)[1].sum()) for w in (WEIGHTS, WEIGHTS + direction))
+    both = (WEIGHTS, WEIGHTS + direction)
+    before, after = (log_potential(labels, weights) - np.log(all_labellings(weights)[1].sum()) for weights in both)
     assert (likelihood_gradient(TREE, labels, WEIGHTS) * direction).sum() == pytest.approx(after - before, rel=1e-3)
 
 

@@ -18,7 +18,8 @@ from tests.llm.samples import documents, prose, text, with_extra_columns
 from tests.support import by_key, rows, table
 
 # Made up for the test: the places where a split before a space could go wrong.
-AWKWARD = [" ", "  ", "\n", "\n\n", "\u00a0", "\u3000", "\x1c", "'s", "'", "a", "the", "é", "12", ".", "😀", "<|endoftext|>"]
+AWKWARD = [*" \n\u00a0\u3000\x1c'aé.😀", "  ", "\n\n", "'s", "the", "12", "<|endoftext|>"]
+awkward_texts = strategies.lists(strategies.sampled_from(AWKWARD)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def assert_gapless(packed, capacity):
 
 
 @settings(deadline=None, max_examples=300)
-@given(strategies.lists(strategies.lists(strategies.sampled_from(AWKWARD)).map("".join) | strategies.text(), min_size=1))
+@given(strategies.lists(awkward_texts | strategies.text(), min_size=1))
 def test_ids_are_those_of_the_tokenizer(encoders, texts):
     encode, tokenizer = encoders
     ids, bounds = encode([content.encode() for content in texts])
@@ -122,4 +123,4 @@ def test_the_query_packs_as_tightly_as_the_tokens_allow(spark, data_dir, tokeniz
     assert assert_gapless(packed, 2048) <= math.ceil(tokens / 2048) + 1
     pieces = rows(packed.select("doc_id", "start", "length", "ids_crc32"))
     assert sum(length for _, _, length, _ in pieces) == tokens
-    assert all(zlib.crc32(ids[doc_id][start : start + length]) == checksum for doc_id, start, length, checksum in pieces)
+    assert all(zlib.crc32(ids[doc_id][start : start + length]) == crc for doc_id, start, length, crc in pieces)

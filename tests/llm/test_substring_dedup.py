@@ -77,7 +77,7 @@ def test_planted_passages_are_cut_and_shorter_ones_stay(spark, either_size):
 
 def test_a_repeat_is_found_although_others_hold_all_its_parts_first(spark):
     shared = prose(0, 60)
-    texts = {start: text(prose(start + 1, 60), shared[start : start + 20], prose(start + 99, 60)) for start in range(41)}
+    texts = {at: text(prose(at + 1, 60), shared[at : at + 20], prose(at + 99, 60)) for at in range(41)}
     texts |= {50: text(prose(300, 9), shared), 51: text(shared, prose(301, 9))}
     removed = removed_words(repeated_passages(documents(spark, texts.items())), texts)
     assert {doc_id: words for doc_id, words in removed.items() if words} == {51: set(range(60))}
@@ -101,7 +101,8 @@ def test_odd_rows_and_clashing_columns(spark, either_size):
     kept = cut_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes
     left = [*records[:5], (4, "new "), (4, "new "), (4, "short"), (5, chant), (None, "end")]
-    assert rows(kept.select("doc_id", "text", "n_chars")) == rows(documents(spark, left).selectExpr("*", "length(text)"))
+    expected = documents(spark, left).selectExpr("*", "length(text)")
+    assert rows(kept.select("doc_id", "text", "n_chars")) == rows(expected)
 
 
 def test_an_empty_table_has_no_passages(spark):

@@ -20,8 +20,8 @@ def sha1(data):
 
 
 def response(name, payload, *http_headers, **more):
-    headers = [("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:test:{name}>"), ("WARC-Date", "2024-05-06T07:08:09Z")]
-    headers += [("WARC-Target-URI", f"http://{name}.test/"), *more.items()]
+    headers = [("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:test:{name}>")]
+    headers += [("WARC-Date", "2024-05-06T07:08:09Z"), ("WARC-Target-URI", f"http://{name}.test/"), *more.items()]
     return headers, "\r\n".join(["HTTP/1.1 200 OK", *http_headers, "", ""]).encode() + payload
 
 
@@ -33,7 +33,7 @@ def derived(spark, records):
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_records_come_back_byte_for_byte(spark, tmp_path, compress):
-    blocks = [b"", bytes(range(256)) * 9000, b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", b"\r\n\r", b"x\r\n", b"x\r\n"]
+    blocks = [b"", bytes(range(256)) * 9000, b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", b"\r\n\r", b"x", b"x"]
     records = [([("WARC-Type", "resource"), ("Note", "é: 1"), ("Content-Length", str(len(b)))], b) for b in blocks]
     frame, path = table(spark, records, RECORD), str(tmp_path / "archive")
     write_warc(frame.coalesce(1), path, compress=compress, records_per_file=4)
@@ -45,7 +45,8 @@ def test_records_come_back_byte_for_byte(spark, tmp_path, compress):
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     good = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\ncontent-length: 2\r\n\r\nok\r\n\r\n"
     # Deliberately corrupted: stray bytes, a record without a length, and one that is cut short.
-    parts = [good, b"stray\n", good, b"WARC/1.0\r\nContent-Length: x\r\n\r\n", b"WARC/1.0\r\nContent-Length: 99\r\n\r\nab"]
+    parts = [good, b"stray\n", good, b"WARC/1.0\r\nContent-Length: x\r\n\r\n"]
+    parts += [b"WARC/1.0\r\nContent-Length: 99\r\n\r\nab"]
     (tmp_path / "a.warc").write_bytes(b"".join(parts))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
     read = read_warc(spark, str(tmp_path)).orderBy("file", "number").collect()
@@ -55,7 +56,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
 
 def test_derived_records_are_linked_and_keep_headers_and_digests(spark):
     payload = HTML.encode()
-    source = response("page", payload, "Content-Type: text/html", "A: 1", "A: 2", **{"WARC-Payload-Digest": sha1(payload)})
+    stated = {"WARC-Payload-Digest": sha1(payload)}
+    source = response("page", payload, "Content-Type: text/html", "A: 1", "A: 2", **stated)
     found = derived(spark, [source, ([("WARC-Type", "request")], b"GET /")])
     metadata, conversion = found.pop(("page", "metadata")), found.pop(("page", "conversion"))
     assert not found and conversion.block.decode() == "Déjà vu\ntwo"
