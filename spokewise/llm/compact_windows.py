@@ -6,26 +6,51 @@ A token is a shingle of words, and a passage is a fixed number of successive tok
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = 0x9E3779B97F4A7C15
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a UTF-8 text, with A-Z lower-cased."""
-    return np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """Map numbers one to one, in place, so that every bit depends on all of them."""
+    for _ in range(2):
+        numbers *= np.uint64(_MULTIPLIER)
+        numbers ^= numbers >> 32
+    return numbers
+
+
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of some UTF-8 texts, with A-Z lower-cased, and the bounds of each text in them.
+
+    Nearly every word fits into two 64-bit numbers, which are read straight from the bytes.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    data, eights = np.frombuffer(joined, np.uint8), np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+    hashes = _scrambled(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _scrambled(hashes[longer] ^ eights[ends[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    hashes[longest] = [xxh3_64_intdigest(joined[start:end]) for start, end in zip(starts[longest], ends[longest])]
+    return hashes, starts.searchsorted(list(accumulate((len(text) + 1 for text in texts), initial=0)))
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """One hash for every run of ``length`` successive hashes."""
-    combined = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
-    for skip in range(length):
-        combined *= _MULTIPLIER
-        combined += hashes[skip : skip + len(combined)]
-    return combined
+    """One hash for every run of ``length`` successive hashes: a polynomial, put together from those of its halves."""
+    if length == 1:
+        return hashes
+    half = length // 2
+    halves = gram_hashes(hashes, half)
+    even = halves[:-half] * np.uint64(pow(_MULTIPLIER, half, 2**64)) + halves[half:]
+    return even[:-1] * np.uint64(_MULTIPLIER) + hashes[length - 1 :] if length % 2 else even
 
 
 def permuted(tokens: np.ndarray, number: int) -> np.ndarray:
@@ -38,24 +63,42 @@ def shortened(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.uint32) | 1
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every run of ``width`` values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _possible_roots(ranks: np.ndarray, width: int) -> np.ndarray:
+    """The places of the tokens that are the least of some ``width`` successive ones."""
+    if len(ranks) < width:
+        return np.empty(0, np.int64)
+    minima = np.pad(_sliding(np.minimum, ranks, width), width - 1)
+    return np.flatnonzero(ranks == _sliding(np.maximum, minima, width))
+
+
 def compact_windows(ranks: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
     """Group all passages of ``width`` tokens by their least token: three rows of center, first and last start.
 
     ``ranks`` are positive, and the texts in it are the ascending ranges ``lefts`` to ``rights``. The root of
     a range's Cartesian tree is its least token, which is the min-hash of every passage across it; the
     ranges on either side are its children. All trees are grown together, level by level, down to ranges
-    that hold no passage. That leaves about two windows per ``width`` tokens.
+    that hold no passage. That leaves about two windows per ``width`` tokens, and the search for each root
+    skips the tokens that cannot be one.
 
     A node splits at all occurrences of its token at once, so repetitive text cannot deepen the tree.
     Occurrences that leave no passage between them make one window, centered on the first.
     """
-    ranks, found = np.append(ranks, np.uint32(1)), [np.empty((3, 0), np.int64)]
+    places = _possible_roots(ranks, width)
+    ranks, found = np.append(ranks[places], np.uint32(1)), [np.empty((3, 0), np.int64)]
     while (wide := rights - lefts >= width).any():
         lefts, rights = lefts[wide], rights[wide]
-        bounds = np.column_stack([lefts, rights]).ravel()
+        bounds = places.searchsorted(np.column_stack([lefts, rights]).ravel())
         least = np.minimum.reduceat(ranks, bounds)[:-1]
         least[1::2] = 0
-        roots = lefts[0] + np.flatnonzero(ranks[lefts[0] : rights[-1]] == np.repeat(least, np.diff(bounds)))
+        roots = places[bounds[0] + np.flatnonzero(ranks[bounds[0] : bounds[-1]] == np.repeat(least, np.diff(bounds)))]
         node = np.searchsorted(lefts, roots, "right") - 1
         apart = (np.diff(node) > 0) | (np.diff(roots) > width)
         opens, closes = np.append(True, apart), np.append(apart, True)
@@ -73,7 +116,8 @@ def overlap_counts(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarr
 
 def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     """The first and last position of every run of true values."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    padded = np.concatenate([[False], flags, [False]])
+    (edges,) = (padded[1:] != padded[:-1]).nonzero()
     return list(zip(edges[::2].tolist(), (edges[1::2] - 1).tolist()))
 
 
@@ -89,13 +133,22 @@ def merge_intervals(keys: Sequence[np.ndarray], firsts: np.ndarray, lasts: np.nd
     return list(zip(*table[:, opens].tolist(), firsts[opens].tolist(), np.maximum.reduceat(lasts, opens).tolist()))
 
 
+def agreements(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """Of two aligned token runs: in how many places each pair of passages has the same token."""
+    so_far = np.concatenate([[0], own == other]).cumsum()
+    return so_far[width:] - so_far[:-width]
+
+
 def compare_passages(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Of two aligned token runs: the Jaccard similarity of each pair of passages, and the tokens they share.
 
     Tokens are paired one to one, in place where they agree and otherwise by value, so a word that was
     put in or left out costs only the shingles around it. Repeated tokens can only lower the result.
     """
-    agree, differ = np.flatnonzero(own == other), np.flatnonzero(own != other)
+    (agree,), (differ,) = (own == other).nonzero(), (own != other).nonzero()
+    if set(own[differ].tolist()).isdisjoint(other[differ].tolist()):
+        shared = agreements(own, other, width)
+        return shared / (2 * width - shared), agree
     _, mine, theirs = np.intersect1d(own[differ], other[differ], return_indices=True)
     mine, theirs = np.append(agree, differ[mine]), np.append(agree, differ[theirs])
     passages = len(own) - width + 1

@@ -36,7 +36,7 @@ from spokewise.plans.staging import Staged, stage_table
 # The tokens of a source are sent to the documents that resemble it in blocks of this size.
 _BLOCK_TOKENS = 128
 # Texts are joined up to about this many bytes, so that array operations are neither tiny nor out of cache.
-_BYTES_AT_ONCE = 2**19
+_BYTES_AT_ONCE = 2**21
 
 _SOURCE = ("source_id", "source_version")
 _WINDOWS = "id long, version long, signature long, center int, first int, last int"
@@ -79,17 +79,16 @@ class PassageSearch:
 
     def tokens(self, text: bytes) -> np.ndarray:
         """The hashes of a text's shingles."""
-        return windows.gram_hashes(windows.word_hashes(text), self.shingle_words)
+        return windows.gram_hashes(windows.word_hashes([text])[0], self.shingle_words)
 
 
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Every window: its document, its ``signature``, its ``center`` token and its ``first`` and ``last`` passage."""
 
     def grow_trees(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = [windows.word_hashes(text) for text in portion["text"].to_pylist()]
-        bounds = np.cumsum([0, *map(len, words)])
+        words, bounds = windows.word_hashes(portion["text"].to_pylist())
         lefts, rights = bounds[:-1], bounds[1:] - search.shingle_words + 1
-        tokens = windows.gram_hashes(np.concatenate(words), search.shingle_words)
+        tokens = windows.gram_hashes(words, search.shingle_words)
         for number in range(search.hashes):
             hashes = windows.permuted(tokens, number)
             found = windows.compact_windows(windows.shortened(hashes), lefts, rights, search.width)
@@ -186,8 +185,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
         for *source, shift, first, last in map(dict.values, alignments.as_py()):
             own = windows.shortened(tokens[first : last + width])
             other = _aligned_tokens(blocks, source, first + shift, len(own))
-            differences = np.append(0, np.cumsum(own != other))
-            is_open[first : last + 1] &= differences[width:] > differences[:-width]
+            is_open[first : last + 1] &= windows.agreements(own, other, width) < width
             similarity, shared = windows.compare_passages(own, other, width)
             for low, high in windows.runs(similarity >= search.similarity):
                 inside = shared[np.searchsorted(shared, low) : np.searchsorted(shared, high + width)]
