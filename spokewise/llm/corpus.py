@@ -41,13 +41,13 @@ def count_matches(text: Column | str, pattern: str = WORD) -> Column:
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("long")
 
 
-def identity() -> list[Column]:
+def identity(content: Column | str = "text") -> list[Column]:
     """Join keys for documents that are never null.
 
-    ``id`` is the ``doc_id``, with null after every other. ``version`` tells apart texts that share an id.
+    ``id`` is the ``doc_id``, with null after every other. ``version`` tells apart contents that share an id.
     """
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return [doc_id.alias("id"), F.xxhash64("text").alias("version")]
+    return [doc_id.alias("id"), F.xxhash64(content).alias("version")]
 
 
 def whole_row() -> Column:

@@ -4,7 +4,8 @@ Every source is a queue of its documents, shuffled anew for each epoch. A docume
 time is the size of its queue up to and including it, divided by the source's target. Sorting all
 queues by that time interleaves them so that every prefix of the mix is in proportion, and the mix
 ends where the budget does. Both running totals are taken range by range, so no source is ever
-sorted in one task, and the sources themselves stay a table however many there are.
+sorted in one task, and the sources themselves stay a table however many there are. The schedule is
+worked out on sizes alone; texts are never stored, and move only when the mix is read.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.corpus import count_matches, whole_row
-from spokewise.plans.joins import lookup
-from spokewise.plans.ranking import running_total
+from spokewise.llm.corpus import KEY, count_matches, identity, whole_row
+from spokewise.plans.joins import lookup, salted_join
+from spokewise.plans.ranking import running_total, top_k
 from spokewise.plans.staging import Staged, stage, stage_table
 
 
@@ -26,6 +27,11 @@ def _queue_name() -> Column:
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("queue")
 
 
+def _row_key() -> list[Column]:
+    """Join keys that only exact repeats of a row share."""
+    return identity(F.to_json(F.struct("*")))
+
+
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each ``source``, in order of code points and null last, the next ``weight`` of a repeating list."""
     sources = stage(docs.select("source", _queue_name()).distinct()).frame
@@ -38,11 +44,12 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 class Mixture:
     """A finished mix.
 
-    ``rows`` holds each input ``row`` under a ``row_id``, and ``sources`` the ``source_size`` and ``target``
-    of each ``queue``. ``schedule`` has one row per use of a document: its ``row_id``, ``size``, ``epoch``,
-    virtual ``finish`` time and, as ``through``, the size of the mix up to and including it.
+    ``rows`` gives each of the ``docs`` a ``row_id`` and a ``size``, and ``sources`` gives each ``queue`` its
+    ``source_size`` and ``target``. ``schedule`` has one row per use of a document: its ``row_id``, ``size``,
+    ``epoch``, virtual ``finish`` time and, as ``through``, the size of the mix up to and including it.
     """
 
+    docs: DataFrame
     rows: DataFrame
     sources: Staged
     schedule: DataFrame
@@ -55,9 +62,10 @@ class Mixture:
         return counted.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
     def documents(self) -> DataFrame:
-        """The carried columns of the mix's documents, once per use and in the order of the mix."""
-        uses = self.rows.select("row_id", "row").join(self.schedule.select("row_id", "through"), "row_id")
-        return uses.orderBy("through").select("row.*")
+        """The mix's documents with all their columns, once per use and in the order of the mix."""
+        uses = stage_table(self.rows.join(self.schedule, "row_id").select(*KEY, "through")).frame
+        distinct = top_k(self.docs.select(*_row_key(), whole_row()), KEY, KEY, 1)
+        return salted_join(uses, distinct, KEY).orderBy("through").select("row.*")
 
 
 def _source_targets(rows: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> Staged:
@@ -89,7 +97,6 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 2,
     size: Column | None = None,
-    carry: bool = True,
     seed: int = 0,
 ) -> Mixture:
     """Mix documents with a ``doc_id`` and a ``source`` to the ``weight`` that ``weights`` gives each source.
@@ -97,8 +104,7 @@ def mix_sources(
     The budget is ``budget_share`` times the size of all documents, and no document is used more than
     ``max_epochs`` times. ``size`` measures a document, by default in words of its whole ``text``. Documents
     are taken whole, so the mix falls short of the budget by less than one of them unless the sources run
-    out. The same input and seed give the same mix under any partitioning. Without ``carry`` only ids are
-    kept, which is all that ``Mixture.usage`` needs.
+    out. The same input and seed give the same mix under any partitioning.
 
     Null is a source like any other. Sources without a positive finite weight and documents without a
     positive size, such as null and empty texts, are listed but never taken. Of repeated weights the
@@ -108,17 +114,16 @@ def mix_sources(
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
     measured = F.greatest(count_matches("text") if size is None else size.cast("long"), F.lit(0)).alias("size")
-    row = whole_row() if carry else F.struct("doc_id").alias("row")
-    sized = docs.select("doc_id", "source", _queue_name(), measured, row)
+    sized = docs.select("doc_id", "source", _queue_name(), measured, *_row_key())
     rows = stage_table(sized.withColumn("row_id", F.monotonically_increasing_id()), size=F.sum("size"))
     budget = budget_share * (rows.metrics["size"] or 0)
     sources = _source_targets(rows.frame, weights, budget, max_epochs)
 
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch")
-    uses = rows.frame.where(F.col("size") > 0).select("row_id", "queue", "doc_id", "size", epochs)
-    uses = uses.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id", "size"))
+    uses = rows.frame.where(F.col("size") > 0).select("row_id", "queue", "version", "size", epochs)
+    uses = uses.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "version")).drop("version")
     queued = running_total(uses, ["queue"], ["epoch", "lot", "row_id"], F.col("size"), "queued")
     served = lookup(queued, sources.where(F.col("target") > 0), ["queue"])
     timed = served.select("row_id", "queue", "size", "epoch", (F.col("queued") / F.col("target")).alias("finish"))
     merged = running_total(timed, [], ["finish", "queue"], F.col("size"), "through")
-    return Mixture(rows.frame, sources, merged.where(F.col("through") <= budget).drop("queue"))
+    return Mixture(docs, rows.frame, sources, merged.where(F.col("through") <= budget).drop("queue"))

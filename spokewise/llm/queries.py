@@ -70,7 +70,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    return mixing.mix_sources(docs, mixing.cycled_weights(docs, WEIGHT_CYCLE), carry=False, **MIX).usage()
+    return mixing.mix_sources(docs, mixing.cycled_weights(docs, WEIGHT_CYCLE), **MIX).usage()
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

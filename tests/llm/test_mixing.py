@@ -53,7 +53,7 @@ def test_the_mix_is_ordered_by_virtual_finish_time(mixture):
 
 def test_a_small_budget_is_shared_by_weight_under_any_partitioning(spark, either_size):
     docs, weights = table(spark, CORPUS, DOCS), table(spark, [("a", 3.0), (None, 1.0), ("B", 0.0)], WEIGHTS)
-    usage = rows(mix_sources(docs, weights, budget_share=0.2, carry=False).usage())
+    usage = rows(mix_sources(docs, weights, budget_share=0.2).usage())
     assert usage == rows(mix_sources(docs.repartition(5), weights, budget_share=0.2).usage())
     taken = Counter()
     for *_, words, _, source in usage:
