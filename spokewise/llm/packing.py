@@ -21,11 +21,12 @@ from spokewise.llm.tasks import portions
 from spokewise.llm.tokens import load_encoder
 from spokewise.plans.joins import join_many
 from spokewise.plans.ranking import running_total
+from spokewise.plans.settings import settings
 from spokewise.plans.staging import stage_table
 
 CAPACITY = 2048
 # A task tokenizes about this many bytes of text at once.
-_BYTES_AT_ONCE = 2**23
+_BYTES_AT_ONCE = 2**22
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -94,7 +95,9 @@ def pack(pieces: DataFrame, *, capacity: int = CAPACITY) -> DataFrame:
     of the same name. No pieces give no sequences.
     """
     numbered = pieces.select(F.monotonically_increasing_id().alias("row_id"), F.col("length").cast("long"), whole_row())
-    rows = stage_table(numbered).frame
+    # Token ids leave half their bytes zero, which only a codec with entropy coding makes use of.
+    with settings(pieces.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        rows = stage_table(numbered).frame
     slots = _slots(pieces.sparkSession, _histogram(rows, capacity))
     ranked = running_total(rows.select("row_id", "length"), ["length"], [F.xxhash64("row_id")], F.lit(1), "rank")
     places = (
