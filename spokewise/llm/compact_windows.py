@@ -79,6 +79,11 @@ def _possible_roots(ranks: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(ranks == _sliding(np.maximum, minima, width))
 
 
+def _merged(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Two ascending arrays as one. A stable sort finds the two runs and only interleaves them."""
+    return np.sort(np.concatenate([some, others]), kind="stable")
+
+
 def compact_windows(ranks: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
     """Group all passages of ``width`` tokens by their least token: three rows of center, first and last start.
 
@@ -105,7 +110,7 @@ def compact_windows(ranks: np.ndarray, lefts: np.ndarray, rights: np.ndarray, wi
         first = np.maximum(lefts[node[opens]], roots[opens] - width + 1)
         last = np.minimum(roots[closes], rights[node[closes]] - width)
         found.append(np.stack([roots[opens], first, last]))
-        lefts, rights = np.sort(np.append(lefts, roots + 1)), np.sort(np.append(roots, rights))
+        lefts, rights = _merged(lefts, roots + 1), _merged(roots, rights)
     return np.hstack(found)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, strategies
 
 from spokewise.llm import queries
-from spokewise.llm.compact_windows import compact_windows, compare_passages, merge_intervals
+from spokewise.llm.compact_windows import compact_windows, compare_passages, gram_hashes, merge_intervals, word_hashes
 from spokewise.llm.substring_dedup import PassageSearch, cut_repeated_passages, repeated_passages
 from tests.llm.samples import documents, prose, split_words, text, with_extra_columns
 from tests.support import by_key, rows
@@ -36,6 +36,27 @@ def removed_words(result, texts):
     return removed
 
 
+def tells_apart(hashes, values):
+    """Whether hashes are equal exactly where the values are."""
+    return len(set(zip(hashes.tolist(), values, strict=True))) == len(set(hashes.tolist())) == len(set(values))
+
+
+_PIECES = strategies.sampled_from(["a", "A", "b", "é", "\0", "aaaaaaa", "aaaaaaaa", " ", "\n", "\t", "\r", "\x0e"])
+
+
+@given(strategies.lists(strategies.lists(_PIECES, max_size=60).map("".join).map(str.encode)))
+def test_words_of_any_length_get_hashes_of_their_own(texts):
+    hashes, bounds = word_hashes(texts)
+    assert np.diff(bounds).tolist() == [len(content.split()) for content in texts]
+    assert tells_apart(hashes, b" ".join(texts).lower().split())
+
+
+@given(strategies.lists(strategies.sampled_from([b"tra", b"la"]), max_size=60), strategies.integers(1, 12))
+def test_runs_of_words_get_hashes_of_their_own(words, length):
+    runs = [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+    assert tells_apart(gram_hashes(word_hashes([b" ".join(words)])[0], length), runs)
+
+
 @given(strategies.lists(strategies.lists(strategies.integers(1, 12)), min_size=1), strategies.integers(1, 6))
 def test_windows_give_every_passage_its_min_hash_once(texts, width):
     ranks, bounds = np.array(sum(texts, []), np.uint32), np.cumsum([0, *map(len, texts)])
