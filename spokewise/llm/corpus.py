@@ -55,6 +55,19 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def hash_sample(frame: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct rows with the smallest hashes, or all if there are fewer, with that hash as ``lot``.
+
+    A first scan tells how small those hashes must be. So only about twice as many rows are shuffled,
+    where a plain top-k would send ``size`` rows from every partition to one task.
+    """
+    lots = frame.withColumn("lot", F.xxhash64("*"))
+    distinct = lots.agg(F.approx_count_distinct("lot")).first()[0]
+    share = min((2 * size + 50) / max(distinct, 1), 1)
+    likely = lots.where(F.col("lot") <= int(share * 2**64) - 2**63 - 1)
+    return likely.distinct().orderBy("lot").limit(size)
+
+
 def with_computed(frame: DataFrame, /, **columns: Column) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.corpus import or_empty
+from spokewise.llm.corpus import hash_sample, or_empty
 from spokewise.llm.dom import Page, parse
 from spokewise.llm.node_features import FEATURE_BUCKETS, FEATURES_PER_NODE, node_features
 from spokewise.llm.tasks import map_rows, portions
@@ -70,11 +70,11 @@ def _example(html: pa.Scalar, main_text: pa.Scalar) -> tuple[list[int], ...]:
 def train(labelled: DataFrame, *, max_pages: int = 2000, epochs: int = 8) -> ContentModel:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
-    At most ``max_pages`` pages, chosen by hash, are parsed and gathered for the fit. Rows with a null in
-    either column are skipped. Without any page, the model takes every block for content.
+    At most ``max_pages`` distinct pages, chosen by hash, are parsed and gathered for the fit. Rows with a null
+    in either column are skipped. Without any page, the model takes every block for content.
     """
-    lots = labelled.select("html", "text").dropna().withColumn("lot", F.xxhash64("html", "text"))
-    sample = lots.orderBy("lot").limit(max_pages).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    sample = hash_sample(labelled.select("html", "text").dropna(), max_pages).repartition(cores)
     examples = map_rows(sample, _example, ["html", "text"], _EXAMPLE, ["lot"]).toArrow().sort_by("lot").drop("lot")
     pages = ([cell.values.to_numpy() for cell in row] for row in zip(*examples.columns))
     batches = [
