@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm import mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, url_filters
-from spokewise.llm.corpus import read_corpus_table
+from spokewise.llm.corpus import WORD, read_corpus_table
 from spokewise.llm.tokens import tokenizer_file
 from spokewise.llm.url_filters import ALLOW, BLOCK
 from spokewise.plans.staging import stage_table
@@ -41,8 +41,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked by the longest site rule that fits it; allowed without one."""
-    return url_filters.judge_urls(read_corpus_table(spark, sf_dir, "pages"), url_filters.site_rules(*SITES))
+    """Whether the longest site rule that fits each page's URL, as written, allows or blocks it; allowed without one."""
+    pages = read_corpus_table(spark, sf_dir, "pages")
+    return url_filters.judge_urls(pages, url_filters.site_rules(*SITES), as_written=True)
 
 
 URL_VERDICTS_SQL = f"""
@@ -81,6 +82,37 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_rules.apply_policy(ledger).select("doc_id", *measured, base_failed, "kept", "failures")
 
 
+_FAILURE_BITS = " + ".join(f"if({quality_rules.RULES[name]}, {bit}, 0)" for name, bit in quality_rules.BITS.items())
+QUALITY_VERDICTS_SQL = rf"""
+WITH parts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '{WORD}') AS words,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM documents),
+phrases AS (
+    SELECT row_id, place, [word, lead(word) OVER onward, lead(word, 2) OVER onward] AS phrase
+    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts)
+    WINDOW onward AS (PARTITION BY row_id ORDER BY place)),
+repeated AS (SELECT row_id, place FROM phrases QUALIFY count(*) OVER (PARTITION BY row_id, phrase) > 1),
+covered AS (
+    SELECT row_id, count(DISTINCT place) AS n_covered
+    FROM (SELECT row_id, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY row_id),
+measured AS (
+    SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+           len(regexp_extract_all(body, '\p{{Lu}}')) AS n_capitals, len(regexp_extract_all(body, '[0-9]')) AS n_digits,
+           len(regexp_extract_all(body, '[^\pL\pM\s\v]')) AS n_non_letters, len(lines) AS n_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '^[\s\v]*[-*•‣◦][\s\v]')]) AS n_bullet_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '[.!?。"''”»)][\s\v]*$')]) AS n_finished_lines
+    FROM parts LEFT JOIN covered USING (row_id))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       (failures & {quality_rules.BASE.mask}) != 0 AS base_failed,
+       (failures & {quality_rules.STANDARD.mask}) = 0 AS kept, failures
+FROM (SELECT *, ({_FAILURE_BITS})::BIGINT AS failures FROM measured)
+"""
+
+
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 

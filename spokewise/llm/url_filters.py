@@ -5,7 +5,7 @@ side by side in as many 64-bit words as they need. Reading a byte is one Shift-A
 with a wildcard as a bit that may stay set (Navarro and Raffinot, "Flexible Pattern Matching in Strings").
 The cost is the URL's length times the number of words, and no rule can make it backtrack.
 
-Globs match the whole canonical URL: the lower-cased host and then the path. ``**`` stands for anything,
+Globs match the whole ``canonical_url``: the lower-cased host and then the path. ``**`` stands for anything,
 ``*`` for anything but a slash, ``?`` for one such character, and a backslash takes the next one literally.
 """
 
@@ -32,6 +32,8 @@ _WORDS_AT_ONCE = 2**16
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GLOB_TOKEN = re.compile(r"\\.|\*\*|.", re.DOTALL)
+_ESCAPE = re.compile(rb"%([0-9a-fA-F]{2})")
+_PORT = re.compile(rb":\d*+\Z")
 
 # Sets of UTF-8 bytes.
 _ANY = list(range(256))
@@ -135,12 +137,42 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
+def _unescape(escape: re.Match[bytes]) -> bytes:
+    byte = bytes([int(escape[1], 16)])
+    return escape[0].upper() if byte in b"/%" else byte
+
+
+def canonical_url(host_and_path: bytes) -> bytes:
+    """One spelling for all the ways to write an address, so that none of them slips past a rule.
+
+    The host loses its user, port and final dots. Percent escapes are decoded, except those of the slash and
+    the percent sign. The segments ``.`` and ``..`` are resolved as in RFC 3986, and an empty path is ``/``.
+    """
+    authority, _, path = host_and_path.partition(b"/")
+    host = _ESCAPE.sub(_unescape, _PORT.sub(b"", authority.rpartition(b"@")[2])).lower().rstrip(b".")
+    written, segments = _ESCAPE.sub(_unescape, path).split(b"/"), []
+    for segment in written:
+        if segment == b"..":
+            del segments[-1:]
+        elif segment != b".":
+            segments.append(segment)
+    if written[-1] in (b".", b".."):
+        segments.append(b"")
+    return b"/".join([host, *segments])
+
+
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], *, default: str = ALLOW, key: Column | str = "page_id"
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    *,
+    default: str = ALLOW,
+    key: Column | str = "page_id",
+    as_written: bool = False,
 ) -> DataFrame:
     """One row per row of ``pages``: its ``key``, the ``host`` and ``path`` of its ``url``, ``rule`` and ``verdict``.
 
     The first rule that matches decides. Without one, ``rule`` is null and the verdict is the default.
+    Rules see the ``canonical_url``, or with ``as_written`` the host and path just as they are returned.
     URLs are read whole; a null one or one without ``://`` has an empty host and path. Null and repeated
     keys pass through, other columns are ignored, and nothing is shuffled.
     """
@@ -150,7 +182,8 @@ def judge_urls(
 
     @F.arrow_udf("rule string, verdict string")
     def decide(urls: pa.Array) -> pa.Array:
-        found = automaton.first_match(urls.cast(pa.large_binary()).to_pylist()) + 1
+        written = urls.cast(pa.large_binary()).to_pylist()
+        found = automaton.first_match(written if as_written else list(map(canonical_url, written))) + 1
         fields = [pa.array(values, pa.string()).take(found) for values in (names, verdicts)]
         return pa.StructArray.from_arrays(fields, ["rule", "verdict"])
 

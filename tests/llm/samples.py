@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +51,10 @@ def plan_of(frame: DataFrame) -> str:
 def runs_python(frame: DataFrame) -> bool:
     """Whether a plan starts Python workers."""
     return bool(re.search("Python|Pandas|Arrow", plan_of(frame)))
+
+
+def run_sql(folder: Path, name: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB, with one table of a corpus as a view."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        return connection.sql(statement).to_arrow_table()

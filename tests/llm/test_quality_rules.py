@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from spokewise.llm import queries
@@ -17,8 +18,8 @@ from spokewise.llm.quality_rules import (
     compare_policies,
     filter_documents,
 )
-from tests.llm.samples import documents, plan_of, prose, runs_python, split_words, text, with_extra_columns
-from tests.support import by_key, rows
+from tests.llm.samples import documents, plan_of, prose, run_sql, runs_python, split_words, text, with_extra_columns
+from tests.support import arrow_table, assert_same_result, by_key, rows
 
 CLEAN = text(prose(1, 80)) + "."
 # Made up for the test: one document for each kind of junk.
@@ -95,6 +96,15 @@ def test_stored_bits_keep_their_meaning():
         Policy(9, ("no_such_rule",))
 
 
+def test_the_query_matches_its_sql(spark, data_dir, tmp_path):
+    texts = [None, "", " \t\n", "a a a a", "😀 É\u00a0b\x0bc\x1cd <#>", "•\x0ba!\x0b\r\n", CLEAN, CLEAN, *JUNK.values()]
+    odd = [(number // 2 or None, content) for number, content in enumerate(texts)]
+    pq.write_table(arrow_table(odd, "doc_id long, text string"), tmp_path / "documents.parquet")
+    for folder in (tmp_path, data_dir / "sf0.01"):
+        expected = run_sql(folder, "documents", queries.QUALITY_VERDICTS_SQL)
+        assert_same_result(queries.quality_verdicts(spark, str(folder)), expected)
+
+
 def test_the_query_keeps_good_documents_and_drops_poor_ones(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     judged = queries.quality_verdicts(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")

@@ -1,16 +1,25 @@
 """The automaton against regular expressions, and site rules against SQL."""
 
 import re
+from urllib.parse import quote, urljoin
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
 from spokewise.llm import queries
 from spokewise.llm.corpus import SCHEMAS
-from spokewise.llm.url_filters import ALLOW, BLOCK, GlobAutomaton, UrlRule, filter_pages, judge_urls, site_rules
-from tests.llm.samples import plan_of, with_extra_columns
+from spokewise.llm.url_filters import (
+    ALLOW,
+    BLOCK,
+    GlobAutomaton,
+    UrlRule,
+    canonical_url,
+    filter_pages,
+    judge_urls,
+    site_rules,
+)
+from tests.llm.samples import plan_of, run_sql, with_extra_columns
 from tests.support import arrow_table, assert_same_result, by_key, rows, table
 
 PAGES = "page_id long, url string"
@@ -56,11 +65,28 @@ def test_states_carry_across_many_words():
 
 
 def test_the_longest_site_rule_wins(spark):
-    judged = judge_urls(table(spark, enumerate(URLS), PAGES), site_rules(*queries.SITES))
+    judged = judge_urls(table(spark, enumerate(URLS), PAGES), site_rules(*queries.SITES), as_written=True)
     assert list(by_key(judged.select("page_id", "rule")).values()) == list(URLS.values())
     assert "Exchange" not in plan_of(judged)
 
 
+@given(strategies.lists(strategies.sampled_from(["a", "é b", ".", "..", "..."]), max_size=8).map("/".join))
+def test_canonical_paths_are_those_that_a_browser_would_ask_for(path):
+    resolved = urljoin("http://a.test/", "/" + path).removeprefix("http://").encode()
+    assert canonical_url(f"a.test/{quote(path)}".encode()) == canonical_url(resolved) == resolved
+
+
+def test_no_spelling_of_a_blocked_address_slips_through(spark):
+    # Made up for the test, user names and password included.
+    hosts = ["a.test", "A.test.", "a.test:8080", "a.test.:", "me:word@a.test", "good.test@w.a.test", "%41.test"]
+    paths = ["/es/", "/%65s/", "/en/../es/", "/./es/x", "/%2e%2E/es/", "/es/x/..", "/es/" + "x/../" * 5000]
+    blocked = [f"http://{host}{path}" for host in hosts for path in paths]
+    allowed = ["http://a.test@good.test/es/", "http://a.test/es/../en/", "http://a.test/es%2F", "http://a.test/%2565s/"]
+    allowed += ["http://a.test", "http://[::1]:80/es/", "http://a.test/%e", "", None]
+    kept = filter_pages(table(spark, enumerate(allowed + blocked), PAGES), site_rules((BLOCK, "a.test", "/es/")))
+    assert list(by_key(kept).values()) == allowed
+
+
 def test_filtering_keeps_repeats_null_ids_and_clashing_columns(spark):
     rules = [UrlRule("tools", ALLOW, ("tools.test/**",)), UrlRule("programs", BLOCK, ("**.exe", "*casino*/**"))]
     allowed = [(1, "ftp://tools.test/a.exe"), (1, "ftp://tools.test/a.exe"), (2, None), (None, "http://a.test/casino/")]
@@ -81,7 +107,4 @@ def test_the_query_matches_its_sql(spark, data_dir, tmp_path):
     odd = [(number // 2, url, "") for number, url in enumerate([*URLS, *URLS])]
     pq.write_table(arrow_table(odd, SCHEMAS["pages"]), tmp_path / "pages.parquet")
     for folder in (tmp_path, data_dir / "sf0.01"):
-        with duckdb.connect() as connection:
-            connection.read_parquet(str(folder / "pages.parquet")).create_view("pages")
-            expected = connection.sql(queries.URL_VERDICTS_SQL).to_arrow_table()
-        assert_same_result(queries.url_verdicts(spark, str(folder)), expected)
+        assert_same_result(queries.url_verdicts(spark, str(folder)), run_sql(folder, "pages", queries.URL_VERDICTS_SQL))
