@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.operators.graph import without_loops
-from spokewise.operators.propagation import Rule, propagate, propagation_history
+from spokewise.operators.propagation import Rule, Steer, propagate, propagation_history
 from spokewise.plans.iteration import Progress, Step
 from spokewise.plans.ranking import top_k
 from spokewise.plans.staging import Staged, stage
@@ -53,7 +53,7 @@ def shortest_distances(
     *,
     allowed: Column | None = None,
     max_rounds: int | None = None,
-    steer: Callable[[Staged], Staged] | None = None,
+    steer: Steer | None = None,
     resume_from: DataFrame | None = None,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> DataFrame:

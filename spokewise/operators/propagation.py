@@ -1,8 +1,8 @@
 """Spread values along edges, round by round: a join and a grouped aggregate in a loop.
 
 A round joins only the rows that have just changed to the edges, and leaves settled rows where they lie.
-Searches so small that starting a job costs more than all their rows run several rounds per job instead.
-Both plans compute the same rounds, and so the same result.
+While searches are so small that starting a job costs more than all their rows, they run several rounds per
+job instead. Both plans compute the same rounds, and so the same result.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.plans.iteration import ACTIVE, ROUNDS_PER_WRITE, Progress, Step, iterate
-from spokewise.plans.joins import SHARD, SHARDS, hot_keys, join_many, replicate, spread, with_shard_count
+from spokewise.plans.joins import SHARD, SHARDS, hot_keys, join_many, lookup, replicate, spread, with_shard_count
 from spokewise.plans.layers import LayeredState
 from spokewise.plans.settings import shuffle_partitions, task_rows
 from spokewise.plans.staging import Staged, as_staged, stage
 
+Steer = Callable[[Staged], Staged]
+
 # Each copy of a state row is bound for one shard of its edges, or for this one, which has none.
 _TO_SHARD, _STAYS = "_to_shard", -1
 # Senders are dealt out as if each had this many edges.
@@ -149,6 +151,23 @@ def one_round(adjacency: Adjacency, rules: Mapping[str, Rule], lanes: Sequence[s
     return step
 
 
+class _ChainedRounds:
+    """Rounds that share a job, and with it the table that ``steer`` gave at its start."""
+
+    def __init__(self, advance: Step, lanes: Sequence[str], prune: Step | None, steer: Steer | None) -> None:
+        self._advance, self._lanes, self._prune, self._steer = advance, list(lanes), prune, steer
+        self._advice: Staged | None = None
+
+    def carry_on(self, progress: Progress) -> DataFrame:
+        if self._steer:
+            self._advice = self._steer(progress.state)
+        return progress.state.frame
+
+    def step(self, state: DataFrame) -> DataFrame:
+        advanced = self._advance(state.join(self._advice.join_side, self._lanes) if self._advice else state)
+        return self._prune(advanced) if self._prune else advanced
+
+
 def _frontier_round(
     state: LayeredState, offers: DataFrame, rules: Mapping[str, Rule], lanes: Sequence[str], prune: Step | None
 ) -> None:
@@ -168,7 +187,7 @@ def propagate(
     rounds: int | None = None,
     max_rounds: int | None = None,
     prune: Step | None = None,
-    steer: Callable[[Staged], Staged] | None = None,
+    steer: Steer | None = None,
     see_receivers: bool = False,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> Progress:
@@ -181,37 +200,50 @@ def propagate(
 
     ``rounds`` stops early by design. ``max_rounds`` raises instead of returning unfinished values; by
     default it is the length that no path can exceed. ``prune`` may drop rows that cannot matter after
-    each round. ``steer`` is given each round's senders, and may drop some or add columns for the rules to
-    use. With ``see_receivers``, the rules can also use the receiver's values, as ``dst_*``.
+    each round. ``steer`` is shown, between jobs, at least the rows that have changed since its last call. It
+    returns one row per lane, with columns for the rules to use; they may save work but must not alter the
+    outcome. With ``see_receivers``, the rules can also use the receiver's values, as ``dst_*``.
     """
+    spark, active = start.sparkSession, F.count_if(ACTIVE)
     first = stage(
         start if ACTIVE in start.columns else start.withColumn(ACTIVE, F.lit(True)),
-        active=F.count_if(ACTIVE),
+        active=active,
         searches=F.approx_count_distinct(F.xxhash64(*lanes)) if lanes else F.lit(1),
     )
-    searches = max(first.metrics["searches"], 1)
+    searches, progress = max(first.metrics["searches"], 1), Progress(first, 0, first.metrics[ACTIVE])
     with Adjacency(edges) as adjacency:
+
+        def is_heavy(state: Staged) -> bool:
+            still_small = bool(lanes) and adjacency.edges.is_small and state.rows <= task_rows(spark)
+            return not (still_small or adjacency.is_light(searches))
+
         limit = next(n for n in (rounds, max_rounds, adjacency.edges.rows + 1) if n is not None)
-        if adjacency.is_light(searches) and not (steer or see_receivers):
-            step, tasks = one_round(adjacency, rules, lanes), min(searches, shuffle_partitions(start.sparkSession))
-            return iterate(
-                first.frame,
-                (lambda state: prune(step(state))) if prune else step,
+        if not (is_heavy(first) or see_receivers):
+            chain = _ChainedRounds(one_round(adjacency, rules, lanes), lanes, prune, steer)
+            tasks = min(searches, shuffle_partitions(spark))
+            progress = iterate(
+                chain.carry_on(progress),
+                chain.step,
                 max_rounds=limit,
                 must_settle=rounds is None,
                 # Searches that are dealt out whole need no shuffle between rounds.
                 arrange=(lambda state: state.repartition(tasks, *lanes)) if lanes else adjacency.by_vertex,
+                carry_on=chain.carry_on,
                 on_progress=on_progress,
+                hand_over=is_heavy,
+                active=active,
             )
 
-        with LayeredState(first, [*lanes, "id"]) as state:
-            for done in count():
-                progress = Progress(state.whole, done, state.frontier.rows)
+        with LayeredState(progress.state, [*lanes, "id"]) as state:
+            for done in count(progress.rounds):
+                progress, senders = Progress(state.whole, done, state.frontier.rows), state.frontier
                 if progress.is_final(limit, must_settle=rounds is None):
                     return progress
                 if done and done % ROUNDS_PER_WRITE == 0:
                     on_progress(progress)
-                offers = adjacency.out_edges(steer(state.frontier) if steer else state.frontier, lanes)
+                if steer:
+                    senders = state.stage_for_round(lookup(senders.frame, steer(senders), lanes))
+                offers = adjacency.out_edges(senders, lanes)
                 _frontier_round(state, state.attach(offers, "dst") if see_receivers else offers, rules, lanes, prune)
 
 

@@ -70,6 +70,7 @@ def iterate(
     arrange: Step = lambda state: state,
     carry_on: Callable[[Progress], DataFrame] = lambda progress: progress.state.frame,
     on_progress: Callable[[Progress], None] = lambda progress: None,
+    hand_over: Callable[[Staged], bool] = lambda state: False,
     **metrics: Column,
 ) -> Progress:
     """Apply ``step`` until no row is ``unsettled``, or ``max_rounds`` times.
@@ -78,6 +79,7 @@ def iterate(
     is written every few rounds, and earlier copies are freed. After each write that leaves work to do,
     ``on_progress`` is told, ``carry_on`` says which rows go on, and ``arrange`` partitions them. Reaching the
     limit raises, unless ``must_settle`` is false. The aggregates in ``metrics`` are observed at every write.
+    A written state that meets ``hand_over`` is returned unsettled, for another loop to finish.
     """
     state, rounds, previous = start, 0, None
     for writes in count(1):
@@ -91,7 +93,7 @@ def iterate(
         if previous:
             previous.discard()
         progress = Progress(written, rounds, written.metrics["unsettled"])
-        if progress.is_final(max_rounds, must_settle=must_settle):
+        if progress.is_final(max_rounds, must_settle=must_settle) or hand_over(written):
             return progress
         on_progress(progress)
         state, previous = carry_on(progress), written

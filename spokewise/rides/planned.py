@@ -54,19 +54,14 @@ class _Guide:
     """Keeps each search's goal and budget out of its state, and lowers the budget once the goal is reached."""
 
     def __init__(self, searches: DataFrame) -> None:
-        self._searches, self._senders = stage_table(searches), None
+        self._searches = stage_table(searches)
 
-    def __call__(self, frontier: Staged) -> Staged:
-        outdated = [self._searches, self._senders]
-        goals = self._searches.select("search", id="goal")
-        arrivals = lookup(frontier.frame, goals, ["search", "id"], "semi").drop("id")
-        informed = self._searches.frame.join(arrivals, "search", "left")
+    def __call__(self, reached: Staged) -> Staged:
+        outdated, arrivals = self._searches, reached.select("search", "distance", goal="id")
+        informed = outdated.frame.join(arrivals.join_side, ["search", "goal"], "left")
         self._searches = stage_table(informed.withColumn("budget", F.least("budget", "distance")).drop("distance"))
-        guided = lookup(frontier.frame, self._searches, ["search"])
-        self._senders = stage(guided.where(F.col("distance") <= F.col("budget") + _ROUNDING_KM))
-        for table in filter(None, outdated):
-            table.discard()
-        return self._senders
+        outdated.discard()
+        return self._searches
 
 
 def _search(waiting: DataFrame, edges: Staged, stretch: float | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from spokewise import NotConvergedError, Rule, propagate
 from spokewise.operators import paths
 from spokewise.operators.centrality import routes_through
+from spokewise.plans import settings as session
+from spokewise.plans.layers import LayeredState
+from spokewise.plans.staging import stage
 from tests import brute_force
 from tests.support import by_key, lose_executors, rows, table
 
@@ -71,6 +75,20 @@ def test_searches_that_finish_early_are_set_aside_and_still_returned(spark, as_i
     assert by_key(found) == {origin: (8 - origin, 7 - origin) for origin in range(8)} | {8: (41, 1)}
 
 
+def test_searches_that_outgrow_a_task_go_on_by_their_frontier(spark):
+    edges, origins = chain(spark, 8), sources(spark, 0, 1, 2).selectExpr("id", "id AS origin")
+    budgets = {0: 7, 1: 2, 2: 9}
+    advice, fits = stage(table(spark, budgets.items(), "origin long, budget long")), F.expr("distance < budget")
+    with (
+        session.settings(spark, {session.TASK_ROWS: "4"}),
+        patch.object(LayeredState, "update", autospec=True, side_effect=LayeredState.update) as frontier_round,
+    ):
+        found = paths.shortest_distances(origins, edges, allowed=fits, steer=lambda reached: advice)
+    reach = [(origin, origin + hops, hops) for origin, budget in budgets.items() for hops in range(budget + 1)]
+    assert rows(found) == [record for record in reach if record[1] <= 8]
+    assert frontier_round.call_count == 3
+
+
 def test_a_search_survives_losing_everything_that_executors_hold(spark, as_if_huge):
     found = paths.shortest_distances(sources(spark, 0), chain(spark, 7), on_progress=lambda _: lose_executors(spark))
     assert by_key(found) == {n: n for n in range(8)}
