@@ -125,6 +125,13 @@ def test_a_custom_rule_finds_the_widest_path(spark):
     assert by_key(widest.frame) == {0: math.inf, 1: 5, 2: 4}
 
 
+def test_a_rule_can_hold_its_offer_against_the_receiver(spark, either_size):
+    edges = table(spark, [(0, 1, 1), (0, 2, 3), (0, 3, 9), (1, 2, 1), (1, 3, 1)], WEIGHTED)
+    halving = Rule(F.expr("if(2 * (distance + weight) > dst_distance, NULL, distance + weight)"))
+    start = sources(spark, 0).withColumn("distance", F.lit(0.0))
+    assert by_key(propagate(start, edges, {"distance": halving}, see_receivers=True).frame) == {0: 0, 1: 1, 2: 3, 3: 2}
+
+
 def test_routes_through_each_vertex_are_counted_exactly(spark, either_size):
     edges = tied_edges(4, weights=[1025, 2049])
     everyone = sorted({end for edge in edges for end in edge[:2]})
