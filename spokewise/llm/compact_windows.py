@@ -119,6 +119,27 @@ def overlap_counts(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarr
     return np.cumsum(np.bincount(firsts, minlength=size + 1) - np.bincount(lasts + 1, minlength=size + 1))[:size]
 
 
+def held_by_one_group(groups: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, count: int) -> np.ndarray:
+    """For each position up to the last, whether ``count`` closed intervals of a single group hold it."""
+    size = int(lasts.max()) + 1
+    apart = np.sort(groups).searchsorted(groups) * size
+    opens = np.sort(firsts + apart)[count - 1 :]
+    closes = np.sort(lasts + apart)[: len(opens)]
+    held = opens <= closes
+    return overlap_counts(opens[held] % size, closes[held] % size, size) > 0
+
+
+def overlapping_pairs(groups: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The pairs of closed intervals that overlap and have the same small group number, as two rows of indexes."""
+    apart = groups.astype(np.int64) * (int(lasts.max()) + 1)
+    order = np.argsort(firsts + apart)
+    places = np.arange(len(order))
+    partners = (firsts + apart)[order].searchsorted((lasts + apart)[order], "right") - places - 1
+    one = np.repeat(places, partners)
+    steps = np.arange(len(one)) - np.repeat(partners.cumsum() - partners, partners) + 1
+    return order[np.stack([one, one + steps])]
+
+
 def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     """The first and last position of every run of true values."""
     padded = np.concatenate([[False], flags, [False]])

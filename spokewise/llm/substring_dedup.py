@@ -7,12 +7,14 @@ The search follows Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale
 2. Every window is linked to the first window of the corpus with its signature. That is a partial
    aggregation and a salted join, so a passage in a million documents costs a million links, not their square.
 3. An interval join finds the passages that lie in linked windows of enough hash functions.
-4. Each of those is verified against the passages that its links align it with.
-5. A first holder may share only part of a passage and so hide its real source. Passages that are linked
-   under every hash function, yet equal none of their partners, are therefore also grouped by content.
-
-Step 5 makes sure that exact repeats are found whatever else shares their words. A near repeat at the
-threshold passes step 3 about 99 times in 100, and is missed if its source is first in none of its windows.
+4. A first holder may share only one phrase of a passage and so hide its real source, the more often the
+   larger the corpus. Where the links of a passage scatter over many documents, its windows are therefore
+   paired, and each pair is linked to the first passage that has both signatures.
+5. Each passage is verified against the passages that its links align it with.
+6. Passages that are linked under every hash function, yet equal none of their partners, are grouped by content.
+
+Step 6 makes sure that exact repeats are found whatever else shares their words. A near repeat at the threshold
+passes step 3 about 99 times in 100, and is missed if its source is first in none of its windows and pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from spokewise.llm.corpus import KEY, WORD, count_matches, identity, or_empty, w
 from spokewise.llm.tasks import map_rows, portions, rowwise
 from spokewise.plans.joins import hot_among, salted_join
 from spokewise.plans.settings import releasing_shuffles
-from spokewise.plans.staging import Staged, stage_table
+from spokewise.plans.staging import Staged, stage_result, stage_table
 
 # The tokens of a source are sent to the documents that resemble it in blocks of this size.
 _BLOCK_TOKENS = 128
@@ -39,10 +41,13 @@ _BLOCK_TOKENS = 128
 _BYTES_AT_ONCE = 2**21
 
 _SOURCE = ("source_id", "source_version")
+_ALIGNMENT = (*_SOURCE, "shift", "first", "last")
 _WINDOWS = "id long, version long, signature long, center int, first int, last int"
-_CANDIDATES = """
-    alignments array<struct<source_id long, source_version long, shift int, first int, last int>>,
-    unanimous array<struct<first int, last int>>
+_ALIGNMENTS = "array<struct<source_id long, source_version long, shift int, first int, last int>>"
+_CANDIDATES = f"""
+    alignments {_ALIGNMENTS},
+    unanimous array<struct<first int, last int>>,
+    pairs array<struct<signature long, center int, first int, last int>>
 """
 _BLOCKS = "cut array<struct<block long, tokens binary>>"
 _VERIFIED = """
@@ -77,13 +82,21 @@ class PassageSearch:
         """The shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def bands(self) -> int:
+        """The hash functions are dealt into so many bands that two of any ``min_hashes`` share one."""
+        return max(self.min_hashes - 1, 1)
+
     def tokens(self, text: bytes) -> np.ndarray:
         """The hashes of a text's shingles."""
         return windows.gram_hashes(windows.word_hashes([text])[0], self.shingle_words)
 
 
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Every window: its document, its ``signature``, its ``center`` token and its ``first`` and ``last`` passage."""
+    """Every window: its document, its ``signature``, its ``center`` token and its ``first`` and ``last`` passage.
+
+    A signature's remainder tells the band of its hash function, which saves shuffling a column for that.
+    """
 
     def grow_trees(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words, bounds = windows.word_hashes(portion["text"].to_pylist())
@@ -94,7 +107,8 @@ def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
             found = windows.compact_windows(windows.shortened(hashes), lefts, rights, search.width)
             holder = np.searchsorted(lefts, found[0], "right") - 1
             keys, places = [portion[name].take(holder) for name in KEY], (found - lefts[holder]).astype(np.int32)
-            columns = [*keys, hashes[found[0]].view(np.int64), *places]
+            least = hashes[found[0]].view(np.int64)
+            columns = [*keys, least - least % search.bands + number % search.bands, *places]
             yield pa.record_batch(columns, [*KEY, "signature", "center", "first", "last"])
 
     def grow_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,33 +134,71 @@ def _links(occurrences: DataFrame, holders: Staged) -> DataFrame:
     return shifted.where("id != source_id OR version != source_version OR shift != 0")
 
 
+def _paired_windows(links: dict[str, np.ndarray], passages: np.ndarray, bands: int) -> list[tuple[int, ...]]:
+    """A joint window for every two of one band that share one of the ``passages`` but lead to different sources."""
+    if not len(passages):
+        return []
+    pairs = windows.overlapping_pairs(links["signature"] % bands, links["first"], links["last"])
+    low, high = links["first"][pairs].max(axis=0), links["last"][pairs].min(axis=0)
+    wanted = passages.searchsorted(low) < passages.searchsorted(high, "right")
+    pairs = pairs[:, wanted & np.not_equal(*links["source_id"][pairs])]
+    joint = {"signature": np.add, "center": np.minimum, "first": np.minimum, "last": np.maximum}
+    return list(zip(*(combine(*links[name][pairs]).tolist() for name, combine in joint.items())))
+
+
 def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     """The interval join of each document's links.
 
     ``alignments`` are the runs of passages with enough links that one shift maps into one earlier
-    document. ``unanimous`` are the runs of passages that are linked under every hash function.
+    document. ``unanimous`` are the runs of passages that are linked under every hash function. ``pairs``
+    are the joint windows of the passages that have enough links, but not to any single document.
     """
-    fields = (*_SOURCE, "shift", "first", "last")
+    fields = ("signature", "center", *_ALIGNMENT)
 
-    def join_intervals(own_id: pa.Scalar, own_links: pa.ListScalar) -> tuple[list, list]:
-        source, version, shift, first, last = (own_links.values.field(name).to_numpy() for name in fields)
+    def join_intervals(own_id: pa.Scalar, own_links: pa.ListScalar) -> tuple[list, list, list]:
+        columns = dict(zip(fields, (column.to_numpy() for column in own_links.values.flatten())))
+        source, version, shift, first, last = (columns[name] for name in _ALIGNMENT)
         votes = windows.overlap_counts(first, last, last.max() + 1)
         enough = np.flatnonzero(votes >= search.min_hashes)
         if not len(enough):
-            return [], []
+            return [], [], []
         low, high = np.searchsorted(enough, first), np.searchsorted(enough, last, "right")
         useful = (low < high) & (source < own_id.as_py())
         keys = [source[useful], version[useful], shift[useful]]
         alignments = windows.merge_intervals(keys, enough[low[useful]], enough[high[useful] - 1])
-        return alignments, windows.runs(votes == search.hashes)
+        scattered = enough[~windows.held_by_one_group(source, first, last, search.min_hashes)[enough]]
+        return alignments, windows.runs(votes == search.hashes), _paired_windows(columns, scattered, search.bands)
 
     # A set, so that repeated rows vote once. Its size is bounded by the length of one text.
-    gathered = links.groupBy(*KEY).agg(F.collect_set(F.struct("signature", *fields)).alias("links"))
+    gathered = links.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("links"))
     promising = gathered.where(F.size("links") >= search.min_hashes)
     joined = map_rows(promising, join_intervals, ["id", "links"], _CANDIDATES, KEY)
     return joined.where((F.size("alignments") > 0) | (F.size("unanimous") > 0))
 
 
+def _with_hidden_sources(candidates: DataFrame, pair_links: DataFrame) -> DataFrame:
+    """Add to each candidate's ``alignments`` those that the links of its paired windows give."""
+
+    def merge(own_links: pa.ListScalar) -> tuple[list]:
+        *keys, first, last = (column.to_numpy() for column in own_links.values.flatten())
+        return (windows.merge_intervals(keys, first, last),)
+
+    earlier = pair_links.where("source_id < id")
+    gathered = earlier.groupBy(*KEY).agg(F.collect_list(F.struct(*_ALIGNMENT)).alias("links"))
+    hidden = map_rows(gathered, merge, ["links"], f"hidden {_ALIGNMENTS}", KEY)
+    alignments = F.coalesce(F.concat("alignments", "hidden"), "alignments").alias("alignments")
+    return candidates.join(hidden, list(KEY), "left").select(*KEY, alignments, "unanimous")
+
+
+def _aligned_candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The documents that may repeat a passage, with all their ``alignments`` and their ``unanimous`` passages."""
+    # Growing the trees twice is cheaper than storing their windows, which outweigh the texts.
+    holders = _first_holders(_compact_windows(texts, search))
+    candidates = stage_table(_candidates(_links(_compact_windows(texts, search), holders), search)).frame
+    pairs = candidates.select(*KEY, F.inline("pairs"))
+    return _with_hidden_sources(candidates, _links(pairs, _first_holders(pairs)))
+
+
 def _source_blocks(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """For each candidate, the ``blocks`` of its sources' tokens that its alignments reach into."""
 
@@ -205,10 +257,7 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """The word ``spans``, which may overlap, of each document that has any."""
     texts = docs.select(*identity(), or_empty("text").cast("binary").alias("text"))
     with releasing_shuffles(docs.sparkSession):
-        # Growing the trees twice is cheaper than storing their windows, which outweigh the texts.
-        holders = _first_holders(_compact_windows(texts, search))
-        candidates = stage_table(_candidates(_links(_compact_windows(texts, search), holders), search))
-        holders.discard()
+        candidates = stage_result(lambda: _aligned_candidates(texts, search))
         verified = stage_table(_verified(texts, candidates.frame, search))
         candidates.discard()
 

@@ -1,13 +1,22 @@
 """Compact windows against sliding minima, and the cuts against listing every passage."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
 from hypothesis import given, strategies
 
 from spokewise.llm import queries
-from spokewise.llm.compact_windows import compact_windows, compare_passages, gram_hashes, merge_intervals, word_hashes
+from spokewise.llm.compact_windows import (
+    compact_windows,
+    compare_passages,
+    gram_hashes,
+    held_by_one_group,
+    merge_intervals,
+    overlapping_pairs,
+    word_hashes,
+)
 from spokewise.llm.substring_dedup import PassageSearch, cut_repeated_passages, repeated_passages
 from tests.llm.samples import documents, prose, split_words, text, with_extra_columns
 from tests.support import by_key, rows
@@ -78,6 +87,26 @@ def test_intervals_merge_only_under_one_key():
     assert merge_intervals([keys], firsts, lasts) == [(7, 0, 12), (7, 14, 15), (8, 3, 20)]
 
 
+_INTERVALS = strategies.lists(
+    strategies.tuples(strategies.integers(0, 2), strategies.integers(0, 20), strategies.integers(0, 8)), min_size=1
+).map(lambda drawn: np.array([(group, first, first + extent) for group, first, extent in drawn]).T)
+
+
+@given(_INTERVALS, strategies.integers(1, 4))
+def test_the_intervals_over_a_position_are_counted_group_by_group(intervals, count):
+    groups, firsts, lasts = intervals
+    most = [np.bincount(groups[(firsts <= at) & (at <= lasts)]).max(initial=0) for at in range(lasts.max() + 1)]
+    assert held_by_one_group(groups, firsts, lasts, count).tolist() == [held >= count for held in most]
+
+
+@given(_INTERVALS)
+def test_overlapping_intervals_of_a_group_are_paired_once(intervals):
+    groups, firsts, lasts = intervals
+    grouped = [[a, b] for a, b in combinations(range(len(groups)), 2) if groups[a] == groups[b]]
+    found = np.sort(overlapping_pairs(groups, firsts, lasts).T).tolist()
+    assert sorted(found) == [pair for pair in grouped if firsts[pair].max() <= lasts[pair].min()]
+
+
 def test_planted_passages_are_cut_and_shorter_ones_stay(spark, either_size):
     shared = prose(0, 160)
     edited = [*shared[:55], "changed", *shared[56:108], "added", *shared[108:]]
@@ -104,6 +133,19 @@ def test_a_repeat_is_found_although_others_hold_all_its_parts_first(spark):
     assert {doc_id: words for doc_id, words in removed.items() if words} == {51: set(range(60))}
 
 
+def test_near_repeats_are_found_although_others_hold_all_their_shingles_first(spark):
+    texts, repeats = {}, range(999, 40_000, 1000)
+    for repeat in repeats:
+        shared = prose(repeat, 60)
+        for at, doc_id in enumerate(range(repeat - 100, repeat - 47)):
+            texts[doc_id] = text(prose(doc_id, 50), shared[at : at + 8], prose(doc_id - 200, 50))
+        texts |= {repeat - 1: text(shared), repeat: text(shared[:30], ["changed"], shared[31:])}
+    found = repeated_passages(documents(spark, texts.items())).where("removed_words > 0")
+    sources = by_key(found.select("doc_id", "passages.source_id"))
+    assert all(doc_id in repeats and source == [doc_id - 1] for doc_id, source in sources.items())
+    assert len(sources) >= 0.95 * len(repeats)
+
+
 def test_at_full_similarity_exactly_the_exact_repeats_go(spark):
     random = Random(5)
     phrases = [prose(seed, random.randint(2, 9)) for seed in range(12)] + [["la"] * 9, ["tra", "la"] * 4]
