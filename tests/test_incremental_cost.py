@@ -41,16 +41,16 @@ def senders_per_join(monkeypatch):
 
 
 def shuffled_bytes(spark, action):
-    """The size of the shuffle files that an action writes, if Spark does not broadcast the history instead."""
-    folders = [Path(folder) for folder in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()]
+    """The bytes that an action shuffles, if Spark does not broadcast the history instead.
 
-    def files():
-        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
-
-    before = files()
+    They are read from the executor's counter, since any garbage collection may remove the files.
+    """
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         action()
-    return sum(file.stat().st_size for file in files() - before)
+    return written.getCount() - before
 
 
 def made_up_rides(spark, start, end):
