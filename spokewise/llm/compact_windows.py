@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Masks that keep the first 0 to 8 bytes of a little-endian number.
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+# The tokens of this many passages are laid side by side at a time.
+_PASSAGES_AT_ONCE = 4096
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
@@ -119,6 +122,11 @@ def overlap_counts(firsts: np.ndarray, lasts: np.ndarray, size: int) -> np.ndarr
     return np.cumsum(np.bincount(firsts, minlength=size + 1) - np.bincount(lasts + 1, minlength=size + 1))[:size]
 
 
+def around(places: np.ndarray, before: int, after: int, size: int) -> np.ndarray:
+    """For each position below ``size``, whether it is at most so far before or after one of the ``places``."""
+    return overlap_counts(np.maximum(places - before, 0), np.minimum(places + after, size - 1), size) > 0
+
+
 def held_by_one_group(groups: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, count: int) -> np.ndarray:
     """For each position up to the last, whether ``count`` closed intervals of a single group hold it."""
     size = int(lasts.max()) + 1
@@ -183,3 +191,28 @@ def compare_passages(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np
     together = firsts <= lasts
     shared = overlap_counts(firsts[together], lasts[together], passages)
     return shared / (2 * width - shared), np.sort(mine[together])
+
+
+def telling_tokens(uses: np.ndarray, starts: np.ndarray, width: int, slack: int) -> np.ndarray:
+    """The places of rare tokens, one of which every source of a passage at one of the ``starts`` must hold.
+
+    ``uses`` counts the possible sources of each token. A source lacks at most ``slack`` tokens of a passage, so it
+    holds one of the ``slack + 1`` rarest. What it shares also extends over ``width`` tokens, so it holds one outside
+    any shorter stretch. The set with fewer uses is taken: the second spares a common line that is just too short.
+    """
+    possible = agreements(uses > 0, True, width) >= width - slack
+    chosen = np.zeros(len(uses), bool)
+    for first, last in runs(possible):
+        wanted = starts[starts.searchsorted(first) : starts.searchsorted(last, "right")] - first
+        if not len(wanted):
+            continue
+        costs = uses[first : last + width]
+        ranks = sliding_window_view(costs.argsort(kind="stable").argsort(), width)
+        rarest, outside = np.zeros(len(costs), bool), np.ones(len(costs), bool)
+        for some in np.split(wanted, range(_PASSAGES_AT_ONCE, len(wanted), _PASSAGES_AT_ONCE)):
+            rarest[some[:, None] + ranks[some].argpartition(slack)[:, : slack + 1]] = True
+        so_far = np.append(0, costs.cumsum())
+        stretch = (so_far[width - 1 :] - so_far[: len(so_far) - width + 1]).argmax()
+        outside[stretch : stretch + width - 1] = False
+        chosen[first : last + width] |= outside if costs[outside].sum() < costs[rarest].sum() else rarest
+    return np.flatnonzero(chosen & (uses > 0))

@@ -12,9 +12,12 @@ The search follows Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale
    paired, and each pair is linked to the first passage that has both signatures.
 5. Each passage is verified against the passages that its links align it with.
 6. Passages that are linked under every hash function, yet equal none of their partners, are grouped by content.
+7. Passages that passed step 3 but not step 5 are tried against the other holders of their rarest shingles, in
+   growing batches, until one verifies or none is left. Copies of a source count once.
 
 Step 6 makes sure that exact repeats are found whatever else shares their words. A near repeat at the threshold
-passes step 3 about 99 times in 100, and is missed if its source is first in none of its windows and pairs.
+collides with its source under enough hash functions about 99 times in 100. That source is then either the first
+holder of one of those windows, or has passed step 3 itself, which puts it among the holders of step 7.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 from spokewise.llm import compact_windows as windows
 from spokewise.llm.corpus import KEY, WORD, count_matches, identity, or_empty, whole_row
 from spokewise.llm.tasks import map_rows, portions, rowwise
-from spokewise.plans.joins import hot_among, salted_join
+from spokewise.plans.joins import cut_to, hot_among, hot_keys, join_many, lookup, salted_join
 from spokewise.plans.settings import releasing_shuffles
 from spokewise.plans.staging import Staged, stage_result, stage_table
 
@@ -39,21 +43,28 @@ from spokewise.plans.staging import Staged, stage_result, stage_table
 _BLOCK_TOKENS = 128
 # Texts are joined up to about this many bytes, so that array operations are neither tiny nor out of cache.
 _BYTES_AT_ONCE = 2**21
+# So many holders of a shingle are tried first, and so many times more with each further batch.
+_BATCH_GROWTH = 16
 
 _SOURCE = ("source_id", "source_version")
 _ALIGNMENT = (*_SOURCE, "shift", "first", "last")
+_EXCERPT = (*KEY, "offset")
+_SOURCE_EXCERPT = (*_SOURCE, "source_offset")
 _WINDOWS = "id long, version long, signature long, center int, first int, last int"
 _ALIGNMENTS = "array<struct<source_id long, source_version long, shift int, first int, last int>>"
 _CANDIDATES = f"""
     alignments {_ALIGNMENTS},
+    linked array<struct<first int, last int>>,
     unanimous array<struct<first int, last int>>,
     pairs array<struct<signature long, center int, first int, last int>>
 """
 _BLOCKS = "cut array<struct<block long, tokens binary>>"
-_VERIFIED = """
-    spans array<struct<start int, end int, source_id long, similarity double>>,
-    open_starts array<int>, open_hashes array<long>
+_SPANS = "spans array<struct<start int, end int, source_id long, similarity double>>"
+_VERIFIED = f"""
+    {_SPANS}, open_starts array<int>, open_hashes array<long>,
+    excerpts array<struct<offset int, tokens array<long>, offered array<int>, waiting array<int>>>
 """
+_PROBES = "waiting array<int>, probes array<struct<center int, signature long, uses long>>"
 _PASSAGES = "array<struct<start int, end int, n_words int, source_id long, similarity double>>"
 
 
@@ -82,6 +93,16 @@ class PassageSearch:
         """The shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """The most shingles of a passage that its source may lack."""
+        return max(lost for lost in range(self.width) if (self.width - lost) / (self.width + lost) >= self.similarity)
+
+    @property
+    def margin(self) -> int:
+        """So many passages on either side of a similar one settle whether ``min_words`` words are shared."""
+        return 2 * self.slack
+
     @property
     def bands(self) -> int:
         """The hash functions are dealt into so many bands that two of any ``min_hashes`` share one."""
@@ -149,31 +170,32 @@ def _paired_windows(links: dict[str, np.ndarray], passages: np.ndarray, bands: i
 def _candidates(links: DataFrame, search: PassageSearch) -> DataFrame:
     """The interval join of each document's links.
 
-    ``alignments`` are the runs of passages with enough links that one shift maps into one earlier
-    document. ``unanimous`` are the runs of passages that are linked under every hash function. ``pairs``
+    ``linked`` are the runs of passages with enough links, and ``alignments`` those that one shift maps into one
+    earlier document. ``unanimous`` are the runs of passages that are linked under every hash function. ``pairs``
     are the joint windows of the passages that have enough links, but not to any single document.
     """
     fields = ("signature", "center", *_ALIGNMENT)
 
-    def join_intervals(own_id: pa.Scalar, own_links: pa.ListScalar) -> tuple[list, list, list]:
+    def join_intervals(own_id: pa.Scalar, own_links: pa.ListScalar) -> tuple[list, list, list, list]:
         columns = dict(zip(fields, (column.to_numpy() for column in own_links.values.flatten())))
         source, version, shift, first, last = (columns[name] for name in _ALIGNMENT)
         votes = windows.overlap_counts(first, last, last.max() + 1)
         enough = np.flatnonzero(votes >= search.min_hashes)
         if not len(enough):
-            return [], [], []
+            return [], [], [], []
         low, high = np.searchsorted(enough, first), np.searchsorted(enough, last, "right")
         useful = (low < high) & (source < own_id.as_py())
         keys = [source[useful], version[useful], shift[useful]]
         alignments = windows.merge_intervals(keys, enough[low[useful]], enough[high[useful] - 1])
         scattered = enough[~windows.held_by_one_group(source, first, last, search.min_hashes)[enough]]
-        return alignments, windows.runs(votes == search.hashes), _paired_windows(columns, scattered, search.bands)
+        linked, unanimous = windows.runs(votes >= search.min_hashes), windows.runs(votes == search.hashes)
+        return alignments, linked, unanimous, _paired_windows(columns, scattered, search.bands)
 
     # A set, so that repeated rows vote once. Its size is bounded by the length of one text.
     gathered = links.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("links"))
     promising = gathered.where(F.size("links") >= search.min_hashes)
     joined = map_rows(promising, join_intervals, ["id", "links"], _CANDIDATES, KEY)
-    return joined.where((F.size("alignments") > 0) | (F.size("unanimous") > 0))
+    return joined.where(F.size("linked") > 0)
 
 
 def _with_hidden_sources(candidates: DataFrame, pair_links: DataFrame) -> DataFrame:
@@ -187,11 +209,11 @@ def _with_hidden_sources(candidates: DataFrame, pair_links: DataFrame) -> DataFr
     gathered = earlier.groupBy(*KEY).agg(F.collect_list(F.struct(*_ALIGNMENT)).alias("links"))
     hidden = map_rows(gathered, merge, ["links"], f"hidden {_ALIGNMENTS}", KEY)
     alignments = F.coalesce(F.concat("alignments", "hidden"), "alignments").alias("alignments")
-    return candidates.join(hidden, list(KEY), "left").select(*KEY, alignments, "unanimous")
+    return candidates.join(hidden, list(KEY), "left").select(*KEY, alignments, "linked", "unanimous")
 
 
 def _aligned_candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The documents that may repeat a passage, with all their ``alignments`` and their ``unanimous`` passages."""
+    """The documents that may repeat a passage, with all their ``alignments``, ``linked`` and ``unanimous`` runs."""
     # Growing the trees twice is cheaper than storing their windows, which outweigh the texts.
     holders = _first_holders(_compact_windows(texts, search))
     candidates = stage_table(_candidates(_links(_compact_windows(texts, search), holders), search)).frame
@@ -224,33 +246,158 @@ def _aligned_tokens(blocks: dict[tuple, bytes], source: list[int], start: int, s
     return np.frombuffer(padded, np.uint32)[start % _BLOCK_TOKENS :][:size]
 
 
+def _matches(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, int, int, float]]:
+    """The repeats in two aligned token runs: first and last passage, start and end in words, and best similarity."""
+    similarity, shared = windows.compare_passages(own, other, search.width)
+    for low, high in windows.runs(similarity >= search.similarity):
+        inside = shared[np.searchsorted(shared, low) : np.searchsorted(shared, high + search.width)]
+        start, end = int(inside[0]), int(inside[-1]) + search.shingle_words
+        if end - start >= search.min_words:
+            yield low, high, start, end, float(similarity[low : high + 1].max())
+
+
+def _excerpts(tokens: np.ndarray, is_novel: np.ndarray, is_waiting: np.ndarray, width: int, margin: int) -> list[tuple]:
+    """The stretches of a text around its novel passages.
+
+    Each has its offset and tokens, the places of the tokens that it offers to later documents, which leave out
+    its repeats of itself, and the starts of the passages that are waiting for a source.
+    """
+    found = []
+    for first, last in windows.runs(windows.around(np.flatnonzero(is_novel), margin, margin, len(tokens) - width + 1)):
+        own = tokens[first : last + width]
+        _, distinct = np.unique(windows.gram_hashes(own, width), return_index=True)
+        flags = windows.around(distinct, 0, width - 1, len(own)), is_waiting[first : last + 1]
+        found.append((first, own.view(np.int64), *(np.flatnonzero(flag).astype(np.int32) for flag in flags)))
+    return found
+
+
 def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per candidate: the confirmed ``spans`` of words, and the unanimous passages that equal no partner."""
-    width = search.width
+    """Per candidate: the confirmed ``spans`` of words, and the linked passages that are novel, or equal no partner.
+
+    All of those lie in its ``excerpts``, and the unanimous ones are also given by start and hash.
+    """
+    width, margin = search.width, search.margin
 
-    def verify(text: pa.Scalar, alignments: pa.Scalar, unanimous: pa.Scalar, received: pa.Scalar) -> tuple:
+    def verify(text: pa.Scalar, *evidence: pa.Scalar) -> tuple:
+        alignments, linked, unanimous, received = (map(dict.values, column.as_py() or []) for column in evidence)
         tokens = search.tokens(text.as_py())
-        blocks = {tuple(place): data for *place, data in map(dict.values, received.as_py() or [])}
-        spans, is_open = [], np.zeros(len(tokens), bool)
-        for first, last in map(dict.values, unanimous.as_py()):
-            is_open[first : last + 1] = True
-        for *source, shift, first, last in map(dict.values, alignments.as_py()):
+        blocks = {tuple(place): data for *place, data in received}
+        spans, (is_novel, is_unanimous, is_matched) = [], np.zeros((3, len(tokens)), bool)
+        for flags, ranges in ((is_novel, linked), (is_unanimous, unanimous)):
+            for first, last in ranges:
+                flags[first : last + 1] = True
+        for *source, shift, first, last in alignments:
             own = windows.shortened(tokens[first : last + width])
             other = _aligned_tokens(blocks, source, first + shift, len(own))
-            is_open[first : last + 1] &= windows.agreements(own, other, width) < width
-            similarity, shared = windows.compare_passages(own, other, width)
-            for low, high in windows.runs(similarity >= search.similarity):
-                inside = shared[np.searchsorted(shared, low) : np.searchsorted(shared, high + width)]
-                start, end = first + int(inside[0]), first + int(inside[-1]) + search.shingle_words
-                if end - start >= search.min_words:
-                    spans.append((start, end, source[0], float(similarity[low : high + 1].max())))
-        starts = np.flatnonzero(is_open).astype(np.int32)
+            is_novel[first : last + 1] &= windows.agreements(own, other, width) < width
+            for low, high, start, end, similarity in _matches(own, other, search):
+                is_matched[first + low : first + high + 1] = True
+                spans.append((first + start, first + end, source[0], similarity))
+        starts = np.flatnonzero(is_novel & is_unanimous).astype(np.int32)
         hashes = windows.gram_hashes(tokens, width)[starts] if len(starts) else tokens[:0]
-        return spans, starts, hashes.view(np.int64)
+        return spans, starts, hashes.view(np.int64), _excerpts(tokens, is_novel, is_novel & ~is_matched, width, margin)
 
     single = texts.dropDuplicates(list(KEY))
     evidence = single.join(candidates, list(KEY)).join(_source_blocks(single, candidates, search), list(KEY), "left")
-    return map_rows(evidence, verify, ["text", "alignments", "unanimous", "blocks"], _VERIFIED, KEY)
+    return map_rows(evidence, verify, ["text", "alignments", "linked", "unanimous", "blocks"], _VERIFIED, KEY)
+
+
+def _offered_shingles(excerpts: DataFrame) -> DataFrame:
+    """The ``signature`` and place of the shingles in the first of all equal excerpts, and the ``last_id`` of those."""
+    first = F.min(F.struct(*(F.col(name).alias(f"source_{name}") for name in _EXCERPT)))
+    copies = excerpts.groupBy("tokens", "offered").agg(first.alias("first"), F.max("id").alias("last_id"))
+    places = stage_table(copies).frame.withColumn("source_center", F.explode("offered"))
+    return places.selectExpr("first.*", "source_center", "tokens[source_center] AS signature", "last_id")
+
+
+def _first_probes(excerpts: DataFrame, offered: DataFrame, search: PassageSearch) -> DataFrame:
+    """The excerpts whose ``waiting`` passages may have a source, with the ``probes``: shingles that lead to all."""
+    width, slack = search.width, search.slack
+
+    def choose(size: pa.Scalar, waiting: pa.ListScalar, known: pa.ListScalar) -> tuple:
+        centers, *values = (column.to_numpy() for column in known.values.flatten())
+        starts, shingles = waiting.values.to_numpy(), np.zeros((2, size.as_py()), np.int64)
+        shingles[:, centers] = values
+        chosen = windows.telling_tokens(shingles[1], starts, width, slack)
+        return starts, list(zip(chosen.tolist(), *shingles[:, chosen].tolist()))
+
+    tallies = F.min("source_id").alias("first_id"), F.max("last_id").alias("last_id"), F.count("*").alias("uses")
+    counted = stage_table(offered.groupBy("signature").agg(*tallies).where("first_id < last_id").drop("last_id"))
+    asking = excerpts.where(F.size("waiting") > 0)
+    shingles = asking.select(*_EXCERPT, F.posexplode("tokens").alias("center", "signature"))
+    known = salted_join(shingles, counted.frame, ["signature"]).where("first_id < id")
+    gathered = known.groupBy(*_EXCERPT).agg(F.collect_list(F.struct("center", "signature", "uses")).alias("known"))
+    sized = asking.select(*_EXCERPT, F.size("tokens").alias("size"), "waiting")
+    hopeful = sized.join(gathered.where(F.size("known") >= width - slack), list(_EXCERPT))
+    return map_rows(hopeful, choose, ["size", "waiting", "known"], _PROBES, _EXCERPT).where(F.size("probes") > 0)
+
+
+def _tried(asking: DataFrame, holders: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Verify excerpts against some holders of their probes, for ``spans`` of words and the ``matched`` passages."""
+
+    def verify(place: pa.StructScalar, own: pa.ListScalar, other: pa.ListScalar) -> tuple[list, list]:
+        offset, first, source_id = place.as_py().values()
+        found, at = list(_matches(own.values.to_numpy(), other.values.to_numpy(), search)), offset + first
+        spans = [(at + start, at + end, source_id, similarity) for _, _, start, end, similarity in found]
+        return spans, [(first + low, first + high) for low, high, *_ in found]
+
+    probes = stage_table(asking.select(*_EXCERPT, F.inline("probes")).drop("uses"))
+    met = join_many(holders, probes, ["signature"]).where("source_id < id")
+    shifts = met.groupBy(*_EXCERPT, *_SOURCE_EXCERPT, F.expr("source_center - center").alias("shift"))
+    reach = search.width + 2 * search.margin
+    aligned = stage_table(shifts.agg((F.min("center") - reach).alias("low"), (F.max("center") + reach).alias("high")))
+    both, first = aligned.frame, F.greatest("low", -F.col("shift"), F.lit(0))
+    for name, key, shift in (("own", _EXCERPT, 0), ("other", _SOURCE_EXCERPT, F.col("shift"))):
+        tokens = cut_to(excerpts.select(*_EXCERPT, "tokens").toDF(*key, "tokens"), aligned.select(*key))
+        run = F.slice("tokens", first + shift + 1, F.col("high") - first)
+        both = salted_join(both, tokens, key, hot=hot_keys(aligned.frame, key)).withColumn(name, run).drop("tokens")
+    size = F.least(F.size("own"), F.size("other"))
+    place = F.struct("offset", first.alias("first"), "source_id").alias("place")
+    runs = [F.slice(name, 1, size).alias(name) for name in ("own", "other")]
+    compared = both.where(size >= search.width).select(*_EXCERPT, place, *runs)
+    outputs = f"{_SPANS}, matched array<struct<first int, last int>>"
+    found = map_rows(compared, verify, ["place", "own", "other"], outputs, _EXCERPT).where(F.size("spans") > 0)
+    return found.groupBy(*_EXCERPT).agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "matched")))
+
+
+def _probes_left(asking: DataFrame, found: DataFrame, tried: int, search: PassageSearch) -> DataFrame:
+    """The passages that are still ``waiting``, with the ``probes`` near them that have more holders than ``tried``."""
+    width, margin = search.width, search.margin
+
+    def narrow(waiting: pa.ListScalar, probes: pa.ListScalar, matched: pa.Scalar) -> tuple:
+        starts = waiting.values.to_numpy()
+        if matched.is_valid:
+            first, last = (column.to_numpy() for column in matched.values.flatten())
+            starts = starts[windows.overlap_counts(first, last, max(last.max(), starts[-1]) + 1)[starts] == 0]
+        center, signature, uses = (column.to_numpy() for column in probes.values.flatten())
+        is_near = starts.searchsorted(center - width - margin, "right") < starts.searchsorted(center + margin, "right")
+        return starts, list(zip(*(column[is_near & (uses > tried)].tolist() for column in (center, signature, uses))))
+
+    unfinished = asking.where(F.array_max("probes.uses") > tried).join(found, list(_EXCERPT), "left")
+    return map_rows(unfinished, narrow, ["waiting", "probes", "matched"], _PROBES, _EXCERPT).where(F.size("probes") > 0)
+
+
+def _later_spans(verified: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``spans`` that the other holders give to the passages that failed against the first ones."""
+    excerpts = verified.select(*KEY, F.inline("excerpts"))
+    offered = _offered_shingles(excerpts)
+    asking = stage_result(partial(_first_probes, excerpts, offered, search))
+    spans = verified.select(*KEY, "spans").limit(0)
+    if not asking.rows:
+        return spans
+
+    # Holders draw their turn by lot, so that those of a common shingle need not be sorted in one task.
+    lot = F.shiftrightunsigned(F.xxhash64(*_SOURCE_EXCERPT), 32) / 2**32
+    probed = stage_table(asking.frame.select(F.inline("probes")).select("signature", "uses").distinct())
+    queued = lookup(offered, probed, ["signature"]).withColumn("turn", F.floor(lot * F.col("uses")))
+    holders, tried = stage_table(queued.drop("uses", "last_id")).frame, 0
+    while asking.rows:
+        start, tried = tried, max(tried, 1) * _BATCH_GROWTH
+        batch = holders.where(F.col("turn").between(start, tried - 1))
+        found = stage_result(partial(_tried, asking.frame, batch, excerpts, search)).frame
+        asking = stage_table(_probes_left(asking.frame, found, tried, search))
+        spans = spans.unionByName(found.select(*KEY, "spans"))
+    return spans
 
 
 def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -260,17 +407,20 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
         candidates = stage_result(lambda: _aligned_candidates(texts, search))
         verified = stage_table(_verified(texts, candidates.frame, search))
         candidates.discard()
+        later = stage_result(lambda: _later_spans(verified.frame, search))
 
         passages = F.arrays_zip(F.col("open_starts").alias("center"), F.col("open_hashes").alias("signature"))
         still_open = verified.frame.select(*KEY, F.inline(passages))
         holders = _first_holders(still_open)
         equal = _links(still_open, holders).where("source_id < id")
         exact = ("center AS start", f"center + {search.min_words} AS end", "source_id", "1D AS similarity")
-        spans = verified.frame.select(*KEY, F.inline("spans")).unionByName(equal.selectExpr(*KEY, *exact))
+        compared = verified.frame.select(*KEY, "spans").unionByName(later.frame)
+        spans = compared.select(*KEY, F.inline("spans")).unionByName(equal.selectExpr(*KEY, *exact))
         gathered = F.collect_list(F.struct("start", "end", "source_id", "similarity"))
         found = stage_table(spans.groupBy(*KEY).agg(F.sort_array(gathered).alias("spans")))
     holders.discard()
     verified.discard()
+    later.discard()
     return found.frame
 
 

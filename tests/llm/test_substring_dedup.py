@@ -146,6 +146,50 @@ def test_near_repeats_are_found_although_others_hold_all_their_shingles_first(sp
     assert len(sources) >= 0.95 * len(repeats)
 
 
+def changed(words, *places):
+    """A made-up version of a passage, with other words in some places."""
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def cut_sources(spark, texts):
+    """The sources of the passages of each document that loses any."""
+    found = repeated_passages(documents(spark, texts.items())).where("removed_words > 0")
+    return by_key(found.select("doc_id", "passages.source_id"))
+
+
+def test_a_looser_first_version_does_not_hide_the_source(spark, either_size):
+    looser, close = {}, {}
+    for first in range(0, 300, 3):
+        words = prose(first, 50)
+        looser[first] = text(words)
+        close |= {first + 1: text(changed(words, 15)), first + 2: text(changed(words, 15, 35))}
+    alone, found = cut_sources(spark, close), cut_sources(spark, looser | close)
+    assert len(found) >= len(alone) >= 95
+    assert alone.items() <= found.items()
+    assert all(doc_id in close and source == [doc_id - 1] for doc_id, source in found.items())
+
+
+def test_variants_find_an_original_that_comes_after_many_looser_versions(spark):
+    words = prose(7, 50)
+    looser = {number: text(words[:1], [f"a{number}"], words[2:48], [f"b{number}"], words[49:]) for number in range(300)}
+    close = {500: text(words)} | {500 + at: text(changed(words, at)) for at in range(6, 44, 2)}
+    alone, found = cut_sources(spark, close), cut_sources(spark, looser | close)
+    assert len(found) >= len(alone) >= 18
+    assert alone.items() <= found.items()
+    assert all(doc_id > 500 and source == [500] for doc_id, source in found.items())
+
+
+def test_a_first_holder_that_shares_too_few_words_does_not_end_the_search(spark):
+    shorter, close = {}, {}
+    for first in range(0, 120, 3):
+        words = prose(first, 50)
+        shorter[first] = text(changed(words, 49))
+        close |= {first + 1: text(changed(words, 25)), first + 2: text(words)}
+    alone, found = cut_sources(spark, close), cut_sources(spark, shorter | close)
+    assert len(found) >= len(alone) >= 38
+    assert alone.items() <= found.items()
+
+
 def test_at_full_similarity_exactly_the_exact_repeats_go(spark):
     random = Random(5)
     phrases = [prose(seed, random.randint(2, 9)) for seed in range(12)] + [["la"] * 9, ["tra", "la"] * 4]
