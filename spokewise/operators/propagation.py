@@ -68,8 +68,9 @@ class Adjacency:
         return self.edges.is_small and searches * self.edges.rows <= 4 * task_rows(self._table.sparkSession)
 
     def by_vertex(self, state: DataFrame) -> DataFrame:
-        """Partition a state by the messages that its rows can cause; Spark would go by their bytes."""
-        tasks = max(math.ceil(2 * self.edges.rows / task_rows(state.sparkSession)), 1)
+        """Partition a state over all cores, and further by the messages it can cause; Spark would go by bytes."""
+        spark = state.sparkSession
+        tasks = max(math.ceil(2 * self.edges.rows / task_rows(spark)), spark.sparkContext.defaultParallelism)
         return state.repartition(tasks, "id") if self.edges.is_small else state
 
     def out_edges(self, senders: Staged, lanes: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from spokewise.operators.propagation import Adjacency
 from spokewise.plans import staging
 from spokewise.queries import estimates, files, followers, neighbors, stations, traffic
 
@@ -38,6 +39,12 @@ def test_the_anchor_reaches_the_scan(plan_of):
     assert "Or(EqualTo(start_station_id,JC013),EqualTo(end_station_id,JC013))" in pushed
 
 
+def test_the_state_of_a_small_graph_is_spread_over_all_cores(spark):
+    with Adjacency(spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")) as adjacency:
+        state = adjacency.by_vertex(spark.range(1000, numPartitions=1))
+        assert state.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_each_line_is_parsed_once(plan_of):
     plan = plan_of(files.preview_rides)
     assert plan.count("from_csv(") == 1
