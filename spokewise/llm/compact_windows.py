@@ -18,6 +18,8 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # The tokens of this many passages are laid side by side at a time.
 _PASSAGES_AT_ONCE = 4096
+# So many tokens are paired with all their equals in another run at a time.
+_TOKENS_AT_ONCE = 256
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
@@ -193,26 +195,64 @@ def compare_passages(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np
     return shared / (2 * width - shared), np.sort(mine[together])
 
 
+def likely_shifts(own: np.ndarray, other: np.ndarray, width: int) -> list[int]:
+    """The shifts that lay a token of one run on an equal one of the other, those that align most first.
+
+    Passages in which the other run repeats itself are left out, since they would only give the same matches again.
+    """
+    _, distinct = np.unique(gram_hashes(other.view(np.uint64), width), return_index=True)
+    (places,) = around(distinct, 0, width - 1, len(other)).nonzero()
+    places, votes = places[other[places].argsort()], np.zeros(len(own) + len(other) + 1, np.int64)
+    lows, highs = (other[places].searchsorted(own, side) for side in ("left", "right"))
+    for start in range(0, len(own), _TOKENS_AT_ONCE):
+        some = np.arange(start, min(start + _TOKENS_AT_ONCE, len(own)))
+        counts = highs[some] - lows[some]
+        equal = places[(highs[some] - counts.cumsum()).repeat(counts) + np.arange(counts.sum())]
+        np.add.at(votes, equal - some.repeat(counts) + len(own), 1)
+    (voted,) = votes.nonzero()
+    # Of equally good shifts the outermost come first, then others a passage apart, so a few cover a repetitive run.
+    is_inner = (votes[voted - 1] == votes[voted]) & (votes[voted + 1] == votes[voted])
+    return (voted[np.lexsort([voted % width, is_inner, -votes[voted]])] - len(own)).tolist()
+
+
+def within_reach(is_held: np.ndarray, starts: np.ndarray, width: int, slack: int) -> np.ndarray:
+    """Those ``starts`` whose passage could be cut whole by a source that holds just the flagged tokens.
+
+    It may lack ``slack`` tokens of the passage. A cut begins and ends with a shared token, so the source also has to
+    hold one of the ``slack + 1`` from either end of the passage outwards.
+    """
+    so_far = np.concatenate([np.zeros(slack + 1, bool), is_held, np.zeros(slack, bool)]).cumsum()
+    first, last = starts + slack, starts + slack + width - 1
+    has_ends = (so_far[first + 1] > so_far[first - slack]) & (so_far[last + slack + 1] > so_far[last])
+    return starts[has_ends & (so_far[last + 1] - so_far[first] >= width - slack)]
+
+
+def holding_any(starts: np.ndarray, length: int, places: np.ndarray) -> np.ndarray:
+    """Those ``starts`` whose ``length`` successive positions include one of some ascending ``places``."""
+    return starts[places.searchsorted(starts) < places.searchsorted(starts + length)]
+
+
 def telling_tokens(uses: np.ndarray, starts: np.ndarray, width: int, slack: int) -> np.ndarray:
-    """The places of rare tokens, one of which every source of a passage at one of the ``starts`` must hold.
+    """The places of rare tokens, one of which a source must hold to cut a whole passage at one of the ``starts``.
 
     ``uses`` counts the possible sources of each token. A source lacks at most ``slack`` tokens of a passage, so it
-    holds one of the ``slack + 1`` rarest. What it shares also extends over ``width`` tokens, so it holds one outside
-    any shorter stretch. The set with fewer uses is taken: the second spares a common line that is just too short.
+    holds one of the ``slack + 1`` rarest. A cut also ends with a shared token, so a source that lacks the token at
+    either end of the passage is similar to the next passage on that side too, for up to ``slack`` steps. Each passage
+    takes the proof with the fewest uses. That spares a common line that is just too short, and the rim of a common
+    passage that is cut already.
     """
-    possible = agreements(uses > 0, True, width) >= width - slack
-    chosen = np.zeros(len(uses), bool)
-    for first, last in runs(possible):
-        wanted = starts[starts.searchsorted(first) : starts.searchsorted(last, "right")] - first
-        if not len(wanted):
-            continue
-        costs = uses[first : last + width]
-        ranks = sliding_window_view(costs.argsort(kind="stable").argsort(), width)
-        rarest, outside = np.zeros(len(costs), bool), np.ones(len(costs), bool)
-        for some in np.split(wanted, range(_PASSAGES_AT_ONCE, len(wanted), _PASSAGES_AT_ONCE)):
-            rarest[some[:, None] + ranks[some].argpartition(slack)[:, : slack + 1]] = True
-        so_far = np.append(0, costs.cumsum())
-        stretch = (so_far[width - 1 :] - so_far[: len(so_far) - width + 1]).argmax()
-        outside[stretch : stretch + width - 1] = False
-        chosen[first : last + width] |= outside if costs[outside].sum() < costs[rarest].sum() else rarest
-    return np.flatnonzero(chosen & (uses > 0))
+    costs, steps = np.pad(uses, slack), np.arange(slack + 1)
+    # Ties go to the roundest place, so that overlapping passages agree on their choice.
+    places, chosen = np.arange(len(costs)), np.zeros(len(costs), bool)
+    ranks = sliding_window_view(np.lexsort([-(places & -places), costs]).argsort(), width)
+    for some in np.split(starts + slack, range(_PASSAGES_AT_ONCE, len(starts), _PASSAGES_AT_ONCE)):
+        passages = some[:, None, None] + np.stack([-steps, steps])
+        near, ends = np.unique(passages), passages + np.array([[0], [width - 1]])
+        rarest = near[:, None] + ranks[near].argpartition(slack)[:, : slack + 1]
+        entries, totals = near.searchsorted(passages), np.zeros((len(some), 2, slack + 2), np.int64)
+        totals[..., 1:] = costs[ends].cumsum(axis=2)
+        totals[..., :-1] += costs[rarest].sum(axis=1)[entries]
+        side, moved = np.divmod(totals.reshape(len(some), -1).argmin(axis=1), slack + 2)
+        best = np.arange(len(some)), side
+        chosen[ends[best][steps < moved[:, None]]] = chosen[rarest[entries[best][steps == moved[:, None]]]] = True
+    return np.flatnonzero(chosen & (costs > 0)) - slack

@@ -12,8 +12,8 @@ The search follows Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale
    paired, and each pair is linked to the first passage that has both signatures.
 5. Each passage is verified against the passages that its links align it with.
 6. Passages that are linked under every hash function, yet equal none of their partners, are grouped by content.
-7. Passages that passed step 3 but not step 5 are tried against the other holders of their rarest shingles, in
-   growing batches, until one verifies or none is left. Copies of a source count once.
+7. Passages that passed step 3 but still have uncut words are tried against the other holders of their rarest
+   shingles, in growing batches, until they are cut whole or no holder is left. Copies of a source count once.
 
 Step 6 makes sure that exact repeats are found whatever else shares their words. A near repeat at the threshold
 collides with its source under enough hash functions about 99 times in 100. That source is then either the first
@@ -25,7 +25,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +61,12 @@ _CANDIDATES = f"""
 _BLOCKS = "cut array<struct<block long, tokens binary>>"
 _SPANS = "spans array<struct<start int, end int, source_id long, similarity double>>"
 _VERIFIED = f"""
-    {_SPANS}, open_starts array<int>, open_hashes array<long>,
-    excerpts array<struct<offset int, tokens array<long>, offered array<int>, waiting array<int>>>
+    {_SPANS},
+    excerpts array<struct<
+        offset int, tokens array<long>, waiting array<int>, uncut array<int>,
+        open_starts array<int>, open_hashes array<long>>>
 """
-_PROBES = "waiting array<int>, probes array<struct<center int, signature long, uses long>>"
+_PROBES = "waiting array<int>, uncut array<int>, probes array<struct<signature long, uses long>>"
 _PASSAGES = "array<struct<start int, end int, n_words int, source_id long, similarity double>>"
 
 
@@ -256,133 +258,161 @@ def _matches(own: np.ndarray, other: np.ndarray, search: PassageSearch) -> Itera
             yield low, high, start, end, float(similarity[low : high + 1].max())
 
 
-def _excerpts(tokens: np.ndarray, is_novel: np.ndarray, is_waiting: np.ndarray, width: int, margin: int) -> list[tuple]:
-    """The stretches of a text around its novel passages.
+def _excerpts(tokens: np.ndarray, flags: np.ndarray, search: PassageSearch) -> Iterator[tuple]:
+    """The stretches of a text around its novel passages, given the novel, unanimous and matched ones and the cut words.
 
-    Each has its offset and tokens, the places of the tokens that it offers to later documents, which leave out
-    its repeats of itself, and the starts of the passages that are waiting for a source.
+    Each has its offset and tokens, the starts of the passages that are waiting for a source, the places of its uncut
+    words, and the starts in the whole text and the hashes of the novel passages that are unanimous.
     """
-    found = []
-    for first, last in windows.runs(windows.around(np.flatnonzero(is_novel), margin, margin, len(tokens) - width + 1)):
-        own = tokens[first : last + width]
-        _, distinct = np.unique(windows.gram_hashes(own, width), return_index=True)
-        flags = windows.around(distinct, 0, width - 1, len(own)), is_waiting[first : last + 1]
-        found.append((first, own.view(np.int64), *(np.flatnonzero(flag).astype(np.int32) for flag in flags)))
-    return found
+    width, slack, margin = search.width, search.slack, search.margin
+    for first, last in windows.runs(windows.around(np.flatnonzero(flags[0]), margin, margin, len(tokens) - width + 1)):
+        own, (is_novel, is_unanimous, is_matched, _) = tokens[first : last + width], flags[:, first : last + 1]
+        (uncut,) = (~flags[-1, first : last + search.min_words]).nonzero()
+        # A match is trimmed to its shared words, so the passage that it cuts whole may lie beside the one it was for.
+        (unmatched,) = windows.around(np.flatnonzero(is_novel & ~is_matched), slack, slack, len(is_novel)).nonzero()
+        (unanimous,) = (is_novel & is_unanimous).nonzero()
+        hashes = windows.gram_hashes(own, width)[unanimous] if len(unanimous) else own[:0]
+        places = windows.holding_any(unmatched, search.min_words, uncut), uncut, first + unanimous
+        yield first, own.view(np.int64), *(some.astype(np.int32) for some in places), hashes.view(np.int64)
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per candidate: the confirmed ``spans`` of words, and the linked passages that are novel, or equal no partner.
+    """Per candidate: the confirmed ``spans`` of words, and ``excerpts`` around its novel passages.
 
-    All of those lie in its ``excerpts``, and the unanimous ones are also given by start and hash.
+    A linked passage is novel if it equals no partner.
     """
-    width, margin = search.width, search.margin
+    width = search.width
 
     def verify(text: pa.Scalar, *evidence: pa.Scalar) -> tuple:
         alignments, linked, unanimous, received = (map(dict.values, column.as_py() or []) for column in evidence)
         tokens = search.tokens(text.as_py())
         blocks = {tuple(place): data for *place, data in received}
-        spans, (is_novel, is_unanimous, is_matched) = [], np.zeros((3, len(tokens)), bool)
-        for flags, ranges in ((is_novel, linked), (is_unanimous, unanimous)):
+        spans, flags = [], np.zeros((4, len(tokens) + search.shingle_words), bool)
+        is_novel, is_unanimous, is_matched, is_cut = flags
+        for marks, ranges in ((is_novel, linked), (is_unanimous, unanimous)):
             for first, last in ranges:
-                flags[first : last + 1] = True
+                marks[first : last + 1] = True
         for *source, shift, first, last in alignments:
             own = windows.shortened(tokens[first : last + width])
             other = _aligned_tokens(blocks, source, first + shift, len(own))
             is_novel[first : last + 1] &= windows.agreements(own, other, width) < width
             for low, high, start, end, similarity in _matches(own, other, search):
-                is_matched[first + low : first + high + 1] = True
+                is_matched[first + low : first + high + 1] = is_cut[first + start : first + end] = True
                 spans.append((first + start, first + end, source[0], similarity))
-        starts = np.flatnonzero(is_novel & is_unanimous).astype(np.int32)
-        hashes = windows.gram_hashes(tokens, width)[starts] if len(starts) else tokens[:0]
-        return spans, starts, hashes.view(np.int64), _excerpts(tokens, is_novel, is_novel & ~is_matched, width, margin)
+        return spans, list(_excerpts(tokens, flags, search))
 
     single = texts.dropDuplicates(list(KEY))
     evidence = single.join(candidates, list(KEY)).join(_source_blocks(single, candidates, search), list(KEY), "left")
     return map_rows(evidence, verify, ["text", "alignments", "linked", "unanimous", "blocks"], _VERIFIED, KEY)
 
 
-def _offered_shingles(excerpts: DataFrame) -> DataFrame:
-    """The ``signature`` and place of the shingles in the first of all equal excerpts, and the ``last_id`` of those."""
-    first = F.min(F.struct(*(F.col(name).alias(f"source_{name}") for name in _EXCERPT)))
-    copies = excerpts.groupBy("tokens", "offered").agg(first.alias("first"), F.max("id").alias("last_id"))
-    places = stage_table(copies).frame.withColumn("source_center", F.explode("offered"))
-    return places.selectExpr("first.*", "source_center", "tokens[source_center] AS signature", "last_id")
+def _exact_spans(excerpts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per excerpt, the ``spans`` of its unanimous passages that an earlier document holds word for word."""
+    passages = F.arrays_zip(F.col("open_starts").alias("center"), F.col("open_hashes").alias("signature"))
+    still_open = excerpts.select(*_EXCERPT, F.inline(passages))
+    equal = _links(still_open, _first_holders(still_open)).where("source_id < id")
+    span = F.expr(f"struct(center AS start, center + {search.min_words} AS end, source_id, 1D AS similarity)")
+    return equal.groupBy(*_EXCERPT).agg(F.collect_list(span).alias("spans"))
 
 
-def _first_probes(excerpts: DataFrame, offered: DataFrame, search: PassageSearch) -> DataFrame:
-    """The excerpts whose ``waiting`` passages may have a source, with the ``probes``: shingles that lead to all."""
-    width, slack = search.width, search.slack
+def _offered_shingles(excerpts: DataFrame) -> DataFrame:
+    """Each distinct shingle, as ``signature``, of the first of an excerpt's ``copies``, and their ``last_id``."""
+    first = F.min(F.struct(*(F.col(name).alias(f"source_{name}") for name in _EXCERPT))).alias("first")
+    equal = excerpts.groupBy("tokens").agg(first, F.expr("max(id) AS last_id"), F.expr("count(*) AS copies"))
+    distinct = stage_table(equal.select("first.*", "last_id", "copies", F.array_distinct("tokens").alias("signature")))
+    return distinct.frame.withColumn("signature", F.explode("signature"))
 
-    def choose(size: pa.Scalar, waiting: pa.ListScalar, known: pa.ListScalar) -> tuple:
-        centers, *values = (column.to_numpy() for column in known.values.flatten())
-        starts, shingles = waiting.values.to_numpy(), np.zeros((2, size.as_py()), np.int64)
-        shingles[:, centers] = values
-        chosen = windows.telling_tokens(shingles[1], starts, width, slack)
-        return starts, list(zip(chosen.tolist(), *shingles[:, chosen].tolist()))
 
+def _with_known_shingles(excerpts: DataFrame, offered: DataFrame) -> DataFrame:
+    """The excerpts whose ``waiting`` passages may have a source, with the shingles ``known`` from earlier documents."""
     tallies = F.min("source_id").alias("first_id"), F.max("last_id").alias("last_id"), F.count("*").alias("uses")
-    counted = stage_table(offered.groupBy("signature").agg(*tallies).where("first_id < last_id").drop("last_id"))
+    tallied = offered.groupBy("signature").agg(*tallies, F.sum("copies").alias("copies"))
+    counted = stage_table(tallied.where("first_id < last_id").drop("last_id"))
     asking = excerpts.where(F.size("waiting") > 0)
-    shingles = asking.select(*_EXCERPT, F.posexplode("tokens").alias("center", "signature"))
-    known = salted_join(shingles, counted.frame, ["signature"]).where("first_id < id")
-    gathered = known.groupBy(*_EXCERPT).agg(F.collect_list(F.struct("center", "signature", "uses")).alias("known"))
-    sized = asking.select(*_EXCERPT, F.size("tokens").alias("size"), "waiting")
-    hopeful = sized.join(gathered.where(F.size("known") >= width - slack), list(_EXCERPT))
-    return map_rows(hopeful, choose, ["size", "waiting", "known"], _PROBES, _EXCERPT).where(F.size("probes") > 0)
+    shingles = asking.select(*_EXCERPT, F.explode(F.array_distinct("tokens")).alias("signature"))
+    hot = hot_among(counted.frame, ["signature"], F.col("copies"))
+    known = salted_join(shingles, counted.frame.drop("copies"), ["signature"], hot=hot).where("first_id < id")
+    gathered = known.groupBy(*_EXCERPT).agg(F.collect_list(F.struct("signature", "uses")).alias("known"))
+    return asking.select(*_EXCERPT, "tokens", "waiting", "uncut").join(gathered, list(_EXCERPT))
+
+
+def _with_probes(asking: DataFrame, found: DataFrame, tried: int, search: PassageSearch) -> DataFrame:
+    """What is still ``waiting`` and ``uncut`` after the spans just ``found``, and the ``probes`` for it.
+
+    Those are the shingles that lead to all its sources and have more holders than were ``tried``. A passage that is
+    cut, or can have no source, takes its probes with it, so a common shingle is followed only as far as needed.
+    """
+
+    def choose(offset: pa.Scalar, known: pa.ListScalar, spans: pa.Scalar, *excerpt: pa.ListScalar) -> tuple:
+        tokens, starts, uncut = (column.values.to_numpy() for column in excerpt)
+        if spans.is_valid:
+            start, end = (spans.values.field(name).to_numpy() - offset.as_py() for name in ("start", "end"))
+            uncut = uncut[windows.overlap_counts(start, end - 1, len(tokens) + search.shingle_words)[uncut] == 0]
+            starts = windows.holding_any(starts, search.min_words, uncut)
+        signatures, counts = (column.to_numpy() for column in known.values.flatten())
+        order = signatures.argsort()
+        entry = order.take(signatures[order].searchsorted(tokens), mode="clip")
+        uses = counts[entry] * (signatures[entry] == tokens)
+        starts = windows.within_reach(uses > 0, starts, search.width, search.slack)
+        if not len(starts):
+            return [], [], []
+        chosen = windows.telling_tokens(uses, starts, search.width, search.slack)
+        chosen = np.unique(entry[chosen[uses[chosen] > tried]])
+        return starts, uncut, list(zip(signatures[chosen].tolist(), counts[chosen].tolist()))
+
+    inputs = ["offset", "known", "spans", "tokens", "waiting", "uncut"]
+    informed = asking.join(found, list(_EXCERPT), "left")
+    return map_rows(informed, choose, inputs, _PROBES, [*_EXCERPT, "tokens", "known"]).where(F.size("probes") > 0)
+
+
+def _new_matches(
+    own: np.ndarray, starts: np.ndarray, uncut: np.ndarray, other: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int, float]]:
+    """The repeats of another token run that cut further words of the passages at ``starts``: start, end, similarity."""
+    width, needed, common = search.width, search.width - search.slack, np.intersect1d(own, other)
+    is_held, is_wanted = (common.take(common.searchsorted(run), mode="clip") == run for run in (own, other))
+    starts = windows.within_reach(is_held, starts, width, search.slack)
+    if not len(starts) or windows.agreements(is_wanted, True, width).max() < needed:
+        return
+    for shift in windows.likely_shifts(own, other, width):
+        first, stop = max(-shift, 0), min(len(own), len(other) - shift)
+        if not len(starts) or starts.searchsorted(first) >= starts.searchsorted(stop - width, "right"):
+            continue
+        mine, theirs = own[first:stop], other[first + shift : stop + shift]
+        # Out of place, each distinct token is paired at most once.
+        if np.count_nonzero(mine == theirs) + len(common) < needed:
+            continue
+        for _, _, start, end, similarity in _matches(mine, theirs, search):
+            stays = (uncut < first + start) | (uncut >= first + end)
+            if not stays.all():
+                uncut = uncut[stays]
+                starts = windows.holding_any(starts, search.min_words, uncut)
+                yield first + start, first + end, similarity
 
 
 def _tried(asking: DataFrame, holders: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Verify excerpts against some holders of their probes, for ``spans`` of words and the ``matched`` passages."""
+    """Verify excerpts against some holders of their probes, each pair once, for ``spans`` of words."""
 
-    def verify(place: pa.StructScalar, own: pa.ListScalar, other: pa.ListScalar) -> tuple[list, list]:
-        offset, first, source_id = place.as_py().values()
-        found, at = list(_matches(own.values.to_numpy(), other.values.to_numpy(), search)), offset + first
-        spans = [(at + start, at + end, source_id, similarity) for _, _, start, end, similarity in found]
-        return spans, [(first + low, first + high) for low, high, *_ in found]
+    def verify(offset: pa.Scalar, source_id: pa.Scalar, *arrays: pa.ListScalar) -> tuple[list]:
+        found, at = _new_matches(*(column.values.to_numpy() for column in arrays), search), offset.as_py()
+        return ([(at + start, at + end, source_id.as_py(), similarity) for start, end, similarity in found],)
 
-    probes = stage_table(asking.select(*_EXCERPT, F.inline("probes")).drop("uses"))
+    probes = stage_table(asking.select(*_EXCERPT, F.explode("probes.signature").alias("signature")))
     met = join_many(holders, probes, ["signature"]).where("source_id < id")
-    shifts = met.groupBy(*_EXCERPT, *_SOURCE_EXCERPT, F.expr("source_center - center").alias("shift"))
-    reach = search.width + 2 * search.margin
-    aligned = stage_table(shifts.agg((F.min("center") - reach).alias("low"), (F.max("center") + reach).alias("high")))
-    both, first = aligned.frame, F.greatest("low", -F.col("shift"), F.lit(0))
-    for name, key, shift in (("own", _EXCERPT, 0), ("other", _SOURCE_EXCERPT, F.col("shift"))):
-        tokens = cut_to(excerpts.select(*_EXCERPT, "tokens").toDF(*key, "tokens"), aligned.select(*key))
-        run = F.slice("tokens", first + shift + 1, F.col("high") - first)
-        both = salted_join(both, tokens, key, hot=hot_keys(aligned.frame, key)).withColumn(name, run).drop("tokens")
-    size = F.least(F.size("own"), F.size("other"))
-    place = F.struct("offset", first.alias("first"), "source_id").alias("place")
-    runs = [F.slice(name, 1, size).alias(name) for name in ("own", "other")]
-    compared = both.where(size >= search.width).select(*_EXCERPT, place, *runs)
-    outputs = f"{_SPANS}, matched array<struct<first int, last int>>"
-    found = map_rows(compared, verify, ["place", "own", "other"], outputs, _EXCERPT).where(F.size("spans") > 0)
-    return found.groupBy(*_EXCERPT).agg(*(F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "matched")))
-
-
-def _probes_left(asking: DataFrame, found: DataFrame, tried: int, search: PassageSearch) -> DataFrame:
-    """The passages that are still ``waiting``, with the ``probes`` near them that have more holders than ``tried``."""
-    width, margin = search.width, search.margin
-
-    def narrow(waiting: pa.ListScalar, probes: pa.ListScalar, matched: pa.Scalar) -> tuple:
-        starts = waiting.values.to_numpy()
-        if matched.is_valid:
-            first, last = (column.to_numpy() for column in matched.values.flatten())
-            starts = starts[windows.overlap_counts(first, last, max(last.max(), starts[-1]) + 1)[starts] == 0]
-        center, signature, uses = (column.to_numpy() for column in probes.values.flatten())
-        is_near = starts.searchsorted(center - width - margin, "right") < starts.searchsorted(center + margin, "right")
-        return starts, list(zip(*(column[is_near & (uses > tried)].tolist() for column in (center, signature, uses))))
-
-    unfinished = asking.where(F.array_max("probes.uses") > tried).join(found, list(_EXCERPT), "left")
-    return map_rows(unfinished, narrow, ["waiting", "probes", "matched"], _PROBES, _EXCERPT).where(F.size("probes") > 0)
-
-
-def _later_spans(verified: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ``spans`` that the other holders give to the passages that failed against the first ones."""
-    excerpts = verified.select(*KEY, F.inline("excerpts"))
+    pairs = stage_table(met.select(*_EXCERPT, *_SOURCE_EXCERPT).distinct())
+    own = asking.select(*_EXCERPT, "tokens", "waiting", "uncut")
+    both, other = pairs.frame, excerpts.select(*_EXCERPT, "tokens").toDF(*_SOURCE_EXCERPT, "other")
+    for side, key in ((own, _EXCERPT), (other, _SOURCE_EXCERPT)):
+        both = salted_join(both, cut_to(side, pairs.select(*key)), key, hot=hot_keys(pairs.frame, key))
+    found = map_rows(both, verify, ["offset", "source_id", "tokens", "waiting", "uncut", "other"], _SPANS, _EXCERPT)
+    return found.where(F.size("spans") > 0).groupBy(*_EXCERPT).agg(F.flatten(F.collect_set("spans")).alias("spans"))
+
+
+def _later_spans(excerpts: DataFrame, exact: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``spans`` that the other holders give to what neither the first ones nor the ``exact`` spans have cut."""
     offered = _offered_shingles(excerpts)
-    asking = stage_result(partial(_first_probes, excerpts, offered, search))
-    spans = verified.select(*KEY, "spans").limit(0)
+    asking = stage_result(lambda: _with_probes(_with_known_shingles(excerpts, offered), exact, 0, search))
+    spans = exact.limit(0)
     if not asking.rows:
         return spans
 
@@ -395,8 +425,8 @@ def _later_spans(verified: DataFrame, search: PassageSearch) -> DataFrame:
         start, tried = tried, max(tried, 1) * _BATCH_GROWTH
         batch = holders.where(F.col("turn").between(start, tried - 1))
         found = stage_result(partial(_tried, asking.frame, batch, excerpts, search)).frame
-        asking = stage_table(_probes_left(asking.frame, found, tried, search))
-        spans = spans.unionByName(found.select(*KEY, "spans"))
+        asking = stage_table(_with_probes(asking.frame.where(F.array_max("probes.uses") > tried), found, tried, search))
+        spans = spans.unionByName(found)
     return spans
 
 
@@ -407,20 +437,16 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
         candidates = stage_result(lambda: _aligned_candidates(texts, search))
         verified = stage_table(_verified(texts, candidates.frame, search))
         candidates.discard()
-        later = stage_result(lambda: _later_spans(verified.frame, search))
-
-        passages = F.arrays_zip(F.col("open_starts").alias("center"), F.col("open_hashes").alias("signature"))
-        still_open = verified.frame.select(*KEY, F.inline(passages))
-        holders = _first_holders(still_open)
-        equal = _links(still_open, holders).where("source_id < id")
-        exact = ("center AS start", f"center + {search.min_words} AS end", "source_id", "1D AS similarity")
-        compared = verified.frame.select(*KEY, "spans").unionByName(later.frame)
-        spans = compared.select(*KEY, F.inline("spans")).unionByName(equal.selectExpr(*KEY, *exact))
-        gathered = F.collect_list(F.struct("start", "end", "source_id", "similarity"))
-        found = stage_table(spans.groupBy(*KEY).agg(F.sort_array(gathered).alias("spans")))
-    holders.discard()
-    verified.discard()
-    later.discard()
+        excerpts = verified.frame.select(*KEY, F.inline("excerpts"))
+        exact = stage_result(partial(_exact_spans, excerpts, search))
+        later = stage_result(partial(_later_spans, excerpts, exact.frame, search))
+
+        parts = verified, exact, later
+        spans = reduce(DataFrame.unionByName, (part.frame.select(*KEY, "spans") for part in parts))
+        gathered = F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")
+        found = stage_table(spans.where(F.size("spans") > 0).groupBy(*KEY).agg(gathered))
+    for part in parts:
+        part.discard()
     return found.frame
 
 

@@ -5,9 +5,10 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, strategies
 
-from spokewise.llm import queries
+from spokewise.llm import queries, substring_dedup
 from spokewise.llm.compact_windows import (
     compact_windows,
     compare_passages,
@@ -15,6 +16,8 @@ from spokewise.llm.compact_windows import (
     held_by_one_group,
     merge_intervals,
     overlapping_pairs,
+    telling_tokens,
+    within_reach,
     word_hashes,
 )
 from spokewise.llm.substring_dedup import PassageSearch, cut_repeated_passages, repeated_passages
@@ -190,6 +193,49 @@ def test_a_first_holder_that_shares_too_few_words_does_not_end_the_search(spark)
     assert alone.items() <= found.items()
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """For each batch of later holders, how often one of them meets a probe of a later document."""
+    counts, join_many = [], substring_dedup.join_many
+
+    def counting(*sides):
+        met = join_many(*sides)
+        counts.append(met.where("source_id < id").count())
+        return met
+
+    monkeypatch.setattr(substring_dedup, "join_many", counting)
+    return counts
+
+
+def test_runs_of_one_word_are_cut_without_comparing_them_place_by_place(spark, meetings):
+    # Made-up junk. The first holder of its one shingle is too short to be a source.
+    chants = {number: ["la"] * (60 + number if number else 20) for number in range(40)}
+    texts = {n: text(prose(n, 60), [f"a{n}"], chant, [f"b{n}"], prose(n + 50, 60)) for n, chant in chants.items()}
+    removed = by_key(repeated_passages(documents(spark, texts.items())).select("doc_id", "removed_words"))
+    assert removed == {number: len(chant) if number > 1 else 0 for number, chant in chants.items()}
+    assert sum(meetings) <= len(texts)
+
+
+def test_near_copies_with_gaps_too_long_to_bridge_do_not_all_meet(spark, meetings):
+    # Made-up near copies: two successive words of each are its own, which costs a passage one shingle too many.
+    words, gaps = prose(3, 130), {number: 55 + number % 20 for number in range(300)}
+    texts = {number: text(words[:at], [f"a{number}", f"b{number}"], words[at + 2 :]) for number, at in gaps.items()}
+    must = exactly_repeated(texts, 50)
+    removed = removed_words(repeated_passages(documents(spark, texts.items())), texts)
+    assert all(must[number] <= removed[number] and at not in removed[number] for number, at in gaps.items())
+    assert sum(meetings) <= 10 * len(texts)
+
+
+@given(strategies.lists(strategies.tuples(strategies.integers(0, 3), strategies.integers(0, 9)), min_size=8))
+def test_every_source_that_cuts_a_passage_holds_one_of_its_probes(drawn):
+    search, (luck, others) = PassageSearch(min_words=8, shingle_words=1, similarity=0.5), np.array(drawn).T
+    own, is_held = np.arange(1, len(drawn) + 1), luck > 0
+    for _, _, start, end, _ in substring_dedup._matches(own, np.where(is_held, own, -own), search):
+        for passage in np.arange(start, end - search.min_words + 1)[:, None]:
+            assert len(within_reach(is_held, passage, search.width, search.slack))
+            assert is_held[telling_tokens(others + is_held, passage, search.width, search.slack)].any()
+
+
 def test_at_full_similarity_exactly_the_exact_repeats_go(spark):
     random = Random(5)
     phrases = [prose(seed, random.randint(2, 9)) for seed in range(12)] + [["la"] * 9, ["tra", "la"] * 4]
