@@ -10,6 +10,7 @@ from spokewise import TableStore
 from spokewise.filesystem import Location
 from spokewise.jobs.graph_refresh import StationGraphTables
 from spokewise.jobs.ride_table import RideTable
+from spokewise.operators.centrality import routes_through
 from spokewise.operators.cohesion import core_numbers
 from spokewise.operators.graph import Graph, endpoints
 from spokewise.operators.paths import shortest_distances
@@ -138,3 +139,9 @@ def test_small_revisions_neither_shuffle_nor_rewrite_the_rides(spark, tmp_path,
         assert 0 < shuffled_bytes(spark, lambda: rides.merge(revisions(number, BATCH))) < BATCH_SHUFFLE_BYTES
     assert loaded <= set(rides.read().inputFiles())
     assert by_key(rides.read().groupBy("revision_id").count()) == {None: HISTORY, 0: HISTORY - BATCH, 3: BATCH}
+
+
+def test_routes_are_counted_without_a_row_for_every_target_and_vertex(spark):
+    ring, found = spark.range(300).selectExpr("id AS src", "(id + 1) % 300 AS dst", "1L AS weight"), {}
+    assert shuffled_bytes(spark, lambda: found.update(by_key(routes_through(spark.range(300), ring)))) < 8 * 300**2
+    assert found == dict.fromkeys(range(300), 299 * 298 // 2)
