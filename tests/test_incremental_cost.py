@@ -10,6 +10,7 @@ from spokewise import TableStore
 from spokewise.filesystem import Location
 from spokewise.jobs.graph_refresh import StationGraphTables
 from spokewise.jobs.ride_table import RideTable
+from spokewise.learning.similarity import nearest_vectors
 from spokewise.operators.centrality import routes_through
 from spokewise.operators.cohesion import core_numbers
 from spokewise.operators.graph import Graph, endpoints
@@ -145,3 +146,9 @@ def test_routes_are_counted_without_a_row_for_every_target_and_vertex(spark):
     ring, found = spark.range(300).selectExpr("id AS src", "(id + 1) % 300 AS dst", "1L AS weight"), {}
     assert shuffled_bytes(spark, lambda: found.update(by_key(routes_through(spark.range(300), ring)))) < 8 * 300**2
     assert found == dict.fromkeys(range(300), 299 * 298 // 2)
+
+
+def test_a_vector_is_shuffled_about_once_per_order(spark):
+    vectors = spark.range(2000).selectExpr("id", "transform(sequence(1, 64), n -> double(xxhash64(id, n))) embedding")
+    moved = shuffled_bytes(spark, lambda: nearest_vectors(vectors, k=1, recall=0, probes=1, max_orders=8))
+    assert moved < 1.6 * 8 * (2000 * 64 * 8)
