@@ -30,6 +30,7 @@ Steer = Callable[[Staged], Staged]
 _TO_SHARD, _STAYS = "_to_shard", -1
 # Senders are dealt out as if each had this many edges.
 _EDGES_PER_SENDER = 32
+_FEW_SENDERS = 1000
 
 
 class Adjacency:
@@ -80,13 +81,14 @@ class Adjacency:
         if self.edges.is_small and (tasks > 1 or not senders.is_small):
             dealt = rows.repartition(min(tasks, 4 * shuffle_partitions(spark)), *lanes or ["id"])
             return dealt.join(self._table, meets)
-        if senders.is_small:
+        # A broadcast passes through the driver in every round, so only a handful of senders go that way.
+        if senders.is_small and (self.edges.is_small or senders.rows <= _FEW_SENDERS):
             return (self.edges.frame if self.edges.is_small else self._table).join(senders.join_side, meets)
         if lanes and senders.rows > task_rows(spark) and hot_keys(rows, ["id"]).rows:
             return join_many(rows.withColumn("src", F.col("id")), self.edges, ["src"])
         if self._hubs:
             rows, meets = replicate(rows, self._hubs, ["id"], _TO_SHARD), self._own_edges()
-        return rows.join(self._table, meets)
+        return rows.hint("merge").join(self._table, meets)
 
     def fan_out(self, senders: Column | None = None, over: Column | None = None) -> Step:
         """The join that yields each state row once for itself (``stays``) and once per out-edge (``travels``).

@@ -6,6 +6,7 @@ import pytest
 
 from spokewise.operators.propagation import Adjacency
 from spokewise.plans import staging
+from spokewise.plans.settings import BROADCAST_BYTES, settings
 from spokewise.queries import estimates, files, followers, neighbors, stations, traffic
 
 
@@ -45,6 +46,15 @@ def test_the_state_of_a_small_graph_is_spread_over_all_cores(spark):
         assert state.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
+def test_a_wide_frontier_reaches_partitioned_edges_without_a_broadcast(spark, capsys):
+    edges = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    with settings(spark, {BROADCAST_BYTES: "100000"}), Adjacency(edges) as adjacency:
+        offers = adjacency.out_edges(staging.stage(spark.range(2000)))
+        assert len(offers.collect()) == 2000
+        offers.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_each_line_is_parsed_once(plan_of):
     plan = plan_of(files.preview_rides)
     assert plan.count("from_csv(") == 1
