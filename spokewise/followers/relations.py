@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.graph import Graph, Message, aggregate_messages, simple_edges, without_loops
+from spokewise.operators.graph import Graph, Message, aggregate_messages, degrees, simple_edges, without_loops
 from spokewise.plans.joins import across_cores, join_many
 from spokewise.plans.ranking import top_k
+from spokewise.plans.settings import partitions_for
 from spokewise.plans.staging import Staged, stage
 
 
@@ -40,15 +41,24 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     return counts.withColumn("reciprocity", F.col("mutual") / related).withColumnRenamed("id", "user_id")
 
 
-def second_degree(follows: Staged) -> DataFrame:
+def second_degree_tasks(follows: Staged, more_per_user: int = 0) -> int:
+    """How many tasks it takes to hold all chains of one or two follows, and some more rows for each user."""
+    chains = F.col("in_degree") * (F.col("out_degree") + 1)
+    rows = degrees(follows.frame).agg(F.sum(chains + more_per_user)).first()[0]
+    return partitions_for(follows.frame.sparkSession, rows or 0)
+
+
+def second_degree(follows: Staged, tasks: int | None = None) -> DataFrame:
     """Each ``user_id`` and other ``suggested_id`` that ``via_count`` of the accounts it follows follow.
 
-    ``follows`` holds distinct edges without loops.
+    ``follows`` holds distinct edges without loops. Their chains far outnumber them, so they are dealt over
+    enough ``tasks`` before they are counted.
     """
     first_steps = across_cores(follows).selectExpr("dst AS user_id", "src AS via")
     return (
         join_many(first_steps, follows.select(via="dst", suggested_id="src"), ["via"])
         .where(F.col("user_id") != F.col("suggested_id"))
+        .repartition(tasks or second_degree_tasks(follows), "user_id", "suggested_id")
         .groupBy("user_id", "suggested_id")
         .agg(F.count("*").alias("via_count"))
     )

@@ -6,13 +6,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.followers.relations import not_yet_followed, second_degree
+from spokewise.followers.relations import not_yet_followed, second_degree, second_degree_tasks
 from spokewise.learning.linear import assemble, flag, probability
 from spokewise.operators.graph import degrees, simple_edges
 from spokewise.plans.concurrency import side_by_side
 from spokewise.plans.joins import lookup
 from spokewise.plans.ranking import running_total, top_k
-from spokewise.plans.staging import Staged, stage
+from spokewise.plans.settings import settings, shuffle_partitions
+from spokewise.plans.staging import Staged, stage, stage_table
 
 # One in so many edges is withheld while learning, to serve as an example of a follow yet to come.
 _WITHHELD_ONE_IN = 8
@@ -41,7 +42,7 @@ def _candidates(follows: Staged, k: int) -> DataFrame:
     audiences = follows.frame.selectExpr("src AS user_id", "dst AS suggested_id", "true AS follows_back")
     followers = lookup(audiences, following.select("user_id"), ["user_id"], "semi")
     signals = (
-        second_degree(follows)
+        second_degree(follows, shuffle_partitions(follows.frame.sparkSession))
         .unionByName(followers, allowMissingColumns=True)
         .unionByName(popular.where(F.col("user_id") != F.col("suggested_id")), allowMissingColumns=True)
         .groupBy("user_id", "suggested_id")
@@ -81,13 +82,13 @@ def _learn_score(follows: Staged, k: int) -> Column:
 
 def predict_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each user who follows anyone, the ``k`` accounts with the best ``score`` that it does not."""
-    follows = stage(simple_edges(edges))
-    candidates, score = side_by_side(
-        edges.sparkSession, lambda: _candidates(follows, k), lambda: _learn_score(follows, k)
-    )
-    scored = candidates.select("user_id", "suggested_id", score.alias("score"))
-    best = top_k(scored, ["user_id"], [F.desc("score"), "suggested_id"], k)
-    return best.select("user_id", "rank", "suggested_id", "score")
+    spark, follows = edges.sparkSession, stage(simple_edges(edges))
+    # The candidates are grouped, joined and sorted, and each of these shuffles has to grow with them.
+    with settings(spark, {"spark.sql.shuffle.partitions": str(second_degree_tasks(follows, k + 1))}):
+        candidates, score = side_by_side(spark, lambda: _candidates(follows, k), lambda: _learn_score(follows, k))
+        scored = candidates.select("user_id", "suggested_id", score.alias("score"))
+        best = top_k(scored, ["user_id"], [F.desc("score"), "suggested_id"], k)
+        return stage_table(best.select("user_id", "rank", "suggested_id", "score")).frame
 
 
 def is_hidden_edge(one_in: int = 10) -> Column:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from spokewise.followers.relations import second_degree
 from spokewise.operators.propagation import Adjacency
 from spokewise.plans import staging
 from spokewise.plans.settings import BROADCAST_BYTES, settings
@@ -55,6 +56,13 @@ def test_a_wide_frontier_reaches_partitioned_edges_without_a_broadcast(spark, ca
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_chains_of_follows_get_more_tasks_the_more_there_are(spark, capsys):
+    star = spark.range(1, 3001).selectExpr("stack(2, 0L, id, -id, 0L) AS (src, dst)")
+    second_degree(staging.stage(star)).explain()
+    tasks = re.search(r"hashpartitioning\(user_id#\w+, suggested_id#\w+, (\d+)\)", capsys.readouterr().out)[1]
+    assert int(tasks) >= 3000**2 / 500_000
+
+
 def test_each_line_is_parsed_once(plan_of):
     plan = plan_of(files.preview_rides)
     assert plan.count("from_csv(") == 1
