@@ -39,24 +39,30 @@ def start_distinct_rides(rides: DataFrame, output_path: str, *, every: str | Non
     """Append each row to ``rides`` when it is first seen. Null equals null, and NaN equals NaN.
 
     The stored table is the memory. It is divided by ``start_week``, and since copies share their
-    start, a batch reads only the weeks that it touches. Of those, only rows that hash like one of the
-    batch's are shuffled.
+    start, a batch reads only the weeks that it touches. Hashes are compared first, and whole rows only
+    where a hash comes twice.
     """
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         week = F.trunc(F.col("started_at").cast("date"), "week")
         arrived = stage_table(
-            batch.select(*RIDE_COLUMNS).distinct().withColumn("start_week", week),
+            batch.select(*RIDE_COLUMNS).withColumn("start_week", week),
             weeks=F.collect_set(F.col("start_week").cast("string")),
         )
         touched = F.col("start_week").cast("string").isin(*arrived.metrics["weeks"]) | F.isnull("start_week")
         row_hash = F.xxhash64(*RIDE_COLUMNS).alias("row_hash")
-        hashes = stage(arrived.frame.select(row_hash))
-        stored = cut_to(commit.read("rides", like=arrived.frame.schema).where(touched).select("*", row_hash), hashes)
-        same = [arrived.frame[name].eqNullSafe(stored[name]) for name in RIDE_COLUMNS]
-        commit.append("rides", arrived.frame.join(stored, same, "anti").hint("rebalance", "start_week"), ["start_week"])
-        arrived.discard()
-        hashes.discard()
+        rows, hashes = arrived.frame.select("*", row_hash), stage_table(arrived.frame.select(row_hash))
+        stored = commit.read("rides", like=arrived.frame.schema).where(touched).select("*", row_hash)
+        seen = cut_to(stored.select("row_hash"), hashes).union(hashes.frame)
+        repeated = stage(seen.groupBy("row_hash").count().where("count > 1").select("row_hash"))
+
+        doubtful, rivals = cut_to(rows, repeated).distinct(), cut_to(stored, repeated)
+        new = doubtful.join(rivals, [doubtful[name].eqNullSafe(rivals[name]) for name in RIDE_COLUMNS], "anti")
+        if repeated.is_small:
+            new = new.unionByName(rows.join(repeated.join_side, "row_hash", "anti"))
+        commit.append("rides", new.drop("row_hash").hint("rebalance", "start_week"), ["start_week"])
+        for table in (arrived, hashes, repeated):
+            table.discard()
 
     return start_stream(rides, output_path, write_batch, every=every)
 

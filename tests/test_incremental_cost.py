@@ -160,3 +160,10 @@ def test_hashed_starting_vectors_are_not_shuffled(spark):
     graph = Graph(endpoints(edges), edges)
     narrow, wide = (shuffled_bytes(spark, lambda: embed_vertices(graph, size, steps=1)) for size in (2, 32))
     assert wide < 1.2 * narrow
+
+
+def test_rides_without_a_copy_are_shuffled_only_to_be_stored(spark, tmp_path):
+    batch = made_up_rides(spark, 0, HISTORY)
+    once = shuffled_bytes(spark, batch.repartition("started_at").write.format("noop").mode("append").save)
+    assert shuffled_bytes(spark, lambda: feed(spark, tmp_path, start_distinct_rides, batch)) < 1.7 * once
+    assert TableStore(spark, str(tmp_path / "out")).read("rides").count() == HISTORY
