@@ -139,6 +139,14 @@ def test_a_tiny_graph_suggests_everyone_who_is_left(spark, either_size):
     assert rows(predict_follows(edges).select("user_id", "suggested_id")) == [(1, 2), (1, 3), (2, 4)]
 
 
+def test_a_step_sums_the_hashed_vectors_of_the_neighbours(spark, either_size):
+    graph = Graph(spark.range(9), table(spark, [(0, leaf) for leaf in range(1, 9)], "src long, dst long"))
+    hashed, blended = (np.array([row[1] for row in rows(embed_vertices(graph, steps=steps))]) for steps in (0, 1))
+    heard = hashed / np.sqrt([[9]] + [[2]] * 8)
+    sums = np.vstack([heard.sum(axis=0), heard[0] + heard[1:]])
+    assert blended == pytest.approx(sums / np.linalg.norm(sums, axis=1, keepdims=True), abs=1e-6)
+
+
 def test_embeddings_place_the_ends_of_unseen_edges_closer_than_strangers(spark, dataset):
     graph = load_followers(spark, str(dataset))
     vectors = by_key(embed_vertices(Graph(graph.vertices, graph.edges.where(~is_hidden_edge()))))
