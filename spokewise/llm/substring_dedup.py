@@ -289,16 +289,28 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
         blocks = {tuple(place): data for *place, data in received}
         spans, flags = [], np.zeros((4, len(tokens) + search.shingle_words), bool)
         is_novel, is_unanimous, is_matched, is_cut = flags
+        copied = []
         for marks, ranges in ((is_novel, linked), (is_unanimous, unanimous)):
             for first, last in ranges:
                 marks[first : last + 1] = True
         for *source, shift, first, last in alignments:
             own = windows.shortened(tokens[first : last + width])
             other = _aligned_tokens(blocks, source, first + shift, len(own))
-            is_novel[first : last + 1] &= windows.agreements(own, other, width) < width
+            if len(equal := first + np.flatnonzero(windows.agreements(own, other, width) == width)):
+                is_novel[equal] = False
+                copied.append((source[0], equal))
             for low, high, start, end, similarity in _matches(own, other, search):
                 is_matched[first + low : first + high + 1] = is_cut[first + start : first + end] = True
                 spans.append((first + start, first + end, source[0], similarity))
+        # A text may use a passage more often than its source does, and so beyond the end of their alignment.
+        if copied and len(starts := np.flatnonzero(is_novel & is_unanimous)):
+            hashes = windows.gram_hashes(tokens, width)
+            for source_id, equal in copied:
+                again = np.isin(hashes[starts], hashes[equal])
+                for start in starts[again].tolist():
+                    is_cut[start : start + search.min_words] = True
+                    spans.append((start, start + search.min_words, source_id, 1.0))
+                starts = starts[~again]
         return spans, list(_excerpts(tokens, flags, search))
 
     single = texts.dropDuplicates(list(KEY))
