@@ -14,12 +14,16 @@ from spokewise.operators.graph import (
     simple_edges,
     smaller_end_first,
 )
+from spokewise.operators.packed_cores import cores_by_region
 from spokewise.operators.propagation import Adjacency
 from spokewise.plans.iteration import ACTIVE, iterate
 from spokewise.plans.joins import across_cores, attach_ends
 from spokewise.plans.layers import LayeredState
+from spokewise.plans.settings import broadcast_bytes, task_rows
 from spokewise.plans.staging import stage
 
+_BYTES_PER_NEIGHBOR = 8
+
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """Each ``id`` with its ``neighbors``, its ``triangles`` and its ``clustering`` coefficient.
@@ -93,9 +97,16 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Estimates start at the degrees. Each falls to the largest h that h neighbours estimate too, until all
     are the true values (Montresor, De Pellegrini and Miorandi, 2013).
+
+    That takes many rounds in which few vertices fall, so a graph that outgrows a task is packed into regions. Those
+    keep a vertex's neighbours together. If one has more than the session would broadcast, joins split them instead.
     """
-    with Adjacency(neighbor_pairs(graph.edges)) as adjacency:
-        start = out_degrees(adjacency.edges.frame).withColumnRenamed("out_degree", "core")
-        cores = (_revise_all if adjacency.is_light() else _revise_around_changes)(start, adjacency)
+    spark, pairs = graph.edges.sparkSession, stage(neighbor_pairs(graph.edges))
+    start = stage(out_degrees(pairs.frame).withColumnRenamed("out_degree", "core"), most=F.max("core"))
+    if pairs.rows > task_rows(spark) and _BYTES_PER_NEIGHBOR * start.metrics["most"] <= broadcast_bytes(spark):
+        cores = cores_by_region(pairs)
+    else:
+        with Adjacency(pairs) as adjacency:
+            cores = (_revise_all if adjacency.is_light() else _revise_around_changes)(start.frame, adjacency)
     everyone = graph.vertices.select("id").join(cores, "id", "left")
     return everyone.select("id", F.coalesce("core", F.lit(0)).cast("int").alias("core"))

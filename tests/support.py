@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -56,6 +57,17 @@ def lose_executors(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """A function that tells how many Spark jobs the block has started."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def arrow_table(records: Iterable[tuple], schema: str) -> pa.Table:
     """Tuples as an Arrow table with a schema in Spark's notation."""
     fields = to_arrow_schema(DataType.fromDDL(schema))
