@@ -44,3 +44,10 @@ def cartesian_km(lat: str, lng: str) -> tuple[Column, Column, Column]:
         from_axis * F.sin(F.radians(lng)),
         EARTH_RADIUS_KM * F.sin(F.radians(lat)),
     )
+
+
+def z_order(lat: str, lng: str) -> Column:
+    """A number that is mostly close for close positions: the bits of both coordinates by turns, to about 20 metres."""
+    cells = [f"floor(pmod({angle} + 180, 360) / 360 * {2**24})" for angle in (lat, lng)]
+    bits = (f"shiftleft({cell} & {2**bit}, {bit + axis})" for bit in range(24) for axis, cell in enumerate(cells))
+    return F.expr(" + ".join(bits))

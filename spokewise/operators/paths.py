@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.operators.graph import without_loops
+from spokewise.operators.packed_search import search_by_region
 from spokewise.operators.propagation import Rule, Steer, propagate, propagation_history
 from spokewise.plans.iteration import Progress, Step
+from spokewise.plans.joins import lookup
 from spokewise.plans.ranking import top_k
 from spokewise.plans.staging import Staged, stage
 
+# Each edge tells in the bits of one number which searches may not use it.
+_MOST_BARRED_SEARCHES = 63
+
 
 def checked_edges(edges: DataFrame | Staged, **metrics: Column) -> Staged:
     """Stage the edges that a search can use. Null weights are skipped; negative ones and NaN raise."""
@@ -37,6 +42,10 @@ def _lanes(sources: DataFrame) -> list[str]:
     return [name for name in sources.columns if name != "id"]
 
 
+def _lane(sources: DataFrame) -> Column:
+    return F.struct(*_lanes(sources) or [F.lit(0)]).alias("lane")
+
+
 def _zero(edges: Staged) -> Column:
     return F.lit(0).cast(edges.frame.schema["weight"].dataType)
 
@@ -47,6 +56,27 @@ def distance_rule(allowed: Column | None = None) -> Rule:
     return Rule(offer if allowed is None else F.when(allowed, offer))
 
 
+def _numbered_starts(sources: DataFrame) -> tuple[Staged, DataFrame]:
+    """Each ``search`` number with its own columns as ``lane``, and with each ``id`` that it starts from."""
+    starts = stage(sources.select("id", _lane(sources))).frame
+    searches = stage(starts.select("lane").distinct().withColumn("search", F.monotonically_increasing_id()))
+    return searches, lookup(starts, searches, ["lane"])
+
+
+def _with_bars(starts: DataFrame, edges: Staged, searches: Staged, allowed: Column) -> tuple[DataFrame, Staged]:
+    """Give each of a few searches a ``bit``, and set it in ``barred`` of the edges that are not ``allowed`` to it."""
+    marked, own = edges.frame.withColumn("barred", F.lit(0).cast("long")), F.lit(0).cast("long")
+    for place, (lane, search) in enumerate(searches.frame.collect()):
+        marked = marked.withColumns({name: F.lit(value) for name, value in lane.asDict().items()})
+        marked = marked.withColumn("barred", F.col("barred") + F.when(allowed, 0).otherwise(2**place))
+        own += F.when(F.col("search") == search, 2**place).otherwise(0)
+    return starts.withColumn("bit", own), edges.shrink(lambda _: marked.select("src", "dst", "weight", "barred"))
+
+
+def _goes_by_region(edges: Staged, layout: DataFrame | None) -> bool:
+    return layout is not None and not edges.is_small and edges.frame.schema["weight"].dataType == T.DoubleType()
+
+
 def shortest_distances(
     sources: DataFrame,
     edges: DataFrame | Staged,
@@ -56,14 +86,38 @@ def shortest_distances(
     steer: Steer | None = None,
     resume_from: DataFrame | None = None,
     on_progress: Callable[[Progress], None] = lambda progress: None,
+    layout: DataFrame | None = None,
+    goals: DataFrame | None = None,
 ) -> DataFrame:
     """The least total weight, as ``distance``, to every ``id`` that a search reaches.
 
     ``allowed`` is a condition on a search's columns, its ``distance`` so far and an edge's columns,
     and on any that ``steer`` adds (see ``propagate``).
     ``resume_from`` is a state that ``on_progress`` was given in an earlier run on the same input.
+
+    A ``layout`` gives each ``id`` a ``place`` that sorts neighbours close together. With it, edges too many to
+    broadcast are searched region by region, which gives the same result in far fewer rounds. Such a search cannot be
+    limited in rounds, steered or resumed, reports no progress, and its ``allowed`` cannot use the distance.
+
+    ``goals`` give each search a ``budget`` that no route may exceed, and a ``goal``: the only ``id`` to report, or
+    null for all. They need a layout with an ``x``, ``y`` and ``z`` for every vertex, such that no edge is shorter than
+    the straight line. A search then explores a shrinking ellipse rather than the graph.
     """
-    edges = checked_edges(edges)
+    edges, lanes = checked_edges(edges), _lanes(sources)
+    if layout is not None and any(option is not None for option in (max_rounds, steer, resume_from)):
+        raise ValueError("a search with a layout cannot be limited in rounds, steered or resumed")
+    if goals is not None and (layout is None or allowed is not None):
+        raise ValueError("goals need a layout, and all edges must be allowed")
+    if goals is not None or _goes_by_region(edges, layout):
+        searches, starts = _numbered_starts(sources)
+        if allowed is None or searches.rows <= _MOST_BARRED_SEARCHES:
+            usable = edges.select("src", "dst", "weight")
+            if allowed is not None:
+                starts, usable = _with_bars(starts, edges, searches, allowed)
+            if goals is not None:
+                starts = starts.join(goals.select(_lane(sources), "goal", "budget"), "lane")
+            reached = search_by_region(stage(starts), usable, layout)
+            return lookup(reached, searches, ["search"]).select(*(f"lane.`{name}`" for name in lanes), "id", "distance")
     start = sources.withColumn("distance", _zero(edges)) if resume_from is None else resume_from
     rules = {"distance": distance_rule(allowed)}
     return propagate(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import haversine_km, is_finite_sql
+from spokewise.functions.geo import cartesian_km, haversine_km, is_finite_sql, z_order
 from spokewise.functions.times import Period, epoch_millis, seconds_between
 from spokewise.operators.graph import Graph, simple_edges
 from spokewise.plans.joins import attach_ends, lookup
@@ -140,6 +140,12 @@ class StationNetwork:
         """``src``, ``dst`` and the length in kilometres as ``weight``; parallel trips are collapsed."""
         return self.with_stations(simple_edges(self.trips)).selectExpr("src", "dst", "distance_km AS weight")
 
+    @property
+    def layout(self) -> DataFrame:
+        """Each station's ``id``, a ``place`` that sorts neighbours close together, and its ``x``, ``y`` and ``z``."""
+        axes = ("lng", "lat") if self.swap_axes else ("lat", "lng")
+        return self.stations.frame.select("id", z_order(*axes), *cartesian_km(*axes)).toDF("id", "place", "x", "y", "z")
+
     def graph(self, period: Period | None = None) -> Graph:
         """All stations as vertices, and as edges all trips or only those that fit ``period``."""
         stations = self._stations.frame if self._stations else self._elect(sightings(self.trips))

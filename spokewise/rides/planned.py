@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import cartesian_km
 from spokewise.functions.text import route_text
 from spokewise.operators.graph import without_loops
 from spokewise.operators.labels import resolve_paths
 from spokewise.operators.paths import checked_edges, path_legs, shortest_distances
 from spokewise.plans.joins import lookup
-from spokewise.plans.staging import Staged, stage, stage_table
+from spokewise.plans.staging import Staged, stage
 from spokewise.rides.network import StationNetwork
 
 # Shown for a stop that is no station or has no name.
@@ -22,10 +20,8 @@ UNKNOWN_STATION = "Unknown Station"
 
 # Successive searches allow routes of these multiples of the straight line, then of any length.
 _STRETCHES = (1.5, None)
-_ROUNDING_KM = 1e-6
 # More journeys than this from one station share a single search instead of aiming one each.
 _SHARED_SEARCH_FROM = 32
-_HERE, _GOAL = ("x", "y", "z"), ("goal_x", "goal_y", "goal_z")
 
 
 def label_routes(network: StationNetwork, routes: DataFrame) -> DataFrame:
@@ -41,30 +37,11 @@ def label_routes(network: StationNetwork, routes: DataFrame) -> DataFrame:
     )
 
 
-def _with_end_position(network: StationNetwork, pairs: DataFrame, names: Sequence[str]) -> DataFrame:
-    axes = ("dst_lng", "dst_lat") if network.swap_axes else ("dst_lat", "dst_lng")
-    return network.with_stations(pairs).withColumns(dict(zip(names, cartesian_km(*axes))))
-
-
 def _attempt(journeys: DataFrame) -> Staged:
     return stage(journeys, unsolved=F.count_if(F.isnull("shortest_km")))
 
 
-class _Guide:
-    """Keeps each search's goal and budget out of its state, and lowers the budget once the goal is reached."""
-
-    def __init__(self, searches: DataFrame) -> None:
-        self._searches = stage_table(searches)
-
-    def __call__(self, reached: Staged) -> Staged:
-        outdated, arrivals = self._searches, reached.select("search", "distance", goal="id")
-        informed = outdated.frame.join(arrivals.join_side, ["search", "goal"], "left")
-        self._searches = stage_table(informed.withColumn("budget", F.least("budget", "distance")).drop("distance"))
-        outdated.discard()
-        return self._searches
-
-
-def _search(waiting: DataFrame, edges: Staged, stretch: float | None) -> DataFrame:
+def _search(network: StationNetwork, waiting: DataFrame, links: Staged, stretch: float | None) -> DataFrame:
     """Add ``shortest_km`` to the journeys that can be made within ``stretch`` times the straight line.
 
     A search only enters stations from which the straight line to its goal still fits its budget, so it
@@ -77,12 +54,8 @@ def _search(waiting: DataFrame, edges: Staged, stretch: float | None) -> DataFra
     assigned = lookup(waiting, busy, ["src"], "left").withColumn("search", F.coalesce("shared", "journey"))
     searches = assigned.where("search = journey")
     budget = F.coalesce("radius_km", F.least("known_km", F.col("distance_km") * F.lit(stretch))).alias("budget")
-    aim = (F.when(F.isnull("shared"), F.col(old)).alias(new) for old, new in [("dst", "goal"), *zip(_GOAL, _GOAL)])
-    guide = _Guide(searches.select("search", budget, *aim))
-
-    to_go = F.sqrt(sum(F.pow(F.col(here) - F.col(goal), 2) for here, goal in zip(_HERE, _GOAL)))
-    fits = F.col("distance") + F.col("weight") + F.coalesce(to_go, F.lit(0.0)) <= F.col("budget") + _ROUNDING_KM
-    reached = shortest_distances(searches.selectExpr("src AS id", "search"), edges, allowed=fits, steer=guide)
+    goals = searches.select("search", budget, F.when(F.isnull("shared"), F.col("dst")).alias("goal"))
+    reached = shortest_distances(searches.selectExpr("src AS id", "search"), links, layout=network.layout, goals=goals)
     arrivals = reached.selectExpr("search", "id AS dst", "distance AS shortest_km")
     return assigned.join(arrivals, ["search", "dst"], "left").select(*waiting.columns, "shortest_km")
 
@@ -93,14 +66,13 @@ def _shortest_between(network: StationNetwork, links: Staged, journeys: DataFram
     Nothing beats a direct link. The other journeys are searched with tight budgets first; whatever
     arrives within its budget is exact, and the rest try again, at last with the known length.
     """
-    edges = stage(_with_end_position(network, links.frame, _HERE).select("src", "dst", "weight", *_HERE))
-    placed = _with_end_position(network, journeys, _GOAL).select("src", "dst", "known_km", "distance_km", *_GOAL)
+    placed = network.with_stations(journeys).select("src", "dst", "known_km", "distance_km")
     direct = lookup(placed, links.select("src", "dst", shortest_km="weight"), ["src", "dst"], "left")
     attempts = [_attempt(direct.withColumn("journey", F.monotonically_increasing_id()))]
     for stretch in _STRETCHES:
         if attempts[-1].metrics["unsolved"]:
             waiting = attempts[-1].frame.where(F.isnull("shortest_km")).drop("shortest_km")
-            attempts.append(_attempt(_search(waiting, edges, stretch)))
+            attempts.append(_attempt(_search(network, waiting, links, stretch)))
     tried = reduce(DataFrame.unionByName, (attempt.frame for attempt in attempts))
     return tried.where(F.isnotnull("shortest_km")).select("src", "dst", "shortest_km")
 
