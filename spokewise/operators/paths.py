@@ -125,9 +125,22 @@ def shortest_distances(
     ).frame
 
 
-def distances_and_hops(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """The least ``distance`` and, over any route, the fewest ``hops`` to every ``id`` reached."""
+def distances_and_hops(sources: DataFrame, edges: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+    """The least ``distance`` and, over any route, the fewest ``hops`` to every ``id`` reached.
+
+    A ``layout`` saves work on large graphs, as in ``shortest_distances``.
+    """
     usable = checked_edges(edges)
+    if _goes_by_region(usable, layout):
+        searches, starts = _numbered_starts(sources)
+        twice = starts.selectExpr("id", "stack(2, 2 * search, false, 2 * search + 1, true) AS (search, counts_hops)")
+        reached = search_by_region(stage(twice), usable.select("src", "dst", "weight"), layout)
+        both = reached.groupBy(F.expr("search DIV 2").alias("search"), "id").agg(
+            F.expr("min(distance) FILTER (WHERE search % 2 = 0) AS distance"),
+            F.expr("int(min(distance) FILTER (WHERE search % 2 = 1)) AS hops"),
+        )
+        lanes = (f"lane.`{name}`" for name in _lanes(sources))
+        return lookup(both, searches, ["search"]).select(*lanes, "id", "distance", "hops")
     start = sources.withColumns({"distance": _zero(usable), "hops": F.lit(0)})
     rules = {"distance": distance_rule(), "hops": Rule(F.col("hops") + 1)}
     return propagate(start, usable, rules, lanes=_lanes(sources)).frame

@@ -96,7 +96,8 @@ def _hubs(network: StationNetwork, count: int) -> DataFrame:
 
 def hub_distances(network: StationNetwork, hubs: int = 10) -> DataFrame:
     """Shortest distance and fewest links from each of the busiest start stations to all that it reaches."""
-    reached = paths.distances_and_hops(_hubs(network, hubs).withColumn("hub_id", F.col("id")), network.links)
+    sources = _hubs(network, hubs).withColumn("hub_id", F.col("id"))
+    reached = paths.distances_and_hops(sources, network.links, network.layout)
     return reached.selectExpr("hub_id", "id AS station_id", "distance AS distance_km", "hops AS fewest_links")
 
 

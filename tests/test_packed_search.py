@@ -42,3 +42,12 @@ def test_saved_routes_meet_their_shortest_ones_in_other_regions(spark):
     savings = planned.route_savings(network_of(spark, ROAD), table(spark, enumerate(saved), SCHEMAS["planned_routes"]))
     shortest = {number: distances(ROAD, stops[0])[stops[-1]] for number, stops in enumerate(saved)}
     assert by_key(savings.select("route_id", "shortest_km")) == pytest.approx(shortest, rel=1e-9)
+
+
+def test_hubs_get_distances_and_fewest_links_across_regions(spark):
+    found = rows(routes.hub_distances(network_of(spark, ROAD), hubs=2))
+    assert {hub for hub, *_ in found} == {"00", "30"}
+    for hub in ("00", "30"):
+        own = [record[1:] for record in found if record[0] == hub]
+        assert {end: km for end, km, _ in own} == pytest.approx(distances(ROAD, hub), rel=1e-9)
+        assert [(end, links) for end, _, links in own] == sorted(distances(ROAD, hub, lambda *_: 1).items())
