@@ -109,7 +109,8 @@ def closure_impact(network: StationNetwork, anchor: str, hubs: int = 10) -> Data
     """
     closures = _hubs(network, hubs).unionByName(network.station(anchor)).distinct()
     sources = closures.select(F.lit(anchor).alias("id"), F.col("id").alias("closed_id"))
-    reached = paths.shortest_distances(sources, network.links, allowed=F.col("dst") != F.col("closed_id"))
+    is_open = F.col("dst") != F.col("closed_id")
+    reached = paths.shortest_distances(sources, network.links, allowed=is_open, layout=network.layout)
     closed_ids = reached.where(F.col("id") == anchor).agg(F.collect_list("closed_id")).scalar()
     usual = reached.where(F.col("closed_id") == anchor).select(
         "id", F.col("distance").alias("open_km"), closed_ids.alias("closed_ids")

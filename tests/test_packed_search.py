@@ -51,3 +51,14 @@ def test_hubs_get_distances_and_fewest_links_across_regions(spark):
         own = [record[1:] for record in found if record[0] == hub]
         assert {end: km for end, km, _ in own} == pytest.approx(distances(ROAD, hub), rel=1e-9)
         assert [(end, links) for end, _, links in own] == sorted(distances(ROAD, hub, lambda *_: 1).items())
+
+
+def test_each_closure_bars_its_own_station_across_regions(spark):
+    usual, expected = distances(ROAD, "01"), {}
+    for closed in ("05", "06"):
+        diverted = distances([pair for pair in ROAD if pair[1] != closed], "01")
+        changed = (end for end in usual if end != closed and diverted.get(end) != usual[end])
+        expected |= {(closed, end): diverted.get(end) for end in changed}
+    busy = [("05", "06"), ("06", "07")] * 3
+    found = rows(routes.closure_impact(network_of(spark, ROAD + busy), "01", hubs=2))
+    assert {(closed, end): km for closed, end, _, km in found} == pytest.approx(expected, abs=1e-9)
