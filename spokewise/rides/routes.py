@@ -158,10 +158,12 @@ def compare_distances(anchor: str, **networks: StationNetwork) -> DataFrame:
     side_by_side(spark, *(network.elect_all for network in networks.values()))
     sources = [network.station(anchor).withColumn("search", F.lit(name)) for name, network in networks.items()]
     links = [network.links.withColumn("network", F.lit(name)) for name, network in networks.items()]
+    layouts = reduce(DataFrame.unionByName, (network.layout for network in networks.values()))
     mentions = paths.shortest_distances(
         reduce(DataFrame.unionByName, sources),
         reduce(DataFrame.unionByName, links),
         allowed=F.col("search") == F.col("network"),
+        layout=layouts.groupBy("id").agg(F.min("place").alias("place")),
     )
     for network in networks.values():
         mentions = mentions.unionByName(network.stations.frame.select("id"), allowMissingColumns=True)

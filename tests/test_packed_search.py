@@ -62,3 +62,10 @@ def test_each_closure_bars_its_own_station_across_regions(spark):
     busy = [("05", "06"), ("06", "07")] * 3
     found = rows(routes.closure_impact(network_of(spark, ROAD + busy), "01", hubs=2))
     assert {(closed, end): km for closed, end, _, km in found} == pytest.approx(expected, abs=1e-9)
+
+
+def test_compared_networks_keep_their_own_links_across_regions(spark):
+    revised = [pair for pair in ROAD if pair[1] != "39"] + [("01", "20")]
+    found = rows(routes.compare_distances("00", before=network_of(spark, ROAD), after=network_of(spark, revised)))
+    assert {end: km for end, km, _ in found} == pytest.approx(distances(ROAD, "00"), rel=1e-9)
+    assert {end: km for end, _, km in found} == pytest.approx(distances(revised, "00") | {"39": None}, abs=1e-9)
