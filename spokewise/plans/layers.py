@@ -83,7 +83,8 @@ class LayeredState:
         joined = news.withColumn("_has_news", F.lit(True)).join(recent, self.key, "full")
         held = F.col("_held")
         if self._laid_out is not None:
-            joined, held = joined.join(self._laid_out, self.key, "left"), F.coalesce(held, "_settled")
+            # Without the hint, Spark would collect and broadcast a small settled layer anew in every round.
+            joined, held = joined.join(self._laid_out.hint("merge"), self.key, "left"), F.coalesce(held, "_settled")
         values = {
             name: F.when(F.col("_has_news"), revise(name, held[name])).otherwise(held[name]) for name in self.values
         }

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.followers.relations import second_degree
 from spokewise.operators.propagation import Adjacency
-from spokewise.plans import staging
-from spokewise.plans.settings import BROADCAST_BYTES, settings
+from spokewise.plans import layers, staging
+from spokewise.plans.settings import BROADCAST_BYTES, TASK_ROWS, settings
 from spokewise.queries import estimates, files, followers, neighbors, stations, traffic
 
 
@@ -56,6 +57,21 @@ def test_a_wide_frontier_reaches_partitioned_edges_without_a_broadcast(spark, ca
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_settled_rows_are_not_broadcast_to_meet_their_news(spark, monkeypatch, capsys):
+    def explained(frame, **metrics):
+        frame.explain()
+        return staging.stage_table(frame, **metrics)
+
+    levels = spark.range(100).selectExpr("id", "9L AS level", "id = 0 AS active")
+    start = staging.stage(levels, active=F.count_if("active"))
+    with settings(spark, {TASK_ROWS: "10"}), layers.LayeredState(start, ["id"]) as state:
+        state.update(spark.range(2), lambda *_: F.lit(5).cast("long"))
+        monkeypatch.setattr(layers, "stage_table", explained)
+        state.update(spark.range(3), lambda _, held: held - 1)
+        assert state.settled.rows == 99 and dict(state.frontier.frame.collect()) == {0: 4, 1: 4, 2: 8}
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_chains_of_follows_get_more_tasks_the_more_there_are(spark, capsys):
     star = spark.range(1, 3001).selectExpr("stack(2, 0L, id, -id, 0L) AS (src, dst)")
     second_degree(staging.stage(star)).explain()
