@@ -68,7 +68,7 @@ def shortened(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 32).astype(np.uint32) | 1
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every run of ``width`` values."""
     covered = 1
     while step := min(covered, width - covered):
@@ -80,8 +80,8 @@ def _possible_roots(ranks: np.ndarray, width: int) -> np.ndarray:
     """The places of the tokens that are the least of some ``width`` successive ones."""
     if len(ranks) < width:
         return np.empty(0, np.int64)
-    minima = np.pad(_sliding(np.minimum, ranks, width), width - 1)
-    return np.flatnonzero(ranks == _sliding(np.maximum, minima, width))
+    minima = np.pad(sliding(np.minimum, ranks, width), width - 1)
+    return np.flatnonzero(ranks == sliding(np.maximum, minima, width))
 
 
 def _merged(some: np.ndarray, others: np.ndarray) -> np.ndarray:

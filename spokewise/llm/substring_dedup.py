@@ -4,8 +4,8 @@ The search follows Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale
 
 1. Under each of several hash functions, a Cartesian tree groups a text's passages into compact windows
    that share a min-hash, the window's signature.
-2. Every window is linked to the first window of the corpus with its signature. That is a partial
-   aggregation and a salted join, so a passage in a million documents costs a million links, not their square.
+2. Every window is linked to the first window of the corpus with its signature. That is one shuffle of packed
+   windows and a salted join, so a passage in a million documents costs a million links, not their square.
 3. An interval join finds the passages that lie in linked windows of enough hash functions.
 4. A first holder may share only one phrase of a passage and so hide its real source, the more often the
    larger the corpus. Where the links of a passage scatter over many documents, its windows are therefore
@@ -14,6 +14,7 @@ The search follows Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale
 6. Passages that are linked under every hash function, yet equal none of their partners, are grouped by content.
 7. Passages that passed step 3 but still have uncut words are tried against the other holders of their rarest
    shingles, in growing batches, until they are cut whole or no holder is left. Copies of a source count once.
+   After the first batch they meet in blocks, and only the pairs that pass an exact screen are verified.
 
 Step 6 makes sure that exact repeats are found whatever else shares their words. A near repeat at the threshold
 collides with its source under enough hash functions about 99 times in 100. That source is then either the first
@@ -34,23 +35,31 @@ from pyspark.sql import functions as F
 
 from spokewise.llm import compact_windows as windows
 from spokewise.llm.corpus import KEY, WORD, count_matches, identity, or_empty, whole_row
+from spokewise.llm.source_screen import Holders
 from spokewise.llm.tasks import map_rows, portions, rowwise
+from spokewise.llm.window_links import PARCELS, WINDOW, link_parcels, parcels
 from spokewise.plans.joins import cut_to, hot_among, hot_keys, join_many, lookup, salted_join
-from spokewise.plans.settings import releasing_shuffles
+from spokewise.plans.settings import partitions_for, releasing_shuffles, shuffle_partitions
 from spokewise.plans.staging import Staged, stage_result, stage_table
 
 # The tokens of a source are sent to the documents that resemble it in blocks of this size.
 _BLOCK_TOKENS = 128
 # Texts are joined up to about this many bytes, so that array operations are neither tiny nor out of cache.
 _BYTES_AT_ONCE = 2**21
+# The usual length of a word and its space, from which the number of windows is estimated.
+_WORD_BYTES = 6
+# Buckets fall into partitions by their hash, so it takes several for each to fill them evenly.
+_BUCKETS_PER_PARTITION = 4
 # So many holders of a shingle are tried first, and so many times more with each further batch.
 _BATCH_GROWTH = 16
+# Excerpts are screened against each other in blocks of about this many tokens.
+_SCREENED_TOKENS = 2**16
 
 _SOURCE = ("source_id", "source_version")
 _ALIGNMENT = (*_SOURCE, "shift", "first", "last")
 _EXCERPT = (*KEY, "offset")
 _SOURCE_EXCERPT = (*_SOURCE, "source_offset")
-_WINDOWS = "id long, version long, signature long, center int, first int, last int"
+_PAIRS = "id long, version long, offset int, source_id long, source_version long, source_offset int"
 _ALIGNMENTS = "array<struct<source_id long, source_version long, shift int, first int, last int>>"
 _CANDIDATES = f"""
     alignments {_ALIGNMENTS},
@@ -116,12 +125,15 @@ class PassageSearch:
 
 
 def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Every window: its document, its ``signature``, its ``center`` token and its ``first`` and ``last`` passage.
+    """Parcels of all windows: their document, ``signature``, ``center`` token and ``first`` and ``last`` passage.
 
     A signature's remainder tells the band of its hash function, which saves shuffling a column for that.
     """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = 2 * search.hashes * size // (_WORD_BYTES * search.width)
+    buckets = _BUCKETS_PER_PARTITION * partitions_for(texts.sparkSession, expected)
 
-    def grow_trees(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def grow_trees(portion: pa.RecordBatch) -> Iterator[np.ndarray]:
         words, bounds = windows.word_hashes(portion["text"].to_pylist())
         lefts, rights = bounds[:-1], bounds[1:] - search.shingle_words + 1
         tokens = windows.gram_hashes(words, search.shingle_words)
@@ -129,17 +141,18 @@ def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
             hashes = windows.permuted(tokens, number)
             found = windows.compact_windows(windows.shortened(hashes), lefts, rights, search.width)
             holder = np.searchsorted(lefts, found[0], "right") - 1
-            keys, places = [portion[name].take(holder) for name in KEY], (found - lefts[holder]).astype(np.int32)
-            least = hashes[found[0]].view(np.int64)
-            columns = [*keys, least - least % search.bands + number % search.bands, *places]
-            yield pa.record_batch(columns, [*KEY, "signature", "center", "first", "last"])
+            least, made = hashes[found[0]].view(np.int64), np.zeros(len(holder), WINDOW)
+            made["id"], made["version"] = (portion[name].to_numpy()[holder] for name in KEY)
+            made["signature"] = least - least % search.bands + number % search.bands
+            made["center"], made["first"], made["last"] = found - lefts[holder]
+            yield made
 
-    def grow_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grow_all(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for portion in portions(batch, "text", _BYTES_AT_ONCE):
                 yield from grow_trees(portion)
 
-    return texts.mapInArrow(grow_all, _WINDOWS)
+    return texts.mapInArrow(lambda batches: parcels(grow_all(batches), buckets), PARCELS)
 
 
 def _first_holders(occurrences: DataFrame) -> Staged:
@@ -149,12 +162,26 @@ def _first_holders(occurrences: DataFrame) -> Staged:
     return stage_table(counted.where(F.col("uses") > 1).select("signature", "holder.*", "uses"))
 
 
+def _shifted(joined: DataFrame) -> DataFrame:
+    """The occurrences that are not their own source, with the ``shift`` to it."""
+    shifted = joined.withColumn("shift", F.col("source_center") - F.col("center"))
+    return shifted.where("id != source_id OR version != source_version OR shift != 0")
+
+
 def _links(occurrences: DataFrame, holders: Staged) -> DataFrame:
     """Every occurrence but the first of a signature, with the first one's document and the ``shift`` to it."""
     hot = hot_among(holders.frame, ["signature"], F.col("uses"))
-    joined = salted_join(occurrences, holders.frame.drop("uses"), ["signature"], hot=hot)
-    shifted = joined.withColumn("shift", F.col("source_center") - F.col("center"))
-    return shifted.where("id != source_id OR version != source_version OR shift != 0")
+    return _shifted(salted_join(occurrences, holders.frame.drop("uses"), ["signature"], hot=hot))
+
+
+def _window_links(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``_links`` of all compact windows."""
+    linked, place = stage_table(link_parcels(_compact_windows(texts, search))).frame, [*_SOURCE, "source_center"]
+    leaders = linked.where("followers > 0").groupBy("signature", F.struct(*place).alias("holder"))
+    crowds = stage_table(leaders.agg(F.sum("followers").alias("uses")))
+    hot = None if crowds.is_small else hot_among(crowds.frame, ["signature"], F.col("uses"))
+    joined = lookup(linked, crowds.select("signature", "holder"), ["signature"], "left", hot=hot)
+    return _shifted(joined.withColumns({name: F.coalesce(name, f"holder.{name}") for name in place}))
 
 
 def _paired_windows(links: dict[str, np.ndarray], passages: np.ndarray, bands: int) -> list[tuple[int, ...]]:
@@ -216,9 +243,7 @@ def _with_hidden_sources(candidates: DataFrame, pair_links: DataFrame) -> DataFr
 
 def _aligned_candidates(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The documents that may repeat a passage, with all their ``alignments``, ``linked`` and ``unanimous`` runs."""
-    # Growing the trees twice is cheaper than storing their windows, which outweigh the texts.
-    holders = _first_holders(_compact_windows(texts, search))
-    candidates = stage_table(_candidates(_links(_compact_windows(texts, search), holders), search)).frame
+    candidates = stage_result(lambda: _candidates(_window_links(texts, search), search)).frame
     pairs = candidates.select(*KEY, F.inline("pairs"))
     return _with_hidden_sources(candidates, _links(pairs, _first_holders(pairs)))
 
@@ -276,6 +301,12 @@ def _excerpts(tokens: np.ndarray, flags: np.ndarray, search: PassageSearch) -> I
         yield first, own.view(np.int64), *(some.astype(np.int32) for some in places), hashes.view(np.int64)
 
 
+def _tuples(structs: pa.ListScalar) -> Iterable[tuple]:
+    """A list of structs as plain values, converted field by field; none for null."""
+    fields = structs.values.flatten() if structs.is_valid else []
+    return zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+
+
 def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """Per candidate: the confirmed ``spans`` of words, and ``excerpts`` around its novel passages.
 
@@ -284,17 +315,17 @@ def _verified(texts: DataFrame, candidates: DataFrame, search: PassageSearch) ->
     width = search.width
 
     def verify(text: pa.Scalar, *evidence: pa.Scalar) -> tuple:
-        alignments, linked, unanimous, received = (map(dict.values, column.as_py() or []) for column in evidence)
+        alignments, linked, unanimous, received = map(_tuples, evidence)
         tokens = search.tokens(text.as_py())
         blocks = {tuple(place): data for *place, data in received}
         spans, flags = [], np.zeros((4, len(tokens) + search.shingle_words), bool)
         is_novel, is_unanimous, is_matched, is_cut = flags
-        copied = []
+        copied, short = [], windows.shortened(tokens)
         for marks, ranges in ((is_novel, linked), (is_unanimous, unanimous)):
             for first, last in ranges:
                 marks[first : last + 1] = True
         for *source, shift, first, last in alignments:
-            own = windows.shortened(tokens[first : last + width])
+            own = short[first : last + width]
             other = _aligned_tokens(blocks, source, first + shift, len(own))
             if len(equal := first + np.flatnonzero(windows.agreements(own, other, width) == width)):
                 is_novel[equal] = False
@@ -402,18 +433,67 @@ def _new_matches(
                 yield first + start, first + end, similarity
 
 
-def _tried(asking: DataFrame, holders: DataFrame, excerpts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Verify excerpts against some holders of their probes, each pair once, for ``spans`` of words."""
+def _in_blocks(members: DataFrame, key: tuple[str, ...], name: str, *aggregates: Column) -> Staged:
+    """The rows of each ``signature`` as lists called ``name``, of about ``_SCREENED_TOKENS`` tokens each."""
+    members = stage_table(members).frame
+    sizes = members.groupBy("signature").agg(F.ceil(F.sum(F.size("tokens")) / _SCREENED_TOKENS).alias("blocks"))
+    counted = lookup(members, sizes.where("blocks > 1"), ["signature"], "left")
+    block = F.pmod(F.xxhash64(*key), F.coalesce("blocks", F.lit(1))).alias(f"{name}_block")
+    listed = F.collect_list(F.struct(*members.drop("signature").columns)).alias(name)
+    return stage_table(counted.groupBy("signature", block).agg(listed, *aggregates))
+
+
+def _screened_pairs(asking: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each excerpt with those holders of its probes that could cut one of its words. Both sides bring their tokens."""
+
+    def screen(askers: pa.StructArray, sources: pa.StructArray) -> pa.RecordBatch:
+        held, source_ids = sources.field("tokens"), sources.field("source_id").to_numpy()
+        index = Holders(held.flatten().to_numpy(), np.append(0, held.value_lengths().to_numpy().cumsum()))
+        possible = askers.field("id").to_numpy()[:, None] > source_ids
+        for row, *excerpt in zip(possible, askers.field("tokens"), askers.field("uncut")):
+            if row.any():
+                own, uncut = (column.values.to_numpy() for column in excerpt)
+                starts = windows.holding_any(np.arange(len(own) - search.width + 1), search.min_words, uncut)
+                row &= index.possible_sources(own, starts, search.width, search.slack)
+        sides = zip((askers, sources), (_EXCERPT, _SOURCE_EXCERPT), possible.nonzero())
+        return pa.record_batch({name: side.field(name).take(rows) for side, key, rows in sides for name in key})
+
+    def screen_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for askers, sources in zip(*batch.columns):
+                if (pairs := screen(askers.values, sources.values)).num_rows:
+                    yield pairs
+
+    probes = asking.select(*_EXCERPT, "tokens", "uncut", F.explode("probes.signature").alias("signature"))
+    askers = _in_blocks(probes, _EXCERPT, "askers", F.max("id").alias("id"))
+    sources = _in_blocks(holders, _SOURCE_EXCERPT, "sources", F.min("source_id").alias("source_id"))
+    met = join_many(sources.frame, askers, ["signature"]).where("source_id < id")
+    dealt = met.repartition(shuffle_partitions(met.sparkSession), "signature", "askers_block", "sources_block")
+    return dealt.select("askers", "sources").mapInArrow(screen_all, _PAIRS)
+
+
+def _tried(
+    asking: DataFrame, holders: DataFrame, excerpts: DataFrame, search: PassageSearch, screened: bool
+) -> DataFrame:
+    """Verify excerpts against some holders of their probes, each pair once, for ``spans`` of words.
+
+    If they are ``screened`` first, which pays for all but a few holders, hopeless pairs are never made.
+    """
 
     def verify(offset: pa.Scalar, source_id: pa.Scalar, *arrays: pa.ListScalar) -> tuple[list]:
         found, at = _new_matches(*(column.values.to_numpy() for column in arrays), search), offset.as_py()
         return ([(at + start, at + end, source_id.as_py(), similarity) for start, end, similarity in found],)
 
     probes = stage_table(asking.select(*_EXCERPT, F.explode("probes.signature").alias("signature")))
-    met = join_many(holders, probes, ["signature"]).where("source_id < id")
+    other = excerpts.select(*_EXCERPT, "tokens").toDF(*_SOURCE_EXCERPT, "other")
+    if screened:
+        probed = lookup(holders, probes.frame.select("signature").distinct(), ["signature"], "semi")
+        held = probed.select("signature", *_SOURCE_EXCERPT).join(other, list(_SOURCE_EXCERPT))
+        met = _screened_pairs(asking, held.withColumnRenamed("other", "tokens"), search)
+    else:
+        met = join_many(holders, probes, ["signature"]).where("source_id < id")
     pairs = stage_table(met.select(*_EXCERPT, *_SOURCE_EXCERPT).distinct())
-    own = asking.select(*_EXCERPT, "tokens", "waiting", "uncut")
-    both, other = pairs.frame, excerpts.select(*_EXCERPT, "tokens").toDF(*_SOURCE_EXCERPT, "other")
+    both, own = pairs.frame, asking.select(*_EXCERPT, "tokens", "waiting", "uncut")
     for side, key in ((own, _EXCERPT), (other, _SOURCE_EXCERPT)):
         both = salted_join(both, cut_to(side, pairs.select(*key)), key, hot=hot_keys(pairs.frame, key))
     found = map_rows(both, verify, ["offset", "source_id", "tokens", "waiting", "uncut", "other"], _SPANS, _EXCERPT)
@@ -436,7 +516,7 @@ def _later_spans(excerpts: DataFrame, exact: DataFrame, search: PassageSearch) -
     while asking.rows:
         start, tried = tried, max(tried, 1) * _BATCH_GROWTH
         batch = holders.where(F.col("turn").between(start, tried - 1))
-        found = stage_result(partial(_tried, asking.frame, batch, excerpts, search)).frame
+        found = stage_result(partial(_tried, asking.frame, batch, excerpts, search, screened=start > 0)).frame
         asking = stage_table(_with_probes(asking.frame.where(F.array_max("probes.uses") > tried), found, tried, search))
         spans = spans.unionByName(found)
     return spans

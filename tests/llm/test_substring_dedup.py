@@ -1,7 +1,7 @@
 """Compact windows against sliding minima, and the cuts against listing every passage."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -16,13 +16,16 @@ from spokewise.llm.compact_windows import (
     held_by_one_group,
     merge_intervals,
     overlapping_pairs,
+    permuted,
+    shortened,
     telling_tokens,
     within_reach,
     word_hashes,
 )
+from spokewise.llm.source_screen import Holders
 from spokewise.llm.substring_dedup import PassageSearch, cut_repeated_passages, repeated_passages
 from tests.llm.samples import documents, prose, split_words, text, with_extra_columns
-from tests.support import by_key, rows
+from tests.support import by_key, rows, table
 
 
 def exactly_repeated(texts, length):
@@ -199,8 +202,10 @@ def meetings(monkeypatch):
     counts, join_many = [], substring_dedup.join_many
 
     def counting(*sides):
-        met = join_many(*sides)
-        counts.append(met.where("source_id < id").count())
+        met = single = join_many(*sides)
+        if "askers" in met.columns:
+            single = met.selectExpr("explode(askers.id) AS id", "explode(sources.source_id) AS source_id")
+        counts.append(single.where("source_id < id").count())
         return met
 
     monkeypatch.setattr(substring_dedup, "join_many", counting)
@@ -236,6 +241,60 @@ def test_every_source_that_cuts_a_passage_holds_one_of_its_probes(drawn):
             assert is_held[telling_tokens(others + is_held, passage, search.width, search.slack)].any()
 
 
+_TOKENS = strategies.lists(strategies.integers(1, 5), min_size=8, max_size=24).map(np.array)
+
+
+@given(_TOKENS, strategies.lists(_TOKENS, min_size=1, max_size=3))
+def test_the_screen_passes_every_holder_that_cuts_a_passage(own, others):
+    search = PassageSearch(min_words=8, shingle_words=1, similarity=0.5)
+    holders = Holders(np.concatenate(others), np.cumsum([0, *map(len, others)]))
+    for number, other in enumerate(others):
+        passages = set()
+        for shift in range(search.width - len(own), len(other) - search.width + 1):
+            first, stop = max(-shift, 0), min(len(own), len(other) - shift)
+            found = substring_dedup._matches(own[first:stop], other[first + shift : stop + shift], search)
+            passages |= {first + at for _, _, start, end, _ in found for at in range(start, end - search.min_words + 1)}
+        for passage in passages:
+            assert holders.possible_sources(own, np.array([passage]), search.width, search.slack)[number]
+
+
+def test_holders_that_cannot_be_sources_are_not_paired_one_by_one(spark, monkeypatch):
+    # Made-up texts of two common passages each. No two have the same pair, so no source spans the word between them.
+    halves = enumerate(product(range(24), range(24, 48)))
+    texts = {number: text(prose(left, 60), [f"a{number}"], prose(right, 60)) for number, (left, right) in halves}
+    pairs, stage_table = [], substring_dedup.stage_table
+
+    def counting(frame):
+        staged = stage_table(frame)
+        if {"offset", "source_offset"} <= set(frame.columns):
+            pairs.append(staged.rows)
+        return staged
+
+    monkeypatch.setattr(substring_dedup, "stage_table", counting)
+    assert removed_words(repeated_passages(documents(spark, texts.items())), texts) == exactly_repeated(texts, 50)
+    assert len(pairs) > 1 and sum(pairs[1:]) <= len(texts)
+
+
+def test_packed_windows_lead_to_the_first_of_their_signature(spark, either_size):
+    search, common = PassageSearch(), prose(0, 70)
+    texts = {n: text(prose(n % 45 + 1, 60), common if n > 3 else []).encode() for n in range(60)}
+    firsts, expected, count = {}, [], 0
+    for doc_id, content in texts.items():
+        tokens = search.tokens(content)
+        for number in range(search.hashes):
+            hashes = permuted(tokens, number)
+            found = compact_windows(shortened(hashes), np.array([0]), np.array([len(tokens)]), search.width)
+            for center, first, last in sorted(found.T.tolist()):
+                source, place = firsts.setdefault(hashes[center], (doc_id, center))
+                if (source, place) != (doc_id, center):
+                    expected.append((doc_id, first, last, source, place - center))
+            count += found.shape[1]
+    frame = table(spark, [(n, 0, content) for n, content in texts.items()], "id long, version long, text binary")
+    links = substring_dedup._window_links(frame.repartition(3), search)
+    assert rows(links.select("id", "first", "last", "source_id", "shift")) == sorted(expected)
+    assert substring_dedup._compact_windows(frame.repartition(3), search).count() < count / 10
+
+
 def test_at_full_similarity_exactly_the_exact_repeats_go(spark):
     random = Random(5)
     phrases = [prose(seed, random.randint(2, 9)) for seed in range(12)] + [["la"] * 9, ["tra", "la"] * 4]
