@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from spokewise.operators.graph import without_loops
 from spokewise.operators.packed_search import search_by_region
 from spokewise.operators.propagation import Rule, Steer, propagate, propagation_history
+from spokewise.operators.stretches import cheapest_edges, unbranched_stretches
 from spokewise.plans.iteration import Progress, Step
 from spokewise.plans.joins import lookup
 from spokewise.plans.ranking import top_k
@@ -169,29 +170,56 @@ def exact_cost(weight: Column) -> Column:
     return F.floor(weight * 1e10 + 0.5) + 64
 
 
+def _cost(edges: Staged) -> Column:
+    weight = F.col("weight")
+    return weight if isinstance(edges.frame.schema["weight"].dataType, T.IntegralType) else exact_cost(weight)
+
+
 def _best_routes(
-    sources: DataFrame, edges: Staged, max_rounds: int | None = None, prune: Step | None = None
+    sources: DataFrame, edges: Staged, max_rounds: int | None = None, prune: Step | None = None, *, tied: bool = False
 ) -> DataFrame:
+    """If all routes over the edges are ``tied`` in cost, each edge stands for the vertices in its ``steps``."""
+
     def route(cost: Column, hops: Column, path: Column, distance: Column) -> Column:
         fields = {"cost": cost.cast("long"), "hops": hops, "path": path, "distance": distance}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     lanes, weight, held = _lanes(sources), F.col("weight"), F.col("route")
-    cost = weight if isinstance(edges.frame.schema["weight"].dataType, T.IntegralType) else exact_cost(weight)
+    cost, steps = (F.lit(0), F.col("steps")) if tied else (_cost(edges), F.array("dst"))
     start = sources.withColumn("route", route(F.lit(0), F.lit(0), F.array("id"), _zero(edges)))
-    extended = route(held.cost + cost, held.hops + 1, F.concat(held.path, F.array("dst")), held.distance + weight)
+    extended = route(held.cost + cost, held.hops + F.size(steps), F.concat(held.path, steps), held.distance + weight)
     found = propagate(start, edges, {"route": Rule(extended)}, lanes=lanes, max_rounds=max_rounds, prune=prune)
     return found.frame.select(*lanes, "id", "route.distance", "route.hops", "route.path")
 
 
-def shortest_routes(sources: DataFrame, edges: DataFrame, *, max_rounds: int | None = None) -> DataFrame:
+def _routes_over(sources: DataFrame, cheapest: Staged) -> DataFrame:
+    """The best routes, given the edges of all the ``cheapest`` ones. Only where those merge is a choice left."""
+    stretches, between_merges = unbranched_stretches(sources, cheapest.frame)
+    best = _best_routes(sources, stage(without_loops(between_merges)), tied=True).withColumnRenamed("id", "src")
+    return lookup(stretches, best, ["src"]).selectExpr(
+        "dst AS id", "distance + weight AS distance", "hops + size(steps) AS hops", "concat(path, steps) AS path"
+    )
+
+
+def shortest_routes(
+    sources: DataFrame, edges: DataFrame, *, max_rounds: int | None = None, layout: DataFrame | None = None
+) -> DataFrame:
     """``distance``, ``hops`` and the ``path`` of ids, both ends included, to every ``id`` reached.
 
     Equally long routes go to fewer hops, then to the smaller id sequence. That order also keeps
     routes out of cycles of weight zero. Fractional weights are compared by their ``exact_cost``, so the
     best routes always form a tree.
+
+    With a ``layout``, as in ``shortest_distances``, a single search over a large graph does not take a round
+    for every hop, unless ``max_rounds`` asks to count them. The routes are the same; their weights are summed
+    in another order.
     """
-    return _best_routes(sources, checked_edges(edges), max_rounds)
+    usable = checked_edges(edges)
+    if layout is not None and not usable.is_small and max_rounds is None and not _lanes(sources):
+        cheapest = cheapest_edges(sources, usable, _cost(usable), layout)
+        if cheapest.metrics["is_exact"]:
+            return _routes_over(sources, cheapest)
+    return _best_routes(sources, usable, max_rounds)
 
 
 def nearest_vertices(origins: DataFrame, edges: DataFrame, k: int) -> DataFrame:

@@ -175,7 +175,8 @@ FROM legacy_stations LEFT JOIN reached USING (id) LEFT JOIN legacy USING (id)"""
 
 def fastest_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fastest route from the anchor to every station, by the quickest ride seen on each link."""
-    return routes.fastest_routes(load_trips(spark, sf_dir), ANCHOR)
+    network = load_network(spark, sf_dir)
+    return routes.fastest_routes(network.trips, ANCHOR, network.layout)
 
 
 FASTEST_ROUTES_SQL = f"""

@@ -38,7 +38,8 @@ def network_distances(network: StationNetwork, anchor: str, *, max_rounds: int |
 
 def network_routes(network: StationNetwork, anchor: str, *, max_rounds: int | None = None) -> DataFrame:
     """Every station's shortest route from the anchor; an unreachable station has the route ``''``."""
-    reached = paths.shortest_routes(network.station(anchor), network.links, max_rounds=max_rounds)
+    source = network.station(anchor)
+    reached = paths.shortest_routes(source, network.links, max_rounds=max_rounds, layout=network.layout)
     return network.stations.frame.join(reached, "id", "left").select(
         F.col("id").alias("station_id"),
         F.col("distance").alias("distance_km"),
@@ -172,12 +173,15 @@ def compare_distances(anchor: str, **networks: StationNetwork) -> DataFrame:
     )
 
 
-def fastest_routes(trips: DataFrame, anchor: str) -> DataFrame:
-    """The fastest route from the anchor to each station, by the quickest positive time on each link."""
+def fastest_routes(trips: DataFrame, anchor: str, layout: DataFrame | None = None) -> DataFrame:
+    """The fastest route from the anchor to each station, by the quickest positive time on each link.
+
+    The network's ``layout`` saves rounds if it is large.
+    """
     timed = trips.withColumn("millis", millis_between("started_at", "ended_at"))
     links = timed.where(F.col("millis") > 0).groupBy("src", "dst").agg(F.min("millis").alias("weight"))
-    reached = paths.shortest_routes(_literal_source(trips, anchor), links).where(F.col("id") != anchor)
-    return reached.select(
+    reached = paths.shortest_routes(_literal_source(trips, anchor), links, layout=layout)
+    return reached.where(F.col("id") != anchor).select(
         F.col("id").alias("station_id"), F.col("distance").alias("total_ms"), "hops", route_text("path").alias("route")
     )
 
@@ -206,5 +210,5 @@ def earliest_arrivals(trips: DataFrame, anchor: str, period: Period) -> DataFram
 
 def route_load(network: StationNetwork, anchor: str) -> DataFrame:
     """For each link on a shortest route from the anchor, the number of stations whose ``routes`` use it."""
-    legs = paths.shortest_routes(network.station(anchor), network.links).select(F.inline(paths.path_legs("path")))
-    return legs.groupBy("src", "dst").agg(F.count("*").alias("routes"))
+    reached = paths.shortest_routes(network.station(anchor), network.links, layout=network.layout)
+    return reached.select(F.inline(paths.path_legs("path"))).groupBy("src", "dst").agg(F.count("*").alias("routes"))
